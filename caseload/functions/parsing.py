@@ -15,6 +15,8 @@ INTEGER = r"[+-]?[0-9]++"
 DECIMAL = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 PLAIN_DECIMAL = r"-?[0-9]++(?:\.[0-9]++)?"
 COUNT = r"[0-9]{1,12}"
+GROUPED_COUNT = r"[0-9]{1,3}(?:,[0-9]{3}){1,3}"
+DAY_FIRST = r"([0-9]{1,2})/([0-9]{1,2})/((?!0000)[0-9]{4})"
 ISO_DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
@@ -52,6 +54,18 @@ def to_day(text: ColumnOrName) -> Column:
     return _read(text, ISO_DAY, "date")
 
 
+def to_grouped_count(text: ColumnOrName) -> Column:
+    """A count with commas between its thousands, such as '1,234,567'."""
+    digits = F.replace(as_column(text), F.lit(","))
+    return F.when(matches(text, GROUPED_COUNT), digits.try_cast("bigint"))
+
+
+def to_day_first(text: ColumnOrName) -> Column:
+    """A real day written with slashes and the day first: '7/9/2020' is in September."""
+    reordered = F.regexp_replace(text, rf"\A{DAY_FIRST}\z", "$3-$2-$1")
+    return F.when(matches(text, DAY_FIRST), reordered.try_cast("date"))
+
+
 _READERS = {"string": as_column, "int": to_int, "double": to_double, "date": to_day}
 
 

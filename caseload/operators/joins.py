@@ -57,6 +57,8 @@ def _salted_join(
     if unlike:
         raise TypeError(f"join keys must have one type on both sides: {', '.join(unlike)}")
     hot = hot_keys(facts, keys)
+    if not hot:
+        return _equi_join(facts, lookup, keys, how, nulls_match)
     # The salt comes from the row's content, so a retried task sends each row to the same place.
     salt = F.pmod(F.hash(*facts.columns), F.col("_ways"))
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_ways") - 1))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from caseload.functions import ColumnOrName, as_column
-from caseload.functions.parsing import to_type
+from caseload.functions.parsing import to_day, to_type
 
 
 def conditional_sums(
@@ -66,6 +66,13 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
+def with_valid_day(rows: DataFrame, text: str = "date") -> DataFrame:
+    """Keep the rows whose `text` is a real day written yyyy-MM-dd, typed as `reported_date`."""
+    return rows.where(to_day(text).isNotNull()).withColumn(
+        "reported_date", F.col(text).try_cast("date")
+    )
+
+
 def convert_types(rows: DataFrame, schema: StructType) -> DataFrame:
     """Convert text columns to the types in `schema`, and name the failures in `failed_columns`.
 

@@ -1,44 +1,57 @@
-"""Finding the keys that hold too many rows for one task."""
+"""Finding the keys that hold too many rows for one task, and treating them apart."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_TASK_SETTING = "spark.caseload.hotKeyRows"
 DEFAULT_ROWS_PER_TASK = 100_000
 MAX_HOT_KEYS = 10_000
 
+Transform = Callable[[DataFrame], DataFrame]
 
-def key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*keys)
 
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The hash of each oversized key, with the number of tasks that should share its rows.
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The hash of each oversized key (`_key_hash`) and how many tasks should share it (`_ways`).
-
-    The result holds two numbers for at most MAX_HOT_KEYS keys, so it is always small enough to
-    broadcast. Any further key has under 1/MAX_HOT_KEYS of the rows and is left in one piece.
-    Being listed or not changes only where rows are processed, never a result.
+    This reads only the key columns and returns two numbers for at most MAX_HOT_KEYS keys. Any
+    further key has under 1/MAX_HOT_KEYS of the rows and stays in one piece. Being listed or not
+    changes only where rows are processed, never a result.
     """
     conf = rows.sparkSession.conf
     rows_per_task = int(conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
     useful_ways = 4 * int(conf.get("spark.sql.shuffle.partitions"))
-    ways = F.least(F.ceil(F.col("count") / rows_per_task), F.lit(useful_ways)).cast("int")
-    return (
-        rows.groupBy(key_hash(keys).alias("_key_hash"))
+    largest = (
+        rows.groupBy(F.xxhash64(*keys))
         .count()
         .where(F.col("count") > rows_per_task)
-        .orderBy(F.desc("count"), "_key_hash")
-        .limit(MAX_HOT_KEYS)
-        .select("_key_hash", ways.alias("_ways"))
+        .orderBy(F.desc("count"))
+        .take(MAX_HOT_KEYS)
     )
+    return {key: min(math.ceil(count / rows_per_task), useful_ways) for key, count in largest}
 
 
-def with_ways(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+def with_ways(rows: DataFrame, keys: Sequence[str], hot: Mapping[int, int]) -> DataFrame:
     """Add `_ways` from the result of `hot_keys`; it is 1 for an ordinary key."""
+    listed = rows.sparkSession.createDataFrame(
+        pa.table({"_hash": pa.array(hot, pa.int64()), "_ways": pa.array(hot.values(), pa.int32())})
+    )
     return (
-        rows.join(F.broadcast(hot), key_hash(keys) == F.col("_key_hash"), "left")
+        rows.join(F.broadcast(listed), F.xxhash64(*keys) == F.col("_hash"), "left")
         .withColumn("_ways", F.coalesce("_ways", F.lit(1)))
-        .drop("_key_hash")
+        .drop("_hash")
     )
+
+
+def by_key_size(
+    rows: DataFrame, keys: Sequence[str], ordinary: Transform, oversized: Transform
+) -> DataFrame:
+    """Compute one result in two ways: cheaply where a key fits a task, and split where not."""
+    hot = hot_keys(rows, keys)
+    if not hot:
+        return ordinary(rows)
+    is_hot = F.xxhash64(*keys).isin(list(hot))
+    return ordinary(rows.where(~is_hot)).unionByName(oversized(rows.where(is_hot)))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseload.operators.joins import lookup_join
+from caseload.storage import materialize
 
 # How the sought text relates to a candidate. Replacements use the position itself, from 1.
 _EQUAL = 0
@@ -24,7 +25,8 @@ def nearest_spellings(sought: DataFrame, candidates: DataFrame) -> DataFrame:
     and `candidate_count`; ties go to the smallest candidate, and none is missed.
     """
     variant = ["relation", "variant"]
-    filed = (
+    # The optimizer's size estimate overlooks the variants' fan-out; stored, their size is known.
+    filed = materialize(
         _variants(candidates, shortened_is=_ONE_SHORTER, whole_is=_ONE_LONGER)
         .groupBy(*variant)
         .agg(F.min("text").alias("match"), F.count("*").alias("candidates"))

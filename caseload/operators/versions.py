@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from caseload import schemas
 from caseload.functions import ColumnOrName
 from caseload.operators.joins import lookup_join
-from caseload.operators.skew import hot_keys, with_ways
+from caseload.operators.skew import by_key_size
 from caseload.storage import materialize
 
 VERSION_ORDER = ("created_date", "update_id")
@@ -75,13 +75,12 @@ def value_history(updates: DataFrame, keys: Sequence[str], value: str) -> DataFr
     An ordinary key is ordered in one window. A key with too many updates for one task is ordered
     in blocks, which are stitched together afterwards.
     """
-    hot = materialize(hot_keys(updates, keys))
-    if hot.isEmpty():
-        return _changes(updates, keys, value)
-    marked = with_ways(updates, keys, hot)
-    ordinary = marked.where(F.col("_ways") == 1).drop("_ways")
-    oversized = marked.where(F.col("_ways") > 1).drop("_ways")
-    return _changes(ordinary, keys, value).unionByName(_changes_in_blocks(oversized, keys, value))
+    return by_key_size(
+        updates,
+        keys,
+        ordinary=lambda rows: _changes(rows, keys, value),
+        oversized=lambda rows: _changes_in_blocks(rows, keys, value),
+    )
 
 
 def _changes(updates: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

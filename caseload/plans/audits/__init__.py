@@ -15,10 +15,13 @@ from caseload.plans.audits.inspection import (
 )
 from caseload.plans.audits.names import match_country_names, resolve_country_aliases
 from caseload.plans.audits.plausibility import (
+    audit_age_shares,
+    audit_testing_rates,
     detect_count_spikes,
     find_reporting_gaps,
     reconcile_weekly_cases,
     verify_rate_14_day,
+    weekday_reporting_pattern,
 )
 from caseload.plans.audits.sketches import (
     approx_daily_count_quantiles,
@@ -30,8 +33,10 @@ __all__ = [
     "approx_daily_count_quantiles",
     "approx_distinct_reporters",
     "approx_dominant_reporters",
+    "audit_age_shares",
     "audit_lookup_duplicates",
     "audit_repeated_reports",
+    "audit_testing_rates",
     "audit_unmatched_countries",
     "audit_week_labels",
     "detect_count_spikes",
@@ -45,4 +50,5 @@ __all__ = [
     "spot_check_country_day",
     "spot_check_hospital_country",
     "verify_rate_14_day",
+    "weekday_reporting_pattern",
 ]

@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseload.functions.calendar import iso_week
-from caseload.functions.parsing import to_count, to_day, to_plain_decimal
-from caseload.functions.rates import per_100k
-from caseload.indicators import CASES
+from caseload.functions.parsing import to_count, to_plain_decimal
+from caseload.functions.rates import per_100k, ratio
+from caseload.indicators import AGE_BANDS, CASES
 from caseload.operators.joins import lookup_join
-from caseload.operators.reshape import first_match, union_all
+from caseload.operators.reshape import first_match, union_all, with_valid_day
 from caseload.operators.series import by_day, day_range, number_days
+from caseload.operators.skew import by_key_size
+from caseload.plans.dimensions import band_cells
 from caseload.plans.figures import daily_counts, weekly_counts
+from caseload.schemas import POPULATION_YEARS
 from caseload.sources.tables import read_table
 from caseload.storage import materialize
 
@@ -19,12 +22,8 @@ _REPORTER = ("country", "source")
 
 def _reporter_cases(cases: DataFrame) -> DataFrame:
     """Case reports with a country, a source and a valid day."""
-    return (
-        cases.where(F.col("indicator") == CASES)
-        .where("country IS NOT NULL AND source IS NOT NULL")
-        .withColumn("reported_date", to_day("date"))
-        .where("reported_date IS NOT NULL")
-    )
+    reports = cases.where(F.col("indicator") == CASES)
+    return with_valid_day(reports.where("country IS NOT NULL AND source IS NOT NULL"))
 
 
 def reporting_gaps(cases: DataFrame) -> DataFrame:
@@ -87,35 +86,46 @@ def detect_count_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_spikes(daily_counts(read_table(spark, data_dir, "cases_deaths"), "cases_count"))
 
 
+def _each_once(reports: DataFrame) -> DataFrame:
+    return reports.distinct().select(
+        *_REPORTER, "reported_date", "daily_count", "population", "rate_14_day"
+    )
+
+
+def _with_fortnight(reports: DataFrame) -> DataFrame:
+    fortnight = F.sum("daily_count").over(day_range(-13, 0, *_REPORTER))
+    return number_days(reports).withColumn("count_14_day", F.coalesce(fortnight, F.lit(0)))
+
+
+def _fortnights_by_window(reports: DataFrame) -> DataFrame:
+    return _with_fortnight(_each_once(reports.repartition(*_REPORTER))).drop("_day_no")
+
+
+def _fortnights_by_join(reports: DataFrame) -> DataFrame:
+    """For a source too large for one window: run it over daily sums, and join those back."""
+    reporter_day = [*_REPORTER, "reported_date"]
+    reports = materialize(_each_once(reports))
+    daily = reports.groupBy(*reporter_day).agg(F.sum("daily_count").alias("daily_count"))
+    fortnights = _with_fortnight(daily).select(*reporter_day, "count_14_day")
+    return lookup_join(reports, fortnights, reporter_day, "inner")
+
+
 def rate_mismatches(cases: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """Reports whose published 14-day rate differs from the one that their source's counts give.
 
-    Exact repeats count once. The window runs over one sum per day, which is then joined back, so
-    it stays short however many rows a source sends.
+    Exact repeats count once. Reports without a plain population and rate cannot be checked, but
+    still add to the counts.
     """
-    reporter_day = [*_REPORTER, "reported_date"]
-    reports = materialize(
-        _reporter_cases(cases)
-        .distinct()
-        .select(
-            *reporter_day,
-            "daily_count",
-            to_count("population").alias("population"),
-            to_plain_decimal("rate_14_day").alias("published_rate"),
-        )
-    )
-    daily = reports.groupBy(*reporter_day).agg(F.sum("daily_count").alias("cases_count"))
-    fortnight = F.sum("cases_count").over(day_range(-13, 0, *_REPORTER))
-    fortnights = number_days(daily).select(
-        *reporter_day, F.coalesce(fortnight, F.lit(0)).alias("count_14_day")
-    )
-    checked = reports.where("population > 0 AND published_rate IS NOT NULL")
-    return (
-        lookup_join(checked, fortnights, reporter_day, "inner")
-        .withColumn("computed_rate", per_100k("count_14_day", "population"))
-        .where(F.abs(F.col("published_rate") - F.col("computed_rate")) > tolerance)
-        .select(*reporter_day, "count_14_day", "published_rate", "computed_rate")
+    reports = by_key_size(
+        _reporter_cases(cases), _REPORTER, _fortnights_by_window, _fortnights_by_join
     )
+    return reports.select(
+        *_REPORTER,
+        "reported_date",
+        "count_14_day",
+        to_plain_decimal("rate_14_day").alias("published_rate"),
+        per_100k("count_14_day", to_count("population")).alias("computed_rate"),
+    ).where(F.abs(F.col("published_rate") - F.col("computed_rate")) > tolerance)
 
 
 def verify_rate_14_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,3 +160,78 @@ def reconcile_weekly_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_weekly_cases(
         read_table(spark, data_dir, "cases_deaths"), read_table(spark, data_dir, "testing")
     )
+
+
+def testing_rate_mismatches(testing: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """One row per published testing or positivity rate that its own row's counts contradict."""
+    tests = to_count("tests_done")
+    computed = {
+        "testing_rate": per_100k(tests, "population"),
+        "positivity_rate": ratio(F.col("new_cases") * 100.0, tests),
+    }
+    rates = [
+        F.struct(F.lit(name).alias("rate"), F.col(name).alias("published"), value.alias("computed"))
+        for name, value in computed.items()
+    ]
+    return testing.select(
+        "country", "year_week", "testing_data_source", F.inline(F.array(*rates))
+    ).where(F.abs(F.col("published") - F.col("computed")) > tolerance)
+
+
+def audit_testing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published testing and positivity rates that do not fit the counts beside them."""
+    return testing_rate_mismatches(read_table(spark, data_dir, "testing"))
+
+
+def age_share_faults(population: DataFrame, tolerance: float = 1.0) -> DataFrame:
+    """The countries and years whose six age bands do not make one whole population.
+
+    The processed table sums repeated bands and leaves missing ones null, without a word.
+    """
+    problem = first_match(
+        {
+            "repeated_bands": F.col("share_count") > F.col("band_count"),
+            "missing_bands": F.col("band_count") < len(AGE_BANDS),
+            "bad_total": F.abs(F.col("share_total") - 100) > tolerance,
+        }
+    )
+    return (
+        band_cells(population, POPULATION_YEARS)
+        .groupBy("country_code", "year")
+        .agg(
+            F.size(F.collect_set("age_group")).alias("band_count"),
+            F.count("*").alias("share_count"),
+            F.round(F.sum("share"), 6).alias("share_total"),
+        )
+        .withColumn("problem", problem)
+        .where("problem IS NOT NULL")
+    )
+
+
+def audit_age_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Age structures with repeated or missing bands, or with shares that do not add up to 100."""
+    return age_share_faults(read_table(spark, data_dir, "population_by_age"))
+
+
+def weekday_factors(daily: DataFrame) -> DataFrame:
+    """Per country and weekday (1 is Monday), its cases over those of an average day around it.
+
+    Only days in the middle of seven reported ones are used, so that neither a gap nor the
+    epidemic's own rise and fall is mistaken for a weekday's habit.
+    """
+    week = day_range(-3, 3, "country")
+    return (
+        number_days(daily)
+        .withColumns({"days": F.count("*").over(week), "week": F.sum("cases_count").over(week)})
+        .where("days = 7")
+        .groupBy("country", (F.weekday("reported_date") + 1).alias("weekday"))
+        .agg(
+            F.count("*").alias("day_count"),
+            ratio(7 * F.sum("cases_count"), F.sum("week")).alias("weekday_factor"),
+        )
+    )
+
+
+def weekday_reporting_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each country's case counts dip or swell on each day of the week."""
+    return weekday_factors(daily_counts(read_table(spark, data_dir, "cases_deaths"), "cases_count"))

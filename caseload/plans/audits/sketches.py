@@ -1,6 +1,8 @@
 """Estimates from summaries of a fixed size, which tasks build locally and then merge."""
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caseload.functions.calendar import month_label
@@ -13,10 +15,10 @@ from caseload.storage import new_folder
 # 2**14 hashes per sketch: exact up to that many reporters, a standard error of 0.8% beyond.
 SKETCH_LOG_SIZE = 14
 # Quantiles are off by at most one row in this many.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 2_000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-# With this many counters, an estimated frequency is off by under 0.1% of all rows.
-FREQUENCY_COUNTERS = 5_000
+# Frequency sketches are merged in this many groups first, so that no task merges them all.
+MERGE_GROUPS = 256
 
 
 def _with_month(cases: DataFrame) -> DataFrame:
@@ -81,25 +83,30 @@ def approx_daily_count_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def dominant_values(rows: DataFrame, columns: list[str], share: float = 0.01) -> DataFrame:
-    """The values that fill at least `share` of the rows, per text column, in one pass.
+    """The values that fill at least `share` of the rows, per text column, from frequency sketches.
 
-    The cut is made at three quarters of `share`, so that the sketch's error can neither hide a
-    value above `share` nor let in one below half of it.
+    Each group of input splits reports its leading values, and the reports are added up. A group
+    leaves out only values under an eighth of `share`, and miscounts by less than a tenth. The cut
+    at three quarters of `share` therefore neither hides a value above `share` nor lets in one
+    below half of it.
     """
-    counters = max(FREQUENCY_COUNTERS, int(50 / share))
-    places = int(2 / share) + 1
-    frequent = [
-        F.call_function("approx_top_k", F.col(name), F.lit(places), F.lit(counters)).alias(name)
-        for name in columns
-    ]
+    places, counters = F.lit(math.ceil(8 / share)), F.lit(math.ceil(40 / share))
+    leaders = [F.call_function("approx_top_k", F.col(n), places, counters).alias(n) for n in columns]
+    groups = (
+        rows.withColumn("_group", F.spark_partition_id() % MERGE_GROUPS)
+        .groupBy("_group")
+        .agg(F.count("*").alias("_rows"), *leaders)
+    )
+    # This window holds one row per group.
     return (
-        rows.agg(F.count("*").alias("_rows"), *frequent)
-        .unpivot("_rows", columns, "column_name", "frequent")
-        .select("_rows", "column_name", F.inline("frequent"))
-        .where(F.col("item").isNotNull() & (F.col("count") >= 0.75 * share * F.col("_rows")))
-        .select(
-            "column_name", F.col("item").alias("column_value"), F.col("count").alias("row_estimate")
-        )
+        groups.withColumn("_all_rows", F.sum("_rows").over(Window.partitionBy()))
+        .unpivot("_all_rows", columns, "column_name", "leaders")
+        .select("_all_rows", "column_name", F.inline("leaders").alias("column_value", "count"))
+        .where("column_value IS NOT NULL")
+        .groupBy("_all_rows", "column_name", "column_value")
+        .agg(F.sum("count").alias("row_estimate"))
+        .where(F.col("row_estimate") >= 0.75 * share * F.col("_all_rows"))
+        .drop("_all_rows")
     )
 
 

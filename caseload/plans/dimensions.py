@@ -1,5 +1,7 @@
 """The country, calendar and age dimensions, reduced to one row per key."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,14 +52,18 @@ def band_and_code(key: ColumnOrName) -> list[Column]:
     return [key_piece(key, 0).alias("age_group"), key_piece(key, 1).alias("country_code")]
 
 
-def age_shares(population: DataFrame, year: int = 2019) -> DataFrame:
-    """The percentage `share` per country_code and age_group; the greatest where rows repeat."""
-    cells = population.select(
-        *band_and_code("indic_de_geo_time"), leading_number(f"y{year}").alias("share")
-    )
+def band_cells(population: DataFrame, years: Iterable[int]) -> DataFrame:
+    """The six bands' known shares in long form: country_code, age_group, year and share."""
+    cells = [F.struct(F.lit(year).alias("year"), F.col(f"y{year}").alias("cell")) for year in years]
     return (
-        cells.where(F.col("age_group").isin(*AGE_BANDS.values()))
-        .where("country_code IS NOT NULL AND share IS NOT NULL")
-        .groupBy("country_code", "age_group")
-        .agg(F.max("share").alias("share"))
+        population.select(*band_and_code("indic_de_geo_time"), F.inline(F.array(*cells)))
+        .where(F.col("age_group").isin(*AGE_BANDS.values()))
+        .select("country_code", "age_group", "year", leading_number("cell").alias("share"))
+        .dropna()
     )
+
+
+def age_shares(population: DataFrame, years: Iterable[int] = (2019,)) -> DataFrame:
+    """The percentage `share` per country_code, age_group and year; the greatest of any repeats."""
+    keys = ["country_code", "age_group", "year"]
+    return band_cells(population, years).groupBy(*keys).agg(F.max("share").alias("share"))

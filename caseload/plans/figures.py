@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseload.functions.calendar import week_start
-from caseload.functions.parsing import to_day
 from caseload.functions.rates import is_finite
 from caseload.indicators import CASE_MEASURES, OCCUPANCY_MEASURES
-from caseload.operators.reshape import conditional_sums, pivot_sum, union_all
+from caseload.operators.reshape import conditional_sums, pivot_sum, union_all, with_valid_day
 
 COUNTRY_DAY = ("country", "reported_date")
 
@@ -23,12 +22,10 @@ def counted_reports(cases: DataFrame, indicators: Iterable[str]) -> DataFrame:
 
     Regional totals have no country_code and are left out, as they would count cases twice.
     """
-    return (
-        cases.where(F.col("indicator").isin(*indicators))
-        .where("country IS NOT NULL AND country_code IS NOT NULL AND daily_count IS NOT NULL")
-        .withColumn("reported_date", to_day("date"))
-        .where("reported_date IS NOT NULL")
+    counted = cases.where(F.col("indicator").isin(*indicators)).where(
+        "country IS NOT NULL AND country_code IS NOT NULL AND daily_count IS NOT NULL"
     )
+    return with_valid_day(counted)
 
 
 def measured_reports(hospital: DataFrame, indicators: Iterable[str]) -> DataFrame:

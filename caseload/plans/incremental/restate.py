@@ -1,6 +1,6 @@
 """Hospital reports stored by month, in which a restated figure replaces all its earlier rows."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -38,35 +38,43 @@ class HospitalReports:
         """Replace the rows of every updated figure by the newest of its dated `updates`.
 
         Overwriting a partition replaces all of it, so the other rows of each touched month are
-        written again with the new ones. Returns removed_rows and written_rows per month and
-        indicator.
+        written again with the new ones. Returns an account of the table per month and indicator.
         """
         self.table.recover()
         with WorkFolder(self.table.spark, "restatements") as folder:
             newest = newest_rows(updates.where("date IS NOT NULL"), _FIGURE)
             winners = materialize(_with_month(newest).select(MONTHLY_REPORTS.names), folder)
-            months = distinct_partitions(winners, "report_month")
-
-            def matching(stored: DataFrame, how: str) -> DataFrame:
-                return lookup_join(stored, winners.select(*_FIGURE), _FIGURE, how, nulls_match=True)
-
-            effect = materialize(
-                _count_by_month(
-                    removed_rows=matching(self.table.read(months), "semi"), written_rows=winners
-                )
-            )
-            self.table.rewrite(
-                months,
-                lambda stored: self.table.clustered(matching(stored, "anti").unionByName(winners)),
-            )
-        return effect
-
-
-def _count_by_month(**parts: DataFrame) -> DataFrame:
-    marked = union_all(
-        rows.select(*_MONTH_AND_INDICATOR, F.lit(True).alias(name)) for name, rows in parts.items()
+            counts = [_count(self.table.read(), "earlier_rows"), _count(winners, "written_rows")]
+            before = materialize(union_all(counts))
+
+            def restated(stored: DataFrame) -> DataFrame:
+                figures = winners.select(*_FIGURE)
+                others = lookup_join(stored, figures, _FIGURE, "anti", nulls_match=True)
+                return self.table.clustered(others.unionByName(winners))
+
+            self.table.rewrite(distinct_partitions(winners, "report_month"), restated)
+        return _account(before, self.table.read())
+
+
+def _count(rows: DataFrame, name: str) -> DataFrame:
+    return rows.groupBy(*_MONTH_AND_INDICATOR).agg(F.count("*").alias(name))
+
+
+def _account(before: DataFrame, stored: DataFrame) -> DataFrame:
+    def total(name: str) -> Column:
+        return F.coalesce(F.sum(name), F.lit(0))
+
+    after = stored.select(*_MONTH_AND_INDICATOR, "value", F.lit(1).alias("rows"))
+    return (
+        union_all([before, after])
+        .groupBy(*_MONTH_AND_INDICATOR)
+        .agg(
+            total("rows").alias("row_count"),
+            (total("earlier_rows") + total("written_rows") - total("rows")).alias("removed_rows"),
+            total("written_rows").alias("written_rows"),
+            F.sum("value").alias("value_total"),
+        )
     )
-    return marked.groupBy(*_MONTH_AND_INDICATOR).agg(*(F.count(name).alias(name) for name in parts))
 
 
 def restate_hospital_partitions(
@@ -75,14 +83,4 @@ def restate_hospital_partitions(
     """Store hospital reports by month, apply their restatements, and account for the rows."""
     reports = HospitalReports(spark, target or new_folder(spark, "hospital_reports"))
     reports.load(read_table(spark, data_dir, "hospital_admissions"))
-    effect = reports.restate(read_table(spark, data_dir, "hospital_updates"))
-    totals = (
-        reports.table.read()
-        .groupBy(*_MONTH_AND_INDICATOR)
-        .agg(F.count("*").alias("row_count"), F.sum("value").alias("value_total"))
-    )
-    return (
-        lookup_join(totals, effect, _MONTH_AND_INDICATOR, nulls_match=True)
-        .fillna(0, ["removed_rows", "written_rows"])
-        .select(*_MONTH_AND_INDICATOR, "row_count", "removed_rows", "written_rows", "value_total")
-    )
+    return reports.restate(read_table(spark, data_dir, "hospital_updates"))

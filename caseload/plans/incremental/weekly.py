@@ -43,8 +43,8 @@ class WeeklyAdmissions:
     the other, and so that an older version that arrives late is recognized.
     """
 
-    def __init__(self, path: str, dim_date: DataFrame):
-        self.table = PartitionedTable(dim_date.sparkSession, path, WEEKLY_ADMISSIONS, ["week_month"])
+    def __init__(self, spark: SparkSession, path: str, dim_date: DataFrame):
+        self.table = PartitionedTable(spark, path, WEEKLY_ADMISSIONS, ["week_month"])
         self._weeks = week_bounds(dim_date).withColumn(
             "week_month", month_label("reported_week_start_date")
         )
@@ -83,7 +83,8 @@ def refresh_hospital_weekly_incrementally(
 ) -> DataFrame:
     """Store weekly admission rates, apply their updates in batches, and return the table."""
     target = target or new_folder(spark, "weekly_admissions")
-    admissions = WeeklyAdmissions(f"{target}/table", read_table(spark, data_dir, "dim_date"))
+    calendar = read_table(spark, data_dir, "dim_date")
+    admissions = WeeklyAdmissions(spark, f"{target}/table", calendar)
     load_then_merge(
         f"{target}/runs",
         lambda: admissions.load(read_table(spark, data_dir, "hospital_admissions")),

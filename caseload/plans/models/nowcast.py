@@ -1,10 +1,10 @@
 """Estimating the final case counts of recent days, which are still incomplete.
 
-A recent figure is too low for two reasons: its first report may not have arrived, and the first
-versions of those that have are often revised upwards. Days old enough to be settled show how much
-was still to come at each age. As in an insurer's chain ladder, that gives a factor per age, here
-once for reported and once for missing figures. Each source has its own factors, pulled towards
-those of all sources as long as it has little history.
+A recent figure is too low for two reasons: its first report may not have arrived, and first
+reports are often revised upwards, above all those that lie well below the source's usual level.
+Days old enough to be settled show how much was still outstanding in each such situation and at
+each age, as in an insurer's run-off triangle. That is learned from all sources together, and then
+scaled by each source's own record, the more so the longer that record is.
 """
 
 from datetime import date, timedelta
@@ -12,10 +12,9 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseload.functions.parsing import to_day
 from caseload.functions.rates import ratio
 from caseload.indicators import CASES
-from caseload.operators.reshape import union_all
+from caseload.operators.reshape import first_match, union_all, with_valid_day
 from caseload.operators.series import by_day, day_range, number_days
 from caseload.operators.versions import version
 from caseload.sources.tables import read_table
@@ -23,24 +22,23 @@ from caseload.storage import materialize
 
 RECENT_DAYS = 7
 SETTLED_AFTER_DAYS = 14
-# A missing figure is estimated from its source's mean over this many days before it.
+# A source's level is its mean over this many days before a figure.
 LEVEL_DAYS = 10
-# A source's own factor gets half the weight once it rests on this many settled days.
-CREDIBILITY_DAYS = 30
-BAND = (0.05, 0.95)
+# Upper limits of the classes into which a report falls by its ratio to the level.
+LOW_REPORTS = {"very_low": 0.5, "low": 0.75}
+# A source's own record gets half the weight once it rests on this many settled days.
+CREDIBILITY_DAYS = 60
+QUANTILES = (0.05, 0.5, 0.95)
 
 _SERIES = ("country", "source")
 _FIGURE = (*_SERIES, "reported_date")
-_SITUATION = ("age_days", "missing")
+_SITUATION = ("age_days", "standing")
 _AGES = range(1, RECENT_DAYS + 1)
 
 
 def _dated_counts(rows: DataFrame) -> DataFrame:
-    return (
-        rows.where(F.col("indicator") == CASES)
-        .withColumn("reported_date", to_day("date"))
-        .dropna(subset=[*_FIGURE, "daily_count"])
-    )
+    counts = rows.where(F.col("indicator") == CASES).dropna(subset=[*_SERIES, "daily_count"])
+    return with_valid_day(counts)
 
 
 def _dated_updates(updates: DataFrame) -> DataFrame:
@@ -81,6 +79,7 @@ def _development(cases: DataFrame, loads: DataFrame, first_day: date, as_of: dat
         .agg(
             F.max_by("daily_count", version()).cast("bigint").alias("latest"),
             F.array(*known_at).alias("known"),
+            F.min("age").alias("delay"),
         )
     )
     next_figure = F.lead("_day_no").over(by_day(*_SERIES))
@@ -93,7 +92,7 @@ def _development(cases: DataFrame, loads: DataFrame, first_day: date, as_of: dat
         .select(
             *_SERIES,
             F.date_add("reported_date", "days_on").alias("reported_date"),
-            *(F.when(is_figure, F.col(name)).alias(name) for name in ("latest", "known")),
+            *(F.when(is_figure, F.col(name)).alias(name) for name in ("latest", "known", "delay")),
         )
     )
     counted = F.when(F.col("latest") >= 0, F.col("latest"))
@@ -108,15 +107,28 @@ def _development(cases: DataFrame, loads: DataFrame, first_day: date, as_of: dat
 
 def _seen_at(days: DataFrame, age: Column) -> DataFrame:
     """Days as they looked at an age: `basis` is the count known by then, or else the level."""
-    reported = F.get("known", F.col("age_days") - 1).cast("bigint")
-    # Small counts scatter more, so bands are learned per power of ten.
-    size = F.floor(F.log10(F.greatest("basis", F.lit(1))))
+    reported = F.col("reported_count")
+    standing = first_match(
+        {
+            "missing": reported.isNull(),
+            "correction": reported < 0,
+            **{name: reported < limit * F.col("level") for name, limit in LOW_REPORTS.items()},
+        },
+        "usual",
+    )
     return (
         days.withColumn("age_days", age)
-        .withColumn("reported_count", reported)
-        .withColumn("missing", F.col("reported_count").isNull())
-        .withColumn("basis", F.coalesce("reported_count", "level", F.lit(0.0)))
-        .withColumn("size", size)
+        .withColumn("reported_count", F.get("known", F.col("age_days") - 1).cast("bigint"))
+        .withColumns(
+            {
+                "standing": standing,
+                "missing": reported.isNull(),
+                "in_hand": F.coalesce(reported, F.lit(0)),
+                "basis": F.abs(F.coalesce(reported, "level", F.lit(0.0))) + 1,
+            }
+        )
+        # Small counts scatter more, so bands are learned per power of ten.
+        .withColumn("size", F.floor(F.log10("basis")))
     )
 
 
@@ -124,47 +136,59 @@ def nowcast(cases: DataFrame, updates: DataFrame, as_of: date | str | None = Non
     """Estimate each source's final counts for the seven days before the load day `as_of`.
 
     Only updates loaded up to that day are used; by default it is the day after the newest day
-    reported on. `lower_count` and `upper_count` are meant to hold nine final counts in ten.
+    reported on. `median_count` is the best guess for a single figure, and `expected_count` the one
+    to add up. `lower_count` and `upper_count` are meant to hold nine final counts in ten.
     """
     loads = _dated_updates(updates)
     days = materialize(_development(cases, loads, *_observed_period(loads, as_of)))
+    settled = _seen_at(
+        days.where(F.col("age_now") >= SETTLED_AFTER_DAYS), F.explode(F.lit(list(_AGES)))
+    ).withColumn("outstanding", F.coalesce("latest", F.lit(0)) - F.col("in_hand"))
 
-    final = F.coalesce("latest", F.lit(0))
-    every_age = F.explode(F.lit(list(_AGES)))
-    settled = _seen_at(days.where(F.col("age_now") >= SETTLED_AFTER_DAYS), every_age).where(
-        (F.col("basis") >= 0) & (final >= 0)
+    # Rates and bands have a few rows for each of the seven ages, whatever the size of the data.
+    rates = F.broadcast(
+        settled.groupBy(*_SITUATION).agg((F.sum("outstanding") / F.sum("basis")).alias("rate"))
     )
-    factor = ratio(F.sum(final), F.sum("basis"))
-    outcome = (final + 1) / (F.col("basis") + 1)
-    pooled = settled.groupBy(*_SITUATION).agg(factor.alias("pooled_factor"))
-    bands = settled.groupBy(*_SITUATION, "size").agg(F.percentile_approx(outcome, BAND).alias("band"))
-    own = settled.groupBy(*_SERIES, *_SITUATION).agg(
-        factor.alias("own_factor"), F.count("*").alias("own_days")
+    bands = F.broadcast(
+        settled.groupBy(*_SITUATION, "size").agg(
+            F.percentile_approx(F.col("outstanding") / F.col("basis"), QUANTILES).alias("band")
+        )
+    )
+    records = (
+        settled.join(rates, list(_SITUATION))
+        .groupBy(*_SERIES, "missing")
+        .agg(
+            ratio(F.sum("outstanding"), F.sum(F.col("basis") * F.col("rate"))).alias("own_scale"),
+            F.count_distinct("reported_date").alias("own_days"),
+        )
     )
+    delays = days.groupBy(*_SERIES).agg(F.avg("delay").alias("mean_delay_days"))
 
-    common = F.coalesce("pooled_factor", F.lit(1.0))
     credibility = F.col("own_days") / (F.col("own_days") + CREDIBILITY_DAYS)
-    blended = F.coalesce(common + credibility * (F.col("own_factor") - common), common)
-    # A negative figure is a correction of earlier days, and is not expected to grow.
-    estimate = F.when(F.col("basis") > 0, F.col("basis") * blended).otherwise(F.col("basis"))
+    scale = F.coalesce(1 + credibility * (F.col("own_scale") - 1), F.lit(1.0))
+    # Before anything is settled, a missing figure is put at its level and a reported one stands.
+    first_guess = F.when(F.col("missing"), 1 - 1 / F.col("basis")).otherwise(0.0)
 
-    def bound(end: int) -> Column:
-        return F.when(F.col("basis") >= 0, (F.col("basis") + 1) * F.get("band", end) - 1)
+    def count_at(rate: Column) -> Column:
+        return F.col("in_hand") + F.col("basis") * F.coalesce(rate, "rate", first_guess)
 
-    # Pooled factors and bands have a few rows for each of the seven ages.
+    lower, median, upper = (count_at(F.get("band", place)) for place in range(len(QUANTILES)))
+    expected = F.round(count_at(F.col("rate") * scale), 2)
     return (
         _seen_at(days.where(F.col("age_now") <= RECENT_DAYS), F.col("age_now"))
-        .join(own, [*_SERIES, *_SITUATION], "left")
-        .join(F.broadcast(pooled), list(_SITUATION), "left")
-        .join(F.broadcast(bands), [*_SITUATION, "size"], "left")
-        .withColumn("estimated_count", F.round(estimate, 2))
+        .join(delays, list(_SERIES))
+        .join(records, [*_SERIES, "missing"], "left")
+        .join(rates, list(_SITUATION), "left")
+        .join(bands, [*_SITUATION, "size"], "left")
         .select(
             *_FIGURE,
             "age_days",
+            "mean_delay_days",
             "reported_count",
-            "estimated_count",
-            F.floor(F.least(F.greatest(bound(0), F.lit(0)), "estimated_count")).alias("lower_count"),
-            F.ceil(F.greatest(bound(1), "estimated_count")).alias("upper_count"),
+            expected.alias("expected_count"),
+            F.round(median).cast("bigint").alias("median_count"),
+            F.floor(F.least(lower, expected)).alias("lower_count"),
+            F.ceil(F.greatest(upper, expected)).alias("upper_count"),
         )
     )
 
@@ -194,9 +218,9 @@ def score_nowcast(estimates: DataFrame, updates: DataFrame) -> DataFrame:
             F.count("*").alias("figure_count"),
             F.sum(final).alias("final_total"),
             F.coalesce(F.sum("reported_count"), F.lit(0)).alias("reported_total"),
-            F.sum("estimated_count").alias("estimated_total"),
+            F.sum("expected_count").alias("expected_total"),
             F.avg(F.abs(final - F.coalesce("reported_count", F.lit(0)))).alias("reported_error"),
-            F.avg(F.abs(final - F.col("estimated_count"))).alias("estimated_error"),
+            F.avg(F.abs(final - F.col("median_count"))).alias("median_error"),
             F.avg(within.cast("double")).alias("band_coverage"),
         )
     )

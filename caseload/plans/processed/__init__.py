@@ -1,6 +1,7 @@
 """The processed zone: five tables built from the raw extracts, stored and published."""
 
 from caseload.plans.processed.cases import process_cases_by_continent, process_cases_deaths
+from caseload.plans.processed.cleaning import clean_case_reports
 from caseload.plans.processed.hospital import (
     process_hospital_daily,
     process_hospital_weekly,
@@ -11,6 +12,7 @@ from caseload.plans.processed.refresh import refresh_processed_database
 from caseload.plans.processed.weekly_tests import process_testing, publish_serving_table
 
 __all__ = [
+    "clean_case_reports",
     "process_cases_by_continent",
     "process_cases_deaths",
     "process_hospital_daily",

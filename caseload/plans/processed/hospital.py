@@ -62,7 +62,7 @@ def daily_occupancy(hospital: DataFrame, lookup: DataFrame) -> DataFrame:
     return (
         _with_country(sums, lookup, OCCUPANCY_MEASURES)
         .select(*_COUNTRY, "reported_date", "source", *OCCUPANCY_MEASURES)
-        .orderBy("country", F.desc("reported_date"))
+        .orderBy("country", F.desc("reported_date"), "source")
     )
 
 
@@ -87,7 +87,7 @@ def weekly_admissions(
             "reported_week_end_date",
             *ADMISSION_MEASURES,
         )
-        .orderBy("country", F.desc("reported_week_start_date"))
+        .orderBy("country", F.desc("reported_week_start_date"), "source")
     )
 
 

@@ -45,7 +45,7 @@ def age_structure(
     return (
         lookup_join(lookup, by_code, "country_code_2_digit", "inner")
         .select("country", *COUNTRY_CODES, "population", *bands)
-        .orderBy("country")
+        .orderBy("country", *COUNTRY_CODES)
     )
 
 

@@ -1,6 +1,7 @@
 """The raw zone: listing, checking, landing and parsing delivered files."""
 
 from caseload.plans.rawzone.export import export_cases_files
+from caseload.plans.rawzone.extracts import describe_population_extract, land_extracts
 from caseload.plans.rawzone.ingest import ingest_raw_zone
 from caseload.plans.rawzone.inventory import (
     check_file_headers,
@@ -15,10 +16,12 @@ from caseload.plans.rawzone.typed import convert_testing_files, parse_hospital_f
 __all__ = [
     "check_file_headers",
     "convert_testing_files",
+    "describe_population_extract",
     "export_cases_files",
     "find_redelivered_files",
     "infer_population_schema",
     "ingest_raw_zone",
+    "land_extracts",
     "list_raw_zone",
     "parse_hospital_files",
     "quarantine_bad_lines",

@@ -39,9 +39,14 @@ def merged_lookup(lookup: DataFrame, deliveries: Deliveries) -> DataFrame:
 
 
 def store_lookup(lookup: DataFrame, deliveries: Deliveries, target: str) -> DataFrame:
-    """Overwrite the dimension at `target`, which may be where `lookup` was read from."""
-    with WorkFolder(lookup.sparkSession, "merged_lookup") as folder:
-        return write_parquet(materialize(merged_lookup(lookup, deliveries), folder), target)
+    """Overwrite the dimension at `target`, which may be where `lookup` was read from.
+
+    The merged rows go to the shared folder first, and stay there if the overwrite fails.
+    """
+    copy = WorkFolder(lookup.sparkSession, "merged_lookup")
+    stored = write_parquet(materialize(merged_lookup(lookup, deliveries), copy.path), target)
+    copy.discard()
+    return stored
 
 
 def refresh_country_lookup(

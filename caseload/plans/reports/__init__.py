@@ -5,7 +5,11 @@ from caseload.plans.reports.countries import (
     latest_country_status,
     weekly_country_report,
 )
-from caseload.plans.reports.demography import age_band_headcounts, mortality_by_age_structure
+from caseload.plans.reports.demography import (
+    age_band_headcounts,
+    mortality_by_age_structure,
+    population_ageing_trend,
+)
 from caseload.plans.reports.occupancy import (
     fill_occupancy_gaps,
     peak_hospital_load,
@@ -25,6 +29,7 @@ __all__ = [
     "latest_country_status",
     "mortality_by_age_structure",
     "peak_hospital_load",
+    "population_ageing_trend",
     "testing_by_continent",
     "top_countries_by_week",
     "weekly_country_report",

@@ -1,4 +1,6 @@
-"""Age structure in people, and beside the death toll."""
+"""Age structure in people, over the years, and beside the death toll."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from caseload.operators.joins import lookup_join
 from caseload.operators.reshape import pivot_sum
 from caseload.plans.dimensions import age_shares, country_attributes, known_population
 from caseload.plans.figures import counted_reports
+from caseload.schemas import POPULATION_YEARS
 from caseload.sources.tables import read_table
 
 _OLDEST_BANDS = (AGE_BANDS["age_group_65_79"], AGE_BANDS["age_group_80_max"])
@@ -37,18 +40,47 @@ def age_band_headcounts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def elderly_shares(population: DataFrame, years: Iterable[int] = (2019,)) -> DataFrame:
+    """`share_65_plus` per country_code and year, where both of the oldest bands are known."""
+    return (
+        age_shares(population, years)
+        .where(F.col("age_group").isin(*_OLDEST_BANDS))
+        .groupBy("country_code", "year")
+        .agg(F.sum("share").alias("share_65_plus"), F.count("*").alias("bands"))
+        .where(F.col("bands") == len(_OLDEST_BANDS))
+        .drop("bands")
+    )
+
+
+def ageing_trends(population: DataFrame) -> DataFrame:
+    """Per country_code, the share aged 65 and over in its first and last known year.
+
+    `points_per_year` is the least-squares slope through all known years; null with only one.
+    """
+    return (
+        elderly_shares(population, POPULATION_YEARS)
+        .groupBy("country_code")
+        .agg(
+            F.min("year").alias("first_year"),
+            F.max("year").alias("last_year"),
+            F.min_by("share_65_plus", "year").alias("first_share"),
+            F.max_by("share_65_plus", "year").alias("last_share"),
+            F.regr_slope("share_65_plus", "year").alias("points_per_year"),
+        )
+    )
+
+
+def population_ageing_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast the share of people aged 65 and over has grown in each country."""
+    return ageing_trends(read_table(spark, data_dir, "population_by_age"))
+
+
 def mortality_and_age(cases: DataFrame, population: DataFrame, lookup: DataFrame) -> DataFrame:
     """Death rate and case fatality beside the share aged 65 and over, where all are known."""
     totals = pivot_sum(
         counted_reports(cases, CASE_MEASURES.values()), ["country"], "daily_count", CASE_MEASURES
     )
-    elderly = (
-        age_shares(population)
-        .where(F.col("age_group").isin(*_OLDEST_BANDS))
-        .groupBy(F.col("country_code").alias("country_code_2_digit"))
-        .agg(F.sum("share").alias("share_65_plus"), F.count("*").alias("bands"))
-        .where(F.col("bands") == len(_OLDEST_BANDS))
-    )
+    elderly = elderly_shares(population).withColumnRenamed("country_code", "country_code_2_digit")
     countries = country_attributes(lookup, "country_code_2_digit", "population")
     return (
         lookup_join(countries, elderly, "country_code_2_digit", "inner")

@@ -46,7 +46,9 @@ class PartitionedTable:
         rows = self.spark.read.schema(self.schema).parquet(self.path).select(self.schema.names)
         if partitions is None:
             return rows
-        return rows.where(F.col(self.partition_by[0]).isin(list(partitions)))
+        column = F.col(self.partition_by[0])
+        wanted = column.isin([value for value in partitions if value is not None])
+        return rows.where(wanted | column.isNull() if None in partitions else wanted)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""

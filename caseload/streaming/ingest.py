@@ -34,12 +34,13 @@ class CasesIngest(StreamingJob):
     """
 
     feeds = ("raw_lines",)
+    static_inputs = ("raw_files",)
 
-    def __init__(self, path: str, files: DataFrame):
-        super().__init__(files.sparkSession, path)
+    def __init__(self, spark: SparkSession, path: str, files: DataFrame):
+        super().__init__(spark, path)
         self._files = files
-        self.accepted = PartitionedTable(self.spark, f"{path}/accepted", ACCEPTED_ROWS, ["batch_id"])
-        self.rejected = PartitionedTable(self.spark, f"{path}/rejected", REJECTED_LINES, ["batch_id"])
+        self.accepted = PartitionedTable(spark, f"{path}/accepted", ACCEPTED_ROWS, ["batch_id"])
+        self.rejected = PartitionedTable(spark, f"{path}/rejected", REJECTED_LINES, ["batch_id"])
 
     def transform(self, lines: DataFrame) -> DataFrame:
         return lines
@@ -74,4 +75,4 @@ class CasesIngest(StreamingJob):
 def stream_ingest_cases_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream delivered cases lines into a typed table and a quarantine, and count both per file."""
     files = read_table(spark, data_dir, "raw_files")
-    return CasesIngest(new_folder(spark, "cases_ingest"), files).replay(data_dir)
+    return CasesIngest(spark, new_folder(spark, "cases_ingest"), files).replay(data_dir)

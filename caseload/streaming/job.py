@@ -18,10 +18,12 @@ class StreamingJob(ABC):
     """A stream from inbox folders of Parquet files to tables under `path`.
 
     Progress is saved under `path` as well, so a job made anew with the same path carries on
-    where the last one stopped. `feeds` names the tables whose rows the inboxes receive.
+    where the last one stopped. `feeds` names the tables whose rows the inboxes receive, and
+    `static_inputs` the tables that the constructor takes after `path`.
     """
 
     feeds: tuple[str, ...]
+    static_inputs: tuple[str, ...] = ()
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, path: str):

@@ -8,7 +8,7 @@ from caseload.functions.calendar import month_partition
 from caseload.functions.parsing import to_day
 from caseload.indicators import CASE_MEASURES, CASES, HOSPITAL_OCCUPANCY
 from caseload.operators.joins import lookup_join
-from caseload.operators.reshape import union_all
+from caseload.operators.reshape import union_all, with_valid_day
 from caseload.operators.versions import (
     VERSION_TYPE,
     newest_figures,
@@ -63,11 +63,12 @@ class LiveCases(StreamingJob):
     """
 
     feeds = ("case_updates",)
+    static_inputs = ("country_lookup",)
 
-    def __init__(self, path: str, lookup: DataFrame):
-        super().__init__(lookup.sparkSession, path)
+    def __init__(self, spark: SparkSession, path: str, lookup: DataFrame):
+        super().__init__(spark, path)
         self._codes = country_attributes(lookup, "country_code_2_digit")
-        self.table = PartitionedTable(self.spark, f"{path}/table", PROCESSED_CASES, ["report_month"])
+        self.table = PartitionedTable(spark, f"{path}/table", PROCESSED_CASES, ["report_month"])
 
     def transform(self, updates: DataFrame) -> DataFrame:
         return (
@@ -94,7 +95,7 @@ class LiveCases(StreamingJob):
 def stream_process_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the processed European cases and deaths current from a stream of updates."""
     lookup = read_table(spark, data_dir, "country_lookup")
-    return LiveCases(new_folder(spark, "live_cases"), lookup).replay(data_dir)
+    return LiveCases(spark, new_folder(spark, "live_cases"), lookup).replay(data_dir)
 
 
 def occupancy_versions(updates: DataFrame) -> DataFrame:
@@ -127,15 +128,11 @@ class CountryDayOverview(StreamingJob):
         self.overview = PartitionedTable(spark, f"{path}/overview", OVERVIEW, ["report_month"])
 
     def transform(self, case_updates: DataFrame, hospital_updates: DataFrame) -> DataFrame:
-        cases = (
-            case_updates.where(F.col("indicator") == CASES)
-            .withColumn("reported_date", to_day("date"))
-            .where("country IS NOT NULL AND reported_date IS NOT NULL")
-            .select(
-                *SOURCE_DAY,
-                *versioned_figures("daily_count", {"cases_count": CASES}),
-                month_partition("reported_date").alias("report_month"),
-            )
+        counted = case_updates.where((F.col("indicator") == CASES) & F.col("country").isNotNull())
+        cases = with_valid_day(counted).select(
+            *SOURCE_DAY,
+            *versioned_figures("daily_count", {"cases_count": CASES}),
+            month_partition("reported_date").alias("report_month"),
         )
         return union_all([cases, occupancy_versions(hospital_updates)])
 

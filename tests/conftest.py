@@ -3,10 +3,10 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from caseload.operators.skew import ROWS_PER_TASK_SETTING
 from caseload.session import build_session
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.golden.files import FILES
+from tests.support import AS_IF_HUGE, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -45,14 +45,7 @@ def settings(spark):
 
 @pytest.fixture
 def as_if_huge(settings) -> None:
-    """Take the paths meant for large data: nothing may be broadcast, and most keys are hot."""
-    settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            ROWS_PER_TASK_SETTING: "3",
-        }
-    )
+    settings({**AS_IF_HUGE, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
 @pytest.fixture(scope="session")
@@ -63,3 +56,12 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def paths(tmp_path_factory) -> dict[str, str]:
+    """One tiny delimited file per extract."""
+    folder = tmp_path_factory.mktemp("raw")
+    for name, text in FILES.items():
+        (folder / name).write_text(text)
+    return {name: str(folder / name) for name in FILES}

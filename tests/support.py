@@ -3,6 +3,7 @@
 import os
 from collections import Counter
 from collections.abc import Iterable, Mapping
+from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -14,6 +15,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from caseload import schemas
+from caseload.operators.skew import ROWS_PER_TASK_SETTING
+
+
+# Settings that force the paths meant for large data: nothing is broadcast, and most keys are hot.
+AS_IF_HUGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", ROWS_PER_TASK_SETTING: "3"}
+
+
+class Stop(Exception):
+    """Stands for the process being stopped."""
 
 
 def sample_dir(name: str) -> str:
@@ -22,7 +32,10 @@ def sample_dir(name: str) -> str:
 
 
 def _as_arrow(schema: StructType, rows: Iterable) -> pa.Table:
-    records = [r if isinstance(r, Mapping) else dict(zip(schema.names, r, strict=True)) for r in rows]
+    records = [
+        row if isinstance(row, Mapping) else dict(zip(schema.names, row, strict=True))
+        for row in rows
+    ]
     return pa.Table.from_pylist(records, to_arrow_schema(schema))
 
 
@@ -32,6 +45,11 @@ def frame(spark: SparkSession, schema: StructType | str, rows: Iterable) -> Data
     return spark.createDataFrame(_as_arrow(schema, rows), schema)
 
 
+def table(spark: SparkSession, name: str, rows: Iterable) -> DataFrame:
+    """A DataFrame with the schema of the input table `name`."""
+    return frame(spark, schemas.TABLES[name], rows)
+
+
 def write_tables(folder: Path, **tables: Iterable) -> str:
     """A data folder with the given rows; every other input table is there but empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -53,6 +71,28 @@ def bag(rows: DataFrame | Iterable) -> Counter:
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
+def data_files(folder: Path | str) -> dict[str, list[str]]:
+    """The Parquet files in each partition of a table. A rewritten partition has new names."""
+    return {
+        partition.name: sorted(file.name for file in partition.rglob("*.parquet"))
+        for partition in Path(folder).glob("*=*")
+    }
+
+
+def stop_at(monkeypatch, owner, method: str, call_no: int = 1, *, after: bool = False) -> None:
+    """Make one call of a method raise `Stop`, instead of running or just `after` it has."""
+    original, calls = getattr(owner, method), count(1)
+
+    def stopping(*args, **kwargs):
+        if next(calls) != call_no:
+            return original(*args, **kwargs)
+        if after:
+            original(*args, **kwargs)
+        raise Stop
+
+    monkeypatch.setattr(owner, method, stopping)
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
@@ -77,5 +117,5 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             same = np.array([a == b for a, b in zip(ours.to_pylist(), theirs.to_pylist())])
         if not same.all():
             row = int(np.argmin(same))
-            ours, theirs = (table.slice(row, 1).to_pylist()[0] for table in (actual, expected))
+            ours, theirs = (side.slice(row, 1).to_pylist()[0] for side in (actual, expected))
             raise AssertionError(f"{name} differs in {(~same).sum()} rows:\n{ours}\n{theirs}")
