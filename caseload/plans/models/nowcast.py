@@ -1,31 +1,34 @@
 """Estimating the final case counts of recent days, which are still incomplete.
 
 A recent figure is too low for two reasons: its first report may not have arrived, and first
-reports are often revised upwards, above all those that lie well below the source's usual level.
+reports are often revised upwards, above all those that lie well below the source's usual count.
 Days old enough to be settled show how much was still outstanding in each such situation and at
 each age, as in an insurer's run-off triangle. That is learned from all sources together, and then
-scaled by each source's own record, the more so the longer that record is.
+scaled by each source's own record of late reports and of revisions, the more so the longer that
+record is.
 """
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caseload.functions.rates import ratio
 from caseload.indicators import CASES
 from caseload.operators.reshape import first_match, union_all, with_valid_day
-from caseload.operators.series import by_day, day_range, number_days
+from caseload.operators.series import by_day, number_days
 from caseload.operators.versions import version
 from caseload.sources.tables import read_table
 from caseload.storage import materialize
 
 RECENT_DAYS = 7
 SETTLED_AFTER_DAYS = 14
-# A source's level is its mean over this many days before a figure.
-LEVEL_DAYS = 10
-# Upper limits of the classes into which a report falls by its ratio to the level.
-LOW_REPORTS = {"very_low": 0.5, "low": 0.75}
+# A source's level is its mean over this many days before a figure, as known on the day after it.
+LEVEL_DAYS = 7
+# Its habits on a weekday, whether it reports and how much, are read from this many weeks.
+HABIT_WEEKS = 6
+# Upper limits of the classes into which a report falls by its ratio to the usual count.
+LOW_REPORTS = {"very_low": 0.6, "low": 0.75, "slightly_low": 0.9}
 # A source's own record gets half the weight once it rests on this many settled days.
 CREDIBILITY_DAYS = 60
 QUANTILES = (0.05, 0.5, 0.95)
@@ -60,17 +63,14 @@ def _observed_period(loads: DataFrame, as_of: date | str | None) -> tuple[date,
     return first_load - timedelta(days=1), last_load
 
 
-def _development(cases: DataFrame, loads: DataFrame, first_day: date, as_of: date) -> DataFrame:
-    """Per source and day up to `as_of`: the count known at each age, the latest, and the level.
-
-    A source has a row for every day on which it has a figure or had one shortly before.
-    """
-    from_day = first_day - timedelta(days=LEVEL_DAYS)
+def _figures(cases: DataFrame, loads: DataFrame, first_day: date, as_of: date) -> DataFrame:
+    """Each figure's `latest` count and the counts `known` at each age; on the feed, its `delay`."""
+    history = (first_day - timedelta(LEVEL_DAYS + 7 * HABIT_WEEKS), first_day - timedelta(1))
     extracted = (
-        _dated_counts(cases)
-        .where(F.col("reported_date").between(from_day, first_day - timedelta(days=1)))
+        _dated_counts(cases.where(F.col("date").between(*map(str, history))))
         .groupBy(*_FIGURE)
         .agg(F.sum("daily_count").alias("latest"))
+        .withColumn("known", F.array_repeat("latest", RECENT_DAYS))
     )
     known_at = [F.max_by("daily_count", F.when(F.col("age") <= age, version())) for age in _AGES]
     loaded = (
@@ -82,11 +82,16 @@ def _development(cases: DataFrame, loads: DataFrame, first_day: date, as_of: dat
             F.min("age").alias("delay"),
         )
     )
+    return union_all([extracted, loaded])
+
+
+def _with_silent_days(figures: DataFrame) -> DataFrame:
+    """Add an empty row for each day without a figure on which a source still has a level."""
     next_figure = F.lead("_day_no").over(by_day(*_SERIES))
     silent_days = F.least(next_figure - F.col("_day_no") - 1, F.lit(LEVEL_DAYS))
     is_figure = F.col("days_on") == 0
-    every_day = (
-        number_days(union_all([extracted, loaded]))
+    return (
+        number_days(figures)
         .withColumn("silent_days", silent_days)
         .withColumn("days_on", F.explode(F.sequence(F.lit(0), "silent_days")))
         .select(
@@ -95,24 +100,78 @@ def _development(cases: DataFrame, loads: DataFrame, first_day: date, as_of: dat
             *(F.when(is_figure, F.col(name)).alias(name) for name in ("latest", "known", "delay")),
         )
     )
+
+
+def _level() -> Column:
+    """The mean of the days before, each as incomplete as it was when this day fell due.
+
+    Taking their final counts would teach the model from better levels than it has to work with.
+    """
+    counts = [
+        F.lag(F.get("known", min(back, RECENT_DAYS - 1)), back).over(by_day(*_SERIES))
+        for back in range(1, LEVEL_DAYS + 1)
+    ]
+    total = sum(F.greatest(count, F.lit(0)) for count in counts)
+    return ratio(total, sum(F.when(count >= 0, 1).otherwise(0) for count in counts))
+
+
+def _with_habits(days: DataFrame) -> DataFrame:
+    """Add whether a report is `due` on such a weekday, and the `usual` count for it.
+
+    This tells a late figure from one that will never come, such as the Sunday of a source that
+    rests at weekends. `due` is null in a source's first two weeks, which is all that a misspelled
+    name ever has.
+    """
     counted = F.when(F.col("latest") >= 0, F.col("latest"))
+    same_weekday = (
+        Window.partitionBy(*_SERIES, F.weekday("reported_date"))
+        .orderBy("_day_no")
+        .rangeBetween(-7 * HABIT_WEEKS, -1)
+    )
+
+    def on_such_days(value: Column) -> Column:
+        comparable = counted.isNotNull() & F.col("level").isNotNull()
+        return F.coalesce(F.sum(F.when(comparable, value)).over(same_weekday), F.lit(0)) + 1
+
+    weeks = F.count("*").over(same_weekday)
+    weekday_factor = on_such_days(counted) / on_such_days(F.col("level"))
+    return (
+        number_days(days)
+        .withColumn("level", _level())
+        .withColumns(
+            {
+                "due": F.when(weeks > 1, 2 * F.count("latest").over(same_weekday) >= weeks),
+                "usual": F.col("level") * weekday_factor,
+            }
+        )
+        .drop("_day_no", "level")
+    )
+
+
+def _development(cases: DataFrame, loads: DataFrame, first_day: date, as_of: date) -> DataFrame:
+    """One row per source and day from `first_day` to the day before `as_of`.
+
+    A source that is only in the extract is not late: it is not on the feed, and is left out.
+    """
     return (
-        number_days(every_day)
-        .withColumn("level", F.avg(counted).over(day_range(-LEVEL_DAYS, -1, *_SERIES)))
-        .where(F.col("reported_date").between(first_day, as_of - timedelta(days=1)))
+        _with_habits(_with_silent_days(_figures(cases, loads, first_day, as_of)))
+        .withColumn("mean_delay_days", F.avg("delay").over(Window.partitionBy(*_SERIES)))
+        .where("mean_delay_days IS NOT NULL")
+        .where(F.col("reported_date").between(first_day, as_of - timedelta(1)))
         .withColumn("age_now", F.datediff(F.lit(as_of), "reported_date"))
-        .drop("_day_no")
     )
 
 
 def _seen_at(days: DataFrame, age: Column) -> DataFrame:
-    """Days as they looked at an age: `basis` is the count known by then, or else the level."""
+    """Days as they looked at an age: `basis` is the count known by then, or else the usual one."""
     reported = F.col("reported_count")
     standing = first_match(
         {
-            "missing": reported.isNull(),
+            "overdue": reported.isNull() & F.col("due"),
+            "not_due": reported.isNull() & ~F.col("due"),
+            "new_source": reported.isNull(),
             "correction": reported < 0,
-            **{name: reported < limit * F.col("level") for name, limit in LOW_REPORTS.items()},
+            **{name: reported < limit * F.col("usual") for name, limit in LOW_REPORTS.items()},
         },
         "usual",
     )
@@ -124,7 +183,7 @@ def _seen_at(days: DataFrame, age: Column) -> DataFrame:
                 "standing": standing,
                 "missing": reported.isNull(),
                 "in_hand": F.coalesce(reported, F.lit(0)),
-                "basis": F.abs(F.coalesce(reported, "level", F.lit(0.0))) + 1,
+                "basis": F.abs(F.coalesce(reported, "usual", F.lit(0.0))) + 1,
             }
         )
         # Small counts scatter more, so bands are learned per power of ten.
@@ -162,7 +221,6 @@ def nowcast(cases: DataFrame, updates: DataFrame, as_of: date | str | None = Non
             F.count_distinct("reported_date").alias("own_days"),
         )
     )
-    delays = days.groupBy(*_SERIES).agg(F.avg("delay").alias("mean_delay_days"))
 
     credibility = F.col("own_days") / (F.col("own_days") + CREDIBILITY_DAYS)
     scale = F.coalesce(1 + credibility * (F.col("own_scale") - 1), F.lit(1.0))
@@ -176,13 +234,13 @@ def nowcast(cases: DataFrame, updates: DataFrame, as_of: date | str | None = Non
     expected = F.round(count_at(F.col("rate") * scale), 2)
     return (
         _seen_at(days.where(F.col("age_now") <= RECENT_DAYS), F.col("age_now"))
-        .join(delays, list(_SERIES))
         .join(records, [*_SERIES, "missing"], "left")
         .join(rates, list(_SITUATION), "left")
         .join(bands, [*_SITUATION, "size"], "left")
         .select(
             *_FIGURE,
             "age_days",
+            "standing",
             "mean_delay_days",
             "reported_count",
             expected.alias("expected_count"),
@@ -197,9 +255,8 @@ def nowcast_case_counts(
     spark: SparkSession, data_dir: str, *, as_of: date | str | None = None
 ) -> DataFrame:
     """Estimate every source's final case counts of the last week, with uncertainty bands."""
-    return nowcast(
-        read_table(spark, data_dir, "cases_deaths"), read_table(spark, data_dir, "case_updates"), as_of
-    )
+    cases = read_table(spark, data_dir, "cases_deaths")
+    return nowcast(cases, read_table(spark, data_dir, "case_updates"), as_of)
 
 
 def score_nowcast(estimates: DataFrame, updates: DataFrame) -> DataFrame:

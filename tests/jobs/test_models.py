@@ -101,13 +101,9 @@ def test_nowcast_uses_nothing_loaded_after_its_day(sample):
     assert_same_rows(nowcast(cases, known_then, as_of), nowcast(cases, updates, as_of))
 
 
-def test_nowcast_fills_in_a_source_that_is_always_late_and_low(spark):
-    def updates(source: str, day: int) -> list[tuple]:
-        versions = [(1, 100)] if source == "prompt" else [(3, 50), (5, 100)]
-        return [(source, day, age, count) for age, count in versions]
-
-    rows = [row for day in range(40) for source in ("prompt", "late") for row in updates(source, day)]
-    feed = frame(spark, "source string, day int, age int, daily_count int", rows).select(
+def feed_of(spark, rows: list[tuple]):
+    """Case updates from (source, days after Monday 2021-03-01, age when loaded, count)."""
+    return frame(spark, "source string, day int, age int, daily_count int", rows).select(
         F.monotonically_increasing_id().alias("update_id"),
         F.lit("A").alias("country"),
         F.lit("confirmed cases").alias("indicator"),
@@ -116,6 +112,12 @@ def test_nowcast_fills_in_a_source_that_is_always_late_and_low(spark):
         F.expr("string(date '2021-03-01' + day)").alias("date"),
         F.expr("date '2021-03-01' + day + age").cast("timestamp_ntz").alias("created_date"),
     )
+
+
+def test_nowcast_fills_in_a_source_that_is_always_late_and_low(spark):
+    versions = [("prompt", 1, 100), ("late", 3, 50), ("late", 5, 100)]
+    rows = [(source, day, age, count) for day in range(40) for source, age, count in versions]
+    feed = feed_of(spark, rows)
     found = nowcast(feed.limit(0), feed).collect()
     assert len(found) == 14
     assert bag((row.source, row.mean_delay_days) for row in found if row.age_days == 1) == bag(
@@ -124,6 +126,17 @@ def test_nowcast_fills_in_a_source_that_is_always_late_and_low(spark):
     assert [row.expected_count for row in found] == pytest.approx([100] * 14, rel=0.15)
 
 
+def test_nowcast_tells_a_late_figure_from_one_that_will_not_come(spark):
+    days = range(42)
+    rows = [("late", day, 3, 100) for day in days]
+    rows += [("weekdays", day, 1, 100) for day in days if day % 7 < 5]
+    extract = feed_of(spark, [(f"closed {n}", day, 0, 100) for day in range(-30, 0) for n in "123"])
+    found = nowcast(extract, feed_of(spark, rows)).where("age_days = 1")
+    assert bag(found.select("source", "standing", "median_count")) == bag(
+        [("late", "overdue", 100), ("weekdays", "not_due", 0)]
+    )
+
+
 @pytest.mark.parametrize("name", models.__all__)
 def test_models_survive_awkward_and_empty_input(spark, awkward_dir, empty_dir, name):
     job = getattr(models, name)
