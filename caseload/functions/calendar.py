@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from caseload.functions import ColumnOrName, as_column
+from caseload.functions.parsing import to_day
 
 UNKNOWN_MONTH = "unknown"
 
@@ -36,6 +37,11 @@ def month_partition(day: ColumnOrName) -> Column:
     return F.coalesce(month_label(day), F.lit(UNKNOWN_MONTH))
 
 
+def written_month_partition(text: ColumnOrName) -> Column:
+    """`month_partition` for a date kept as text, which need not be a valid one."""
+    return F.when(to_day(text).isNotNull(), F.substring(text, 1, 7)).otherwise(UNKNOWN_MONTH)
+
+
 def moment(value: datetime | str) -> Column:
     """A timestamp literal without a zone, like the loader's created_date."""
     return F.lit(str(value)).cast("timestamp_ntz")

@@ -57,13 +57,15 @@ def to_day(text: ColumnOrName) -> Column:
 def to_grouped_count(text: ColumnOrName) -> Column:
     """A count with commas between its thousands, such as '1,234,567'."""
     digits = F.replace(as_column(text), F.lit(","))
-    return F.when(matches(text, GROUPED_COUNT), digits.try_cast("bigint"))
+    fits = as_column(text).contains(",") & matches(text, GROUPED_COUNT)
+    return F.when(fits, digits.try_cast("bigint"))
 
 
 def to_day_first(text: ColumnOrName) -> Column:
     """A real day written with slashes and the day first: '7/9/2020' is in September."""
     reordered = F.regexp_replace(text, rf"\A{DAY_FIRST}\z", "$3-$2-$1")
-    return F.when(matches(text, DAY_FIRST), reordered.try_cast("date"))
+    fits = as_column(text).contains("/") & matches(text, DAY_FIRST)
+    return F.when(fits, reordered.try_cast("date"))
 
 
 _READERS = {"string": as_column, "int": to_int, "double": to_double, "date": to_day}

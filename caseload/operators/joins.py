@@ -5,17 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caseload.operators.sizes import fits_broadcast
 from caseload.operators.skew import hot_keys, with_ways
 from caseload.storage import materialize
 
 _FACT_SIDE_JOINS = ("inner", "left", "semi", "anti")
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the optimizer's size estimate is within spark.sql.autoBroadcastJoinThreshold."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= limit
+def require_same_key_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
+    """Equal keys of different types have different hashes, so hashing them would lose matches."""
+    unlike = [key for key in keys if left.schema[key].dataType != right.schema[key].dataType]
+    if unlike:
+        raise TypeError(f"join keys must have one type on both sides: {', '.join(unlike)}")
 
 
 def lookup_join(
@@ -53,9 +54,7 @@ def lookup_join(
 def _salted_join(
     facts: DataFrame, lookup: DataFrame, keys: list[str], how: str, nulls_match: bool
 ) -> DataFrame:
-    unlike = [key for key in keys if facts.schema[key].dataType != lookup.schema[key].dataType]
-    if unlike:
-        raise TypeError(f"join keys must have one type on both sides: {', '.join(unlike)}")
+    require_same_key_types(facts, lookup, keys)
     hot = hot_keys(facts, keys)
     if not hot:
         return _equi_join(facts, lookup, keys, how, nulls_match)

@@ -11,14 +11,14 @@ from caseload.functions import ColumnOrName, as_column
 from caseload.functions.parsing import to_day, to_type
 
 
-def conditional_sums(
+def spread(
     value: ColumnOrName, measures: Mapping[str, str], on: str = "indicator"
-) -> list[Column]:
-    """Aggregates: a sum of `value` for each `measures` entry (column name: indicator)."""
-    return [
-        F.sum(F.when(F.col(on) == indicator, as_column(value))).alias(name)
+) -> dict[str, Column]:
+    """One column per `measures` entry (column name: indicator), with `value` on its own rows."""
+    return {
+        name: F.when(F.col(on) == indicator, as_column(value))
         for name, indicator in measures.items()
-    ]
+    }
 
 
 def pivot_sum(
@@ -30,12 +30,13 @@ def pivot_sum(
     on: str = "indicator",
     extra: Sequence[Column] = (),
 ) -> DataFrame:
-    """Long to wide: one row per key with its `conditional_sums` and any `extra` aggregates.
+    """Long to wide: one row per key with the sum of each measure and any `extra` aggregates.
 
     A measure without any value is null, not 0, and a key with only other indicators keeps its
     row. Conditional sums need one shuffle, where `DataFrame.pivot` needs two.
     """
-    return rows.groupBy(*keys).agg(*conditional_sums(value, measures, on), *extra)
+    sums = (F.sum(own).alias(name) for name, own in spread(value, measures, on).items())
+    return rows.groupBy(*keys).agg(*sums, *extra)
 
 
 def first_match(conditions: Mapping[str, Column], default: str | None = None) -> Column:

@@ -17,6 +17,7 @@ from caseload.plans.dimensions import week_bounds
 from caseload.plans.incremental.upsert import FIGURE
 from caseload.plans.processed.cases import HOME_CONTINENT
 from caseload.sources.tables import read_table
+from caseload.storage import materialize
 
 REPORT_TABLES = ("cases_deaths", "hospital_admissions", "testing")
 
@@ -152,11 +153,15 @@ def audit_lookup_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_reports(cases: DataFrame) -> DataFrame:
     """Figures with several rows, summed as they are and with exact repeats counted once.
 
-    Where the two sums agree, the rows are instalments; where they differ, some were resent.
+    Where the two sums agree, the rows are instalments; where they differ, some were resent. Most
+    figures have one row, so hashes are counted first and only the other rows are compared whole.
     """
     reports = cases.withColumnRenamed("date", "reported_date")
+    hashed = reports.withColumn("figure_hash", F.xxhash64(*FIGURE))
+    repeated = materialize(_counted(hashed, "figure_hash").where("row_count > 1").drop("row_count"))
     return (
-        reports.groupBy(*reports.columns)
+        lookup_join(hashed, repeated, "figure_hash", "semi")
+        .groupBy(*reports.columns)
         .agg(F.count("*").alias("copies"))
         .groupBy(*FIGURE)
         .agg(

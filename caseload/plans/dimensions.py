@@ -54,11 +54,14 @@ def band_and_code(key: ColumnOrName) -> list[Column]:
 
 def band_cells(population: DataFrame, years: Iterable[int]) -> DataFrame:
     """The six bands' known shares in long form: country_code, age_group, year and share."""
-    cells = [F.struct(F.lit(year).alias("year"), F.col(f"y{year}").alias("cell")) for year in years]
+    cells = [
+        F.struct(F.lit(year).alias("year"), leading_number(f"y{year}").alias("share"))
+        for year in years
+    ]
     return (
-        population.select(*band_and_code("indic_de_geo_time"), F.inline(F.array(*cells)))
+        population.select(*band_and_code("indic_de_geo_time"), F.array(*cells).alias("cells"))
         .where(F.col("age_group").isin(*AGE_BANDS.values()))
-        .select("country_code", "age_group", "year", leading_number("cell").alias("share"))
+        .select("country_code", "age_group", F.inline_outer("cells"))
         .dropna()
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from caseload.functions.calendar import week_start
 from caseload.functions.rates import is_finite
 from caseload.indicators import CASE_MEASURES, OCCUPANCY_MEASURES
-from caseload.operators.reshape import conditional_sums, pivot_sum, union_all, with_valid_day
+from caseload.operators.reshape import pivot_sum, spread, union_all, with_valid_day
 
 COUNTRY_DAY = ("country", "reported_date")
 
@@ -57,18 +57,21 @@ def daily_beds(hospital: DataFrame, *measures: str) -> DataFrame:
     return pivot_sum(measured_reports(hospital, wanted.values()), COUNTRY_DAY, "value", wanted)
 
 
-def daily_figures(cases: DataFrame, hospital: DataFrame, *measures: str) -> DataFrame:
-    """Case and hospital measures side by side, for every country and day that has any of them.
+def stacked_reports(cases: DataFrame, hospital: DataFrame, *measures: str) -> DataFrame:
+    """The reports of both feeds in one table, each with its figure under its measure's name.
 
-    Both feeds go through one aggregation, which takes the place of a full outer join.
+    Aggregating this takes the place of a full outer join of the two feeds.
     """
     counts = {name: CASE_MEASURES[name] for name in measures if name in CASE_MEASURES}
     beds = {name: OCCUPANCY_MEASURES[name] for name in measures if name not in counts}
-    reports = union_all(
-        [
-            counted_reports(cases, counts.values()).select(*COUNTRY_DAY, "indicator", "daily_count"),
-            measured_reports(hospital, beds.values()).select(*COUNTRY_DAY, "indicator", "value"),
-        ]
+    feeds = (
+        (counted_reports(cases, counts.values()), spread("daily_count", counts)),
+        (measured_reports(hospital, beds.values()), spread("value", beds)),
     )
-    bed_sums = conditional_sums("value", beds)
-    return pivot_sum(reports, COUNTRY_DAY, "daily_count", counts, extra=bed_sums)
+    return union_all(rows.withColumns(wide).select(*COUNTRY_DAY, *wide) for rows, wide in feeds)
+
+
+def daily_figures(cases: DataFrame, hospital: DataFrame, *measures: str) -> DataFrame:
+    """Case and hospital measures side by side, for every country and day that has any of them."""
+    sums = (F.sum(name).alias(name) for name in measures)
+    return stacked_reports(cases, hospital, *measures).groupBy(*COUNTRY_DAY).agg(*sums)

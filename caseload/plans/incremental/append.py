@@ -5,7 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from caseload import schemas
 from caseload.functions.calendar import moment
@@ -26,11 +26,11 @@ class UpdateArchive:
     """Each distinct update once, partitioned by the day of its creation, and a log of the loads."""
 
     def __init__(self, spark: SparkSession, path: str, updates_schema: StructType):
-        stamps = [StructField("created_day", schemas.DATE), StructField("run_no", schemas.INT)]
+        stamps = schemas.columns(created_day=schemas.DATE, run_no=schemas.INT)
         self._spark = spark
         self._runs = f"{path}/runs"
         self.table = PartitionedTable(
-            spark, f"{path}/table", StructType([*updates_schema, *stamps]), ["created_day", "run_no"]
+            spark, f"{path}/table", StructType([*updates_schema, *stamps]), stamps.names
         )
         self.log = PartitionedTable(spark, f"{path}/log", LOAD_LOG, ["run_no"])
 
@@ -50,7 +50,7 @@ class UpdateArchive:
         stamped = new.distinct().withColumns(
             {"created_day": F.col("created_date").cast("date"), "run_no": F.lit(run.number)}
         )
-        self.table.overwrite_partitions(stamped)
+        self.table.overwrite_partitions(self.table.clustered(stamped))
 
         old_mark = F.lit(None) if mark is None else moment(mark)
         appended = self.table.read().where(F.col("run_no") == run.number)

@@ -9,12 +9,21 @@ from caseload.functions.calendar import moment
 from caseload.functions.parsing import to_day
 from caseload.indicators import CASES, DEATHS
 from caseload.operators.reshape import union_all
+from caseload.operators.sieve import MAY_MATCH, with_may_match, worth_sieving
 from caseload.operators.versions import value_history, version
 from caseload.plans.incremental.upsert import FIGURE, as_figures
 from caseload.sources.tables import read_table
 
 
-def _extract_beside_updates(cases: DataFrame, updates: DataFrame, **views: Column) -> DataFrame:
+def _marked_extract(cases: DataFrame, updates: DataFrame) -> DataFrame:
+    """The extract's rows, with `MAY_MATCH` false on many of those that no update concerns."""
+    extract, updated = as_figures(cases), as_figures(updates).select(*FIGURE)
+    if worth_sieving(extract, updated):
+        return with_may_match(extract, updated, FIGURE)
+    return extract.withColumn(MAY_MATCH, F.lit(True))
+
+
+def _beside_updates(extract: DataFrame, updates: DataFrame, **views: Column) -> DataFrame:
     """Per figure: `in_extract`, `extract_count`, and how each view of the updates leaves it.
 
     A view is a condition on updates. It gives `<view>_count` from the newest update that meets
@@ -26,10 +35,10 @@ def _extract_beside_updates(cases: DataFrame, updates: DataFrame, **views: Colum
         states[f"{view}_count"] = F.max_by("daily_count", F.when(seen, version()))
         states[f"{view}_updated"] = F.bool_or(seen)
     updated = as_figures(updates).groupBy(*FIGURE).agg(*(v.alias(k) for k, v in states.items()))
-    extracted = as_figures(cases).select(*FIGURE, "daily_count", F.lit(True).alias("in_extract"))
+    extracted = extract.select(*FIGURE, MAY_MATCH, "daily_count", F.lit(True).alias("in_extract"))
     return (
-        union_all([extracted, updated])
-        .groupBy(*FIGURE)
+        union_all([extracted, updated.withColumn(MAY_MATCH, F.lit(True))])
+        .groupBy(*FIGURE, MAY_MATCH)
         .agg(
             (F.count("in_extract") > 0).alias("in_extract"),
             F.sum("daily_count").alias("extract_count"),
@@ -42,9 +51,12 @@ def totals_then_and_now(cases: DataFrame, updates: DataFrame, then: datetime | s
     """Each country's totals with only the updates created up to `then`, and with all of them."""
     indicators = {"cases": CASES, "deaths": DEATHS}
     counted = F.col("indicator").isin(*indicators.values())
-    figures = _extract_beside_updates(
-        cases.where(counted),
-        updates.where(counted),
+    cases, updates = cases.where(counted), updates.where(counted)
+    # Figures that no update concerns lose their day and source, and so shrink to one per country.
+    pooled = {name: F.when(F.col(MAY_MATCH), F.col(name)) for name in ("reported_date", "source")}
+    figures = _beside_updates(
+        _marked_extract(cases, updates).withColumns(pooled),
+        updates,
         then=F.col("created_date") <= moment(then),
         now=F.lit(True),
     )
@@ -67,14 +79,14 @@ def cases_as_of(
     spark: SparkSession, data_dir: str, *, then: datetime | str = datetime(2021, 3, 20)
 ) -> DataFrame:
     """Each country's case and death totals as they were known at a past moment, and today."""
-    return totals_then_and_now(
-        read_table(spark, data_dir, "cases_deaths"), read_table(spark, data_dir, "case_updates"), then
-    )
+    cases = read_table(spark, data_dir, "cases_deaths")
+    return totals_then_and_now(cases, read_table(spark, data_dir, "case_updates"), then)
 
 
 def net_changes(cases: DataFrame, updates: DataFrame) -> DataFrame:
     """The figures whose newest update adds to the extract ('insert') or differs from it."""
-    figures = _extract_beside_updates(cases, updates, new=F.lit(True))
+    contested = _marked_extract(cases, updates).where(F.col(MAY_MATCH))
+    figures = _beside_updates(contested, updates, new=F.lit(True))
     unchanged = F.col("in_extract") & F.col("extract_count").eqNullSafe(F.col("new_count"))
     return figures.where(F.col("new_updated") & ~unchanged).select(
         *FIGURE,

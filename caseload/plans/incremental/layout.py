@@ -5,8 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseload.functions.calendar import month_partition
-from caseload.functions.parsing import to_day
+from caseload.functions.calendar import written_month_partition
 from caseload.sinks.files import append_evolving, write_parquet
 from caseload.sinks.partitioned import PartitionedTable
 from caseload.sources.tables import read_table
@@ -15,7 +14,7 @@ from caseload.storage import new_folder
 
 def store_by_month(cases: DataFrame, target: str) -> DataFrame:
     """Store every report under its month, or 'unknown' without a valid date; returns the table."""
-    rows = cases.withColumn("report_month", month_partition(to_day("date")))
+    rows = cases.withColumn("report_month", written_month_partition("date"))
     table = PartitionedTable(cases.sparkSession, target, rows.schema, ["report_month"])
     table.overwrite(rows)
     return table.read()

@@ -8,6 +8,7 @@ from caseload import schemas
 from caseload.functions.calendar import month_partition
 from caseload.operators.joins import lookup_join
 from caseload.operators.reshape import union_all
+from caseload.operators.sizes import fits_broadcast
 from caseload.operators.versions import newest_rows
 from caseload.sinks.partitioned import PartitionedTable, distinct_partitions
 from caseload.sources.tables import read_table
@@ -50,6 +51,8 @@ class HospitalReports:
             def restated(stored: DataFrame) -> DataFrame:
                 figures = winners.select(*_FIGURE)
                 others = lookup_join(stored, figures, _FIGURE, "anti", nulls_match=True)
+                if fits_broadcast(figures):
+                    return others.unionByName(self.table.clustered(winners))
                 return self.table.clustered(others.unionByName(winners))
 
             self.table.rewrite(distinct_partitions(winners, "report_month"), restated)

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseload import schemas
-from caseload.functions.calendar import moment, month_partition
-from caseload.functions.parsing import to_day
+from caseload.functions.calendar import moment, written_month_partition
 from caseload.operators.versions import VERSION_ORDER, newest_rows
 from caseload.plans.incremental.loads import DEFAULT_BORDERS, load_then_merge
 from caseload.sinks.partitioned import PartitionedTable
@@ -31,14 +30,14 @@ CASE_REPORTS = schemas.columns(
 
 
 def as_figures(rows: DataFrame) -> DataFrame:
-    """Case reports or updates under the column names of `FIGURE`, with a count that can be summed."""
+    """Case reports or updates under the column names of `FIGURE`, with a 64-bit count."""
     return rows.withColumnRenamed("date", "reported_date").withColumn(
         "daily_count", F.col("daily_count").cast("bigint")
     )
 
 
 def _with_month(figures: DataFrame) -> DataFrame:
-    return figures.withColumn("report_month", month_partition(to_day("reported_date")))
+    return figures.withColumn("report_month", written_month_partition("reported_date"))
 
 
 def _standing_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -56,7 +55,7 @@ class CaseReports:
         """Replace the table by a full extract, summed per figure and stamped with `loaded_at`."""
         sums = as_figures(cases).groupBy(*FIGURE).agg(F.sum("daily_count").alias("daily_count"))
         stamp = {"update_id": F.lit(None).cast("bigint"), "created_date": moment(loaded_at)}
-        self.table.overwrite(_with_month(sums).withColumns(stamp))
+        self.table.overwrite(self.table.clustered(_with_month(sums).withColumns(stamp)))
 
     def merge(self, updates: DataFrame) -> None:
         """Insert or replace figures. Batches may come in any order and any number of times."""

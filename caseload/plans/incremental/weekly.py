@@ -56,7 +56,8 @@ class WeeklyAdmissions:
         )
         unversioned = dict.fromkeys(_VERSIONS, base_version())
         never_updated = F.lit(None).cast(schemas.MOMENT)
-        self.table.overwrite(sums.withColumns({**unversioned, "created_date": never_updated}))
+        rows = sums.withColumns({**unversioned, "created_date": never_updated})
+        self.table.overwrite(self.table.clustered(rows))
 
     def merge(self, updates: DataFrame) -> None:
         """Apply updates, rewriting only the months that hold their weeks."""

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseload.operators.series import day_range, number_days
-from caseload.plans.figures import COUNTRY_DAY, daily_figures
+from caseload.plans.figures import COUNTRY_DAY, stacked_reports
 from caseload.plans.models.linear import LinearModel, with_vector
 from caseload.sources.tables import read_table
 from caseload.storage import materialize
@@ -30,42 +30,63 @@ FEATURES = [
 _BEDS = "hospital_occupancy_count"
 
 
-def surge_examples(daily: DataFrame) -> DataFrame:
+def weeks_to_wednesday(cases: DataFrame, hospital: DataFrame) -> DataFrame:
+    """Per country and Wednesday: its `occupancy`, and the daily means of the week that it ends."""
+    weekday = F.weekday("reported_date")
+    wednesday = F.date_add("reported_date", F.pmod(WEDNESDAY - weekday, F.lit(7)))
+    weekday_bit = F.call_function("shiftleft", F.lit(1), weekday)
+
+    def daily_mean(figure: str) -> Column:
+        # One bit per weekday counts the reported days without a shuffle of daily sums.
+        days = F.bit_count(F.bit_or(F.when(F.col(figure).isNotNull(), weekday_bit)))
+        return F.sum(figure) / days
+
+    return (
+        stacked_reports(cases, hospital, "cases_count", _BEDS)
+        .groupBy("country", wednesday.alias("reported_date"))
+        .agg(
+            daily_mean("cases_count").alias("mean_cases"),
+            daily_mean(_BEDS).alias("mean_beds"),
+            F.sum(F.when(weekday == WEDNESDAY, F.col(_BEDS))).alias("occupancy"),
+        )
+    )
+
+
+def surge_examples(weeks: DataFrame) -> DataFrame:
     """Wednesdays with enough beds in use and a known outcome, with features from up to that day.
 
     Features are logarithms of ratios, so that small and large countries share one model. They
     are bounded, so that a typing error cannot dominate it, and 0 where a figure is missing.
     """
 
-    def mean(column: str, first: int, last: int) -> Column:
-        return F.avg(column).over(day_range(-first, -last, "country"))
+    def days_away(column: str, days: int) -> Column:
+        return F.max(column).over(day_range(days, days, "country"))
 
     def growth(now: Column, before: Column) -> Column:
         change = F.coalesce(F.log1p(now) - F.log1p(before), F.lit(0.0))
         return F.greatest(F.least(change, F.lit(1.0)), F.lit(-1.0))
 
-    cases = [mean("cases_count", 7 * week + 6, 7 * week) for week in range(3)]
-    beds = [mean(_BEDS, 7 * week + 6, 7 * week) for week in range(3)]
+    occupancy = F.col("occupancy")
+    cases = [days_away("mean_cases", -7 * week) for week in range(3)]
+    beds = [days_away("mean_beds", -7 * week) for week in range(3)]
     beds_per_case = F.try_divide(beds[0] + beds[1], cases[1] + cases[2])
     features = (
         growth(cases[0], cases[1]),
         growth(cases[1], cases[2]),
         growth(beds[0], beds[1]),
         growth(beds[1], beds[2]),
-        growth(F.col(_BEDS), beds[0]),
-        growth(cases[0] * beds_per_case, F.col(_BEDS)),
+        growth(occupancy, beds[0]),
+        growth(cases[0] * beds_per_case, occupancy),
     )
-    later = F.max(_BEDS).over(day_range(LEAD_DAYS, LEAD_DAYS, "country"))
     return (
-        number_days(daily)
+        number_days(weeks)
         .select(
             *COUNTRY_DAY,
-            F.col(_BEDS).alias("occupancy"),
-            (later >= SURGE_FACTOR * F.col(_BEDS)).alias("surged"),
+            occupancy,
+            (days_away("occupancy", LEAD_DAYS) >= SURGE_FACTOR * occupancy).alias("surged"),
             *(value.alias(name) for name, value in zip(FEATURES, features, strict=True)),
         )
-        .where((F.weekday("reported_date") == WEDNESDAY) & (F.col("occupancy") >= MIN_OCCUPANCY))
-        .where("surged IS NOT NULL")
+        .where((occupancy >= MIN_OCCUPANCY) & F.col("surged").isNotNull())
     )
 
 
@@ -80,7 +101,7 @@ def fit_surge_model(training: DataFrame) -> LinearModel:
 
 def surge_warnings(cases: DataFrame, hospital: DataFrame, first_day: date | str) -> DataFrame:
     """Learn from outcomes known before `first_day`, and give the chance of a surge from then on."""
-    examples = materialize(surge_examples(daily_figures(cases, hospital, "cases_count", _BEDS)))
+    examples = materialize(surge_examples(weeks_to_wednesday(cases, hospital)))
     first_day = F.lit(str(first_day)).cast("date")
     model = fit_surge_model(examples.where(F.date_add("reported_date", LEAD_DAYS) < first_day))
     return examples.where(F.col("reported_date") >= first_day).select(

@@ -25,7 +25,8 @@ from caseload.sources.tables import read_table
 def _respelled(column: str, spellings: tuple[str, ...]) -> Column:
     """The proper spelling of a value that differs from it only in case and padding, else null."""
     plain = ascii_lower(F.trim(column))
-    return F.coalesce(*(F.when(plain == proper.lower(), proper) for proper in spellings))
+    repaired = F.coalesce(*(F.when(plain == proper.lower(), proper) for proper in spellings))
+    return F.when(~F.col(column).isin(*spellings), repaired)
 
 
 def cleaned_reports(cases: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -42,8 +43,8 @@ def cleaned_reports(cases: DataFrame, lookup: DataFrame) -> DataFrame:
         .where("proper_name = last_name")
         .drop("last_name")
     )
-    distinct = cases.groupBy(*cases.columns).agg(F.count("*").alias("copies"))
-    reports = lookup_join(distinct.select("*", name_key), proper_names, "name_key", costly_facts=True)
+    distinct = cases.groupBy(*cases.columns).agg(F.count("*").alias("copies"), name_key)
+    reports = lookup_join(distinct, proper_names, "name_key", costly_facts=True)
 
     respelled = {
         "country": F.col("proper_name"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from caseload import storage
+from caseload.operators.sieve import sieve, worth_sieving
 
 MAX_PARTITIONS = 200_000
 
@@ -32,6 +33,7 @@ class PartitionedTable:
     """Parquet files under `path`, in one folder level per `partition_by` column.
 
     Methods that take partition values mean those of the first level. One writer at a time.
+    Rows are written by the tasks that hold them; see `clustered` for rows that lie scattered.
     """
 
     spark: SparkSession
@@ -52,7 +54,7 @@ class PartitionedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._write(self.clustered(rows), "static")
+        self._write(rows, "static")
 
     def overwrite_partitions(self, rows: DataFrame, covering: Collection[str] = ()) -> None:
         """Replace the partitions that `rows` fall in, and leave the others alone.
@@ -61,7 +63,7 @@ class PartitionedTable:
         this table, so that a stopped write can simply be done again; otherwise use `rewrite`.
         """
         before = self._files_by_folder(covering)
-        self._write(self.clustered(rows), "dynamic")
+        self._write(rows, "dynamic")
         for folder, files in before.items():
             if storage.child_names(self.spark, folder) == files:
                 nothing = rows.select(self.schema.names).drop(*self.partition_by).limit(0)
@@ -98,12 +100,17 @@ class PartitionedTable:
 
         `combine(rows, keys)` reduces the rows of each key to one. If it ignores their order and
         repetition, as choosing the newest version does, a replayed merge changes nothing. A key
-        must always fall in the same partition.
+        must always fall in the same partition. If the changes are few, the rows that they do not
+        concern are copied without a shuffle.
         """
         keys = [*self.partition_by, *(key for key in keys if key not in self.partition_by)]
         reduced = combine(changes.select(self.schema.names), keys).persist()
 
         def merged(stored: DataFrame) -> DataFrame:
+            if worth_sieving(stored, reduced):
+                contested, untouched = sieve(stored, reduced, keys)
+                winners = combine(contested.unionByName(reduced), keys)
+                return untouched.unionByName(self.clustered(winners))
             # One range shuffle brings each key's two rows together, splits a large partition
             # evenly, and leaves every task with few partitions to write.
             return combine(stored.unionByName(reduced).repartitionByRange(*keys), keys)
@@ -131,9 +138,8 @@ class PartitionedTable:
         return rows.select(self.schema.names).hint("rebalance", *self.partition_by)
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        rows.write.option("partitionOverwriteMode", overwrite_mode).parquet(
-            self.path, mode="overwrite", partitionBy=list(self.partition_by)
-        )
+        writer = rows.select(self.schema.names).write.partitionBy(*self.partition_by)
+        writer.option("partitionOverwriteMode", overwrite_mode).parquet(self.path, mode="overwrite")
 
     def _folders(self, partitions: Collection) -> list[str]:
         wanted = {

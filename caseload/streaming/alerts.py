@@ -73,9 +73,8 @@ class OccupancyAlerts(StreamingJob):
         affected = _and_neighbours(self.figures.merge(batch, SOURCE_DAY, newest_figures), 1)
         needed = self.figures.read(_and_neighbours(affected, -1))
         alerts = sharp_rises(needed, self._factor, self._min_beds)
-        self.alerts.overwrite_partitions(
-            alerts.where(F.col("report_month").isin(list(affected))), covering=affected
-        )
+        standing = self.alerts.clustered(alerts.where(F.col("report_month").isin(list(affected))))
+        self.alerts.overwrite_partitions(standing, covering=affected)
 
     def result(self) -> DataFrame:
         return self.alerts.read().drop("report_month")

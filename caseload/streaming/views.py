@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseload import schemas
-from caseload.functions.calendar import month_partition
-from caseload.functions.parsing import to_day
+from caseload.functions.calendar import month_partition, written_month_partition
 from caseload.indicators import CASE_MEASURES, CASES, HOSPITAL_OCCUPANCY
 from caseload.operators.joins import lookup_join
 from caseload.operators.reshape import union_all, with_valid_day
@@ -81,7 +80,7 @@ class LiveCases(StreamingJob):
                 "source",
                 "created_date",
                 *versioned_figures("daily_count", CASE_MEASURES),
-                month_partition(to_day("date")).alias("report_month"),
+                written_month_partition("date").alias("report_month"),
             )
         )
 
@@ -138,11 +137,12 @@ class CountryDayOverview(StreamingJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         months = self.figures.merge(batch, SOURCE_DAY, newest_figures)
-        self.overview.overwrite_partitions(
+        sums = (
             self.figures.read(months)
             .groupBy("report_month", "country", "reported_date")
             .agg(F.sum("cases_count").alias("cases_count"), F.sum(BEDS).alias(BEDS))
         )
+        self.overview.overwrite_partitions(self.overview.clustered(sums))
 
     def result(self) -> DataFrame:
         return self.overview.read().drop("report_month")

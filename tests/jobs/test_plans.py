@@ -6,7 +6,7 @@ import pytest
 
 from caseload.jobs import JOBS
 from caseload.plans import audits, epidemiology, reports
-from tests.support import plan_of
+from tests.support import plan_of, sample_dir
 
 # These build their plan without running anything, so all of their work shows in it.
 LAZY_JOBS = [
@@ -44,6 +44,11 @@ def test_series_take_one_shuffle_to_sum_and_one_to_order(plan, name):
     assert plan(name).count("Exchange hashpartitioning") <= 2 + joins_populations
 
 
+@pytest.mark.parametrize("name", ["case_change_feed", "cases_as_of"])
+def test_figures_without_updates_are_sieved_out_before_the_shuffle(spark, name):
+    assert "_set_bits" in plan_of(JOBS[name](spark, sample_dir("sf0.01")))
+
+
 def test_spot_check_is_pushed_into_the_scan(plan):
     scan = re.search(r"PushedFilters: \[(.*?)\], ReadSchema: (.*)", plan("spot_check_country_day"))
     assert "EqualTo(country_code,GBR)" in scan[1] and "EqualTo(date,2020-10-25)" in scan[1]

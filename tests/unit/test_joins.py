@@ -2,7 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from caseload.operators import skew
-from caseload.operators.joins import fits_broadcast, lookup_join
+from caseload.operators.joins import lookup_join
+from caseload.operators.sizes import fits_broadcast
 from caseload.storage import materialize
 from tests.support import bag, frame, plan_of
 

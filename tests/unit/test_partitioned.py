@@ -41,6 +41,15 @@ def test_merge_keeps_neighbours_and_leaves_other_partitions_alone(stored):
     assert bag(stored.read()) == bag([("01", "a", 1), ("01", None, 3), *STORED[2:]])
 
 
+@pytest.mark.parametrize("few_changes", [False, True])
+def test_sieved_and_shuffled_merges_agree(stored, monkeypatch, few_changes):
+    monkeypatch.setattr(partitioned, "worth_sieving", lambda rows, changes: few_changes)
+    merge(stored, [("01", None, 2), ("01", "a", 0), ("01", "new", 1), (None, "c", 5)] * 2)
+    assert bag(stored.read()) == bag(
+        [("01", "a", 1), ("01", None, 2), ("01", "new", 1), ("x/y: z", "b", 1), (None, "c", 5)]
+    )
+
+
 def test_merge_into_the_null_partition(stored):
     merge(stored, [(None, "d", 1)])
     assert bag(stored.read()) == bag([*STORED, (None, "d", 1)])
