@@ -59,8 +59,9 @@ def carry_forward(series: DataFrame, keys: Sequence[str]) -> DataFrame:
 def as_arrays(series: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """One row per series, with its `days` and its `values` as two arrays in date order."""
     in_order = F.sort_array(F.collect_list(F.struct(DAY, value)))
+    points = F.col("points")
     return (
         series.groupBy(*keys)
         .agg(in_order.alias("points"))
-        .select(*keys, F.col(f"points.{DAY}").alias("days"), F.col(f"points.{value}").alias("values"))
+        .select(*keys, points[DAY].alias("days"), points[value].alias("values"))
     )

@@ -60,7 +60,8 @@ def _comparable(text: str) -> Column:
 
 def _variants(texts: DataFrame, shortened_is: int, whole_is: int) -> DataFrame:
     plain, position = F.col("plain"), F.col("position")
-    before, after = plain.substr(F.lit(1), position - 1), plain.substr(position + 1, F.length(plain))
+    before = plain.substr(F.lit(1), position - 1)
+    after = plain.substr(position + 1, F.length(plain))
     is_whole = position == 0
     # Dropping any character of a run gives the same text, so only the run's first one counts.
     starts_run = ~F.endswith(before, plain.substr(position, F.lit(1)))

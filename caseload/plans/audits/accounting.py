@@ -70,9 +70,7 @@ def row_outcomes(
         ),
     }
     outcomes = union_all(
-        counts.select(
-            F.lit(dataset).alias("dataset"), first_match(rules, "kept").alias("outcome"), "row_count"
-        )
+        counts.withColumns({"dataset": F.lit(dataset), "outcome": first_match(rules, "kept")})
         for dataset, (counts, rules) in drop_rules.items()
     )
     return outcomes.groupBy("dataset", "outcome").agg(F.sum("row_count").alias("row_count"))
@@ -101,9 +99,10 @@ def unmatched_countries(reports: Mapping[str, DataFrame], lookup: DataFrame) ->
     unmatched = _counted(rows, "dataset", "country").join(
         lookup.select("country").distinct(), "country", "anti"
     )
-    # One row per dataset.
+    row_share = F.col("row_count") / F.col("all_rows")
+    # The totals have one row per dataset.
     return unmatched.join(F.broadcast(totals), "dataset").select(
-        "dataset", "country", "row_count", (F.col("row_count") / F.col("all_rows")).alias("row_share")
+        "dataset", "country", "row_count", row_share.alias("row_share")
     )
 
 

@@ -19,7 +19,8 @@ def preview_hospital_reports(spark: SparkSession, data_dir: str, *, size: int =
         F.desc("reported_date"),
         *map(F.asc, ("indicator", "source", "reported_year_week", "value")),
     ]
-    return preview(hospital_reports(read_table(spark, data_dir, "hospital_admissions")), order, size)
+    reports = hospital_reports(read_table(spark, data_dir, "hospital_admissions"))
+    return preview(reports, order, size)
 
 
 def profile_cases_columns(spark: SparkSession, data_dir: str) -> DataFrame:

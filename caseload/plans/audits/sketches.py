@@ -91,7 +91,10 @@ def dominant_values(rows: DataFrame, columns: list[str], share: float = 0.01) ->
     below half of it.
     """
     places, counters = F.lit(math.ceil(8 / share)), F.lit(math.ceil(40 / share))
-    leaders = [F.call_function("approx_top_k", F.col(n), places, counters).alias(n) for n in columns]
+    leaders = [
+        F.call_function("approx_top_k", F.col(name), places, counters).alias(name)
+        for name in columns
+    ]
     groups = (
         rows.withColumn("_group", F.spark_partition_id() % MERGE_GROUPS)
         .groupBy("_group")

@@ -27,7 +27,7 @@ def _correlation(x: str, y: str) -> Column:
 
 
 def lag_correlations(daily: DataFrame, max_lag: int = 21, min_pairs: int = 30) -> DataFrame:
-    """Per country and delay, the correlation of each day's cases with the occupancy that much later.
+    """Per country and delay, how each day's cases correlate with the occupancy that much later.
 
     A day's partners come from a window over the next `max_lag` days, so the pairs are formed and
     aggregated where the country's series already lies.
@@ -92,7 +92,8 @@ def occupancy_trends(
         return F.struct(day.alias("last_date"), level.alias("level"), trend.alias("trend"))
 
     def observe(before: Column, point: Column) -> Column:
-        expected = before["level"] + before["trend"] * F.datediff(point["days"], before["last_date"])
+        days_passed = F.datediff(point["days"], before["last_date"])
+        expected = before["level"] + before["trend"] * days_passed
         surprise = point["values"] - expected
         return state(
             point["days"], expected + level_gain * surprise, before["trend"] + trend_gain * surprise

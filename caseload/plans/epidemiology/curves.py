@@ -111,6 +111,7 @@ def waves(cases: DataFrame, lookup: DataFrame, threshold_per_100k: int = 100) ->
     )
     # Weeks of one run have the same distance between their date and their place in line.
     place = F.row_number().over(Window.partitionBy("country").orderBy("week_start"))
+    most_cases_first = F.struct(-F.col("cases_count"), "week_start")
     return (
         high.withColumn("run", F.date_sub("week_start", place * 7))
         .groupBy("country", "run")
@@ -119,7 +120,7 @@ def waves(cases: DataFrame, lookup: DataFrame, threshold_per_100k: int = 100) ->
             F.max("week_start").alias("last_week"),
             F.count("*").cast("int").alias("week_count"),
             F.sum("cases_count").alias("cases_count"),
-            F.min_by("week_start", F.struct(-F.col("cases_count"), "week_start")).alias("peak_week"),
+            F.min_by("week_start", most_cases_first).alias("peak_week"),
         )
         .drop("run")
     )

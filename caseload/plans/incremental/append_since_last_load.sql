@@ -1,6 +1,7 @@
 WITH seen AS (
     SELECT run_no, count(DISTINCT update_id) AS table_rows, max(created_date) AS high_water_mark
-    FROM (VALUES (1, TIMESTAMP '2021-03-15'), (2, TIMESTAMP '2021-03-29'), (3, TIMESTAMP 'infinity'))
+    FROM (VALUES (1, TIMESTAMP '2021-03-15'), (2, TIMESTAMP '2021-03-29'),
+                 (3, TIMESTAMP 'infinity'))
         AS runs (run_no, run_time)
     LEFT JOIN hospital_updates ON created_date < run_time
     GROUP BY run_no

@@ -32,13 +32,12 @@ def death_examples(weekly: DataFrame) -> DataFrame:
     def earlier(column: str, first: int, last: int) -> Column:
         return F.sum(F.greatest(column, F.lit(0))).over(weeks.rangeBetween(-first, -last))
 
-    fatality = earlier("deaths_count", FATALITY_WEEKS, 1) / (
-        earlier("cases_count", FATALITY_WEEKS + 2, 3) + 1
-    )
+    cases_at_risk = earlier("cases_count", FATALITY_WEEKS + 2, 3)
+    fatality = F.least(earlier("deaths_count", FATALITY_WEEKS, 1) / (cases_at_risk + 1), F.lit(1))
     features = {}
     for back in range(1, HISTORY_WEEKS + 1):
         features[f"deaths_{back}"] = earlier("deaths_count", back, back).cast("double")
-        features[f"expected_{back}"] = earlier("cases_count", back, back) * F.least(fatality, F.lit(1))
+        features[f"expected_{back}"] = earlier("cases_count", back, back) * fatality
     return (
         weekly.dropna(subset=list(CASE_MEASURES))
         .withColumn("week_no", F.floor(F.unix_date("week_start") / 7))

@@ -14,8 +14,8 @@ from caseload.sinks.catalog import Database
 from caseload.sinks.serving import ServingDatabase
 from caseload.sources.extracts import POPULATION_KEY_HEADER, population_year_header
 
-# The served table has never had this band, and its consumers rely on the column list.
-UNSERVED_BAND = "age_group_15_24"
+# The served table has never had the band 15 to 24, and its consumers rely on the column list.
+SERVED_BANDS = {name: band for name, band in AGE_BANDS.items() if name != "age_group_15_24"}
 
 
 def age_structure(
@@ -32,7 +32,7 @@ def age_structure(
     ':' gives none; with `strict`, such cells go through a plain cast, which ANSI mode refuses.
     Codes that only one side knows are dropped.
     """
-    bands = {name: band for name, band in AGE_BANDS.items() if keep_all_bands or name != UNSERVED_BAND}
+    bands = AGE_BANDS if keep_all_bands else SERVED_BANDS
     cell = literal_column(population_year_header(year))
     share = cell.cast("double") if strict else leading_number(cell)
     cells = population.select(

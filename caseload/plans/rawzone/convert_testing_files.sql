@@ -1,6 +1,7 @@
 WITH headers AS (
     SELECT file_id,
-           [translate(n, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') FOR n IN f] AS h
+           [translate(n, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+            FOR n IN f] AS h
     FROM comma_fields
     WHERE line_no = 1
 ), texts AS (

@@ -40,13 +40,14 @@ def land(
             _hashes(rows, "sent"),
             _hashes(definition.read(spark, root), "landed"),
         ]
-        same_rows = (F.count("sent") == F.count("landed")) & F.sum("sent").eqNullSafe(F.sum("landed"))
+        same_count = F.count("sent") == F.count("landed")
+        same_checksum = F.sum("sent").eqNullSafe(F.sum("landed"))
         return union_all(evidence).agg(
             F.lit(definition.dataset).alias("dataset"),
             F.count("size_bytes").alias("file_count"),
             F.sum("size_bytes").alias("size_bytes"),
             F.count("landed").alias("row_count"),
-            same_rows.alias("intact"),
+            (same_count & same_checksum).alias("intact"),
         )
 
     reports = run_together(spark, copy, wanted)

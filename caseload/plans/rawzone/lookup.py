@@ -31,9 +31,9 @@ def merged_lookup(lookup: DataFrame, deliveries: Deliveries) -> DataFrame:
     `lookup` is the hand-kept table or an earlier result of this function. In the latter case its
     created_date keeps an old file that is delivered again from undoing a newer one.
     """
-    names = schemas.COUNTRY_LOOKUP.names
+    schema = schemas.COUNTRY_LOOKUP
     lines = deliveries.of("country_lookup").data_lines("created_date")
-    delivered = read_by_position(lines, schemas.COUNTRY_LOOKUP).select(*names, "created_date", *LINE)
+    delivered = read_by_position(lines, schema).select(*schema.names, "created_date", *LINE)
     candidates = union_all([delivered, _best_kept_rows(lookup)]).where("country IS NOT NULL")
     return newest_rows(candidates, ["country"], ["created_date", *LINE]).drop(*LINE)
 

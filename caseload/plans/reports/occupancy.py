@@ -25,7 +25,8 @@ def occupancy_weeks(hospital: DataFrame, dim_date: DataFrame) -> DataFrame:
             F.avg(figure).alias(f"mean_{ward}"),
             F.max(figure).alias(f"max_{ward}"),
         ]
-    days = lookup_join(daily_beds(hospital, *OCCUPANCY_MEASURES), calendar, "reported_date", "inner")
+    beds = daily_beds(hospital, *OCCUPANCY_MEASURES)
+    days = lookup_join(beds, calendar, "reported_date", "inner")
     return days.groupBy("country", "reported_year_week").agg(*summaries)
 
 

@@ -118,7 +118,8 @@ class FeedOutages(StreamingJob):
         resumed = F.lead("first_moment").over(Window.partitionBy("country").orderBy("load_day"))
         return (
             self.days.read()
-            .select("country", F.col("last_moment").alias("silent_from"), resumed.alias("resumed_at"))
+            .withColumnRenamed("last_moment", "silent_from")
+            .select("country", "silent_from", resumed.alias("resumed_at"))
             .withColumn("silent_hours", hours_between("silent_from", "resumed_at"))
             .where(F.col("silent_hours") > self._max_hours)
         )

@@ -34,11 +34,13 @@ BAD_DATES = ["2021-02-29", "7/9/2020", "pending", "2020-10-5", "2020-10-25 ", "0
 BAD_WEEKS = ["2021-W3", "2020-W99", "2021-W53", "2020-45", None]
 BAD_COUNTS = ["0", "812.0", "1,204", "<50", "n/a", " 7", "-3", "1234567890123", None]
 FIELDS = [
-    *["", "", "12", "-7", "+5", "007", "12.0", "3,5", "1e3", "1e", ".5", " 4", "NaN", "2d", "0x1p3"],
+    *["", "", "12", "-7", "+5", "007", "12.0", "3,5", "1e3", "1e", ".5", " 4", "NaN", "2d"],
+    "0x1p3",
     *["2147483647", "2147483648", "-2147483648", "2020-10-25", "2020-02-30", "2020-1-5", "٣"],
     *["Europe", "deaths", 'say "hi"', '"', "a\\b", "tab\there", "東"],
 ]
 CELLS = ["14.4 ", "16.9 p", " 3.25 ep", "7", "-1.5 ", ": ", ": c", "1e2 ", "5.", "x"]
+DELIVERY_TIMES = [datetime(2021, 3, 9), datetime(2021, 4, 1), datetime(2021, 4, 2)]
 
 
 def _days(first: date, count: int) -> list[date]:
@@ -179,8 +181,7 @@ class _Maker:
         files, lines = [], [(-1, 1, "header of no file"), (-1, 2, "line of no file")]
         for file_id, (dataset, text) in enumerate(contents):
             folder = self.mostly(f"raw/{dataset}/", ["", f"raw/{dataset}x/", "RAW/"], 0.3)
-            delivered = self.pick([datetime(2021, 3, 9), datetime(2021, 4, 1), datetime(2021, 4, 2)])
-            files.append((file_id, dataset, f"{folder}{file_id}.csv", delivered))
+            files.append((file_id, dataset, f"{folder}{file_id}.csv", self.pick(DELIVERY_TIMES)))
             lines += [(file_id, no, line) for no, line in enumerate(text, 1) if line is not None]
         self.random.shuffle(lines)
         return files, lines
@@ -188,8 +189,8 @@ class _Maker:
 
 def _definitions() -> list[tuple]:
     declared = [
-        (name, "raw", name, ",", '"', "\\", schema.names, [f.dataType.simpleString() for f in schema])
-        for name, schema in list(schemas.TABLES.items())[:6]
+        (name, "raw", name, ",", '"', "\\", table.names, [f.dataType.simpleString() for f in table])
+        for name, table in list(schemas.TABLES.items())[:6]
         if name != "population_by_age"
     ]
     return [*declared, ("population_by_age", "raw", "population_by_age", "\t", '"', "\\", [], [])]

@@ -30,7 +30,7 @@ def test_refresh_builds_chosen_tables_from_files(spark, paths, tmp_path, capsys)
 def test_load_continues_a_table_that_run_began(spark, awkward_dir, tmp_path):
     target, updates = str(tmp_path / "reports"), str(tmp_path / "updates")
     main(["run", "upsert_case_reports", "--data", awkward_dir, "--set", f"target={target}"])
-    update = {"update_id": 1, "country": "New", "daily_count": 5, "created_date": datetime(2021, 5, 1)}
+    update = dict(update_id=1, country="New", daily_count=5, created_date=datetime(2021, 5, 1))
     table(spark, "case_updates", [update]).write.parquet(updates)
     main(["load", "case_reports", "--updates", updates, "--target", target])
     stored = spark.read.parquet(f"{target}/table")

@@ -136,7 +136,8 @@ def test_dominant_reporters(spark, data_dir):
 
 def test_dominant_values_among_more_values_than_counters(spark):
     value = F.when(F.col("id") % 100 == 0, "just enough").when(F.col("id") % 210 == 1, "too few")
-    rows = spark.range(0, 300_000, 1, 5).select(value.otherwise(F.col("id").cast("string")).alias("v"))
+    value = value.otherwise(F.col("id").cast("string"))
+    rows = spark.range(0, 300_000, 1, 5).select(value.alias("v"))
     found = {row.column_value: row.row_estimate for row in dominant_values(rows, ["v"]).collect()}
     assert_dominant(found, Counter(rows.toArrow()["v"].to_pylist()))
 
@@ -162,7 +163,8 @@ def test_landed_extracts_read_back_whole(spark, awkward_dir, tmp_path):
     for row in report:
         files = list((tmp_path / "raw" / row.dataset).glob("part-*"))
         assert row.intact
-        assert (row.file_count, row.size_bytes) == (len(files), sum(f.stat().st_size for f in files))
+        assert row.file_count == len(files)
+        assert row.size_bytes == sum(file.stat().st_size for file in files)
         assert [(row.row_count,)] == rows_of(awkward_dir, f"SELECT count(*) FROM {row.dataset}")
 
 
@@ -180,6 +182,7 @@ def test_one_flag_makes_a_year_text(spark, tmp_path):
         {"indic_de_geo_time": "PC_Y0_14,AT", "y2018": "14.4 ", "y2019": "14.5 "},
         {"indic_de_geo_time": "PC_Y0_14,BE", "y2018": "17.0 ", "y2019": "16.9 p"},
     ]
-    report = rawzone.describe_population_extract(spark, write_tables(tmp_path, population_by_age=rows))
+    data_dir = write_tables(tmp_path, population_by_age=rows)
+    report = rawzone.describe_population_extract(spark, data_dir)
     types = dict(report.select("column_name", "data_type").collect())
     assert (len(types), types["2018 "], types["2019 "]) == (13, "double", "string")

@@ -22,7 +22,7 @@ def sample(spark):
 
 
 def tripled_from(rows, column: str, day: str):
-    """The same rows in other partitions, with every figure from a day on made three times as large."""
+    """The same rows in other partitions, with every figure from a day on tripled."""
     changed = F.when(F.col("date") >= day, F.col(column) * 3).otherwise(F.col(column))
     return rows.withColumn(column, changed).repartition(5)
 
@@ -37,7 +37,8 @@ def test_death_forecast_beats_last_week_and_cannot_look_ahead(sample):
 
     altered = death_forecasts(tripled_from(cases, "daily_count", "2021-01-18"), "2021-01-04")
     before, after = (
-        rows.where("week_start <= '2021-01-18'").drop("actual_deaths") for rows in (forecasts, altered)
+        rows.where("week_start <= '2021-01-18'").drop("actual_deaths")
+        for rows in (forecasts, altered)
     )
     assert_same_rows(after, before)
 

@@ -55,7 +55,7 @@ def feed(spark, tmp_path):
 def test_restating_last_months_day_withdraws_and_raises_an_alert(spark, tmp_path, feed):
     def beds(update_id: int, day: date, value: float) -> dict:
         figure = {"country": "A", "source": "s", "indicator": HOSPITAL_OCCUPANCY, "date": day}
-        return {**figure, "value": value, "update_id": update_id, "created_date": datetime(2021, 3, 1)}
+        return dict(figure, value=value, update_id=update_id, created_date=datetime(2021, 3, 1))
 
     job = OccupancyAlerts(spark, f"{tmp_path}/job")
     earlier, later = date(2020, 12, 28), date(2021, 1, 4)

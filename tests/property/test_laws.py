@@ -98,7 +98,8 @@ NAMES = many(st.text(" aAbÉé😀", max_size=5)).map(set)
 def test_nearest_spellings_miss_no_candidate(spark, sought, candidates):
     expected = []
     for text in sought:
-        distances = ((edit_distance(text.strip().lower(), c.strip().lower()), c) for c in candidates)
+        plain = text.strip().lower()
+        distances = ((edit_distance(plain, c.strip().lower()), c) for c in candidates)
         near = sorted(pair for pair in distances if pair[0] <= 1)
         distance, match = near[0] if near else (None, None)
         expected.append((text, match, distance, len(near)))

@@ -17,7 +17,6 @@ from pyspark.sql.types import StructType
 from caseload import schemas
 from caseload.operators.skew import ROWS_PER_TASK_SETTING
 
-
 # Settings that force the paths meant for large data: nothing is broadcast, and most keys are hot.
 AS_IF_HUGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", ROWS_PER_TASK_SETTING: "3"}
 

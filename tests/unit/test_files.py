@@ -87,7 +87,8 @@ def test_overwrite_replaces_rows_and_schema(spark, tmp_path, table_format):
 
 def test_forgotten_partitioned_table_is_found_again(spark):
     database = Database.fresh(spark, "forgetful")
-    database.overwrite("t", frame(spark, "n int, p string", [(1, "a"), (2, "b")]), partition_by=["p"])
+    rows = frame(spark, "n int, p string", [(1, "a"), (2, "b")])
+    database.overwrite("t", rows, partition_by=["p"])
     spark.sql(f"DROP TABLE {database.name}.t")
     assert bag(database.read("t").where(F.col("p") == "b")) == bag([(2, "b")])
 

@@ -25,7 +25,11 @@ READINGS = {
         "3": 3.0,
         **dict.fromkeys(["3,5", "<5", "NaN", "Infinity", "2d", "0x1p3", " 1", "1e", "."]),
     },
-    parsing.to_plain_decimal: {"-1.25": -1.25, "3": 3.0, **dict.fromkeys(["+1", "1e2", "1.", ".5"])},
+    parsing.to_plain_decimal: {
+        "-1.25": -1.25,
+        "3": 3.0,
+        **dict.fromkeys(["+1", "1e2", "1.", ".5"]),
+    },
     parsing.to_count: {"0": 0, "9" * 12: 10**12 - 1, **dict.fromkeys(["9" * 13, "812.0", "-1"])},
     parsing.to_grouped_count: {"1,234,567": 1234567, **dict.fromkeys(["1234", "3,5", "1,2345"])},
     parsing.to_day: {

@@ -38,7 +38,8 @@ def test_every_strategy_gives_an_ordinary_join(spark, request, size, how, nulls_
 
 def test_hot_key_is_spread_over_tasks(spark, as_if_huge, settings):
     settings({skew.ROWS_PER_TASK_SETTING: "500"})
-    facts = spark.range(30_000).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    facts = spark.range(30_000).withColumn("key", key)
     lookup = spark.range(30_000).select(F.col("id").alias("key"), F.lit("x").alias("label"))
     joined = lookup_join(facts, lookup, "key")
     sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]

@@ -29,7 +29,8 @@ def test_partition_values_come_back_unchanged(stored):
 
 
 def test_covered_partition_without_rows_is_emptied(spark, stored):
-    stored.overwrite_partitions(frame(spark, SCHEMA, [("01", "new", 2)]), ["01", "x/y: z", "absent"])
+    rows = frame(spark, SCHEMA, [("01", "new", 2)])
+    stored.overwrite_partitions(rows, covering=["01", "x/y: z", "absent"])
     assert bag(stored.read()) == bag([("01", "new", 2), (None, "c", 1)])
 
 
