@@ -58,8 +58,9 @@ def _salted_join(
     hot = hot_keys(facts, keys)
     if not hot:
         return _equi_join(facts, lookup, keys, how, nulls_match)
-    # The salt comes from the row's content, so a retried task sends each row to the same place.
-    salt = F.pmod(F.hash(*facts.columns), F.col("_ways"))
+    # Content and input split are the same when a task is retried, so each row goes to the same
+    # place again. The split also parts exact copies, which their content alone would keep together.
+    salt = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), F.col("_ways"))
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_ways") - 1))
     spread = with_ways(facts, keys, hot).withColumn("_salt", salt).drop("_ways")
     copied = with_ways(lookup, keys, hot).withColumn("_salt", every_salt).drop("_ways")

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 ROWS_PER_TASK_SETTING = "spark.caseload.hotKeyRows"
 DEFAULT_ROWS_PER_TASK = 100_000
 MAX_HOT_KEYS = 10_000
+# A key that just fills a task is seen about this often, which sizes it to within a tenth.
+SIGHTINGS_PER_TASK = 100
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -17,21 +19,25 @@ Transform = Callable[[DataFrame], DataFrame]
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The hash of each oversized key, with the number of tasks that should share its rows.
 
-    This reads only the key columns and returns two numbers for at most MAX_HOT_KEYS keys. Any
-    further key has under 1/MAX_HOT_KEYS of the rows and stays in one piece. Being listed or not
-    changes only where rows are processed, never a result.
+    Sizes are estimated from a thinned scan of the key columns, so that a table of mostly unique
+    keys is not shuffled just to be measured. A key beyond the MAX_HOT_KEYS largest has under
+    1/MAX_HOT_KEYS of the rows and stays in one piece. Being listed or not changes only where rows
+    are processed, never a result.
     """
     conf = rows.sparkSession.conf
     rows_per_task = int(conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
     useful_ways = 4 * int(conf.get("spark.sql.shuffle.partitions"))
+    sightings = min(SIGHTINGS_PER_TASK, rows_per_task)
     largest = (
-        rows.groupBy(F.xxhash64(*keys))
+        rows.select(*keys)
+        .sample(fraction=sightings / rows_per_task, seed=0)
+        .groupBy(F.xxhash64(*keys))
         .count()
-        .where(F.col("count") > rows_per_task)
+        .where(F.col("count") > sightings)
         .orderBy(F.desc("count"))
         .take(MAX_HOT_KEYS)
     )
-    return {key: min(math.ceil(count / rows_per_task), useful_ways) for key, count in largest}
+    return {key: min(math.ceil(count / sightings), useful_ways) for key, count in largest}
 
 
 def with_ways(rows: DataFrame, keys: Sequence[str], hot: Mapping[int, int]) -> DataFrame:

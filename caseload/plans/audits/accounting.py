@@ -13,6 +13,7 @@ from caseload.functions.parsing import key_piece
 from caseload.indicators import WEEKLY_INDICATORS
 from caseload.operators.joins import lookup_join
 from caseload.operators.reshape import first_match, union_all
+from caseload.operators.sieve import sieve, worth_sieving
 from caseload.plans.dimensions import week_bounds
 from caseload.plans.incremental.upsert import FIGURE
 from caseload.plans.processed.cases import HOME_CONTINENT
@@ -156,11 +157,12 @@ def repeated_reports(cases: DataFrame) -> DataFrame:
     figures have one row, so hashes are counted first and only the other rows are compared whole.
     """
     reports = cases.withColumnRenamed("date", "reported_date")
-    hashed = reports.withColumn("figure_hash", F.xxhash64(*FIGURE))
-    repeated = materialize(_counted(hashed, "figure_hash").where("row_count > 1").drop("row_count"))
+    suspects = reports.withColumn("figure_hash", F.xxhash64(*FIGURE))
+    repeated = materialize(_counted(suspects, "figure_hash").where("row_count > 1"))
+    if worth_sieving(suspects, repeated):
+        suspects, _ = sieve(suspects, repeated, ["figure_hash"])
     return (
-        lookup_join(hashed, repeated, "figure_hash", "semi")
-        .groupBy(*reports.columns)
+        suspects.groupBy(*reports.columns)
         .agg(F.count("*").alias("copies"))
         .groupBy(*FIGURE)
         .agg(

@@ -47,6 +47,23 @@ def test_hot_key_is_spread_over_tasks(spark, as_if_huge, settings):
     assert max(sizes) < 30_000 / 5
 
 
+def test_exact_copies_of_one_row_are_spread_over_tasks(spark, as_if_huge, settings):
+    settings({skew.ROWS_PER_TASK_SETTING: "500"})
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    facts = spark.range(0, 30_000, 1, 32).select(key.alias("key"))
+    joined = lookup_join(facts, spark.range(30_000).toDF("key"), "key", "inner")
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 30_000
+    assert max(sizes) < 30_000 / 5
+
+
+def test_only_the_oversized_key_is_hot_and_its_size_is_about_right(spark, settings):
+    settings({skew.ROWS_PER_TASK_SETTING: "10000"})
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 100)
+    (ways,) = skew.hot_keys(spark.range(300_000).select(key.alias("key")), ["key"]).values()
+    assert 9 <= ways <= 12
+
+
 def test_keys_beyond_the_hot_list_are_still_joined(spark, as_if_huge, monkeypatch):
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
     facts = frame(spark, "key string, number int", FACTS)
