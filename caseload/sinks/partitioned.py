@@ -117,7 +117,11 @@ class PartitionedTable:
 
         try:
             touched = distinct_partitions(reduced, self.partition_by[0])
-            self.rewrite(touched, merged)
+            self.recover()
+            if self._folders(touched):
+                self.rewrite(touched, merged)
+            elif touched:
+                self.overwrite_partitions(self.clustered(reduced))
         finally:
             reduced.unpersist()
         return touched

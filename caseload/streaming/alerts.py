@@ -80,6 +80,8 @@ class OccupancyAlerts(StreamingJob):
         return self.alerts.read().drop("report_month")
 
 
-def stream_occupancy_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_occupancy_alerts(
+    spark: SparkSession, data_dir: str, *, target: str | None = None
+) -> DataFrame:
     """Raise and withdraw alerts as occupancy updates stream in; returns those that stand."""
-    return OccupancyAlerts(spark, new_folder(spark, "alerts")).replay(data_dir)
+    return OccupancyAlerts(spark, target or new_folder(spark, "alerts")).replay(data_dir)

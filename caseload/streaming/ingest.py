@@ -72,7 +72,9 @@ class CasesIngest(StreamingJob):
         )
 
 
-def stream_ingest_cases_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_cases_files(
+    spark: SparkSession, data_dir: str, *, target: str | None = None
+) -> DataFrame:
     """Stream delivered cases lines into a typed table and a quarantine, and count both per file."""
     files = read_table(spark, data_dir, "raw_files")
-    return CasesIngest(spark, new_folder(spark, "cases_ingest"), files).replay(data_dir)
+    return CasesIngest(spark, target or new_folder(spark, "cases_ingest"), files).replay(data_dir)

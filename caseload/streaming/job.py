@@ -2,12 +2,14 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from caseload import schemas, storage
+from caseload.ledger import Run
 from caseload.session import run_together
 from caseload.sources.tables import read_table
 
@@ -70,22 +72,24 @@ class StreamingJob(ABC):
         """Run stored feeds through the job, as for a backfill, and return the result.
 
         All rows arrive, in `waves` deliveries that ignore their order in time. The job stops
-        after each delivery and starts again from its saved progress.
+        after each delivery and starts again from its saved progress. The deliveries are kept under
+        `path`, so calling this again finishes a stopped backfill and adds nothing to a whole one.
         """
-        with storage.WorkFolder(self.spark, "replay") as folder:
-            inboxes = {feed: f"{folder}/inbox/{feed}" for feed in self.feeds}
-
-            def pack(feed: str) -> None:
-                rows = read_table(self.spark, data_dir, feed)
-                wave = F.pmod(F.hash(*rows.columns), F.lit(waves))
-                rows.withColumn("wave", wave).write.partitionBy("wave").parquet(f"{folder}/{feed}")
-                storage.make_folder(self.spark, inboxes[feed])
-
-            run_together(self.spark, pack, self.feeds)
-            for wave in range(waves):
-                for feed, inbox in inboxes.items():
-                    packed = f"{folder}/{feed}/wave={wave}"
-                    if storage.exists(self.spark, packed):
-                        storage.rename(self.spark, packed, f"{inbox}/{wave}")
-                self.catch_up(inboxes)
+        folder = f"{self.path}/replay"
+        inboxes = {feed: f"{folder}/inbox/{feed}" for feed in self.feeds}
+        run = Run(self.spark, f"{folder}/runs")
+
+        def pack(feed: str) -> None:
+            rows = read_table(self.spark, data_dir, feed)
+            in_waves = rows.withColumn("wave", F.pmod(F.hash(*rows.columns), F.lit(waves)))
+            in_waves.write.parquet(f"{folder}/{feed}", mode="overwrite", partitionBy="wave")
+            storage.make_folder(self.spark, inboxes[feed])
+
+        run_together(self.spark, lambda feed: run.once(feed, partial(pack, feed)), self.feeds)
+        for wave in range(waves):
+            for feed, inbox in inboxes.items():
+                packed = f"{folder}/{feed}/wave={wave}"
+                if storage.exists(self.spark, packed):
+                    storage.rename(self.spark, packed, f"{inbox}/{wave}")
+            self.catch_up(inboxes)
         return self.result()

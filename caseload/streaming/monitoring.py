@@ -75,9 +75,11 @@ class LoadCounts(StreamingJob):
         return self.table.read().drop("load_month")
 
 
-def stream_daily_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_load_counts(
+    spark: SparkSession, data_dir: str, *, target: str | None = None
+) -> DataFrame:
     """Count the case feed's updates by load day and continent as they stream in."""
-    return LoadCounts(spark, new_folder(spark, "load_counts")).replay(data_dir)
+    return LoadCounts(spark, target or new_folder(spark, "load_counts")).replay(data_dir)
 
 
 def _widest_span(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -125,6 +127,8 @@ class FeedOutages(StreamingJob):
         )
 
 
-def stream_feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_outages(
+    spark: SparkSession, data_dir: str, *, target: str | None = None
+) -> DataFrame:
     """Watch the case feed for countries whose deliveries fall silent for more than two days."""
-    return FeedOutages(spark, new_folder(spark, "feed_outages")).replay(data_dir)
+    return FeedOutages(spark, target or new_folder(spark, "feed_outages")).replay(data_dir)

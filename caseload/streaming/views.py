@@ -91,10 +91,12 @@ class LiveCases(StreamingJob):
         return self.table.read().drop("report_month", *_CASE_VERSIONS)
 
 
-def stream_process_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_process_cases(
+    spark: SparkSession, data_dir: str, *, target: str | None = None
+) -> DataFrame:
     """Keep the processed European cases and deaths current from a stream of updates."""
     lookup = read_table(spark, data_dir, "country_lookup")
-    return LiveCases(spark, new_folder(spark, "live_cases"), lookup).replay(data_dir)
+    return LiveCases(spark, target or new_folder(spark, "live_cases"), lookup).replay(data_dir)
 
 
 def occupancy_versions(updates: DataFrame) -> DataFrame:
@@ -148,6 +150,8 @@ class CountryDayOverview(StreamingJob):
         return self.overview.read().drop("report_month")
 
 
-def stream_country_day_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_country_day_overview(
+    spark: SparkSession, data_dir: str, *, target: str | None = None
+) -> DataFrame:
     """Combine the case and hospital streams into one live view per country and day."""
-    return CountryDayOverview(spark, new_folder(spark, "overview")).replay(data_dir)
+    return CountryDayOverview(spark, target or new_folder(spark, "overview")).replay(data_dir)

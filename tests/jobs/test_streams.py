@@ -10,6 +10,7 @@ from caseload.indicators import HOSPITAL_OCCUPANCY
 from caseload.jobs import STREAMS
 from caseload.sources.tables import read_table
 from caseload.streaming.alerts import OccupancyAlerts
+from caseload.streaming.ingest import CasesIngest, stream_ingest_cases_files
 from caseload.streaming.monitoring import FeedOutages, LoadCounts
 from tests.support import assert_same_rows, bag, query, stop_at, table
 
@@ -39,6 +40,18 @@ def test_batch_that_is_stored_but_not_committed_counts_once(
     assert_same_rows(new_job().result(), query(awkward_dir, expected_sql(name)))
 
 
+def test_stopped_backfill_resumes_and_a_finished_one_adds_nothing(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    stop_at(monkeypatch, CasesIngest, "write_batch", call_no=2, after=True)
+    with pytest.raises(StreamingQueryException, match="Stop"):
+        stream_ingest_cases_files(spark, awkward_dir, target=str(tmp_path))
+    expected = query(awkward_dir, expected_sql("stream_ingest_cases_files"))
+    for _ in range(2):
+        counted = stream_ingest_cases_files(spark, awkward_dir, target=str(tmp_path))
+        assert_same_rows(counted, expected)
+
+
 @pytest.fixture
 def feed(spark, tmp_path):
     """A function that delivers rows to a job, lets it catch up, and returns its result."""
