@@ -1,4 +1,4 @@
-"""The command line: run a job, refresh the processed database, load updates, or follow a feed."""
+"""Run a job, refresh or query the processed database, load updates, or follow a feed."""
 
 import argparse
 import inspect
@@ -82,6 +82,10 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return refresh(paths, database, ServingDatabase.configured(spark), tables)
 
 
+def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return Database(spark, args.database, args.location, args.format).query(args.statement)
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.table == "weekly_admissions" and not args.data:
         raise UsageError("weekly_admissions needs --data for its calendar")
@@ -127,7 +131,7 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     def database_options(sub: argparse.ArgumentParser, required: bool) -> None:
-        sub.add_argument("--database", required=required, help="catalog database to write to")
+        sub.add_argument("--database", required=required, help="name of the catalog database")
         sub.add_argument("--location", required=required, help="folder of that database")
         sub.add_argument("--format", default="parquet", help="storage format of its tables")
 
@@ -144,6 +148,10 @@ def _parser() -> argparse.ArgumentParser:
     rebuild.add_argument("--table", action="append", choices=names, help="by default all five")
     database_options(rebuild, required=True)
 
+    query = command("query", _query, "run SQL on the tables of a stored database")
+    query.add_argument("statement", help="Spark SQL that names tables as DATABASE.TABLE")
+    database_options(query, required=True)
+
     load = command("load", _load, "apply a folder of updates to a stored table")
     tables = ("case_reports", "weekly_admissions", "hospital_reports", "update_archive")
     load.add_argument("table", choices=tables)

@@ -62,11 +62,13 @@ def process_cases_deaths(
     spark: SparkSession,
     data_dir: str,
     *,
+    continent: str = HOME_CONTINENT,
     database: Database | None = None,
     serving: ServingDatabase | None = None,
 ) -> DataFrame:
     """Build, store and publish Europe's daily cases and deaths with country codes."""
-    return CASES_DEATHS_TABLE.build_from_tables(spark, data_dir, database, serving)
+    table = CASES_DEATHS_TABLE.with_options(continent=continent)
+    return table.build_from_tables(spark, data_dir, database, serving)
 
 
 def store_continents(

@@ -121,11 +121,13 @@ def process_hospital_weekly(
     spark: SparkSession,
     data_dir: str,
     *,
+    iso_weeks: bool = False,
     database: Database | None = None,
     serving: ServingDatabase | None = None,
 ) -> DataFrame:
     """Build, store and publish weekly admission rates with each week's first and last date."""
-    return WEEKLY_HOSPITAL_TABLE.build_from_tables(spark, data_dir, database, serving)
+    table = WEEKLY_HOSPITAL_TABLE.with_options(iso_weeks=iso_weeks)
+    return table.build_from_tables(spark, data_dir, database, serving)
 
 
 def store_branches(

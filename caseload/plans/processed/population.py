@@ -62,8 +62,11 @@ def process_population(
     spark: SparkSession,
     data_dir: str,
     *,
+    year: int = 2019,
+    keep_all_bands: bool = False,
     database: Database | None = None,
     serving: ServingDatabase | None = None,
 ) -> DataFrame:
-    """Build, store and publish each country's age structure in 2019."""
-    return POPULATION_TABLE.build_from_tables(spark, data_dir, database, serving)
+    """Build, store and publish each country's age structure in one year."""
+    table = POPULATION_TABLE.with_options(year=year, keep_all_bands=keep_all_bands)
+    return table.build_from_tables(spark, data_dir, database, serving)

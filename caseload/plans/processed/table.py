@@ -1,7 +1,8 @@
 """What the processed tables have in common: read files, transform, store, publish."""
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +26,10 @@ class ProcessedTable:
     merge_schema: bool = False
     read_back_by: str | None = None
 
+    def with_options(self, **options: object) -> "ProcessedTable":
+        """The same table, with keyword arguments for its transformation."""
+        return replace(self, transform=partial(self.transform, **options))
+
     def build(
         self,
         paths: Mapping[str, str],
@@ -39,7 +44,8 @@ class ProcessedTable:
         The serving database is fed from the stored table, so the files are transformed once and
         both copies hold the same rows.
         """
-        sources = [EXTRACTS[extract].read(database.spark, paths[extract]) for extract in self.inputs]
+        spark = database.spark
+        sources = [EXTRACTS[extract].read(spark, paths[extract]) for extract in self.inputs]
         stored = database.overwrite(
             name or self.name, self.transform(*sources), merge_schema=self.merge_schema
         )

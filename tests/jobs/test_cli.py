@@ -27,6 +27,15 @@ def test_refresh_builds_chosen_tables_from_files(spark, paths, tmp_path, capsys)
     assert spark.table("from_cli.cases_deaths_delta").count() == 4
 
 
+def test_query_finds_a_table_that_the_catalog_has_forgotten(spark, awkward_dir, tmp_path, capsys):
+    target = ["--database", "ages", "--location", str(tmp_path)]
+    options = ["--set", "keep_all_bands=true", "--show", "0"]
+    main(["run", "process_population", "--data", awkward_dir, *options, *target])
+    spark.sql("DROP TABLE ages.population_delta")
+    main(["query", "SELECT count(age_group_15_24) > 0 FROM ages.population_delta", *target])
+    assert "true" in capsys.readouterr().out
+
+
 def test_load_continues_a_table_that_run_began(spark, awkward_dir, tmp_path):
     target, updates = str(tmp_path / "reports"), str(tmp_path / "updates")
     main(["run", "upsert_case_reports", "--data", awkward_dir, "--set", f"target={target}"])
