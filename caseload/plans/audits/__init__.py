@@ -7,6 +7,7 @@ from caseload.plans.audits.accounting import (
     audit_week_labels,
     reconcile_processed_rows,
 )
+from caseload.plans.audits.coverage import track_source_populations
 from caseload.plans.audits.inspection import (
     preview_hospital_reports,
     profile_cases_columns,
@@ -16,6 +17,7 @@ from caseload.plans.audits.inspection import (
 from caseload.plans.audits.names import match_country_names, resolve_country_aliases
 from caseload.plans.audits.plausibility import (
     audit_age_shares,
+    audit_icu_occupancy,
     audit_testing_rates,
     detect_count_spikes,
     find_reporting_gaps,
@@ -34,6 +36,7 @@ __all__ = [
     "approx_distinct_reporters",
     "approx_dominant_reporters",
     "audit_age_shares",
+    "audit_icu_occupancy",
     "audit_lookup_duplicates",
     "audit_repeated_reports",
     "audit_testing_rates",
@@ -49,6 +52,7 @@ __all__ = [
     "resolve_country_aliases",
     "spot_check_country_day",
     "spot_check_hospital_country",
+    "track_source_populations",
     "verify_rate_14_day",
     "weekday_reporting_pattern",
 ]

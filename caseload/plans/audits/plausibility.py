@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from caseload.functions.calendar import iso_week
 from caseload.functions.parsing import to_count, to_plain_decimal
 from caseload.functions.rates import per_100k, ratio
-from caseload.indicators import AGE_BANDS, CASES
+from caseload.indicators import AGE_BANDS, CASES, ICU_OCCUPANCY, OCCUPANCY_MEASURES
 from caseload.operators.joins import lookup_join
-from caseload.operators.reshape import first_match, union_all, with_valid_day
+from caseload.operators.reshape import first_match, pivot_sum, union_all, with_valid_day
 from caseload.operators.series import by_day, day_range, number_days
 from caseload.operators.skew import by_key_size
 from caseload.plans.dimensions import band_cells
-from caseload.plans.figures import daily_counts, weekly_counts
+from caseload.plans.figures import daily_counts, measured_reports, weekly_counts
 from caseload.schemas import POPULATION_YEARS
 from caseload.sources.tables import read_table
 from caseload.storage import materialize
@@ -183,6 +183,26 @@ def audit_testing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return testing_rate_mismatches(read_table(spark, data_dir, "testing"))
 
 
+def impossible_icu_days(hospital: DataFrame) -> DataFrame:
+    """The days on which a source has more patients in intensive care than in hospital at all.
+
+    With `icu_reports` above 1, the likely cause is a repeated report that processing adds up.
+    """
+    days = pivot_sum(
+        measured_reports(hospital, OCCUPANCY_MEASURES.values()),
+        [*_REPORTER, "reported_date"],
+        "value",
+        OCCUPANCY_MEASURES,
+        extra=[F.count_if(F.col("indicator") == ICU_OCCUPANCY).alias("icu_reports")],
+    )
+    return days.where("icu_occupancy_count > hospital_occupancy_count")
+
+
+def audit_icu_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily ICU figures that exceed the hospital occupancy of which they are a part."""
+    return impossible_icu_days(read_table(spark, data_dir, "hospital_admissions"))
+
+
 def age_share_faults(population: DataFrame, tolerance: float = 1.0) -> DataFrame:
     """The countries and years whose six age bands do not make one whole population.
 

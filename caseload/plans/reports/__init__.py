@@ -1,5 +1,6 @@
 """The presentation zone: the tables and rankings that dashboards are built on."""
 
+from caseload.plans.reports.backlogs import spread_case_backlogs
 from caseload.plans.reports.countries import (
     daily_country_report,
     latest_country_status,
@@ -30,6 +31,7 @@ __all__ = [
     "mortality_by_age_structure",
     "peak_hospital_load",
     "population_ageing_trend",
+    "spread_case_backlogs",
     "testing_by_continent",
     "top_countries_by_week",
     "weekly_country_report",

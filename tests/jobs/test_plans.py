@@ -18,6 +18,7 @@ LAZY_JOBS = [
     "detect_count_spikes",
     "find_reporting_gaps",
     "reporting_delay",
+    "track_source_populations",
 ]
 
 
