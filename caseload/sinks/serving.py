@@ -2,21 +2,42 @@
 
 import os
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
+from itertools import compress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caseload.functions.rates import is_finite
+
 URL_SETTING = "spark.caseload.serving.url"
 USER_VARIABLE = "CASELOAD_SERVING_USER"
 PASSWORD_VARIABLE = "CASELOAD_SERVING_PASSWORD"
 
+_NON_FINITE = "_non_finite"
+
 
 class IncompletePublication(RuntimeError):
     """The serving table does not hold as many rows as were sent."""
 
 
+def _set_non_finite_aside(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Move NaN and infinity, which most databases refuse, to a text column beside their own."""
+    for name in names:
+        value = F.col(name)
+        as_text = F.when(~is_finite(value), value.cast("string"))
+        as_number = F.when(is_finite(value), value)
+        rows = rows.withColumns({name: as_number, name + _NON_FINITE: as_text})
+    return rows
+
+
+def _put_non_finite_back(served: DataFrame) -> DataFrame:
+    aside = {n: n + _NON_FINITE for n in served.columns if n + _NON_FINITE in served.columns}
+    whole = {name: F.coalesce(name, F.col(text).cast("double")) for name, text in aside.items()}
+    return served.withColumns(whole).drop(*aside.values())
+
+
 @dataclass(frozen=True)
 class ServingDatabase:
     """The address of a serving database and how hard to load it.
@@ -56,8 +77,15 @@ class ServingDatabase:
 
         Each task writes in one transaction, but a task that commits just before its executor is
         lost runs again and doubles its rows. The count shows that, and the table is sent anew.
+
+        A column that holds NaN or infinity is served with null in their place, and with their text
+        in `<column>_non_finite`, from which `read` restores them.
         """
-        expected = rows.count()
+        doubles = [name for name, data_type in rows.dtypes if data_type == "double"]
+        expected, *non_finite = rows.agg(
+            F.count("*"), *(F.count_if(~is_finite(name)) for name in doubles)
+        ).first()
+        rows = _set_non_finite_aside(rows, compress(doubles, non_finite))
         for _ in range(attempts):
             self._overwrite(rows, table)
             served = self.count(table)
@@ -75,13 +103,14 @@ class ServingDatabase:
         `bounds` only shapes the ranges and drops no row. Without it, the column is measured.
         """
         low, high = bounds or self._read(table).agg(F.min(split_by), F.max(split_by)).first()
-        return self._read(
+        served = self._read(
             table,
             partitionColumn=split_by,
             lowerBound=str(low or 0),
             upperBound=str(high or 0),
             numPartitions=str(self.connections),
         )
+        return _put_non_finite_back(served)
 
     def _overwrite(self, rows: DataFrame, table: str) -> None:
         rows.write.options(

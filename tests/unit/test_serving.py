@@ -5,7 +5,7 @@ import pytest
 from caseload.plans.processed.weekly_tests import serve_testing
 from caseload.sinks import serving
 from caseload.sinks.serving import IncompletePublication, ServingDatabase
-from tests.support import bag, frame, table
+from tests.support import assert_same_rows, bag, frame, table
 
 
 @pytest.fixture
@@ -41,6 +41,14 @@ def test_parallel_read_misses_no_row(spark, database, values):
     assert bag(database.read("T", "n", bounds=(0, 8))) == bag(rows)
 
 
+def test_values_that_the_database_cannot_hold_come_back(spark, database):
+    values = [1.5, None, float("nan"), float("inf"), float("-inf")]
+    rows = frame(spark, "n int, rate double, plain double", [(*v, 2.0) for v in enumerate(values)])
+    database.publish(rows, "T")
+    assert_same_rows(database.read("T", "n"), rows)
+    assert spark.read.jdbc(database.url, "T").columns == [*rows.columns, "rate_non_finite"]
+
+
 def test_doubled_rows_are_sent_again(spark, database, monkeypatch):
     double_some_writes(monkeypatch, times=1)
     database.publish(spark.range(5), "T")
