@@ -43,7 +43,7 @@ def version_column(figure: str) -> str:
 
 
 def versioned_figures(
-    value: str, measures: Mapping[str, str], on: str = "indicator"
+    value: str, measures: Mapping[str, str | int], on: str = "indicator"
 ) -> list[Column]:
     """Columns that turn a long update row into a wide one, with a version beside each figure."""
     return [

@@ -1,27 +1,19 @@
 """Alerts on sharply rising hospital occupancy, which restatements can raise and withdraw."""
 
-from collections.abc import Iterable
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseload import schemas
+from caseload.functions.calendar import month_label
 from caseload.functions.rates import is_finite
-from caseload.operators.series import day_range, number_days
-from caseload.operators.versions import VERSION_TYPE, newest_figures
+from caseload.indicators import HOSPITAL_OCCUPANCY
+from caseload.operators.versions import newest_figures, newest_rows, versioned_figures
 from caseload.sinks.partitioned import PartitionedTable
 from caseload.storage import new_folder
 from caseload.streaming.job import StreamingJob
-from caseload.streaming.views import BEDS, SOURCE_DAY, occupancy_versions
-
-OCCUPANCY = schemas.columns(
-    country=schemas.TEXT,
-    source=schemas.TEXT,
-    reported_date=schemas.DATE,
-    hospital_occupancy_count=schemas.DOUBLE,
-    hospital_occupancy_count_version=VERSION_TYPE,
-    report_month=schemas.TEXT,
-)
+from caseload.streaming.views import SOURCE_DAY
 
 ALERTS = schemas.columns(
     country=schemas.TEXT,
@@ -29,55 +21,66 @@ ALERTS = schemas.columns(
     reported_date=schemas.DATE,
     occupancy=schemas.DOUBLE,
     previous_occupancy=schemas.DOUBLE,
+    stands=schemas.BOOLEAN,
+    batch_id=schemas.BIGINT,
     report_month=schemas.TEXT,
 )
 
+# A figure is compared twice: as the occupancy of its own day, and again a week later.
+_DAYS_LATER = {"occupancy": 0, "previous_occupancy": 7}
+
 
-def sharp_rises(figures: DataFrame, factor: float, min_beds: float) -> DataFrame:
-    """The days on which a source's occupancy is `factor` times that of exactly a week before."""
-    week_before = F.max(BEDS).over(day_range(-7, -7, "country", "source"))
-    previous = F.col("previous_occupancy")
-    return (
-        number_days(figures.where(is_finite(BEDS)))
-        .withColumns({"occupancy": F.col(BEDS), "previous_occupancy": week_before})
-        .where((previous >= min_beds) & (F.col("occupancy") >= factor * previous))
+def week_on_week(updates: DataFrame) -> DataFrame:
+    """Each source's standing `occupancy` beside its `previous_occupancy`, exactly a week before."""
+    comparisons = (
+        updates.where(F.col("indicator") == HOSPITAL_OCCUPANCY)
+        .where("country IS NOT NULL AND source IS NOT NULL AND date IS NOT NULL")
+        .withColumn("days_later", F.explode(F.lit(list(_DAYS_LATER.values()))))
+        .withColumn("reported_date", F.date_add("date", "days_later"))
+        .select(*SOURCE_DAY, *versioned_figures("value", _DAYS_LATER, on="days_later"))
     )
+    return newest_figures(comparisons, SOURCE_DAY)
 
 
-def _and_neighbours(months: Iterable[str], step: int) -> set[str]:
-    """Months (yyyy-MM) together with the month `step` away from each."""
-    moved = (divmod(int(month[:-3]) * 12 + int(month[-2:]) - 1 + step, 12) for month in months)
-    return {*months, *(f"{year:04d}-{index + 1:02d}" for year, index in moved)}
+def is_sharp_rise(factor: float, min_beds: float) -> Column:
+    """Whether occupancy grew `factor`-fold from `min_beds` or more; false without both figures."""
+    now, before = F.col("occupancy"), F.col("previous_occupancy")
+    rose = is_finite(now) & is_finite(before) & (before >= min_beds) & (now >= factor * before)
+    return F.coalesce(rose, F.lit(False))
 
 
 class OccupancyAlerts(StreamingJob):
-    """Keeps each source's standing occupancy, and the alerts that follow from it.
+    """Keeps every alert ever raised; a withdrawn one stays on record with `stands` false.
 
-    A figure bears on its own day and on the day a week later. After each batch, the alerts of
-    the touched months and of the months after them are worked out afresh.
+    The standing figures live in the state store, which emits only the days that a batch bears on.
+    A batch therefore costs its own size plus a merge into the far smaller table of alerts.
     """
 
     feeds = ("hospital_updates",)
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, path: str, factor: float = 1.25, min_beds: float = 10):
         super().__init__(spark, path)
-        self._factor = factor
-        self._min_beds = min_beds
-        self.figures = PartitionedTable(spark, f"{path}/figures", OCCUPANCY, ["report_month"])
+        self._stands = is_sharp_rise(factor, min_beds)
         self.alerts = PartitionedTable(spark, f"{path}/alerts", ALERTS, ["report_month"])
 
     def transform(self, updates: DataFrame) -> DataFrame:
-        return occupancy_versions(updates.where("source IS NOT NULL"))
+        return week_on_week(updates).withColumns(
+            {"stands": self._stands, "report_month": month_label("reported_date")}
+        )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        affected = _and_neighbours(self.figures.merge(batch, SOURCE_DAY, newest_figures), 1)
-        needed = self.figures.read(_and_neighbours(affected, -1))
-        alerts = sharp_rises(needed, self._factor, self._min_beds)
-        standing = self.alerts.clustered(alerts.where(F.col("report_month").isin(list(affected))))
-        self.alerts.overwrite_partitions(standing, covering=affected)
+        self.alerts.recover()
+        raised = self.alerts.read().select(*SOURCE_DAY, F.lit(True).alias("raised_before"))
+        verdicts = (
+            batch.join(raised, list(SOURCE_DAY), "left")
+            .where("stands OR raised_before")
+            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        )
+        self.alerts.merge(verdicts, SOURCE_DAY, partial(newest_rows, order=["batch_id"]))
 
     def result(self) -> DataFrame:
-        return self.alerts.read().drop("report_month")
+        return self.alerts.read().where("stands").drop("stands", "batch_id", "report_month")
 
 
 def stream_occupancy_alerts(

@@ -99,7 +99,7 @@ def stream_process_cases(
     return LiveCases(spark, target or new_folder(spark, "live_cases"), lookup).replay(data_dir)
 
 
-def occupancy_versions(updates: DataFrame) -> DataFrame:
+def _occupancy_versions(updates: DataFrame) -> DataFrame:
     """Dated hospital occupancy updates of a known country, as versioned figures by month."""
     return (
         updates.where(F.col("indicator") == HOSPITAL_OCCUPANCY)
@@ -135,7 +135,7 @@ class CountryDayOverview(StreamingJob):
             *versioned_figures("daily_count", {"cases_count": CASES}),
             month_partition("reported_date").alias("report_month"),
         )
-        return union_all([cases, occupancy_versions(hospital_updates)])
+        return union_all([cases, _occupancy_versions(hospital_updates)])
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         months = self.figures.merge(batch, SOURCE_DAY, newest_figures)

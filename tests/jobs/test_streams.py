@@ -75,6 +75,7 @@ def test_restating_last_months_day_withdraws_and_raises_an_alert(spark, tmp_path
     raised = feed(job, [beds(1, earlier, 20), beds(2, later, 25)])
     assert bag(raised) == bag([("A", "s", later, 25, 20)])
     assert feed(job, [beds(5, earlier, 21)]).isEmpty()
+    assert bag(job.alerts.read().select("reported_date", "stands")) == bag([(later, False)])
     raised_again = feed(job, [beds(6, earlier, 10), beds(3, earlier, 99)])
     assert bag(raised_again) == bag([("A", "s", later, 25, 10)])
 
