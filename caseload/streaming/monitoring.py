@@ -19,6 +19,7 @@ LOAD_COUNTS = schemas.columns(
     null_count=schemas.BIGINT,
     negative_count=schemas.BIGINT,
     last_created_date=schemas.MOMENT,
+    batch_id=schemas.BIGINT,
     load_month=schemas.TEXT,
 )
 
@@ -35,11 +36,24 @@ def _with_load_day(updates: DataFrame) -> DataFrame:
     return updates.withColumn("load_day", F.col("created_date").cast("date"))
 
 
+def _added_once(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add a batch's counts to the stored ones, unless their batch_id shows that this was done."""
+    return (
+        newest_rows(rows, [*keys, "batch_id"], ["update_count"])
+        .groupBy(*keys)
+        .agg(
+            *(F.sum(name).alias(name) for name in ("update_count", "null_count", "negative_count")),
+            *(F.max(name).alias(name) for name in ("last_created_date", "batch_id")),
+        )
+    )
+
+
 class LoadCounts(StreamingJob):
     """Counts updates per load day and continent, each once however often it is delivered.
 
-    A repeat may come at any time, so the state store keeps every update_id. Each batch emits the
-    counts that changed, which replace the stored ones.
+    A repeat may come at any time, so the state store keeps every update. It does so through an
+    aggregate, in which copies shrink before the shuffle; a stream's `dropDuplicates` would send
+    all copies of an update to one task.
     """
 
     feeds = ("case_updates",)
@@ -50,29 +64,33 @@ class LoadCounts(StreamingJob):
         self.table = PartitionedTable(spark, f"{path}/table", LOAD_COUNTS, ["load_month"])
 
     def transform(self, updates: DataFrame) -> DataFrame:
-        needed = updates.select("update_id", "continent", "daily_count", "created_date")
+        """Each update in the batch that first delivers it."""
+        # In a stream, the current time is that of the batch, and the same if it is run again.
         return (
-            _with_load_day(needed.dropDuplicates(["update_id"]))
-            .groupBy("load_day", "continent")
+            updates.withColumn("batch_time", F.current_timestamp())
+            .groupBy("update_id", "continent", "daily_count", "created_date")
+            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+            .where("is_new")
+        )
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        keys = ["load_day", "continent"]
+        counts = (
+            _with_load_day(batch)
+            .groupBy(*keys)
             .agg(
                 F.count("*").alias("update_count"),
                 F.count_if(F.col("daily_count").isNull()).alias("null_count"),
                 F.count_if(F.col("daily_count") < 0).alias("negative_count"),
                 F.max("created_date").alias("last_created_date"),
+                F.lit(batch_id).cast("bigint").alias("batch_id"),
+                month_label("load_day").alias("load_month"),
             )
-            .withColumn("load_month", month_label("load_day"))
-        )
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Counts only grow, so the row with the greater count is the newer one.
-        self.table.merge(
-            batch,
-            ["load_day", "continent"],
-            lambda rows, keys: newest_rows(rows, keys, ["update_count"]),
         )
+        self.table.merge(counts, keys, _added_once)
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("load_month")
+        return self.table.read().drop("batch_id", "load_month")
 
 
 def stream_daily_load_counts(
