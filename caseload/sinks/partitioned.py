@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from caseload import storage
@@ -42,15 +41,12 @@ class PartitionedTable:
     partition_by: Sequence[str]
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
-        """The whole table or some of its partitions; empty before the first write."""
+        """The whole table, or some partitions without listing the others; at first it is empty."""
         if not storage.exists(self.spark, self.path):
             storage.make_folder(self.spark, self.path)
-        rows = self.spark.read.schema(self.schema).parquet(self.path).select(self.schema.names)
-        if partitions is None:
-            return rows
-        column = F.col(self.partition_by[0])
-        wanted = column.isin([value for value in partitions if value is not None])
-        return rows.where(wanted | column.isNull() if None in partitions else wanted)
+        folders = [self.path] if partitions is None else self._folders(partitions)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*folders).select(self.schema.names)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""

@@ -1,4 +1,5 @@
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -13,6 +14,11 @@ def test_list_describes_every_job(capsys):
     assert all(f"  {name}" in listing for name in JOBS)
 
 
+def test_readme_names_every_job():
+    readme = (Path(__file__).parents[2] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"| `{name}` |" not in readme] == []
+
+
 def test_run_passes_options_and_saves(spark, awkward_dir, tmp_path):
     options = ["--set", "size=3", "--save", str(tmp_path), "--show", "0"]
     main(["run", "preview_hospital_reports", "--data", awkward_dir, *options])

@@ -160,7 +160,7 @@ def test_months_hold_every_row_and_a_range_reads_only_its_own(spark, awkward_dir
     cases = read_table(spark, awkward_dir, "cases_deaths")
     stored = store_by_month(cases, str(tmp_path))
     assert_same_rows(stored.drop("report_month"), cases)
-    # Any attempt to read these would fail.
+    # Made-up damage: any attempt to read these files would fail.
     for month in ("unknown", "2021-01"):
         for file in (tmp_path / f"report_month={month}").glob("*.parquet"):
             file.write_text("not Parquet")

@@ -26,6 +26,8 @@ def merge(table: PartitionedTable, changes: list) -> list:
 def test_partition_values_come_back_unchanged(stored):
     assert bag(stored.read()) == bag(STORED)
     assert bag(stored.read(["x/y: z", None])) == bag(STORED[2:])
+    assert len(stored.read(["01"]).inputFiles()) == len(data_files(stored.path)["part=01"])
+    assert stored.read(["absent"]).isEmpty()
 
 
 def test_covered_partition_without_rows_is_emptied(spark, stored):
