@@ -82,9 +82,6 @@ class PartitionedTable:
         if not partitions:
             return
         rows = change(self.read(partitions)).select(self.schema.names)
-        if not self._folders(partitions):
-            self._write(rows, "dynamic")
-            return
         redo = storage.WorkFolder(self.spark, "rows", f"{self.path}/{_REDO}")
         rows.write.parquet(redo.path, mode="append")
         storage.touch(self.spark, f"{redo.path}/{_READY}")

@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 from datetime import date, datetime, timedelta
-from itertools import groupby
+from itertools import groupby, product
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -71,6 +71,15 @@ def test_delimited_files_keep_any_text(spark, dialect, rows):
     assert bag(read_delimited(spark, folder, dialect=dialect)) == bag(rows)
 
 
+@pytest.mark.parametrize("dialect", [CSV, TSV], ids=["csv", "tsv"])
+def test_delimited_files_keep_every_short_run_of_special_characters(spark, dialect):
+    texts = ["".join(run) for size in range(1, 6) for run in product(' a,"\\\t#\0', repeat=size)]
+    rows = frame(spark, "a string, b string, c string", [(text, "-", text) for text in texts])
+    folder = new_folder(spark, "round_trip")
+    write_delimited(rows, folder, dialect)
+    assert_same_rows(read_delimited(spark, folder, dialect=dialect), rows)
+
+
 @few_examples
 @given(many(st.lists(st.text(' a,"é', max_size=4), min_size=1, max_size=4)))
 def test_split_fields_undoes_quoting(spark, records):
