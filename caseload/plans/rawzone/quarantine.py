@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseload.functions.delimited import field_at, split_fields
+from caseload.functions.delimited import split_fields
 from caseload.functions.parsing import to_type
 from caseload.operators.reshape import first_match
 from caseload.sinks.files import write_branches
@@ -22,8 +22,8 @@ def _first_bad_column(definition: DatasetDefinition) -> Column:
     misfits = []
     for place, (name, data_type) in enumerate(definition.columns):
         if data_type != "string":
-            field = field_at("fields", place)
-            misfit = field.isNotNull() & to_type(field, data_type).isNull()
+            field = F.get("fields", place)
+            misfit = (field != "") & to_type(field, data_type).isNull()
             misfits.append(F.when(misfit, F.lit(name)))
     return F.coalesce(*misfits, F.lit(None).cast("string"))
 
