@@ -85,7 +85,8 @@ class LiveCases(StreamingJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.merge(lookup_join(batch, self._codes, "country"), SOURCE_DAY, newest_figures)
+        newest = newest_figures(batch, ["report_month", *SOURCE_DAY])
+        self.table.merge(lookup_join(newest, self._codes, "country"), SOURCE_DAY, newest_figures)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("report_month", *_CASE_VERSIONS)
