@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseload.operators.sizes import fits_broadcast
@@ -12,11 +12,12 @@ from caseload.storage import materialize
 _FACT_SIDE_JOINS = ("inner", "left", "semi", "anti")
 
 
-def require_same_key_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
-    """Equal keys of different types have different hashes, so hashing them would lose matches."""
-    unlike = [key for key in keys if left.schema[key].dataType != right.schema[key].dataType]
-    if unlike:
-        raise TypeError(f"join keys must have one type on both sides: {', '.join(unlike)}")
+def common_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> dict[str, Column]:
+    """The keys in types that suit both sides, as equal keys of two types hash differently."""
+    if all(left.schema[key].dataType == right.schema[key].dataType for key in keys):
+        return {key: F.col(key) for key in keys}
+    wider = left.select(*keys).union(right.select(*keys)).schema
+    return {key: F.col(key).cast(wider[key].dataType) for key in keys}
 
 
 def lookup_join(
@@ -34,15 +35,17 @@ def lookup_join(
     each hot key spread over several tasks and only that key's lookup rows copied to each. Both
     ways give the rows of an ordinary join: a repeated lookup key multiplies its facts.
 
-    Other lookup columns that `facts` has too come back with the prefix `lookup_`. With
-    `nulls_match`, null keys equal each other. Finding hot keys reads the facts' key columns a
-    second time; pass `costly_facts` to have them stored first instead of computed twice.
+    A key of two types comes back in the wider one, and other lookup columns that `facts` has too
+    get the prefix `lookup_`. With `nulls_match`, null keys equal each other. Finding hot keys reads
+    the facts' key columns a second time; pass `costly_facts` to have them stored first instead.
     """
     if how not in _FACT_SIDE_JOINS:
         raise ValueError(f"how must be one of {', '.join(_FACT_SIDE_JOINS)}, not {how!r}")
     keys = [on] if isinstance(on, str) else list(on)
     clashing = [name for name in lookup.columns if name in facts.columns and name not in keys]
     lookup = lookup.withColumnsRenamed({name: f"lookup_{name}" for name in clashing})
+    typed = common_keys(facts, lookup, keys)
+    facts, lookup = facts.withColumns(typed), lookup.withColumns(typed)
 
     if fits_broadcast(lookup):
         return _equi_join(facts, F.broadcast(lookup), keys, how, nulls_match)
@@ -54,13 +57,13 @@ def lookup_join(
 def _salted_join(
     facts: DataFrame, lookup: DataFrame, keys: list[str], how: str, nulls_match: bool
 ) -> DataFrame:
-    require_same_key_types(facts, lookup, keys)
     hot = hot_keys(facts, keys)
     if not hot:
         return _equi_join(facts, lookup, keys, how, nulls_match)
     # Content and input split are the same when a task is retried, so each row goes to the same
     # place again. The split also parts exact copies, which their content alone would keep together.
-    salt = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), F.col("_ways"))
+    hashable = [name for name, data_type in facts.dtypes if "map<" not in data_type]
+    salt = F.pmod(F.hash(*hashable, F.spark_partition_id()), F.col("_ways"))
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_ways") - 1))
     spread = with_ways(facts, keys, hot).withColumn("_salt", salt).drop("_ways")
     copied = with_ways(lookup, keys, hot).withColumn("_salt", every_salt).drop("_ways")

@@ -7,10 +7,10 @@ fixed greatest size, so it is safe to broadcast: more keys only make it let more
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseload.operators.joins import require_same_key_types
+from caseload.operators.joins import common_keys
 from caseload.operators.sizes import broadcast_limit, estimated_bytes
 
 MAY_MATCH = "_may_match"
@@ -32,16 +32,16 @@ def with_may_match(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> D
 
     Null keys equal each other. True promises nothing: such rows still need an exact comparison.
     """
-    require_same_key_types(rows, others, keys)
+    key_hash = F.xxhash64(*common_keys(rows, others, keys).values())
     words = max(broadcast_limit(rows.sparkSession) // _BYTES_PER_WORD, 1)
     bloom = (
-        _with_bits(others.select(*keys), keys, words)
+        _with_bits(others.select(*keys), key_hash, words)
         .groupBy("_word")
         .agg(F.bit_or("_bits").alias("_set_bits"))
     )
     all_set = F.col("_set_bits").bitwiseAND(F.col("_bits")).eqNullSafe(F.col("_bits"))
     return (
-        _with_bits(rows, keys, words)
+        _with_bits(rows, key_hash, words)
         .join(F.broadcast(bloom), "_word", "left")
         .select(*rows.columns, all_set.alias(MAY_MATCH))
     )
@@ -53,10 +53,10 @@ def sieve(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> tuple[Data
     return marked.where(may_match).drop(MAY_MATCH), marked.where(~may_match).drop(MAY_MATCH)
 
 
-def _with_bits(rows: DataFrame, keys: Sequence[str], words: int) -> DataFrame:
+def _with_bits(rows: DataFrame, key_hash: Column, words: int) -> DataFrame:
     # Six bits of the hash pick each bit within a word, and the remaining ones pick the word.
     bits = [F.expr(f"shiftleft(1L, int((_hash >> {6 * n}) & 63))") for n in range(_BITS_PER_KEY)]
     word = F.pmod(F.shiftright("_hash", 6 * _BITS_PER_KEY), F.lit(words))
-    return rows.withColumn("_hash", F.xxhash64(*keys)).withColumns(
+    return rows.withColumn("_hash", key_hash).withColumns(
         {"_word": word, "_bits": reduce(lambda one, other: one.bitwiseOR(other), bits)}
     )

@@ -89,8 +89,16 @@ def test_clashing_lookup_columns_are_prefixed(spark):
     }
 
 
-def test_unsafe_joins_are_refused(spark, as_if_huge):
+def test_unsafe_joins_are_refused(spark):
     with pytest.raises(ValueError, match="full"):
         lookup_join(spark.range(1), spark.range(1), "id", "full")
-    with pytest.raises(TypeError, match="id"):
-        lookup_join(spark.range(1), frame(spark, "id int", [(0,)]), "id")
+
+
+@pytest.mark.parametrize("size", ["small", "huge"])
+def test_keys_of_two_types_join_alike_at_every_size(spark, request, size):
+    if size == "huge":
+        request.getfixturevalue("as_if_huge")
+    facts = frame(spark, "id int", [(0,)] * 30 + [(1,), (7,)])
+    joined = lookup_join(facts, spark.range(2), "id", "inner")
+    assert ("_salt" in plan_of(joined)) == (size == "huge")
+    assert joined.dtypes == [("id", "bigint")] and bag(joined) == bag([(0,)] * 30 + [(1,)])

@@ -37,6 +37,6 @@ def test_only_a_small_table_is_worth_a_filter(spark, settings):
     assert not worth_sieving(spark.range(10**9), spark.range(10**6))
 
 
-def test_keys_of_different_types_are_refused(spark):
-    with pytest.raises(TypeError, match="id"):
-        sieve(spark.range(1), frame(spark, "id int", [(0,)]), ["id"])
+def test_equal_keys_of_different_types_pass(spark):
+    passed, _ = sieve(spark.range(3), frame(spark, "id int", [(2,)]), ["id"])
+    assert bag(passed) == bag([(2,)])
