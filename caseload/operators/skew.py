@@ -12,21 +12,26 @@ DEFAULT_ROWS_PER_TASK = 100_000
 MAX_HOT_KEYS = 10_000
 # A key that just fills a task is seen about this often, which sizes it to within a tenth.
 SIGHTINGS_PER_TASK = 100
+_SMALLEST_HOT_KEY = 1_000
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+def hot_keys(rows: DataFrame, keys: Sequence[str], total: int | None = None) -> dict[int, int]:
     """The hash of each oversized key, with the number of tasks that should share its rows.
 
     Sizes are estimated from a thinned scan of the key columns, so that a table of mostly unique
     keys is not shuffled just to be measured. A key beyond the MAX_HOT_KEYS largest has under
     1/MAX_HOT_KEYS of the rows and stays in one piece. Being listed or not changes only where rows
-    are processed, never a result.
+    are processed, never a result. If the `total` number of rows is known, a key is also oversized
+    when it alone exceeds a task's even share of them.
     """
     conf = rows.sparkSession.conf
     rows_per_task = int(conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
-    useful_ways = 4 * int(conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(conf.get("spark.sql.shuffle.partitions"))
+    if total is not None:
+        rows_per_task = min(rows_per_task, max(total // tasks, _SMALLEST_HOT_KEY))
+    useful_ways = 4 * tasks
     sightings = min(SIGHTINGS_PER_TASK, rows_per_task)
     largest = (
         rows.select(*keys)
@@ -53,10 +58,14 @@ def with_ways(rows: DataFrame, keys: Sequence[str], hot: Mapping[int, int]) -> D
 
 
 def by_key_size(
-    rows: DataFrame, keys: Sequence[str], ordinary: Transform, oversized: Transform
+    rows: DataFrame,
+    keys: Sequence[str],
+    ordinary: Transform,
+    oversized: Transform,
+    total: int | None = None,
 ) -> DataFrame:
     """Compute one result in two ways: cheaply where a key fits a task, and split where not."""
-    hot = hot_keys(rows, keys)
+    hot = hot_keys(rows, keys, total)
     if not hot:
         return ordinary(rows)
     is_hot = F.xxhash64(*keys).isin(list(hot))
