@@ -13,19 +13,21 @@ LEVEL_DAYS = 7
 _SERIES = ("country", "source")
 
 
-def with_days_covered(reports: DataFrame, longest_silence: int) -> DataFrame:
+def with_days_covered(reports: DataFrame, longest_silence: int | None) -> DataFrame:
     """Add to each source's daily `cases_count` the number of days that it stands for.
 
     A report after silent days is a backlog if it is nearer to the source's earlier level times all
     those days than to the level of one day. Otherwise the silent days' reports were simply lost.
-    A source that is silent for more than `longest_silence` days has stopped and started anew.
+    If `longest_silence` is given, a source that is silent for longer has stopped and started anew.
     """
     in_order, day_no, count = by_day(*_SERIES), F.col("_day_no"), F.col("cases_count")
     recent_cases = F.sum(count).over(day_range(1 - LEVEL_DAYS, 0, *_SERIES))
     recent_days = F.least(day_no - F.first(day_no).over(in_order) + 1, F.lit(LEVEL_DAYS))
     days_since = day_no - F.lag(day_no).over(in_order)
     halfway = F.greatest(F.lag("level").over(in_order), F.lit(0)) * (days_since + 1) / 2
-    is_backlog = (days_since <= longest_silence + 1) & (count > halfway)
+    is_backlog = count > halfway
+    if longest_silence is not None:
+        is_backlog &= days_since <= longest_silence + 1
     return (
         number_days(reports)
         .withColumn("level", recent_cases / recent_days)
@@ -34,7 +36,7 @@ def with_days_covered(reports: DataFrame, longest_silence: int) -> DataFrame:
     )
 
 
-def without_backlogs(cases: DataFrame, longest_silence: int = 60) -> DataFrame:
+def without_backlogs(cases: DataFrame, longest_silence: int | None = None) -> DataFrame:
     """Per country and day, `cases_count` as reported and `spread_count` with backlogs evened out.
 
     Backlogs are found per source, since one office's silence hides in its country's sum. They are
@@ -60,7 +62,7 @@ def without_backlogs(cases: DataFrame, longest_silence: int = 60) -> DataFrame:
 
 
 def spread_case_backlogs(
-    spark: SparkSession, data_dir: str, *, longest_silence: int = 60
+    spark: SparkSession, data_dir: str, *, longest_silence: int | None = None
 ) -> DataFrame:
     """Each country's daily cases with every backlog spread over the silent days before it."""
     return without_backlogs(read_table(spark, data_dir, "cases_deaths"), longest_silence)

@@ -12,8 +12,7 @@ WITH reports AS (
     WINDOW w AS (PARTITION BY country, source ORDER BY day)
 ), lumps AS (
     SELECT *, day - lag(day) OVER w AS since,
-           if(since <= 61 AND cases > greatest(lag(level) OVER w, 0) * (since + 1) / 2, since, 1)
-               AS covered
+           if(cases > greatest(lag(level) OVER w, 0) * (since + 1) / 2, since, 1) AS covered
     FROM levels
     WINDOW w AS (PARTITION BY country, source ORDER BY day)
 )

@@ -42,6 +42,12 @@ def test_only_a_lump_is_spread_and_totals_are_kept(spark):
     )
 
 
+def test_backlog_after_any_silence_is_spread(spark):
+    first, lump = series("A", "daily_count", {1: 10, 2: 620})
+    spread = without_backlogs(table(spark, "cases_deaths", [first, {**lump, "date": "2020-07-02"}]))
+    assert bag(spread.select("spread_count")) == bag([(10,)] * 63)
+
+
 def test_population_that_comes_back_opens_a_new_period(spark):
     written = {1: "1200", 2: "1,200", 3: "unknown", 5: "1200", 6: "900", 7: None, 8: "1200"}
     reports = table(spark, "cases_deaths", series("A", "population", written) * 2)
