@@ -2,13 +2,13 @@
 
 from datetime import date
 
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caseload.indicators import CASE_MEASURES
 from caseload.plans.figures import weekly_counts
-from caseload.plans.models.linear import LinearModel, with_vector
+from caseload.plans.models.linear import LinearModel
 from caseload.sources.tables import read_table
 from caseload.storage import materialize
 
@@ -18,7 +18,8 @@ FEATURES = [f"{kind}_{back}" for kind in ("deaths", "expected") for back in (1,
 SAME_AS_LAST_WEEK = LinearModel({"deaths_1": 1.0})
 
 _REWEIGHTINGS = 3
-_MIN_TRAINING_WEEKS = 10 * len(FEATURES)
+# The pull towards last week's deaths is as strong as this many average training rows.
+_PRIOR_WEEKS = 2
 
 
 def death_examples(weekly: DataFrame) -> DataFrame:
@@ -56,23 +57,30 @@ def fit_death_model(training: DataFrame) -> LinearModel:
     """Fit least absolute deviations, by least squares that are reweighted a few times.
 
     Backlogs and corrections make a few weeks enormous, and plain least squares would fit those
-    alone. With too little to learn from, the forecast is last week's deaths.
+    alone. A ridge penalty pulls the weights towards repeating last week's deaths, so any number of
+    rows can be fitted: the fewer there are, the less the forecast departs from that.
     """
     model = SAME_AS_LAST_WEEK
-    if training.where("deaths_1 > 0 AND actual_deaths > 0").count() < _MIN_TRAINING_WEEKS:
-        return model
-    regression = LinearRegression(
-        labelCol="actual_deaths", weightCol="weight", fitIntercept=False, solver="normal"
-    )
-    vectors = with_vector(training, FEATURES)
     for _ in range(_REWEIGHTINGS):
         # Errors within counting noise are not trusted to be smaller than that.
         noise = F.sqrt(F.col("deaths_1") + 1)
         error = F.greatest(F.abs(F.col("actual_deaths") - model.score()), noise)
-        model = LinearModel.of(regression.fit(vectors.withColumn("weight", 1 / error)), FEATURES)
+        model = _ridge_fit(training.withColumn("weight", 1 / error))
     return model
 
 
+def _ridge_fit(weighted: DataFrame) -> LinearModel:
+    """Sum the normal equations over all rows, and solve them with the penalty added."""
+    terms = [*FEATURES, "actual_deaths"]
+    sums = (f"coalesce(sum(weight * {one} * {other}), 0)" for one in FEATURES for other in terms)
+    rows, *products = weighted.selectExpr("count(*)", *sums).first()
+    gram, moments = np.hsplit(np.reshape(products, (len(FEATURES), -1)), [len(FEATURES)])
+    penalty = _PRIOR_WEEKS * (gram.diagonal() + 1) / (rows + 1)
+    prior = np.array([SAME_AS_LAST_WEEK.weights.get(name, 0) for name in FEATURES])
+    weights = np.linalg.solve(gram + np.diag(penalty), moments.ravel() + penalty * prior)
+    return LinearModel.rounded(FEATURES, weights)
+
+
 def death_forecasts(cases: DataFrame, first_week: date | str) -> DataFrame:
     """Learn from the weeks that end before `first_week`, and forecast every week from then on."""
     examples = materialize(death_examples(weekly_counts(cases, *CASE_MEASURES)))

@@ -1,6 +1,6 @@
 """A fitted linear model as plain numbers, applied as a column expression."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
@@ -24,8 +24,14 @@ class LinearModel:
     @classmethod
     def of(cls, fitted, features: Sequence[str]) -> "LinearModel":
         """The coefficients of a fitted MLlib regression."""
-        weights = (round(float(weight), _DECIMALS) for weight in fitted.coefficients.toArray())
-        return cls(dict(zip(features, weights, strict=True)), round(fitted.intercept, _DECIMALS))
+        return cls.rounded(features, fitted.coefficients.toArray(), fitted.intercept)
+
+    @classmethod
+    def rounded(
+        cls, features: Sequence[str], weights: Iterable[float], intercept: float = 0.0
+    ) -> "LinearModel":
+        weights = (round(float(weight), _DECIMALS) for weight in weights)
+        return cls(dict(zip(features, weights, strict=True)), round(intercept, _DECIMALS))
 
     def score(self) -> Column:
         terms = (F.col(feature) * weight for feature, weight in self.weights.items())

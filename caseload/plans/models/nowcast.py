@@ -9,6 +9,7 @@ record is.
 """
 
 from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,11 +33,21 @@ LOW_REPORTS = {"very_low": 0.6, "low": 0.75, "slightly_low": 0.9}
 # A source's own record gets half the weight once it rests on this many settled days.
 CREDIBILITY_DAYS = 60
 QUANTILES = (0.05, 0.5, 0.95)
+# A day belongs to the feed if it has more than this share of the sources of the busiest day.
+ACTIVE_SHARE = 1 / 3
 
 _SERIES = ("country", "source")
 _FIGURE = (*_SERIES, "reported_date")
 _SITUATION = ("age_days", "standing")
-_AGES = range(1, RECENT_DAYS + 1)
+_AGES = range(1, SETTLED_AFTER_DAYS + 1)
+
+
+class _Period(NamedTuple):
+    """The days whose reports the feed was seen to deliver, and the last day on which it did."""
+
+    first_day: date
+    last_day: date
+    last_load: date
 
 
 def _dated_counts(rows: DataFrame) -> DataFrame:
@@ -54,32 +65,45 @@ def _dated_updates(updates: DataFrame) -> DataFrame:
     )
 
 
-def _observed_period(loads: DataFrame, as_of: date | str | None) -> tuple[date, date]:
-    """The first day whose reports were all seen arriving, and the last load day to use."""
-    first_load, newest_day = loads.agg(F.min("load_day"), F.max("reported_date")).first()
-    if first_load is None:
-        first_load = newest_day = date(1970, 1, 2)
-    last_load = date.fromisoformat(str(as_of)) if as_of else newest_day + timedelta(days=1)
-    return first_load - timedelta(days=1), last_load
+def _observed_period(loads: DataFrame, as_of: date | None) -> _Period:
+    """Go by the days on which many sources are active, so that no stray row moves the period."""
+    days = F.stack(F.lit(2), F.lit(True), "load_day", F.lit(False), "reported_date")
+    # At most two rows for each day of the calendar.
+    sources = (
+        loads.select(*_SERIES, days.alias("is_load", "day"))
+        .groupBy("is_load", "day")
+        .agg(F.count_distinct(*_SERIES))
+        .collect()
+    )
+
+    def active_days(of_loads: bool) -> list[date]:
+        counts = {day: count for is_load, day, count in sources if is_load == of_loads}
+        enough = ACTIVE_SHARE * max(counts.values(), default=0)
+        return [day for day, count in counts.items() if count > enough] or [date(1970, 1, 1)]
+
+    load_days, one_day = active_days(True), timedelta(days=1)
+    last_day = as_of - one_day if as_of else max(active_days(False))
+    return _Period(min(load_days) - one_day, last_day, as_of or max(load_days))
 
 
-def _figures(cases: DataFrame, loads: DataFrame, first_day: date, as_of: date) -> DataFrame:
+def _figures(cases: DataFrame, loads: DataFrame, first_day: date) -> DataFrame:
     """Each figure's `latest` count and the counts `known` at each age; on the feed, its `delay`."""
     history = (first_day - timedelta(LEVEL_DAYS + 7 * HABIT_WEEKS), first_day - timedelta(1))
     extracted = (
         _dated_counts(cases.where(F.col("date").between(*map(str, history))))
         .groupBy(*_FIGURE)
         .agg(F.sum("daily_count").alias("latest"))
-        .withColumn("known", F.array_repeat("latest", RECENT_DAYS))
+        .withColumn("known", F.array_repeat("latest", len(_AGES)))
     )
     known_at = [F.max_by("daily_count", F.when(F.col("age") <= age, version())) for age in _AGES]
     loaded = (
-        loads.where((F.col("reported_date") >= first_day) & (F.col("load_day") <= as_of))
+        loads.where(F.col("reported_date") >= first_day)
         .groupBy(*_FIGURE)
         .agg(
             F.max_by("daily_count", version()).cast("bigint").alias("latest"),
             F.array(*known_at).alias("known"),
             F.min("age").alias("delay"),
+            F.max("load_day").alias("last_load"),
         )
     )
     return union_all([extracted, loaded])
@@ -97,6 +121,7 @@ def _with_silent_days(figures: DataFrame) -> DataFrame:
         .select(
             *_SERIES,
             F.date_add("reported_date", "days_on").alias("reported_date"),
+            "last_load",
             *(F.when(is_figure, F.col(name)).alias(name) for name in ("latest", "known", "delay")),
         )
     )
@@ -148,22 +173,24 @@ def _with_habits(days: DataFrame) -> DataFrame:
     )
 
 
-def _development(cases: DataFrame, loads: DataFrame, first_day: date, as_of: date) -> DataFrame:
-    """One row per source and day from `first_day` to the day before `as_of`.
+def _development(cases: DataFrame, loads: DataFrame, period: _Period) -> DataFrame:
+    """One row per source and day of the period, and per later day that the source has reported.
 
     A source that is only in the extract is not late: it is not on the feed, and is left out.
     """
+    source, day = Window.partitionBy(*_SERIES), F.col("reported_date")
+    today = F.greatest(F.max("last_load").over(source), F.lit(period.last_load))
     return (
-        _with_habits(_with_silent_days(_figures(cases, loads, first_day, as_of)))
-        .withColumn("mean_delay_days", F.avg("delay").over(Window.partitionBy(*_SERIES)))
-        .where("mean_delay_days IS NOT NULL")
-        .where(F.col("reported_date").between(first_day, as_of - timedelta(1)))
-        .withColumn("age_now", F.datediff(F.lit(as_of), "reported_date"))
+        _with_habits(_with_silent_days(_figures(cases, loads, period.first_day)))
+        .withColumn("mean_delay_days", F.avg("delay").over(source))
+        .withColumn("age_now", F.datediff(today, day))
+        .where(F.col("mean_delay_days").isNotNull() & (day >= period.first_day))
+        .where((day <= period.last_day) | F.col("delay").isNotNull())
     )
 
 
-def _seen_at(days: DataFrame, age: Column) -> DataFrame:
-    """Days as they looked at an age: `basis` is the count known by then, or else the usual one."""
+def _seen_at(days: DataFrame, age: Column, count: Column) -> DataFrame:
+    """Days as they looked at an age: `basis` is the `count` by then, or else the usual one."""
     reported = F.col("reported_count")
     standing = first_match(
         {
@@ -177,7 +204,7 @@ def _seen_at(days: DataFrame, age: Column) -> DataFrame:
     )
     return (
         days.withColumn("age_days", age)
-        .withColumn("reported_count", F.get("known", F.col("age_days") - 1).cast("bigint"))
+        .withColumn("reported_count", count.cast("bigint"))
         .withColumns(
             {
                 "standing": standing,
@@ -192,16 +219,28 @@ def _seen_at(days: DataFrame, age: Column) -> DataFrame:
 
 
 def nowcast(cases: DataFrame, updates: DataFrame, as_of: date | str | None = None) -> DataFrame:
-    """Estimate each source's final counts for the seven days before the load day `as_of`.
+    """Estimate each source's final counts for the last seven days that the feed reports on.
 
-    Only updates loaded up to that day are used; by default it is the day after the newest day
-    reported on. `median_count` is the best guess for a single figure, and `expected_count` the one
-    to add up. `lower_count` and `upper_count` are meant to hold nine final counts in ten.
+    Every load is used, unless `as_of` asks for the nowcast of a past load day: that of the seven
+    days before it, from what was loaded by then. `median_count` is the best guess for a single
+    figure, and `expected_count` the one to add up. `lower_count` and `upper_count` are meant to
+    hold nine final counts in ten.
     """
     loads = _dated_updates(updates)
-    days = materialize(_development(cases, loads, *_observed_period(loads, as_of)))
+    if as_of:
+        as_of = date.fromisoformat(str(as_of))
+        loads = loads.where(F.col("load_day") <= as_of)
+    period = _observed_period(loads, as_of)
+    days = materialize(_development(cases, loads, period))
+    recent = _seen_at(
+        days.where(F.col("reported_date") > period.last_day - timedelta(RECENT_DAYS)),
+        F.greatest(F.least("age_now", F.lit(SETTLED_AFTER_DAYS)), F.lit(1)),
+        F.col("latest"),
+    )
     settled = _seen_at(
-        days.where(F.col("age_now") >= SETTLED_AFTER_DAYS), F.explode(F.lit(list(_AGES)))
+        days.where(F.col("reported_date") <= period.last_load - timedelta(SETTLED_AFTER_DAYS)),
+        F.explode(F.lit(list(_AGES))),
+        F.get("known", F.col("age_days") - 1),
     ).withColumn("outstanding", F.coalesce("latest", F.lit(0)) - F.col("in_hand"))
 
     # Rates and bands have a few rows for each of the seven ages, whatever the size of the data.
@@ -233,13 +272,12 @@ def nowcast(cases: DataFrame, updates: DataFrame, as_of: date | str | None = Non
     lower, median, upper = (count_at(F.get("band", place)) for place in range(len(QUANTILES)))
     expected = F.round(count_at(F.col("rate") * scale), 2)
     return (
-        _seen_at(days.where(F.col("age_now") <= RECENT_DAYS), F.col("age_now"))
-        .join(records, [*_SERIES, "missing"], "left")
+        recent.join(records, [*_SERIES, "missing"], "left")
         .join(rates, list(_SITUATION), "left")
         .join(bands, [*_SITUATION, "size"], "left")
         .select(
             *_FIGURE,
-            "age_days",
+            F.col("age_now").alias("age_days"),
             "standing",
             "mean_delay_days",
             "reported_count",
@@ -284,7 +322,7 @@ def score_nowcast(estimates: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def backtest_case_nowcast(
-    spark: SparkSession, data_dir: str, *, as_of: date | str | None = None
+    spark: SparkSession, data_dir: str, *, as_of: date | str = date(2021, 3, 29)
 ) -> DataFrame:
     """Score the nowcast of a past day against the counts that arrived after it."""
     estimates = nowcast_case_counts(spark, data_dir, as_of=as_of)

@@ -1,19 +1,19 @@
 """Models are judged on data that they have not seen, and must not be able to see it."""
 
-from datetime import date
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from caseload.indicators import AGE_BANDS
+from caseload.indicators import AGE_BANDS, CASES, DEATHS, HOSPITAL_OCCUPANCY
 from caseload.plans import models
-from caseload.plans.models.deaths import death_forecasts
+from caseload.plans.models.deaths import FEATURES, death_forecasts, fit_death_model
 from caseload.plans.models.nowcast import nowcast
 from caseload.plans.models.peers import age_profiles, peer_groups
 from caseload.plans.models.surge import surge_warnings
 from caseload.sources.tables import read_table
-from tests.support import assert_same_rows, bag, frame, sample_dir
+from tests.support import assert_same_rows, bag, frame, sample_dir, table
 
 
 @pytest.fixture(scope="module")
@@ -43,6 +43,58 @@ def test_death_forecast_beats_last_week_and_cannot_look_ahead(sample):
     assert_same_rows(after, before)
 
 
+def test_forecast_rows_need_four_complete_weeks_in_a_row(spark):
+    def week(number: int, indicator: str, *counts: int) -> list[dict]:
+        days = (date(2020, 12, 7) + timedelta(7 * number + 6 * end) for end in (0, 1))
+        report = {"country": "A", "country_code": "A", "indicator": indicator}
+        return [{**report, "date": str(day), "daily_count": n} for day, n in zip(days, counts)]
+
+    deaths = [row for number in range(12) for row in week(number, DEATHS, 10 * number, -1)]
+    cases = [row for number in range(12) if number != 6 for row in week(number, CASES, 100)]
+    found = death_forecasts(table(spark, "cases_deaths", deaths + cases), "2021-01-04")
+    assert bag(found.select("week_start", "actual_deaths", "previous_deaths")) == bag(
+        [
+            (date(2021, 1, 4), 39, 29),
+            (date(2021, 1, 11), 49, 39),
+            (date(2021, 2, 15), 99, 89),
+            (date(2021, 2, 22), 109, 99),
+        ]
+    )
+
+
+def test_death_model_moves_smoothly_from_last_week_to_the_evidence(spark):
+    def learned_factor(rows: int) -> float:
+        doubling = dict.fromkeys(FEATURES, 0.0) | {"deaths_1": 50.0, "actual_deaths": 100}
+        training = spark.range(rows).withColumns({k: F.lit(v) for k, v in doubling.items()})
+        return fit_death_model(training).weights["deaths_1"]
+
+    none, one, many, one_more = map(learned_factor, (0, 1, 59, 60))
+    assert 1 == none < one < 1.9 < many < one_more < many + 0.01
+
+
+def test_surge_examples_by_hand(spark):
+    wednesday = date(2020, 12, 2)
+    series = {
+        "exactly a quarter": {0: 20, 14: 25},
+        "just under": {0: 100, 14: 124.9},
+        "too few beds": {0: 19.9, 14: 90},
+        "no outcome": {0: 50, 13: 90, 15: 90},
+        "thursday": {1: 50, 15: 90},
+        "too early": {-7: 50, 7: 90},
+    }
+    rows = [
+        (name, HOSPITAL_OCCUPANCY, wednesday + timedelta(days), None, beds / 2, source, None)
+        for name, values in series.items()
+        for days, beds in values.items()
+        for source in "ab"
+    ]
+    hospital = table(spark, "hospital_admissions", rows)
+    found = surge_warnings(table(spark, "cases_deaths", []), hospital, "2020-12-01")
+    assert bag(found.drop("surge_probability")) == bag(
+        [("exactly a quarter", wednesday, 20, True), ("just under", wednesday, 100, False)]
+    )
+
+
 def test_surge_warning_ranks_well_and_cannot_look_ahead(sample):
     cases, hospital = sample("cases_deaths"), sample("hospital_admissions")
     warnings = surge_warnings(cases, hospital, "2020-12-01")
@@ -102,6 +154,21 @@ def test_nowcast_uses_nothing_loaded_after_its_day(sample):
     assert_same_rows(nowcast(cases, known_then, as_of), nowcast(cases, updates, as_of))
 
 
+@pytest.mark.parametrize("stray_day", ["2021-01-10", "2021-04-12"])
+def test_one_stray_row_leaves_the_other_sources_nowcasts_alone(spark, sample, stray_day):
+    cases, updates = sample("cases_deaths"), sample("case_updates")
+    stray = {"country": "Stray", "source": "s", "indicator": CASES, "date": stray_day}
+    stray |= {"daily_count": 5, "update_id": -1, "created_date": datetime.fromisoformat(stray_day)}
+    before, after = (
+        nowcast(cases, rows).toPandas().set_index(["country", "source", "reported_date"])
+        for rows in (updates, updates.union(table(spark, "case_updates", [stray])))
+    )
+    after = after.drop("Stray", errors="ignore")
+    assert len(before) > 500 and set(before.index) == set(after.index)
+    moved = (after.expected_count - before.expected_count).abs()
+    assert moved.sum() < 0.001 * before.expected_count.sum()
+
+
 def feed_of(spark, rows: list[tuple]):
     """Case updates from (source, days after Monday 2021-03-01, age when loaded, count)."""
     return frame(spark, "source string, day int, age int, daily_count int", rows).select(
@@ -119,7 +186,7 @@ def test_nowcast_fills_in_a_source_that_is_always_late_and_low(spark):
     versions = [("prompt", 1, 100), ("late", 3, 50), ("late", 5, 100)]
     rows = [(source, day, age, count) for day in range(40) for source, age, count in versions]
     feed = feed_of(spark, rows)
-    found = nowcast(feed.limit(0), feed).collect()
+    found = nowcast(feed.limit(0), feed, as_of="2021-04-10").collect()
     assert len(found) == 14
     assert bag((row.source, row.mean_delay_days) for row in found if row.age_days == 1) == bag(
         [("prompt", 1), ("late", 3)]
@@ -127,12 +194,21 @@ def test_nowcast_fills_in_a_source_that_is_always_late_and_low(spark):
     assert [row.expected_count for row in found] == pytest.approx([100] * 14, rel=0.15)
 
 
+def test_nowcast_uses_every_load_by_default(spark):
+    rows = [(source, day, 1, 100) for day in range(30) for source in "abcd"] + [("a", 29, 40, 777)]
+    feed = feed_of(spark, rows)
+    last_day = nowcast(feed.limit(0), feed).where("reported_date = '2021-03-30'")
+    assert bag(last_day.select("source", "reported_count", "expected_count")) == bag(
+        [("a", 777, 777), ("b", 100, 100), ("c", 100, 100), ("d", 100, 100)]
+    )
+
+
 def test_nowcast_tells_a_late_figure_from_one_that_will_not_come(spark):
     days = range(42)
     rows = [("late", day, 3, 100) for day in days]
     rows += [("weekdays", day, 1, 100) for day in days if day % 7 < 5]
     extract = feed_of(spark, [(f"closed {n}", day, 0, 100) for day in range(-30, 0) for n in "123"])
-    found = nowcast(extract, feed_of(spark, rows)).where("age_days = 1")
+    found = nowcast(extract, feed_of(spark, rows), as_of="2021-04-12").where("age_days = 1")
     assert bag(found.select("source", "standing", "median_count")) == bag(
         [("late", "overdue", 100), ("weekdays", "not_due", 0)]
     )
@@ -142,6 +218,7 @@ def test_nowcast_tells_a_late_figure_from_one_that_will_not_come(spark):
 def test_models_survive_awkward_and_empty_input(spark, awkward_dir, empty_dir, name):
     job = getattr(models, name)
     assert job(spark, empty_dir).collect() == []
-    found = job(spark, awkward_dir).toPandas()
+    options = {"as_of": "2021-03-14"} if job is models.backtest_case_nowcast else {}
+    found = job(spark, awkward_dir, **options).toPandas()
     estimates = found.drop(columns=["reported_count", "mean_delay_days"], errors="ignore")
     assert len(found) > 0 and np.isfinite(estimates.select_dtypes("number").to_numpy(float)).all()
