@@ -13,6 +13,7 @@ from caseload.functions.parsing import (
     to_count,
     to_day,
     to_day_first,
+    to_double,
     to_grouped_count,
 )
 from caseload.indicators import CASE_MEASURES
@@ -30,11 +31,13 @@ def _respelled(column: str, spellings: tuple[str, ...]) -> Column:
 
 
 def cleaned_reports(cases: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Each distinct report once, typed and repaired, with its number of `copies`.
+    """Each report once as it reads after typing and repair, with its number of `copies`.
 
     Country, continent and indicator get their proper case and lose their padding; a country only
     if that leaves a single lookup name. Day-first dates and populations with thousands separators
-    are read. `repairs` lists the columns concerned. What cannot be typed is null.
+    are read. `repairs` lists the columns repaired in any of the copies. A field that cannot be
+    typed is null, and `unreadable` keeps its name and text, as in 'population=n/a; date=pending'.
+    Reports that differ in such a text are not copies.
     """
     name_key = F.lower(F.trim("country")).alias("name_key")
     proper_names = (
@@ -43,31 +46,35 @@ def cleaned_reports(cases: DataFrame, lookup: DataFrame) -> DataFrame:
         .where("proper_name = last_name")
         .drop("last_name")
     )
-    distinct = cases.groupBy(*cases.columns).agg(F.count("*").alias("copies"), name_key)
-    reports = lookup_join(distinct, proper_names, "name_key", costly_facts=True)
-
     respelled = {
         "country": F.col("proper_name"),
         "continent": _respelled("continent", CONTINENTS),
         "indicator": _respelled("indicator", tuple(CASE_MEASURES.values())),
     }
     reread = {"population": to_grouped_count("population"), "date": to_day_first("date")}
-    repairs = [
-        *(F.when(proper != F.col(name), name) for name, proper in respelled.items()),
-        *(F.when(value.isNotNull(), name) for name, value in reread.items()),
+    typed = {
+        "population": F.coalesce(to_count("population"), reread["population"]),
+        "date": F.coalesce(to_day("date"), reread["date"]),
+        "rate_14_day": to_double("rate_14_day"),
+    }
+    repaired = {name: proper != F.col(name) for name, proper in respelled.items()}
+    repaired |= {name: value.isNotNull() for name, value in reread.items()}
+    unreadable = [
+        F.when(value.isNull(), F.concat(F.lit(f"{name}="), name)) for name, value in typed.items()
     ]
-    text = {name: F.coalesce(proper, name).alias(name) for name, proper in respelled.items()}
-    return reports.select(
-        text["country"],
-        "country_code",
-        text["continent"],
-        F.coalesce(to_count("population"), reread["population"]).alias("population"),
-        text["indicator"],
-        "daily_count",
-        F.coalesce(to_day("date"), reread["date"]).alias("reported_date"),
-        "source",
-        "copies",
-        null_if_empty(F.concat_ws(",", *repairs)).alias("repairs"),
+    reports = lookup_join(cases.select("*", name_key), proper_names, "name_key").withColumns(
+        {
+            **{name: F.coalesce(proper, name) for name, proper in respelled.items()},
+            **typed,
+            **{f"{name}_repaired": done for name, done in repaired.items()},
+            "unreadable": null_if_empty(F.concat_ws("; ", *unreadable)),
+        }
+    )
+    repairs = F.concat_ws(",", *(F.when(F.bool_or(f"{name}_repaired"), name) for name in repaired))
+    return (
+        reports.groupBy(*cases.columns, "unreadable")
+        .agg(F.count("*").alias("copies"), null_if_empty(repairs).alias("repairs"))
+        .withColumnRenamed("date", "reported_date")
     )
 
 
