@@ -1,30 +1,38 @@
 """A partitioned Parquet table whose partitions are replaced one set at a time."""
 
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from caseload import storage
-from caseload.operators.sieve import sieve, worth_sieving
+from caseload.operators.sizes import broadcast_limit
 
 MAX_PARTITIONS = 200_000
 
 _REDO = "_redo"
 _READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
+_REPLACED = "_replaced"
+_HASH_BYTES = 8
 
 Combine = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
-def distinct_partitions(rows: DataFrame, partition: Column | str) -> list:
-    """The partition values that occur. They are calendar periods or names, and so are few."""
-    values = [row[0] for row in rows.select(partition).distinct().take(MAX_PARTITIONS + 1)]
-    if len(values) > MAX_PARTITIONS:
+def partition_sizes(rows: DataFrame, partition: Column | str) -> dict:
+    """The rows per partition value. The values are calendar periods or names, and so are few."""
+    sizes = dict(rows.groupBy(partition).count().take(MAX_PARTITIONS + 1))
+    if len(sizes) > MAX_PARTITIONS:
         raise ValueError(f"more than {MAX_PARTITIONS} partitions: choose a coarser column")
-    return values
+    return sizes
+
+
+def distinct_partitions(rows: DataFrame, partition: Column | str) -> list:
+    """The partition values that occur."""
+    return list(partition_sizes(rows, partition))
 
 
 @dataclass(frozen=True)
@@ -39,6 +47,7 @@ class PartitionedTable:
     path: str
     schema: StructType
     partition_by: Sequence[str]
+    _own_files: dict[str, list[str]] = field(default_factory=dict, init=False, repr=False)
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The whole table, or some partitions without listing the others; at first it is empty."""
@@ -72,20 +81,25 @@ class PartitionedTable:
         content.write.parquet(f"{self.path}/{column}={value:d}", mode="overwrite")
 
     def rewrite(self, partitions: Collection, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace some partitions by a function of their own rows, which must empty none.
+        """Replace some partitions by a function of their own rows.
 
-        Spark swaps partitions one by one, and a stop in the middle would lose rows that exist
-        nowhere else. The new rows are therefore stored first; if a stop leaves them unpublished,
-        the next rewrite publishes them before it reads anything.
+        The new partitions are written once, beside the table, and then renamed into place. If a
+        stop leaves some of them unpublished, the next rewrite publishes them before it reads
+        anything. Replaced partitions are kept under `_replaced` for their owner to expire, except
+        those that this very object published.
         """
         self.recover()
         if not partitions:
             return
         rows = change(self.read(partitions)).select(self.schema.names)
         redo = storage.WorkFolder(self.spark, "rows", f"{self.path}/{_REDO}")
-        rows.write.parquet(redo.path, mode="append")
+        rows.write.partitionBy(*self.partition_by).parquet(redo.path, mode="append")
+        # A partition that has lost all its rows is replaced by an empty folder.
+        for folder in self._folders(partitions):
+            storage.make_folder(self.spark, redo.path + folder.removeprefix(self.path))
         storage.touch(self.spark, f"{redo.path}/{_READY}")
-        self._publish(redo.path)
+        published = self._publish(redo.path)
+        self._own_files.update({name: self._file_names(name) for name in published})
         redo.discard()
 
     def merge(self, changes: DataFrame, keys: Sequence[str], combine: Combine) -> list:
@@ -93,23 +107,24 @@ class PartitionedTable:
 
         `combine(rows, keys)` reduces the rows of each key to one. If it ignores their order and
         repetition, as choosing the newest version does, a replayed merge changes nothing. A key
-        must always fall in the same partition. If the changes are few, the rows that they do not
-        concern are copied without a shuffle.
+        must always fall in the same partition. If the hashes of the changed keys are few enough
+        to broadcast, the rows that they do not concern are copied without a shuffle.
         """
         keys = [*self.partition_by, *(key for key in keys if key not in self.partition_by)]
         reduced = combine(changes.select(self.schema.names), keys).persist()
 
         def merged(stored: DataFrame) -> DataFrame:
-            if worth_sieving(stored, reduced):
-                contested, untouched = sieve(stored, reduced, keys)
-                winners = combine(contested.unionByName(reduced), keys)
-                return untouched.unionByName(self.clustered(winners))
-            # One range shuffle brings each key's two rows together, splits a large partition
-            # evenly, and leaves every task with few partitions to write.
-            return combine(stored.unionByName(reduced).repartitionByRange(*keys), keys)
+            if sum(touched.values()) * _HASH_BYTES > broadcast_limit(self.spark):
+                # One range shuffle brings each key's two rows together, splits a large partition
+                # evenly, and leaves every task with few partitions to write.
+                return combine(stored.unionByName(reduced).repartitionByRange(*keys), keys)
+            changed = F.broadcast(reduced.select(F.xxhash64(*keys).alias("_changed")))
+            same_hash = F.xxhash64(*keys) == F.col("_changed")
+            winners = combine(stored.join(changed, same_hash, "semi").unionByName(reduced), keys)
+            return stored.join(changed, same_hash, "anti").unionByName(self.clustered(winners))
 
         try:
-            touched = distinct_partitions(reduced, self.partition_by[0])
+            touched = partition_sizes(reduced, self.partition_by[0])
             self.recover()
             if self._folders(touched):
                 self.rewrite(touched, merged)
@@ -117,7 +132,7 @@ class PartitionedTable:
                 self.overwrite_partitions(self.clustered(reduced))
         finally:
             reduced.unpersist()
-        return touched
+        return list(touched)
 
     def recover(self) -> None:
         """Finish a rewrite that was stopped after its rows had been stored."""
@@ -126,9 +141,22 @@ class PartitionedTable:
             if storage.exists(self.spark, f"{folder}/{_READY}"):
                 self._publish(folder)
 
-    def _publish(self, folder: str) -> None:
-        self._write(self.spark.read.schema(self.schema).parquet(folder), "dynamic")
-        storage.rename(self.spark, f"{folder}/{_READY}", f"{folder}/{_PUBLISHED}")
+    def _publish(self, staged: str) -> list[str]:
+        """Move the partitions that are still staged into the table, and return their names."""
+        archive = storage.new_folder(self.spark, "rows", f"{self.path}/{_REPLACED}")
+        names = [name for name in storage.child_names(self.spark, staged) if "=" in name]
+        for name in names:
+            if storage.exists(self.spark, f"{self.path}/{name}"):
+                is_own = self._own_files.pop(name, None) == self._file_names(name)
+                aside = f"{staged}/{_REPLACED}" if is_own else archive
+                storage.make_folder(self.spark, aside)
+                storage.rename(self.spark, f"{self.path}/{name}", f"{aside}/{name}")
+            storage.rename(self.spark, f"{staged}/{name}", f"{self.path}/{name}")
+        storage.rename(self.spark, f"{staged}/{_READY}", f"{staged}/{_PUBLISHED}")
+        return names
+
+    def _file_names(self, partition: str) -> list[str]:
+        return storage.child_names(self.spark, f"{self.path}/{partition}")
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Gather rows by partition for few files, yet split a partition that is too large."""

@@ -1,8 +1,11 @@
+from functools import partial
+
 import pytest
 
 from caseload import schemas
 from caseload.operators.versions import newest_rows
 from caseload.sinks import partitioned
+from caseload.sinks.buffered import BufferedTable
 from caseload.sinks.partitioned import PartitionedTable
 from tests.support import Stop, bag, data_files, frame, stop_at
 
@@ -44,9 +47,9 @@ def test_merge_keeps_neighbours_and_leaves_other_partitions_alone(stored):
     assert bag(stored.read()) == bag([("01", "a", 1), ("01", None, 3), *STORED[2:]])
 
 
-@pytest.mark.parametrize("few_changes", [False, True])
-def test_sieved_and_shuffled_merges_agree(stored, monkeypatch, few_changes):
-    monkeypatch.setattr(partitioned, "worth_sieving", lambda rows, changes: few_changes)
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_merges_with_and_without_a_shuffle_agree(stored, settings, broadcast_limit):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     merge(stored, [("01", None, 2), ("01", "a", 0), ("01", "new", 1), (None, "c", 5)] * 2)
     assert bag(stored.read()) == bag(
         [("01", "a", 1), ("01", None, 2), ("01", "new", 1), ("x/y: z", "b", 1), (None, "c", 5)]
@@ -71,6 +74,52 @@ def test_stop_while_partitions_are_swapped_loses_nothing(stored, tmp_path, monke
     assert bag(stored.read()) == bag([("01", "a", 3), *STORED[1:]])
 
 
+@pytest.mark.parametrize("rename_no", [1, 2, 3, 4, 5])
+def test_stop_at_any_rename_is_finished_by_the_next_process(stored, monkeypatch, rename_no):
+    stop_at(monkeypatch, partitioned.storage, "rename", rename_no)
+    with pytest.raises(Stop):
+        merge(stored, [("01", "a", 2), (None, "c", 2)])
+    restarted = PartitionedTable(stored.spark, stored.path, SCHEMA, ["part"])
+    restarted.recover()
+    assert bag(restarted.read()) == bag([("01", "a", 2), *STORED[1:3], (None, "c", 2)])
+
+
+def test_the_staged_files_themselves_are_published(stored, monkeypatch):
+    publish, staged = PartitionedTable._publish, {}
+
+    def watched(table, folder):
+        staged.update(data_files(folder))
+        return publish(table, folder)
+
+    monkeypatch.setattr(PartitionedTable, "_publish", watched)
+    merge(stored, [("01", "a", 2)])
+    assert staged == {"part=01": data_files(stored.path)["part=01"]}
+
+
+def test_only_partitions_that_the_writer_published_itself_are_removed(stored, tmp_path):
+    found_there = data_files(stored.path)["part=01"]
+    for version in (2, 3, 4):
+        merge(stored, [("01", "a", version)])
+    (kept,) = (tmp_path / "table/_replaced").iterdir()
+    assert data_files(kept) == {"part=01": found_there}
+
+
+def test_a_rewrite_may_empty_a_partition(stored):
+    stored.rewrite(["01"], lambda rows: rows.limit(0))
+    assert bag(stored.read()) == bag(STORED[2:]) and stored.read(["01"]).isEmpty()
+
+
+def test_buffered_batches_reach_the_table_when_the_ring_is_full(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path / "table"), SCHEMA, ["part"])
+    buffered = BufferedTable(table, ["key"], partial(newest_rows, order=["version"]), slots=2)
+    for batch_id, in_table in ((0, 0), (1, 3), (1, 3), (2, 3)):
+        batch = [("p", f"own {batch_id}", 0), ("p", "shared", batch_id % 2)]
+        buffered.add(frame(spark, SCHEMA, batch), batch_id)
+        assert table.read().count() == in_table
+    own = [("p", f"own {batch_id}", 0) for batch_id in range(3)]
+    assert bag(buffered.read()) == bag([*own, ("p", "shared", 1)])
+
+
 def test_half_stored_rows_are_never_published(stored, monkeypatch):
     stop_at(monkeypatch, partitioned.storage, "touch")
     with pytest.raises(Stop):
