@@ -10,8 +10,8 @@ from caseload.functions.calendar import month_label
 from caseload.functions.rates import is_finite
 from caseload.indicators import HOSPITAL_OCCUPANCY
 from caseload.operators.versions import newest_figures, newest_rows, versioned_figures
-from caseload.sinks.partitioned import PartitionedTable
-from caseload.storage import new_folder
+from caseload.sinks.partitioned import PartitionedTable, distinct_partitions
+from caseload.storage import WorkFolder, materialize, new_folder
 from caseload.streaming.job import StreamingJob
 from caseload.streaming.views import SOURCE_DAY
 
@@ -53,7 +53,7 @@ class OccupancyAlerts(StreamingJob):
     """Keeps every alert ever raised; a withdrawn one stays on record with `stands` false.
 
     The standing figures live in the state store, which emits only the days that a batch bears on.
-    A batch therefore costs its own size plus a merge into the far smaller table of alerts.
+    A batch therefore costs its own size plus a merge into the alerts of its own months.
     """
 
     feeds = ("hospital_updates",)
@@ -71,13 +71,16 @@ class OccupancyAlerts(StreamingJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.alerts.recover()
-        raised = self.alerts.read().select(*SOURCE_DAY, F.lit(True).alias("raised_before"))
-        verdicts = (
-            batch.join(raised, list(SOURCE_DAY), "left")
-            .where("stands OR raised_before")
-            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        )
-        self.alerts.merge(verdicts, SOURCE_DAY, partial(newest_rows, order=["batch_id"]))
+        with WorkFolder(self.spark, "comparisons") as work:
+            batch = materialize(batch, work)
+            known = self.alerts.read(distinct_partitions(batch, "report_month"))
+            raised = known.select(*SOURCE_DAY, F.lit(True).alias("raised_before"))
+            verdicts = (
+                batch.join(raised, list(SOURCE_DAY), "left")
+                .where("stands OR raised_before")
+                .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            )
+            self.alerts.merge(verdicts, SOURCE_DAY, partial(newest_rows, order=["batch_id"]))
 
     def result(self) -> DataFrame:
         return self.alerts.read().where("stands").drop("stands", "batch_id", "report_month")

@@ -10,10 +10,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from caseload import schemas, storage
 from caseload.ledger import Run
-from caseload.session import run_together
+from caseload.session import run_together, with_defaults
 from caseload.sources.tables import read_table
 
 MAX_FILES_PER_BATCH = 10_000
+# Streams remember every update that they have seen, which is too much for an executor's heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamingJob(ABC):
@@ -48,7 +55,7 @@ class StreamingJob(ABC):
         """Process the files in `inboxes` (feed: folder) that have not been processed yet.
 
         The query ends when it has caught up, unless `every` gives an interval such as '1 minute'
-        at which to keep looking.
+        at which to keep looking. State is kept in RocksDB, unless the session names a store.
         """
         streams = [
             self.spark.readStream.schema(schemas.TABLES[feed])
@@ -56,14 +63,15 @@ class StreamingJob(ABC):
             .parquet(inboxes[feed])
             for feed in self.feeds
         ]
-        return (
+        writer = (
             self.transform(*streams)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self.write_batch)
             .option("checkpointLocation", f"{self.path}/progress")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-            .start()
         )
+        with with_defaults(self.spark, STATE_ON_DISK):
+            return writer.start()
 
     def catch_up(self, inboxes: Mapping[str, str]) -> None:
         self.start(inboxes).awaitTermination()

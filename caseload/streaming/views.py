@@ -1,5 +1,7 @@
 """Live tables of figures in which the newest version of each report stands."""
 
+from functools import cached_property, partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,14 +13,17 @@ from caseload.operators.reshape import union_all, with_valid_day
 from caseload.operators.versions import (
     VERSION_TYPE,
     newest_figures,
+    newest_rows,
     version_column,
     versioned_figures,
 )
 from caseload.plans.dimensions import country_attributes
+from caseload.plans.figures import COUNTRY_DAY
 from caseload.plans.processed.cases import national_reports
-from caseload.sinks.partitioned import PartitionedTable
+from caseload.sinks.buffered import BufferedTable
+from caseload.sinks.partitioned import PartitionedTable, distinct_partitions
 from caseload.sources.tables import read_table
-from caseload.storage import new_folder
+from caseload.storage import materialize, new_folder
 from caseload.streaming.job import StreamingJob
 
 SOURCE_DAY = ("country", "reported_date", "source")
@@ -50,6 +55,7 @@ OVERVIEW = schemas.columns(
     reported_date=schemas.DATE,
     cases_count=schemas.BIGINT,
     hospital_occupancy_count=schemas.DOUBLE,
+    batch_id=schemas.BIGINT,
     report_month=schemas.TEXT,
 )
 
@@ -66,9 +72,13 @@ class LiveCases(StreamingJob):
 
     def __init__(self, spark: SparkSession, path: str, lookup: DataFrame):
         super().__init__(spark, path)
-        self._codes = country_attributes(lookup, "country_code_2_digit")
+        self._lookup = lookup
         self.table = PartitionedTable(spark, f"{path}/table", PROCESSED_CASES, ["report_month"])
 
+    @cached_property
+    def _codes(self) -> DataFrame:
+        return materialize(country_attributes(self._lookup, "country_code_2_digit"))
+
     def transform(self, updates: DataFrame) -> DataFrame:
         return (
             national_reports(updates)
@@ -119,15 +129,19 @@ class CountryDayOverview(StreamingJob):
     """Cases and occupancy per country and day, from two streams.
 
     A stream-stream join could not take back a restated row. Both streams are merged into one
-    table of each source's standing figures instead, and the touched months are summed from it.
+    table of each source's standing figures instead. A batch writes its own figures, and new sums
+    for just the countries and days that it touches.
     """
 
     feeds = ("case_updates", "hospital_updates")
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, compact_every: int = 16):
         super().__init__(spark, path)
-        self.figures = PartitionedTable(spark, f"{path}/figures", SOURCE_FIGURES, ["report_month"])
-        self.overview = PartitionedTable(spark, f"{path}/overview", OVERVIEW, ["report_month"])
+        figures = PartitionedTable(spark, f"{path}/figures", SOURCE_FIGURES, ["report_month"])
+        overview = PartitionedTable(spark, f"{path}/overview", OVERVIEW, ["report_month"])
+        latest_sums = partial(newest_rows, order=["batch_id"])
+        self.figures = BufferedTable(figures, SOURCE_DAY, newest_figures, compact_every)
+        self.overview = BufferedTable(overview, COUNTRY_DAY, latest_sums, compact_every)
 
     def transform(self, case_updates: DataFrame, hospital_updates: DataFrame) -> DataFrame:
         counted = case_updates.where((F.col("indicator") == CASES) & F.col("country").isNotNull())
@@ -139,16 +153,18 @@ class CountryDayOverview(StreamingJob):
         return union_all([cases, _occupancy_versions(hospital_updates)])
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        months = self.figures.merge(batch, SOURCE_DAY, newest_figures)
+        day = ["report_month", *COUNTRY_DAY]
+        touched = self.figures.add(batch, batch_id).select(day).distinct()
+        versions = self.figures.versions(distinct_partitions(touched, "report_month"))
         sums = (
-            self.figures.read(months)
-            .groupBy("report_month", "country", "reported_date")
+            newest_figures(lookup_join(versions, touched, day, "semi"), [*day, "source"])
+            .groupBy(day)
             .agg(F.sum("cases_count").alias("cases_count"), F.sum(BEDS).alias(BEDS))
         )
-        self.overview.overwrite_partitions(self.overview.clustered(sums))
+        self.overview.add(sums.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
 
     def result(self) -> DataFrame:
-        return self.overview.read().drop("report_month")
+        return self.overview.read().drop("batch_id", "report_month")
 
 
 def stream_country_day_overview(

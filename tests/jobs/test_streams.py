@@ -12,6 +12,7 @@ from caseload.sources.tables import read_table
 from caseload.streaming.alerts import OccupancyAlerts
 from caseload.streaming.ingest import CasesIngest, stream_ingest_cases_files
 from caseload.streaming.monitoring import FeedOutages, LoadCounts
+from caseload.streaming.views import CountryDayOverview
 from tests.support import assert_same_rows, bag, query, stop_at, table
 
 
@@ -65,21 +66,54 @@ def feed(spark, tmp_path):
     return deliver
 
 
-def test_restating_last_months_day_withdraws_and_raises_an_alert(spark, tmp_path, feed):
-    def beds(update_id: int, day: date, value: float) -> dict:
-        figure = {"country": "A", "source": "s", "indicator": HOSPITAL_OCCUPANCY, "date": day}
-        return dict(figure, value=value, update_id=update_id, created_date=datetime(2021, 3, 1))
+def occupancy(update_id: int, day: date, value: float, source: str = "s") -> dict:
+    figure = {"country": "A", "source": source, "indicator": HOSPITAL_OCCUPANCY, "date": day}
+    return dict(figure, value=value, update_id=update_id, created_date=datetime(2021, 3, 1))
+
 
+def test_restating_last_months_day_withdraws_and_raises_an_alert(spark, tmp_path, feed):
     job = OccupancyAlerts(spark, f"{tmp_path}/job")
     earlier, later = date(2020, 12, 28), date(2021, 1, 4)
-    raised = feed(job, [beds(1, earlier, 20), beds(2, later, 25)])
+    raised = feed(job, [occupancy(1, earlier, 20), occupancy(2, later, 25)])
     assert bag(raised) == bag([("A", "s", later, 25, 20)])
-    assert feed(job, [beds(5, earlier, 21)]).isEmpty()
+    assert feed(job, [occupancy(5, earlier, 21)]).isEmpty()
     assert bag(job.alerts.read().select("reported_date", "stands")) == bag([(later, False)])
-    raised_again = feed(job, [beds(6, earlier, 10), beds(3, earlier, 99)])
+    raised_again = feed(job, [occupancy(6, earlier, 10), occupancy(3, earlier, 99)])
     assert bag(raised_again) == bag([("A", "s", later, 25, 10)])
 
 
+def test_a_batch_reads_only_its_own_months_alerts(spark, tmp_path, feed):
+    job = OccupancyAlerts(spark, f"{tmp_path}/job")
+    feed(job, [occupancy(1, date(2020, 5, 1), 20), occupancy(2, date(2020, 5, 8), 30)])
+    # Made-up damage: any attempt to read these files would fail.
+    (damaged,) = (tmp_path / "job/alerts/report_month=2020-05").glob("*.parquet")
+    damaged.write_text("not Parquet")
+    feed(job, [occupancy(3, date(2020, 9, 1), 20), occupancy(4, date(2020, 9, 8), 40)])
+    assert job.alerts.read(["2020-09"]).first().occupancy == 40
+
+
+@pytest.mark.parametrize("kind", [OccupancyAlerts, LoadCounts])
+def test_state_is_in_rocksdb_on_a_session_that_names_no_store(spark, tmp_path, feed, kind):
+    feed(kind(spark, f"{tmp_path}/job"), [{"update_id": 1, "created_date": datetime(2021, 3, 1)}])
+    assert list((tmp_path / "job/progress/state").rglob("*.changelog"))
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_overview_sums_only_the_days_that_a_batch_touches(spark, tmp_path):
+    job = CountryDayOverview(spark, str(tmp_path), compact_every=2)
+    first, second = date(2020, 5, 1), date(2020, 5, 2)
+    batches = [
+        [occupancy(1, first, 1), occupancy(2, second, 2), occupancy(3, second, 10, "other")],
+        [occupancy(5, second, 3)],
+        [occupancy(4, second, 99), occupancy(6, second, 20, "other")],
+    ]
+    for batch_id, rows in enumerate(batches):
+        feeds = table(spark, "case_updates", []), table(spark, "hospital_updates", rows)
+        job.write_batch(job.transform(*feeds), batch_id)
+    stored = job.overview.read().select("reported_date", "hospital_occupancy_count", "batch_id")
+    assert bag(stored) == bag([(first, 1, 0), (second, 23, 2)])
+
+
 def test_late_row_splits_an_outage(spark, tmp_path, feed):
     start = datetime(2021, 3, 30, 6)
 
