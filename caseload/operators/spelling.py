@@ -24,41 +24,49 @@ def nearest_spellings(sought: DataFrame, candidates: DataFrame) -> DataFrame:
     Both inputs have one column of distinct, non-null texts. Returns `text`, `match`, `distance`
     and `candidate_count`; ties go to the smallest candidate, and none is missed.
     """
+    sought, candidates = numbered(sought), numbered(candidates)
     variant = ["relation", "variant"]
     # The optimizer's size estimate overlooks the variants' fan-out; stored, their size is known.
     filed = materialize(
-        _variants(candidates, shortened_is=_ONE_SHORTER, whole_is=_ONE_LONGER)
+        variants(candidates, shortened_is=_ONE_SHORTER, whole_is=_ONE_LONGER)
         .groupBy(*variant)
-        .agg(F.min("text").alias("match"), F.count("*").alias("candidates"))
+        .agg(F.min("number").alias("match"), F.count("*").alias("candidates"))
     )
-    wanted = _variants(sought, shortened_is=_ONE_LONGER, whole_is=_ONE_SHORTER)
+    wanted = variants(sought, shortened_is=_ONE_LONGER, whole_is=_ONE_SHORTER)
     is_equal = F.col("relation") == _EQUAL
     found = (
         lookup_join(wanted, filed, variant)
-        .groupBy("text")
+        .groupBy("number")
         .agg(
-            F.min(F.when(is_equal, F.col("match"))).alias("equal_match"),
-            F.min("match").alias("any_match"),
+            F.coalesce(F.min(F.when(is_equal, F.col("match"))), F.min("match")).alias("best"),
             F.sum(F.when(is_equal, F.col("candidates"))).alias("equal_hits"),
             F.sum("candidates").alias("hits"),
         )
         .fillna(0, ["equal_hits", "hits"])
     )
+    matches = candidates.select(F.col("number").alias("best"), F.col("text").alias("match"))
     # An equal candidate is also hit once for each position at which a character could differ.
     repeated_hits = F.col("equal_hits") * F.length(_comparable("text"))
-    return found.select(
+    return lookup_join(sought.join(found, "number"), matches, "best").select(
         "text",
-        F.coalesce("equal_match", "any_match").alias("match"),
+        "match",
         F.when(F.col("equal_hits") > 0, 0).when(F.col("hits") > 0, 1).alias("distance"),
         (F.col("hits") - repeated_hits).alias("candidate_count"),
     )
 
 
+def numbered(texts: DataFrame) -> DataFrame:
+    """Store each `text` with a `number` that sorts like it and stands for it among the variants."""
+    ordered = texts.toDF("text").orderBy("text")
+    return materialize(ordered.withColumn("number", F.monotonically_increasing_id()))
+
+
 def _comparable(text: str) -> Column:
     return F.lower(F.trim(text))
 
 
-def _variants(texts: DataFrame, shortened_is: int, whole_is: int) -> DataFrame:
+def variants(texts: DataFrame, shortened_is: int, whole_is: int) -> DataFrame:
+    """Up to two rows per character of `numbered` texts, all of one small width."""
     plain, position = F.col("plain"), F.col("position")
     before = plain.substr(F.lit(1), position - 1)
     after = plain.substr(position + 1, F.length(plain))
@@ -68,13 +76,11 @@ def _variants(texts: DataFrame, shortened_is: int, whole_is: int) -> DataFrame:
     relations = F.array(
         position, F.when(is_whole, F.lit(whole_is)).when(starts_run, F.lit(shortened_is))
     )
-    # A digest keeps what a long text sends through the shuffle in proportion to its length.
     digest = F.unhex(F.md5(F.when(is_whole, plain).otherwise(F.concat(before, after))))
     return (
-        texts.toDF("text")
-        .withColumn("plain", _comparable("text"))
+        texts.withColumn("plain", _comparable("text"))
         .withColumn("position", F.explode(F.sequence(F.lit(0), F.length(plain))))
-        .select("text", digest.alias("variant"), relations.alias("relations"))
-        .select("text", "variant", F.explode("relations").alias("relation"))
+        .select("number", digest.alias("variant"), relations.alias("relations"))
+        .select("number", "variant", F.explode("relations").alias("relation"))
         .where("relation IS NOT NULL")
     )

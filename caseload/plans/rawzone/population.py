@@ -8,6 +8,7 @@ from caseload.functions.parsing import DECIMAL, leading_number, matches, to_int,
 from caseload.operators.reshape import first_match
 from caseload.plans.dimensions import band_and_code
 from caseload.sources.deliveries import Deliveries, with_fields
+from caseload.storage import materialize
 
 _DATASET = "population_by_age"
 
@@ -62,7 +63,8 @@ def yearly_shares(deliveries: Deliveries) -> DataFrame:
     )
     year_columns = F.filter(columns, lambda c: (c["column_no"] > 1) & c["year"].isNotNull())
     layouts = deliveries.headers().select("file_id", year_columns.alias("year_columns"))
-    lines = Deliveries(layouts, deliveries.lines).data_lines("year_columns")
+    # Unless they are stored, the layouts are thought as large as the lines that they come from.
+    lines = Deliveries(materialize(layouts), deliveries.lines).data_lines("year_columns")
     cells = (
         with_fields(lines, split_plain("line_text", TSV.delimiter))
         .select("*", *band_and_code(F.get("fields", 0)))

@@ -5,13 +5,14 @@ import re
 import pytest
 
 from caseload.jobs import JOBS
+from caseload.operators import spelling
 from caseload.plans import audits, epidemiology, reports
-from tests.support import plan_of, sample_dir
+from tests.support import frame, plan_of, sample_dir
 
 # These build their plan without running anything, so all of their work shows in it.
 LAZY_JOBS = [
     *epidemiology.__all__,
-    *(name for name in reports.__all__ if not name.endswith("_country_report")),
+    *(name for name in reports.__all__ if not name.endswith(("_report", "_model", "_tables"))),
     *(name for name in audits.__all__ if name.startswith(("audit_", "reconcile_", "spot_"))),
     "case_change_feed",
     "cases_as_of",
@@ -67,3 +68,17 @@ def test_rankings_are_cut_before_the_shuffle(plan):
 
 def test_a_line_is_split_only_once(plan):
     assert plan("parse_hospital_files").count("regexp_extract_all") == 1
+
+
+def test_line_text_is_not_shuffled_to_meet_its_files_layout(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    unpivoted = plan_of(JOBS["unpivot_population_files"](spark, sample_dir("sf0.01")))
+    assert "Exchange hashpartitioning" not in unpivoted
+
+
+def test_bytes_of_spelling_variants_grow_linearly_with_a_names_length(spark):
+    def variant_bytes(length: int) -> int:
+        names = spelling.numbered(frame(spark, "name string", [("ab" * (length // 2),)]))
+        return spelling.variants(names, -1, -2).toArrow().nbytes
+
+    assert variant_bytes(4000) < 10.1 * variant_bytes(400)
