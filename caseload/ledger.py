@@ -1,11 +1,14 @@
 """A lasting record of runs and their finished steps, for jobs that resume after a stop."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
 from caseload import storage
 
+Input = TypeVar("Input")
+
 _CLOSED = "_CLOSED"
 
 
@@ -23,6 +26,13 @@ class Run:
         self.number = last if unfinished else last + 1
         self._folder = f"{folder}/{self.number}"
 
+    def rest_of(self, schedule: Sequence[Input]) -> Sequence[Input]:
+        """Of the inputs of runs 1, 2 and so on, those from this run on; past the end, the last one.
+
+        After a stop, closed runs are thus skipped and an open one gets its own input again.
+        """
+        return schedule[self.number - 1 :] or schedule[-1:]
+
     def has_finished(self, step: str) -> bool:
         return storage.exists(self._spark, f"{self._folder}/{step}")
 

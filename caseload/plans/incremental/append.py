@@ -34,18 +34,23 @@ class UpdateArchive:
         )
         self.log = PartitionedTable(spark, f"{path}/log", LOAD_LOG, ["run_no"])
 
+    def current_run(self) -> Run:
+        return Run(self._spark, self._runs)
+
+    def unloaded(self, updates: DataFrame) -> DataFrame:
+        """The updates that the current run would append."""
+        return _created_after(updates, self._state_before(self.current_run())[0])
+
     def append_new(self, updates: DataFrame) -> None:
         """Append the updates created after the stored mark, then store the new mark.
 
         A run appends to partitions of its own. If it is stopped before its mark is stored, the
-        next call has the same number and the old mark, and replaces what was already written.
+        next call has the same number and the old mark, and replaces what was already written. That
+        call must see at least the updates that the stopped one saw.
         """
-        run = Run(self._spark, self._runs)
-        previous = self.log.read([run.number - 1]).first()
-        mark = previous.high_water_mark if previous else None
-        rows_before = previous.table_rows if previous else 0
-
-        new = updates if mark is None else updates.where(F.col("created_date") > moment(mark))
+        run = self.current_run()
+        mark, rows_before = self._state_before(run)
+        new = _created_after(updates, mark)
         # Rows with one update_id are copies, so distinct rows are distinct updates.
         stamped = new.distinct().withColumns(
             {"created_day": F.col("created_date").cast("date"), "run_no": F.lit(run.number)}
@@ -62,6 +67,14 @@ class UpdateArchive:
         self.log.write_partition(run.number, entry)
         run.close()
 
+    def _state_before(self, run: Run) -> tuple[datetime | None, int]:
+        previous = self.log.read([run.number - 1]).first()
+        return (previous.high_water_mark, previous.table_rows) if previous else (None, 0)
+
+
+def _created_after(updates: DataFrame, mark: datetime | None) -> DataFrame:
+    return updates if mark is None else updates.where(F.col("created_date") > moment(mark))
+
 
 def append_since_last_load(
     spark: SparkSession,
@@ -70,10 +83,17 @@ def append_since_last_load(
     earlier_runs: Sequence[datetime | str] = (datetime(2021, 3, 15), datetime(2021, 3, 29)),
     target: str | None = None,
 ) -> DataFrame:
-    """Load hospital updates as seen at each of `earlier_runs` and as seen now; returns the log."""
+    """Load hospital updates as seen at each of `earlier_runs` and as seen now; returns the log.
+
+    Called again on the same `target`, it goes on with the run that is due. Once all have been
+    made, a further run is logged only if there is something new to load.
+    """
     updates = read_table(spark, data_dir, "hospital_updates")
     archive = UpdateArchive(spark, target or new_folder(spark, "update_archive"), updates.schema)
-    for run_time in earlier_runs:
-        archive.append_new(updates.where(F.col("created_date") < moment(run_time)))
-    archive.append_new(updates)
+    schedule = [updates.where(F.col("created_date") < moment(time)) for time in earlier_runs]
+    schedule.append(updates)
+    due = archive.current_run()
+    if due.number <= len(schedule) or not archive.unloaded(updates).isEmpty():
+        for seen in due.rest_of(schedule):
+            archive.append_new(seen)
     return archive.log.read()

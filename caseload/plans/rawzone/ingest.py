@@ -42,6 +42,9 @@ class RawZone:
         self.files = PartitionedTable(spark, f"{path}/files", LANDED_FILES, ["load_run"])
         self.lines = PartitionedTable(spark, f"{path}/lines", RAW_TABLE, ["dataset", "load_run"])
 
+    def current_run(self) -> Run:
+        return Run(self._spark, self._runs)
+
     def land(self, deliveries: Deliveries) -> int:
         """Append the lines of all files that no run has landed yet; returns the run's number.
 
@@ -49,7 +52,7 @@ class RawZone:
         own. If it is stopped, the next call finishes it with the same files and replaces any
         half-written partition, so no line can land twice.
         """
-        run = Run(self._spark, self._runs)
+        run = self.current_run()
         run.once("claim_files", lambda: self._claim(deliveries.files, run.number))
         claimed = Deliveries(self.files.read([run.number]), deliveries.lines)
         self.lines.overwrite_partitions(claimed.data_lines(*_FILE_COLUMNS, "load_run"))
@@ -68,9 +71,13 @@ def ingest_raw_zone(
     first_run_at: datetime | str = datetime(2021, 4, 1),
     target: str | None = None,
 ) -> DataFrame:
-    """Land the files delivered before `first_run_at`, then the rest; returns the raw table."""
+    """Land the files delivered before `first_run_at`, then the rest; returns the raw table.
+
+    Called again on the same `target`, it goes on with the run that is due.
+    """
     deliveries = Deliveries.read(spark, data_dir)
     zone = RawZone(spark, target or new_folder(spark, "raw_zone"))
-    zone.land(deliveries.where(F.col("created_date") < moment(first_run_at)))
-    zone.land(deliveries)
+    early = deliveries.where(F.col("created_date") < moment(first_run_at))
+    for seen in zone.current_run().rest_of([early, deliveries]):
+        zone.land(seen)
     return zone.lines.read()
