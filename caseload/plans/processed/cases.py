@@ -64,11 +64,13 @@ def process_cases_deaths(
     *,
     continent: str = HOME_CONTINENT,
     database: Database | None = None,
+    name: str | None = None,
     serving: ServingDatabase | None = None,
+    serving_name: str | None = None,
 ) -> DataFrame:
     """Build, store and publish Europe's daily cases and deaths with country codes."""
     table = CASES_DEATHS_TABLE.with_options(continent=continent)
-    return table.build_from_tables(spark, data_dir, database, serving)
+    return table.named(name, serving_name).build_from_tables(spark, data_dir, database, serving)
 
 
 def store_continents(

@@ -111,10 +111,13 @@ def process_hospital_daily(
     data_dir: str,
     *,
     database: Database | None = None,
+    name: str | None = None,
     serving: ServingDatabase | None = None,
+    serving_name: str | None = None,
 ) -> DataFrame:
     """Build, store and publish daily hospital and ICU occupancy."""
-    return DAILY_HOSPITAL_TABLE.build_from_tables(spark, data_dir, database, serving)
+    table = DAILY_HOSPITAL_TABLE.named(name, serving_name)
+    return table.build_from_tables(spark, data_dir, database, serving)
 
 
 def process_hospital_weekly(
@@ -123,11 +126,13 @@ def process_hospital_weekly(
     *,
     iso_weeks: bool = False,
     database: Database | None = None,
+    name: str | None = None,
     serving: ServingDatabase | None = None,
+    serving_name: str | None = None,
 ) -> DataFrame:
     """Build, store and publish weekly admission rates with each week's first and last date."""
     table = WEEKLY_HOSPITAL_TABLE.with_options(iso_weeks=iso_weeks)
-    return table.build_from_tables(spark, data_dir, database, serving)
+    return table.named(name, serving_name).build_from_tables(spark, data_dir, database, serving)
 
 
 def store_branches(

@@ -65,8 +65,10 @@ def process_population(
     year: int = 2019,
     keep_all_bands: bool = False,
     database: Database | None = None,
+    name: str | None = None,
     serving: ServingDatabase | None = None,
+    serving_name: str | None = None,
 ) -> DataFrame:
     """Build, store and publish each country's age structure in one year."""
     table = POPULATION_TABLE.with_options(year=year, keep_all_bands=keep_all_bands)
-    return table.build_from_tables(spark, data_dir, database, serving)
+    return table.named(name, serving_name).build_from_tables(spark, data_dir, database, serving)

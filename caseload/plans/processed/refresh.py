@@ -26,6 +26,19 @@ PROCESSED_TABLES = (
 )
 
 
+def renamed(
+    tables: Sequence[ProcessedTable],
+    names: Mapping[str, str] | None = None,
+    serving_names: Mapping[str, str] | None = None,
+) -> list[ProcessedTable]:
+    """Tables under the caller's names; both mappings go by the tables' usual stored names."""
+    names, serving_names = names or {}, serving_names or {}
+    unknown = sorted({*names, *serving_names} - {table.name for table in tables})
+    if unknown:
+        raise ValueError(f"cannot rename unknown tables: {', '.join(unknown)}")
+    return [table.named(names.get(table.name), serving_names.get(table.name)) for table in tables]
+
+
 def refresh(
     paths: Mapping[str, str],
     database: Database,
@@ -64,7 +77,9 @@ def refresh_processed_database(
     data_dir: str,
     *,
     database: Database | None = None,
+    names: Mapping[str, str] | None = None,
     serving: ServingDatabase | None = None,
+    serving_names: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Rebuild all five processed tables, and count their rows, countries and uncoded rows."""
     with as_files(spark, data_dir, EXTRACTS) as paths:
@@ -72,4 +87,5 @@ def refresh_processed_database(
             paths,
             database or Database.fresh(spark, "processed"),
             serving or ServingDatabase.configured(spark),
+            renamed(PROCESSED_TABLES, names, serving_names),
         )

@@ -30,30 +30,34 @@ class ProcessedTable:
         """The same table, with keyword arguments for its transformation."""
         return replace(self, transform=partial(self.transform, **options))
 
+    def named(self, name: str | None = None, serving_name: str | None = None) -> "ProcessedTable":
+        """The same table under other names. The serving name may begin with a schema."""
+        return replace(self, name=name or self.name, serving_name=serving_name or self.serving_name)
+
     def build(
+        self, paths: Mapping[str, str], database: Database, serving: ServingDatabase | None = None
+    ) -> DataFrame:
+        """Rebuild the table from the files in `paths` (extract name: file or folder)."""
+        sources = {name: EXTRACTS[name].read(database.spark, paths[name]) for name in self.inputs}
+        return self.build_from_rows(sources, database, serving)
+
+    def build_from_rows(
         self,
-        paths: Mapping[str, str],
+        sources: Mapping[str, DataFrame],
         database: Database,
         serving: ServingDatabase | None = None,
-        *,
-        name: str | None = None,
-        serving_name: str | None = None,
     ) -> DataFrame:
-        """Rebuild the table from the files in `paths` (extract name: file or folder).
+        """Rebuild the table from the rows of its input extracts.
 
-        The serving database is fed from the stored table, so the files are transformed once and
-        both copies hold the same rows.
+        The serving database is fed from the stored table, so the rows are transformed once and
+        both copies hold the same.
         """
-        spark = database.spark
-        sources = [EXTRACTS[extract].read(spark, paths[extract]) for extract in self.inputs]
-        stored = database.overwrite(
-            name or self.name, self.transform(*sources), merge_schema=self.merge_schema
-        )
+        rows = self.transform(*(sources[name] for name in self.inputs))
+        stored = database.overwrite(self.name, rows, merge_schema=self.merge_schema)
         if serving is None:
             return stored
-        serving_name = serving_name or self.serving_name
-        serving.publish(stored, serving_name)
-        return serving.read(serving_name, self.read_back_by) if self.read_back_by else stored
+        serving.publish(stored, self.serving_name)
+        return serving.read(self.serving_name, self.read_back_by) if self.read_back_by else stored
 
     def build_from_tables(
         self,

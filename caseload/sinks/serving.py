@@ -1,10 +1,14 @@
-"""An SQL database that serves tables to reporting tools, reached over JDBC."""
+"""An SQL database that serves tables to reporting tools, reached over JDBC.
+
+Executors only ever write to staging tables. A served table changes in one transaction, after the
+staged rows have been counted, so a failure at any point leaves it as it was.
+"""
 
 import os
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, closing, contextmanager
 from dataclasses import dataclass, field
-from itertools import compress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,35 +19,22 @@ URL_SETTING = "spark.caseload.serving.url"
 USER_VARIABLE = "CASELOAD_SERVING_USER"
 PASSWORD_VARIABLE = "CASELOAD_SERVING_PASSWORD"
 
-_NON_FINITE = "_non_finite"
+_NULL_KEYS = "null_keys"
+_JDBC_PACKAGE = "org.apache.spark.sql.execution.datasources.jdbc"
 
 
 class IncompletePublication(RuntimeError):
-    """The serving table does not hold as many rows as were sent."""
-
-
-def _set_non_finite_aside(rows: DataFrame, names: Iterable[str]) -> DataFrame:
-    """Move NaN and infinity, which most databases refuse, to a text column beside their own."""
-    for name in names:
-        value = F.col(name)
-        as_text = F.when(~is_finite(value), value.cast("string"))
-        as_number = F.when(is_finite(value), value)
-        rows = rows.withColumns({name: as_number, name + _NON_FINITE: as_text})
-    return rows
-
-
-def _put_non_finite_back(served: DataFrame) -> DataFrame:
-    aside = {n: n + _NON_FINITE for n in served.columns if n + _NON_FINITE in served.columns}
-    whole = {name: F.coalesce(name, F.col(text).cast("double")) for name, text in aside.items()}
-    return served.withColumns(whole).drop(*aside.values())
+    """The database did not receive as many rows as were sent."""
 
 
 @dataclass(frozen=True)
 class ServingDatabase:
     """The address of a serving database and how hard to load it.
 
-    `properties` carries the credentials and any other JDBC option. With `truncate`, a table is
-    emptied instead of dropped, which keeps its indexes and grants.
+    `properties` carries the credentials and any other JDBC option. A table whose columns have not
+    changed keeps its indexes and grants; with `truncate` no table is ever dropped, and other column
+    names are an error. Most databases refuse NaN and infinity, so these are served as null unless
+    `keep_non_finite` says that this one holds them. Text keys hold up to `key_length` characters.
     """
 
     spark: SparkSession
@@ -52,6 +43,9 @@ class ServingDatabase:
     connections: int = 8
     batch_size: int = 10_000
     truncate: bool = False
+    keep_non_finite: bool = False
+    key_length: int = 4_000
+    attempts: int = 2
 
     @classmethod
     def configured(cls, spark: SparkSession) -> "ServingDatabase | None":
@@ -70,55 +64,191 @@ class ServingDatabase:
             raise RuntimeError(f"executors cannot reach an embedded database; set {URL_SETTING}")
         # Derby would otherwise leave a log file in the working directory.
         spark._jvm.System.setProperty("derby.stream.error.field", "java.lang.System.err")
-        return cls(spark, f"jdbc:derby:memory:serving_{uuid.uuid4().hex};create=true")
-
-    def publish(self, rows: DataFrame, table: str, attempts: int = 2) -> None:
-        """Replace a table's rows, and fail unless the database then holds exactly that many.
-
-        Each task writes in one transaction, but a task that commits just before its executor is
-        lost runs again and doubles its rows. The count shows that, and the table is sent anew.
+        url = f"jdbc:derby:memory:serving_{uuid.uuid4().hex};create=true"
+        return cls(spark, url, key_length=32_672)
 
-        A column that holds NaN or infinity is served with null in their place, and with their text
-        in `<column>_non_finite`, from which `read` restores them.
+    @classmethod
+    def default(cls, spark: SparkSession) -> "ServingDatabase":
+        """The session's database, or else an embedded one."""
+        return cls.configured(spark) or cls.embedded(spark)
+
+    def publish(self, rows: DataFrame, table: str) -> None:
+        """Replace a table's rows. The name may begin with a schema."""
+        self.publish_together({table: rows})
+
+    def publish_together(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace the rows of all of these tables, or of none."""
+        with ExitStack() as stack:
+            statements = []
+            for table, rows in tables.items():
+                staged = stack.enter_context(self._staged(rows, table))
+                statements += self._emptying(table, rows, staged)
+                statements.append(self._copying(staged, table, rows.columns))
+            self._transact(statements)
+
+    def upsert(self, changes: DataFrame, table: str, keys: Sequence[str]) -> None:
+        """Put each row in place of the served one with the same keys, if any; all or nothing.
+
+        Null keys equal each other, and text compares exactly if the database's collation does.
+        Rows with other keys are not touched. `changes` is read more than once.
         """
-        doubles = [name for name, data_type in rows.dtypes if data_type == "double"]
-        expected, *non_finite = rows.agg(
-            F.count("*"), *(F.count_if(~is_finite(name)) for name in doubles)
-        ).first()
-        rows = _set_non_finite_aside(rows, compress(doubles, non_finite))
-        for _ in range(attempts):
-            self._overwrite(rows, table)
-            served = self.count(table)
-            if served == expected:
-                return
-        raise IncompletePublication(f"{table} holds {served} rows instead of {expected}")
+        texts = [name for name, kind in changes.select(*keys).dtypes if kind == "string"]
+        # The default type for text cannot be compared or indexed in every database.
+        types = ", ".join(f"`{name}` VARCHAR({self.key_length})" for name in texts) or None
+        # Rows are applied by which of their keys are null. That leaves plain equalities, which an
+        # index can serve, and spares Spark from binding a null to a type that it did not choose.
+        nulls = sum(F.isnull(key).cast("int") * (1 << bit) for bit, key in enumerate(keys))
+        marked = changes.withColumn(_NULL_KEYS, nulls).fillna(dict.fromkeys(texts, ""))
+        with self._staged(marked, table, types) as staged:
+            is_new, index = not self.exists(table), f"{staged.rpartition('.')[2]}_keys"
+            indexing = f"CREATE INDEX {index} ON {staged} ({self._listed(keys)})"
+            statements = [self._creating(table, changes, types) if is_new else indexing]
+            for (bits,) in marked.select(_NULL_KEYS).distinct().collect():
+                is_null = {key: bool(bits >> bit & 1) for bit, key in enumerate(keys)}
+                source = f"{staged} s WHERE s.{self._quoted(_NULL_KEYS)} = {bits}"
+                if not is_new:
+                    statements.append(self._deleting(table, source, is_null, texts))
+                filled = [name for name in changes.columns if not is_null.get(name)]
+                statements.append(self._copying(source, table, filled))
+            self._transact(statements)
+
+    def exists(self, table: str) -> bool:
+        with closing(self._connect()) as connection:
+            return self._jdbc("JdbcUtils").tableExists(connection, self._options(table))
 
     def count(self, table: str) -> int:
         """The number of rows, counted by the database itself."""
         return int(self._read(f"(SELECT COUNT(*) AS served FROM {table}) counted").first()[0])
 
-    def read(self, table: str, split_by: str, bounds: tuple[int, int] | None = None) -> DataFrame:
-        """Read a table over several connections, in ranges of the whole-number column `split_by`.
+    def bounds(self, table: str, column: str) -> tuple:
+        """A column's smallest and greatest value, found by the database itself."""
+        name = self._quoted(column)
+        extremes = f"(SELECT MIN({name}) AS low, MAX({name}) AS high FROM {table}) extremes"
+        return tuple(self._read(extremes).first())
 
-        `bounds` only shapes the ranges and drops no row. Without it, the column is measured.
+    def read(self, table: str, split_by: str, bounds: tuple | None = None) -> DataFrame:
+        """Read a table over several connections, in ranges of a whole-number or date column.
+
+        `bounds` only shapes the ranges and drops no row.
         """
-        low, high = bounds or self._read(table).agg(F.min(split_by), F.max(split_by)).first()
-        served = self._read(
+        low, high = bounds or self.bounds(table, split_by)
+        if low is None:
+            return self._read(table)
+        return self._read(
             table,
             partitionColumn=split_by,
-            lowerBound=str(low or 0),
-            upperBound=str(high or 0),
+            lowerBound=str(low),
+            upperBound=str(high),
             numPartitions=str(self.connections),
         )
-        return _put_non_finite_back(served)
 
-    def _overwrite(self, rows: DataFrame, table: str) -> None:
-        rows.write.options(
-            batchsize=self.batch_size, numPartitions=self.connections, truncate=self.truncate
-        ).jdbc(self.url, table, mode="overwrite", properties=dict(self.properties))
+    def read_by_remainder(self, table: str, split_by: str) -> DataFrame:
+        """Like `read`, for a count whose values crowd into one range but differ in their ends."""
+        name, ways = self._quoted(split_by), self.connections
+        # No one function gives a remainder in all databases.
+        remainder = f"ABS({name} - {name} / {ways} * {ways})"
+        cases = " ".join(f"WHEN {remainder} = {way} THEN {way}" for way in range(ways))
+        return self._read(table, [f"CASE {cases} ELSE 0 END = {way}" for way in range(ways)])
+
+    @contextmanager
+    def _staged(self, rows: DataFrame, table: str, types: str | None = None) -> Iterator[str]:
+        """A new table beside `table` that holds exactly `rows`, for the length of a block.
 
-    def _read(self, table: str, **options: str) -> DataFrame:
+        Each task writes in one transaction, but a task that commits just before its executor is
+        lost runs again and doubles its rows. The count shows that, and the rows are sent anew.
+        """
+        if not self.keep_non_finite:
+            doubles = [name for name, kind in rows.dtypes if kind in ("double", "float")]
+            rows = rows.withColumns({name: F.when(is_finite(name), rows[name]) for name in doubles})
+        staged, expected = f"{table}_{uuid.uuid4().hex[:12]}", rows.count()
+        try:
+            for _ in range(self.attempts):
+                self._overwrite(rows, staged, types)
+                if (received := self.count(staged)) == expected:
+                    break
+            else:
+                raise IncompletePublication(f"{table} got {received} rows instead of {expected}")
+            yield staged
+        finally:
+            if self.exists(staged):
+                self._transact([f"DROP TABLE {staged}"])
+
+    def _emptying(self, table: str, rows: DataFrame, staged: str) -> list[str]:
+        """Statements that leave `table` empty and fit for `rows`."""
+        if not self.exists(table):
+            return [self._creating(table, rows)]
+        served = self._read(table)
+        if self.truncate and set(served.columns) != set(rows.columns):
+            raise ValueError(f"{table} has the columns {served.columns}, not {rows.columns}")
+        if self.truncate or served.dtypes == self._read(staged).dtypes:
+            return [f"DELETE FROM {table}"]
+        return [f"DROP TABLE {table}", self._creating(table, rows)]
+
+    def _creating(self, table: str, rows: DataFrame, types: str | None = None) -> str:
+        schema, chosen = rows._jdf.schema().asNullable(), self.spark._jvm.scala.Option.apply(types)
+        columns = self._jdbc("JdbcUtils").schemaString(self._dialect(), schema, False, chosen)
+        return f"CREATE TABLE {table} ({columns})"
+
+    def _copying(self, source: str, table: str, columns: Sequence[str]) -> str:
+        listed = self._listed(columns)
+        return f"INSERT INTO {table} ({listed}) SELECT {listed} FROM {source}"
+
+    def _deleting(
+        self, table: str, source: str, is_null: Mapping[str, bool], texts: Sequence[str]
+    ) -> str:
+        length = "DATALENGTH" if self.url.startswith("jdbc:sqlserver") else "LENGTH"
+        nulls, matches = [], []
+        for key, null in is_null.items():
+            served, new = (f"{side}.{self._quoted(key)}" for side in (table, "s"))
+            if null:
+                nulls.append(f"{served} IS NULL")
+            elif key in texts:
+                # SQL's equality overlooks trailing spaces.
+                matches.append(f"{new} = {served} AND {length}({new}) = {length}({served})")
+            else:
+                matches.append(f"{new} = {served}")
+        is_replaced = f"EXISTS (SELECT 1 FROM {' AND '.join([source, *matches])})"
+        return f"DELETE FROM {table} WHERE {' AND '.join([*nulls, is_replaced])}"
+
+    def _overwrite(self, rows: DataFrame, table: str, types: str | None) -> None:
+        writer = rows.write.options(batchsize=self.batch_size, numPartitions=self.connections)
+        if types:
+            writer = writer.option("createTableColumnTypes", types)
+        writer.jdbc(self.url, table, mode="overwrite", properties=dict(self.properties))
+
+    def _read(self, table: str, predicates: list[str] | None = None, **options: str) -> DataFrame:
         defaults = {"fetchsize": str(self.batch_size), "preferTimestampNTZ": "true"}
-        return self.spark.read.jdbc(
-            self.url, table, properties={**defaults, **self.properties, **options}
-        )
+        properties = {**defaults, **self.properties, **options}
+        return self.spark.read.jdbc(self.url, table, predicates=predicates, properties=properties)
+
+    def _transact(self, statements: Iterable[str]) -> None:
+        with closing(self._connect()) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    with closing(connection.createStatement()) as handle:
+                        handle.executeUpdate(statement)
+                connection.commit()
+            except BaseException:
+                connection.rollback()
+                raise
+
+    def _connect(self):
+        """A connection made the way Spark makes its own, with the same driver and login."""
+        return self._dialect().createConnectionFactory(self._options("none")).apply(-1)
+
+    def _options(self, table: str):
+        properties = self.spark._jvm.PythonUtils.toScalaMap(dict(self.properties))
+        return self._jdbc("JdbcOptionsInWrite")(self.url, table, properties)
+
+    def _dialect(self):
+        return getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+
+    def _jdbc(self, name: str):
+        return getattr(self.spark._jvm, f"{_JDBC_PACKAGE}.{name}")
+
+    def _quoted(self, column: str) -> str:
+        return self._dialect().quoteIdentifier(column)
+
+    def _listed(self, columns: Iterable[str]) -> str:
+        return ", ".join(map(self._quoted, columns))

@@ -3,11 +3,13 @@
 The figures are made up; each line is there to trigger one rule.
 """
 
+import random
 from datetime import date
 
 import pytest
 from pyspark.errors import NumberFormatException
 
+from caseload.plans import processed
 from caseload.plans.dimensions import week_bounds
 from caseload.plans.processed.cases import CASES_DEATHS_TABLE
 from caseload.plans.processed.hospital import DAILY_HOSPITAL_TABLE, WEEKLY_HOSPITAL_TABLE
@@ -31,6 +33,13 @@ def read(spark, paths, name):
     return EXTRACTS[name].read(spark, paths[name])
 
 
+def with_shuffled_file(paths: dict, folder, extract: str, lines: list[str]) -> dict:
+    """The paths, with one extract replaced by its header and these lines in no order."""
+    header = FILES[extract].splitlines()[0]
+    (folder / extract).write_text("\n".join([header, *random.Random(0).sample(lines, len(lines))]))
+    return {**paths, extract: str(folder / extract)}
+
+
 def test_cases_and_deaths(paths, database):
     assert bag(CASES_DEATHS_TABLE.build(paths, database)) == bag(
         [
@@ -56,6 +65,35 @@ def test_weekly_hospital_drops_unknown_weeks(paths, database):
     )
 
 
+def test_weekly_hospital_is_stored_by_country_then_newest_week(paths, database, tmp_path):
+    in_order = [(name, f"2020-W{week:02d}") for name in "ABCDEFGH" for week in (11, 10, 1)]
+    lines = [f"{name},Weekly new ICU admissions per 100k,,{week},1,s,u" for name, week in in_order]
+    paths = with_shuffled_file(paths, tmp_path, "hospital_admissions", lines)
+    stored = WEEKLY_HOSPITAL_TABLE.build(paths, database)
+    assert stored.select("country", "reported_year_week").collect() == in_order
+
+
+def test_population_is_stored_by_country(paths, database, tmp_path):
+    codes = {f"Country {number:02d}": f"C{number * 7 % 20}" for number in range(20)}
+    lookup = [f"{name},{code},{code},Europe,1" for name, code in codes.items()]
+    shares = [f"PC_Y0_14,{code}\t1.0 \t2.0 " for code in sorted(codes.values())]
+    paths = with_shuffled_file(paths, tmp_path, "country_lookup", lookup)
+    paths = with_shuffled_file(paths, tmp_path, "population_by_age", shares)
+    assert [row.country for row in POPULATION_TABLE.build(paths, database).collect()] == list(codes)
+
+
+@pytest.mark.parametrize(
+    "job", ["cases_deaths", "hospital_daily", "hospital_weekly", "testing", "population"]
+)
+def test_both_names_are_the_callers(spark, awkward_dir, database, job):
+    serving = ServingDatabase.embedded(spark)
+    rows = getattr(processed, f"process_{job}")(
+        spark, awkward_dir, database=database, name="ours", serving=serving, serving_name="dbo.Ours"
+    )
+    assert [table.name for table in spark.catalog.listTables(database.name)] == ["ours"]
+    assert serving.count("dbo.Ours") == rows.count() > 0
+
+
 def test_repeated_lookup_row_doubles_hospital_sums_but_repeats_case_rows(paths, database, tmp_path):
     lookup = tmp_path / "lookup.csv"
     lookup.write_text(FILES["country_lookup"] + "Austria,AT,AUT,Asia,100\n")

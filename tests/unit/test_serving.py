@@ -1,11 +1,14 @@
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
+from caseload import schemas
 from caseload.plans.processed.weekly_tests import serve_testing
 from caseload.sinks import serving
 from caseload.sinks.serving import IncompletePublication, ServingDatabase
-from tests.support import assert_same_rows, bag, frame, table
+from tests.support import bag, frame, table
 
 
 @pytest.fixture
@@ -13,12 +16,17 @@ def database(spark) -> ServingDatabase:
     return ServingDatabase.embedded(spark)
 
 
+def table_names(database: ServingDatabase) -> set[str]:
+    listed = database.spark.read.jdbc(database.url, "SYS.SYSTABLES").collect()
+    return {row.TABLENAME for row in listed if row.TABLETYPE == "T"}
+
+
 def double_some_writes(monkeypatch, times: int) -> None:
     """Act as if a task had committed and then been run again."""
     overwrite, left = ServingDatabase._overwrite, [True] * times
 
-    def doubled(self, rows, name):
-        overwrite(self, rows.union(rows) if left and left.pop() else rows, name)
+    def doubled(self, rows, *where):
+        overwrite(self, rows.union(rows) if left and left.pop() else rows, *where)
 
     monkeypatch.setattr(ServingDatabase, "_overwrite", doubled)
 
@@ -28,6 +36,7 @@ def test_publishing_twice_is_publishing_once(spark, database):
     for _ in range(2):
         served = serve_testing(table(spark, "testing", rows), database, "T", datetime(2021, 3, 1))
     assert served.rdd.getNumPartitions() == database.connections
+    assert spark.read.jdbc(database.url, "T").columns == [*schemas.TESTING.names, "created_date"]
     assert bag(served.select("country", "tests_done", "created_date")) == bag(
         [(rows[0]["country"], 12, datetime(2021, 3, 1))] + [(None, None, datetime(2021, 3, 1))] * 2
     )
@@ -39,14 +48,62 @@ def test_parallel_read_misses_no_row(spark, database, values):
     database.publish(rows, "T")
     assert bag(database.read("T", "n")) == bag(rows)
     assert bag(database.read("T", "n", bounds=(0, 8))) == bag(rows)
+    assert bag(database.read_by_remainder("T", "n")) == bag(rows)
+
+
+def test_the_database_finds_the_bounds_itself(spark, database, monkeypatch):
+    database.publish(spark.range(3, 9), "T")
+    read, asked = ServingDatabase._read, []
 
+    def watched(self, source, **options):
+        asked.append((source, options))
+        return read(self, source, **options)
 
-def test_values_that_the_database_cannot_hold_come_back(spark, database):
+    monkeypatch.setattr(ServingDatabase, "_read", watched)
+    database.read("T", "id")
+    (extremes, _), (_, options) = asked
+    assert 'MIN("id")' in extremes and (options["lowerBound"], options["upperBound"]) == ("3", "8")
+
+
+@pytest.mark.parametrize("truncate", [False, True])
+def test_served_columns_do_not_depend_on_the_values(spark, database, truncate):
+    database = replace(database, truncate=truncate)
     values = [1.5, None, float("nan"), float("inf"), float("-inf")]
-    rows = frame(spark, "n int, rate double, plain double", [(*v, 2.0) for v in enumerate(values)])
-    database.publish(rows, "T")
-    assert_same_rows(database.read("T", "n"), rows)
-    assert spark.read.jdbc(database.url, "T").columns == [*rows.columns, "rate_non_finite"]
+    rows = frame(spark, "n int, rate double", enumerate(values))
+    database.publish(rows.limit(1), "dbo.T")
+    database.publish(rows, "dbo.T")
+    served = bag([(0, 1.5), (1, None), (2, None), (3, None), (4, None)])
+    assert bag(spark.read.jdbc(database.url, "dbo.T")) == served
+
+    with pytest.raises(Py4JJavaError):
+        replace(database, keep_non_finite=True).publish(rows, "dbo.T")
+    assert bag(spark.read.jdbc(database.url, "dbo.T")) == served and table_names(database) == {"T"}
+
+
+def test_other_columns_replace_a_table_unless_it_must_be_kept(spark, database):
+    database.publish(spark.range(3), "T")
+    with pytest.raises(ValueError, match="columns"):
+        replace(database, truncate=True).publish(spark.range(1).toDF("other"), "T")
+    assert database.count("T") == 3
+    database.publish(spark.range(1).toDF("other"), "T")
+    assert database.read("T", "other").collect() == [(0,)]
+
+
+def test_failure_at_the_last_statement_leaves_both_tables_as_they_were(spark, database):
+    database.publish_together({"A": spark.range(2), "B": spark.range(3)})
+    database._transact(['ALTER TABLE B ADD CHECK ("id" < 5)'])
+    with pytest.raises(Py4JJavaError, match="constraint"):
+        database.publish_together({"A": spark.range(9).toDF("new"), "B": spark.range(9)})
+    assert (database.count("A"), database.count("B"), table_names(database)) == (2, 3, {"A", "B"})
+
+
+def test_upsert_tells_keys_apart_by_nulls_case_and_trailing_spaces(spark, database):
+    keys = [(name, day) for name in ("a", "a ", "A", " ", None) for day in (1, None)]
+    for value, some in enumerate((keys[1:], keys[:2], keys[-1:], [])):
+        rows = frame(spark, "name string, day int, value int", [(*key, value) for key in some])
+        database.upsert(rows, "dbo.T", ["name", "day"])
+    values = [1, 1, 0, 0, 0, 0, 0, 0, 0, 2]
+    assert bag(database.read("dbo.T", "day")) == bag((*k, v) for k, v in zip(keys, values))
 
 
 def test_doubled_rows_are_sent_again(spark, database, monkeypatch):
