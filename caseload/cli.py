@@ -1,4 +1,4 @@
-"""Run a job, refresh or query the processed database, load updates, or follow a feed."""
+"""Run a job, land files, refresh or query the processed database, load updates, follow a feed."""
 
 import argparse
 import inspect
@@ -13,7 +13,8 @@ from caseload.plans.incremental.append import UpdateArchive
 from caseload.plans.incremental.restate import HospitalReports
 from caseload.plans.incremental.upsert import CaseReports
 from caseload.plans.incremental.weekly import WeeklyAdmissions
-from caseload.plans.processed.refresh import PROCESSED_TABLES, refresh
+from caseload.plans.processed.refresh import PROCESSED_TABLES, refresh, renamed
+from caseload.plans.rawzone.landing import land_folder
 from caseload.session import build_session
 from caseload.sinks.catalog import Database
 from caseload.sinks.files import write_parquet
@@ -67,6 +68,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         raise UsageError("--database and --location go together")
     if args.database:
         options["database"] = Database(spark, args.database, args.location, args.format)
+    if "serving" in _options(job):
+        options["serving"] = ServingDatabase.configured(spark)
     unknown = sorted(set(options) - set(_options(job)))
     if unknown:
         raise UsageError(f"{args.job} has no option {', '.join(unknown)}")
@@ -74,8 +77,17 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return write_parquet(result, args.save) if args.save else result
 
 
+def _land(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    definitions = spark.read.schema(schemas.DATASET_DEFINITIONS).parquet(args.definitions)
+    return land_folder(args.folder, definitions, args.target).files
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     tables = [table for table in PROCESSED_TABLES if not args.table or table.name in args.table]
+    try:
+        tables = renamed(tables, dict(args.name), dict(args.serving_name))
+    except ValueError as error:
+        raise UsageError(error) from error
     paths = dict(args.file)
     _require([extract for table in tables for extract in table.inputs], paths, "--file")
     database = Database(spark, args.database, args.location, args.format)
@@ -142,10 +154,17 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--save", help="folder to overwrite with the result")
     database_options(run, required=False)
 
+    land = command("land", _land, "add a folder's new CSV and TSV files to a data folder")
+    land.add_argument("folder", help="where the files were delivered, at any depth")
+    land.add_argument("--definitions", required=True, help="Parquet file of dataset definitions")
+    land.add_argument("--target", required=True, help="the data folder for the raw-zone jobs")
+
     rebuild = command("refresh", _refresh, "rebuild processed tables from delimited files")
     rebuild.add_argument("--file", **pairs, metavar="EXTRACT=PATH", help="an input file or folder")
     names = [table.name for table in PROCESSED_TABLES]
     rebuild.add_argument("--table", action="append", choices=names, help="by default all five")
+    rebuild.add_argument("--name", **pairs, metavar="TABLE=NAME", help="store under another name")
+    rebuild.add_argument("--serving-name", **pairs, metavar="TABLE=NAME", help="serve under it")
     database_options(rebuild, required=True)
 
     query = command("query", _query, "run SQL on the tables of a stored database")

@@ -7,4 +7,5 @@ from caseload import schemas
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `data_dir/<name>.parquet` under its declared schema, which saves an inference job."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    schema = schemas.TABLES[name]
+    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet").select(schema.names)

@@ -5,11 +5,16 @@ Paths go through Hadoop's file system layer, so any URI that the cluster can rea
 
 import tempfile
 import uuid
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Hadoop's names for the stores that Arrow knows under another one.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach, as the cluster names it.
@@ -54,6 +59,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def for_arrow(uri: str) -> tuple[fs.FileSystem, str]:
+    """A `qualified` URI as Arrow's file system and path, for Python code inside a task."""
+    scheme, _, rest = uri.partition(":")
+    return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, '/:@')}")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
