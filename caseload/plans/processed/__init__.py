@@ -2,6 +2,7 @@
 
 from caseload.plans.processed.cases import process_cases_by_continent, process_cases_deaths
 from caseload.plans.processed.cleaning import clean_case_reports
+from caseload.plans.processed.delivered import process_delivered_files
 from caseload.plans.processed.hospital import (
     process_hospital_daily,
     process_hospital_weekly,
@@ -15,6 +16,7 @@ __all__ = [
     "clean_case_reports",
     "process_cases_by_continent",
     "process_cases_deaths",
+    "process_delivered_files",
     "process_hospital_daily",
     "process_hospital_weekly",
     "process_population",

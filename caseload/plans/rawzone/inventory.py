@@ -113,12 +113,13 @@ def content_digests(lines: DataFrame) -> DataFrame:
 
 def redeliveries(deliveries: Deliveries) -> DataFrame:
     """Files with the same dataset and lines as an earlier one, which is named as the original."""
+    files = deliveries.files.select("file_id", "dataset", "created_date")
+    return later_copies(materialize(files.join(content_digests(deliveries.lines), "file_id")))
+
+
+def later_copies(files: DataFrame) -> DataFrame:
+    """`redeliveries` among files that already have their `content_digests`."""
     content = ["dataset", "line_count", "digest"]
-    files = materialize(
-        deliveries.files.select("file_id", "dataset", "created_date").join(
-            content_digests(deliveries.lines), "file_id"
-        )
-    )
     originals = (
         files.groupBy(*content)
         .agg(
