@@ -9,6 +9,8 @@ from caseload.plans.incremental.history import (
 )
 from caseload.plans.incremental.layout import merge_table_schema, write_partitioned_cases
 from caseload.plans.incremental.restate import restate_hospital_partitions
+from caseload.plans.incremental.rollback import roll_back_case_loads
+from caseload.plans.incremental.sync import sync_serving_occupancy
 from caseload.plans.incremental.upsert import upsert_case_reports
 from caseload.plans.incremental.weekly import refresh_hospital_weekly_incrementally
 
@@ -21,6 +23,8 @@ __all__ = [
     "refresh_hospital_weekly_incrementally",
     "reporting_delay",
     "restate_hospital_partitions",
+    "roll_back_case_loads",
+    "sync_serving_occupancy",
     "upsert_case_reports",
     "write_partitioned_cases",
 ]

@@ -2,21 +2,23 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseload import schemas
+from caseload import schemas, storage
 from caseload.functions.calendar import moment, written_month_partition
 from caseload.operators.versions import VERSION_ORDER, newest_rows
 from caseload.plans.incremental.loads import DEFAULT_BORDERS, load_then_merge
 from caseload.sinks.partitioned import PartitionedTable
 from caseload.sources.tables import read_table
-from caseload.storage import new_folder
 
 # What identifies a figure. The date stays text, so figures with an invalid date are kept apart.
 FIGURE = ("country", "indicator", "reported_date", "source")
 
+DEFAULT_LOAD_TIME = datetime(2021, 3, 1)
+
 CASE_REPORTS = schemas.columns(
     country=schemas.TEXT,
     indicator=schemas.TEXT,
@@ -28,6 +30,23 @@ CASE_REPORTS = schemas.columns(
     report_month=schemas.TEXT,
 )
 
+_IN_FOLDER_NAME = "%Y%m%dT%H%M%S.%f"
+
+
+class LoadPeriod(NamedTuple):
+    """The moments from `start` up to, but not including, `end`."""
+
+    start: datetime
+    end: datetime
+
+    @classmethod
+    def of(cls, start: datetime | str, end: datetime | str) -> "LoadPeriod":
+        return cls(datetime.fromisoformat(str(start)), datetime.fromisoformat(str(end)))
+
+    def holds_update(self) -> Column:
+        created = F.col("created_date")
+        return (created >= moment(self.start)) & (created < moment(self.end))
+
 
 def as_figures(rows: DataFrame) -> DataFrame:
     """Case reports or updates under the column names of `FIGURE`, with a 64-bit count."""
@@ -40,26 +59,48 @@ def _with_month(figures: DataFrame) -> DataFrame:
     return figures.withColumn("report_month", written_month_partition("reported_date"))
 
 
-def _standing_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    # The initial load has no update_id, and loses to any update whatever its load time.
+def initial_rows(cases: DataFrame, loaded_at: datetime | str) -> DataFrame:
+    """A full extract, summed per figure and stamped with `loaded_at`."""
+    sums = as_figures(cases).groupBy(*FIGURE).agg(F.sum("daily_count").alias("daily_count"))
+    stamp = {"update_id": F.lit(None).cast("bigint"), "created_date": moment(loaded_at)}
+    return _with_month(sums).withColumns(stamp)
+
+
+def standing_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each figure's winning row. The initial one has no update_id, and loses to any update."""
     return newest_rows(rows, keys, [F.col("update_id").isNotNull(), *VERSION_ORDER])
 
 
 class CaseReports:
-    """A table of one row per figure, partitioned by the month reported on."""
+    """A table of one row per figure, partitioned by the month reported on.
+
+    Beside it, one folder for each withdrawn period says which updates are no longer in force.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = PartitionedTable(spark, path, CASE_REPORTS, ["report_month"])
+        self._withdrawals = f"{path}_withdrawals"
 
     def load(self, cases: DataFrame, loaded_at: datetime | str) -> None:
-        """Replace the table by a full extract, summed per figure and stamped with `loaded_at`."""
-        sums = as_figures(cases).groupBy(*FIGURE).agg(F.sum("daily_count").alias("daily_count"))
-        stamp = {"update_id": F.lit(None).cast("bigint"), "created_date": moment(loaded_at)}
-        self.table.overwrite(_with_month(sums).withColumns(stamp))
+        """Replace the table by a full extract."""
+        self.table.overwrite(initial_rows(cases, loaded_at))
 
     def merge(self, updates: DataFrame) -> None:
         """Insert or replace figures. Batches may come in any order and any number of times."""
-        self.table.merge(_with_month(as_figures(updates)), FIGURE, _standing_rows)
+        self.table.merge(self.in_force(updates), FIGURE, standing_rows)
+
+    def in_force(self, updates: DataFrame) -> DataFrame:
+        """The updates that have not been withdrawn, as rows of the table."""
+        for name in storage.child_names(self.table.spark, self._withdrawals):
+            moments = (datetime.strptime(part, _IN_FOLDER_NAME) for part in name.split("-"))
+            updates = updates.where(~LoadPeriod(*moments).holds_update())
+        return _with_month(as_figures(updates)).select(CASE_REPORTS.names)
+
+    def record_withdrawal(self, period: LoadPeriod) -> str:
+        """Bar a period's updates from all later merges; returns the folder that records this."""
+        name = "-".join(border.strftime(_IN_FOLDER_NAME) for border in period)
+        storage.make_folder(self.table.spark, f"{self._withdrawals}/{name}")
+        return f"{self._withdrawals}/{name}"
 
     def read(self) -> DataFrame:
         return self.table.read().drop("report_month")
@@ -69,12 +110,12 @@ def upsert_case_reports(
     spark: SparkSession,
     data_dir: str,
     *,
-    loaded_at: datetime | str = datetime(2021, 3, 1),
+    loaded_at: datetime | str = DEFAULT_LOAD_TIME,
     borders: Sequence[datetime | str] = DEFAULT_BORDERS,
     target: str | None = None,
 ) -> DataFrame:
     """Load the cases extract, merge its updates in batches, and return the resulting table."""
-    target = target or new_folder(spark, "case_reports")
+    target = target or storage.new_folder(spark, "case_reports")
     reports = CaseReports(spark, f"{target}/table")
     load_then_merge(
         f"{target}/runs",

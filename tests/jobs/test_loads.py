@@ -1,6 +1,7 @@
 """Loads that are repeated, reordered or stopped half way still give the same tables."""
 
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -22,7 +23,17 @@ from caseload.sinks.partitioned import PartitionedTable
 from caseload.sources.deliveries import Deliveries
 from caseload.sources.tables import read_table
 from tests.awkward import OLD_DAYS, calendar
-from tests.support import Stop, assert_same_rows, bag, data_files, plan_of, query, stop_at, table
+from tests.support import (
+    Stop,
+    assert_same_rows,
+    bag,
+    data_files,
+    plan_of,
+    query,
+    stop_at,
+    table,
+    write_tables,
+)
 
 
 def march(day: int) -> datetime:
@@ -132,6 +143,84 @@ def test_stop_before_the_mark_is_final_doubles_nothing(
     assert (last.run_no, last.appended_rows, last.table_rows) == (3, 0, 1200)
 
 
+def lose_a_partition(table_folder: Path, run_folder: str) -> None:
+    """Act as if the commit of a run's partitions had been stopped before one of them."""
+    first, *others = sorted(table_folder.glob(f"*/{run_folder}"))
+    assert others
+    first.rename(table_folder / "_uncommitted")
+
+
+@pytest.mark.parametrize("moment", ["between runs", "in mid-commit", "before the mark"])
+def test_restarted_append_equals_an_unbroken_one(spark, awkward_dir, tmp_path, monkeypatch, moment):
+    if moment == "between runs":
+        stop_at(monkeypatch, Run, "close", after=True)
+    else:
+        stop_at(monkeypatch, PartitionedTable, "overwrite_partitions", call_no=2, after=True)
+    with pytest.raises(Stop):
+        incremental.append_since_last_load(spark, awkward_dir, target=str(tmp_path))
+    if moment == "in mid-commit":
+        lose_a_partition(tmp_path / "table", "run_no=2")
+
+    for _ in range(2):
+        log = incremental.append_since_last_load(spark, awkward_dir, target=str(tmp_path))
+        assert_same_rows(log, query(awkward_dir, expected_sql("append_since_last_load")))
+    updates = read_table(spark, awkward_dir, "hospital_updates").distinct()
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/table").select(updates.columns), updates)
+
+
+@pytest.mark.parametrize("moment", ["between runs", "in mid-commit", "before closing"])
+def test_restarted_ingest_equals_an_unbroken_one(spark, awkward_dir, tmp_path, monkeypatch, moment):
+    if moment == "between runs":
+        stop_at(monkeypatch, Run, "close", after=True)
+    else:
+        stop_at(monkeypatch, Run, "close", call_no=2)
+    with pytest.raises(Stop):
+        rawzone.ingest_raw_zone(spark, awkward_dir, target=str(tmp_path))
+    if moment == "in mid-commit":
+        lose_a_partition(tmp_path / "lines", "load_run=2")
+
+    for _ in range(2):
+        landed = rawzone.ingest_raw_zone(spark, awkward_dir, target=str(tmp_path))
+        assert_same_rows(landed, query(awkward_dir, expected_sql("ingest_raw_zone")))
+
+
+@pytest.mark.parametrize("method", ["rewrite", "_publish"])
+def test_stopped_roll_back_ends_as_if_the_loads_had_never_come(
+    spark, awkward_dir, tmp_path, monkeypatch, method
+):
+    options = {"start": march(15), "end": march(29), "target": str(tmp_path / "ours")}
+    merged = incremental.upsert_case_reports(spark, awkward_dir, target=options["target"])
+    faulty = "created_date >= '2021-03-15' AND created_date < '2021-03-29'"
+    withdrawn = bag(merged.where(faulty).select("update_id", "daily_count"))
+    stop_at(monkeypatch, PartitionedTable, method)
+    with pytest.raises(Stop):
+        incremental.roll_back_case_loads(spark, awkward_dir, **options)
+    effects = incremental.roll_back_case_loads(spark, awkward_dir, **options).collect()
+    assert bag((row.withdrawn_update_id, row.withdrawn_count) for row in effects) == withdrawn
+    assert {row.action for row in effects} == {"earlier_update", "initial_row", "deleted"}
+
+    ours, never = (CaseReports(spark, f"{tmp_path}/{name}/table") for name in ("ours", "never"))
+    before = data_files(ours.table.path)
+    assert bag(incremental.roll_back_case_loads(spark, awkward_dir, **options)) == bag(effects)
+    assert data_files(ours.table.path) == before
+
+    updates = read_table(spark, awkward_dir, "case_updates")
+    ours.merge(updates)
+    never.load(read_table(spark, awkward_dir, "cases_deaths"), march(1))
+    never.merge(updates.where(f"NOT ({faulty})"))
+    assert_same_rows(ours.read(), never.read())
+
+
+def test_roll_back_spares_other_months_and_may_empty_one(spark, tmp_path):
+    updates = [case("2020-07-01", 5, update_id=1, created_date=march(22))]
+    data_dir = write_tables(tmp_path, cases_deaths=[case("2020-05-01", 1)], case_updates=updates)
+    incremental.upsert_case_reports(spark, data_dir, target=f"{tmp_path}/t")
+    before = data_files(tmp_path / "t/table")
+    effects = incremental.roll_back_case_loads(spark, data_dir, target=f"{tmp_path}/t")
+    assert effects.collect() == [("A", CASES, "2020-07-01", None, "deleted", 1, 5, None, None)]
+    assert data_files(tmp_path / "t/table") == {**before, "report_month=2020-07": []}
+
+
 def test_stopped_landing_finishes_with_its_own_files(spark, awkward_dir, tmp_path, monkeypatch):
     deliveries = Deliveries.read(spark, awkward_dir)
     zone = RawZone(spark, str(tmp_path))
