@@ -11,11 +11,13 @@ from caseload.plans.reports.demography import (
     mortality_by_age_structure,
     population_ageing_trend,
 )
+from caseload.plans.reports.model import build_reporting_model
 from caseload.plans.reports.occupancy import (
     fill_occupancy_gaps,
     peak_hospital_load,
     weekly_hospital_occupancy,
 )
+from caseload.plans.reports.publication import serve_presentation_tables
 from caseload.plans.reports.world import (
     continent_month_rollup,
     testing_by_continent,
@@ -24,6 +26,7 @@ from caseload.plans.reports.world import (
 
 __all__ = [
     "age_band_headcounts",
+    "build_reporting_model",
     "continent_month_rollup",
     "daily_country_report",
     "fill_occupancy_gaps",
@@ -31,6 +34,7 @@ __all__ = [
     "mortality_by_age_structure",
     "peak_hospital_load",
     "population_ageing_trend",
+    "serve_presentation_tables",
     "spread_case_backlogs",
     "testing_by_continent",
     "top_countries_by_week",
