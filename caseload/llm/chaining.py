@@ -8,7 +8,7 @@ up on once the score has dropped too far (Zhang et al., 2000).
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import islice
+from itertools import islice, pairwise
 from typing import NamedTuple
 
 # Where a seed begins in our sequence and in theirs.
@@ -92,7 +92,7 @@ def chains(anchors: Sequence[Anchor], max_gap: int) -> Iterator[list[Anchor]]:
     free = set(range(len(anchors)))
     for number in sorted(free, key=lambda one: -scores[one]):
         chain = []
-        while number in free and (not chain or sum(chain[-1]) - sum(anchors[number]) <= reward):
+        while number in free:
             free.remove(number)
             chain.append(anchors[number])
             number = forerunners[number]
@@ -100,6 +100,12 @@ def chains(anchors: Sequence[Anchor], max_gap: int) -> Iterator[list[Anchor]]:
             yield chain[::-1]
 
 
+def cut_at_gaps(chain: list[Anchor], max_gap: int) -> Iterator[list[Anchor]]:
+    """A long chain can afford a wide gap, but the words in one need not be fetched or aligned."""
+    wide = (n for n in range(1, len(chain)) if sum(chain[n]) - sum(chain[n - 1]) > 2 * max_gap)
+    return (chain[start:end] for start, end in pairwise([0, *wide, len(chain)]))
+
+
 def align(
     ours: list[int], theirs: list[int], chain: Sequence[Anchor], matching: Matching
 ) -> Iterator[Passage]:

@@ -7,6 +7,7 @@ context that it carries. Hashes only propose: the words themselves decide, so re
 
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -85,12 +86,12 @@ def _with_context(words: Words, window: int, firsts: np.ndarray, hashes: np.ndar
     """The `_PRINT_FIELDS` of chosen grams, with all words that a window around each can reach."""
     owners, ends = words.owners[firsts], firsts + _gram_words(window)
     text_starts, text_ends = words.bounds[owners], words.bounds[owners + 1]
-    cuts = np.maximum(ends - window, text_starts), firsts, ends, np.minimum(firsts + window, text_ends)
+    lows, highs = np.maximum(ends - window, text_starts), np.minimum(firsts + window, text_ends)
     return [
         pa.array(hashes.view(np.int64)),
         pa.array(np.full(len(firsts), window, np.int32)),
         pa.array(firsts - text_starts),
-        *(pa.array(words.joined(cuts[n], cuts[n + 1]), pa.string()) for n in range(3)),
+        *(pa.array(words.joined(*cut), "string") for cut in pairwise([lows, firsts, ends, highs])),
     ]
 
 

@@ -17,7 +17,12 @@ def host_of(url: Column | str) -> Column:
 
 
 def remove_boilerplate(
-    pages: DataFrame, host: Column | str, *, max_ratio: float = 0.1, min_pages: int = 3
+    pages: DataFrame,
+    host: Column | str,
+    *,
+    max_ratio: float = 0.1,
+    min_pages: int = 3,
+    with_counts: bool = True,
 ) -> DataFrame:
     """Drop from `text` every line that more than `max_ratio` of its host's pages contain.
 
@@ -25,8 +30,8 @@ def remove_boilerplate(
     line feeds and are compared without surrounding spaces, tabs and carriage returns. A line counts
     once per page, and one exactly at the ratio stays, as do blank lines.
 
-    Every row comes back with all of its columns, plus `n_lines` and `n_dropped`, which replace
-    columns of those names. Repeated rows count as pages each. A null text stays null and has no
+    Every row comes back with all of its columns. `with_counts` adds `n_lines` and `n_dropped`, in
+    place of any of those names. Repeated rows count as pages each. A null text stays null with no
     lines, a page with a null host is left as it is, and a page of only boilerplate becomes empty.
     """
     host = F.col(host) if isinstance(host, str) else host
@@ -41,12 +46,10 @@ def remove_boilerplate(
     sifted = lookup_join(rows, known, "host").select(
         "page", F.array_size(lines).alias("n_lines"), F.filter(lines, is_content).alias("kept")
     )
-    cleaned = (
-        F.col("page")
-        .withField("text", F.array_join("kept", "\n"))
-        .withField("n_lines", F.coalesce("n_lines", F.lit(0)))
-        .withField("n_dropped", F.coalesce(F.col("n_lines") - F.array_size("kept"), F.lit(0)))
-    )
+    cleaned = F.col("page").withField("text", F.array_join("kept", "\n"))
+    counts = {"n_lines": F.col("n_lines"), "n_dropped": F.col("n_lines") - F.array_size("kept")}
+    for name, count in counts.items() if with_counts else ():
+        cleaned = cleaned.withField(name, F.coalesce(count, F.lit(0)))
     return sifted.select(cleaned.alias("page")).select("page.*")
 
 

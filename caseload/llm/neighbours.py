@@ -28,6 +28,7 @@ from caseload.llm.batches import (
     starts_run,
 )
 from caseload.llm.centroids import CentroidGraph, balanced_centroids, squared_distances
+from caseload.llm.tables import hash_sample
 from caseload.storage import materialize
 
 _SAMPLE_PER_LIST = 32
@@ -113,7 +114,7 @@ class PostingIndex:
         Clustered vectors need few lists and evenly spread ones many, so no fixed setting suits all.
         """
         router = self._router.value
-        sample = _draw(usable_vectors(queries), sample_size)
+        sample = hash_sample(usable_vectors(queries), "vec_id", sample_size).toArrow()
         truth = F.broadcast(self.exact_search(sample, count))
         wanted = self.postings.join(truth, "vec_id").select("query_id", "lists").collect()
         if not wanted:
@@ -184,8 +185,8 @@ class _Router:
         self.dimensions, self._longest = dimensions or 1, longest or 1.0
         centroids = np.zeros((1, self.dimensions + 1))
         if lists := min(math.ceil(count / indexing.list_size), indexing.max_lists):
-            sample = _draw(rows, lists * _SAMPLE_PER_LIST)["embedding"].combine_chunks()
-            centroids = balanced_centroids(self.place_vectors(sample), lists)
+            sample = hash_sample(rows, "vec_id", lists * _SAMPLE_PER_LIST).toArrow()["embedding"]
+            centroids = balanced_centroids(self.place_vectors(sample.combine_chunks()), lists)
         self.graph = CentroidGraph(centroids)
 
     def place_vectors(self, vectors: pa.ListArray) -> np.ndarray:
@@ -204,11 +205,6 @@ def _length(column: str) -> Column:
     return F.sqrt(squares)
 
 
-def _draw(rows: DataFrame, size: int) -> pa.Table:
-    """A sample that depends on the ids alone."""
-    return rows.orderBy(F.xxhash64("vec_id")).limit(size).toArrow()
-
-
 def _matrix(vectors: pa.ListArray, dimensions: int) -> np.ndarray:
     sizes = vectors.value_lengths().to_numpy()
     matrix = np.zeros((len(vectors), sizes.max(initial=dimensions)))
@@ -266,8 +262,8 @@ def _scan_blocks(dimensions: int, count: int, batches: Batches) -> Iterator:
         for _, rows in groups(batches, "block"):
             block = pa.concat_batches(list(rows))
             cut = block["asks"].false_count
-            queries = _distinct_rows(block.slice(cut), dimensions)
-            yield from _shortlists(*queries, *_distinct_rows(block.slice(0, cut), dimensions), count)
+            postings = _distinct_rows(block.slice(0, cut), dimensions)
+            yield from _shortlists(*_distinct_rows(block.slice(cut), dimensions), *postings, count)
 
     return _merged(shortlists(), count)
 

@@ -12,17 +12,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from caseload.llm.batches import (
-    Batches,
-    as_lists,
-    make_importable,
-    map_batches,
-    offsets_of,
-    pieces,
-    starts_run,
-)
-from caseload.llm.tables import identified_texts
+from caseload.llm.batches import Batches, as_lists, map_batches, offsets_of, pieces, starts_run
+from caseload.llm.tables import hash_sample, identified_texts
 from caseload.llm.words import WHITE_SPACE, Words, alphabet, gram_hashes, scrambled
+from caseload.session import make_importable
 from caseload.storage import WorkFolder, materialize
 
 FEATURE_BITS = 21
@@ -101,17 +94,16 @@ def train_quality_model(
     and without any it scores everything 0.5.
     """
     texts = identified_texts(documents)
-    chosen = (
+    usable = (
         labels.select("doc_id", F.col(label).alias("label"))
         .where(F.col("label").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.avg("label").alias("label"))
         .where(F.col("label").isin(0, 1))
         .join(texts.select("doc_id"), "doc_id", "semi")
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(training.max_rows)
     )
     with WorkFolder(documents.sparkSession, "examples") as folder:
+        chosen = hash_sample(materialize(usable, folder), "doc_id", training.max_rows)
         examples = map_batches(
             texts.join(F.broadcast(chosen), "doc_id"),
             _as_examples,
@@ -152,7 +144,7 @@ def indicators(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _shapes(words: Words) -> np.ndarray:
-    """The kinds of each word's first, middle and last byte, and whether it repeats its forerunner."""
+    """The kinds of each word's first, middle and last byte, and whether it is a repetition."""
     data = np.frombuffer(words.buffer, np.uint8)
     firsts, lasts = words.starts[:-1], words.starts[1:] - 2
     shapes = (starts_run(words.hashes) | starts_run(words.owners)).astype(np.uint64)
@@ -189,7 +181,7 @@ def fit(features: list[np.ndarray], labels: np.ndarray, training: Training) -> Q
 def log_count_ratios(
     features: list[np.ndarray], labels: np.ndarray, training: Training
 ) -> np.ndarray:
-    """How much likelier each n-gram is in class 1 than in class 0; zero for one that is too rare."""
+    """How much likelier each n-gram is in class 1 than in class 0; zero for a too rare one."""
     counts = np.zeros((2, FEATURES), np.int32)
     for row, label in zip(features, labels):
         counts[int(label), row] += 1

@@ -9,17 +9,16 @@ import json
 import math
 import uuid
 from collections.abc import Callable, Iterable
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseload import storage
-from caseload.llm.batches import Batches, make_importable
+from caseload.llm.batches import Batches
 from caseload.llm.columns import count_up_to
+from caseload.session import make_importable
 
 # A small input is cut finely enough to keep some cores busy, and a large one by the largest size.
 SMALLEST_SHARD_BYTES = 1 << 21
@@ -27,8 +26,6 @@ LARGEST_SHARD_BYTES = 1 << 30
 _ENOUGH_SHARDS = 64
 _MARKS_PER_SHARD = 32
 _BYTES_PER_ROW = 64
-# Hadoop's names for the stores that Arrow knows under another one.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
 def shard_borders(sizes: DataFrame) -> list[int]:
@@ -62,21 +59,16 @@ def range_sorted(rows: DataFrame, key: str, borders: list[int], *ties: Column |
     )
 
 
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    scheme, _, rest = uri.partition(":")
-    return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, '/:@')}")
-
-
 def create_temporary(staging: str) -> tuple[str, pa.NativeFile]:
     """Inside a task: a new file that no other attempt can be writing, and its address."""
     uri = f"{staging}/{uuid.uuid4().hex}.tmp"
-    file_system, path = _locate(uri)
+    file_system, path = storage.for_arrow(uri)
     return uri, file_system.open_output_stream(path, compression=None, buffer_size=1 << 20)
 
 
 def open_file(uri: str, compression: str | None = None) -> pa.NativeFile:
     """Inside a task: a file's content as a stream."""
-    file_system, path = _locate(uri)
+    file_system, path = storage.for_arrow(uri)
     return file_system.open_input_stream(path, compression=compression)
 
 
@@ -109,7 +101,7 @@ def write_shards(spark: SparkSession, folder: str, write: Callable[[str], DataFr
 
 def _rename_once(source: str, target: str) -> None:
     """Rename a file, unless an earlier attempt of this task has done so."""
-    (file_system, source_path), (_, target_path) = _locate(source), _locate(target)
+    (file_system, source_path), (_, target_path) = map(storage.for_arrow, (source, target))
     source_file, target_file = file_system.get_file_info([source_path, target_path])
     if source_file.is_file or not target_file.is_file:
         file_system.move(source_path, target_path)

@@ -86,7 +86,8 @@ def fingerprint_documents(documents: DataFrame, shingle_words: int = 4) -> DataF
         for batch in pieces(batches):
             yield batch["doc_id"], simhashes(batch["text"], shingle_words)
 
-    return map_batches(identified_texts(documents), fingerprint, "doc_id bigint, fingerprint bigint")
+    texts = identified_texts(documents)
+    return map_batches(texts, fingerprint, "doc_id bigint, fingerprint bigint")
 
 
 def simhashes(texts: pa.Array, shingle_words: int) -> np.ndarray:

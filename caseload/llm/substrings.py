@@ -26,7 +26,7 @@ from caseload.llm.batches import (
     pieces,
     starts_run,
 )
-from caseload.llm.chaining import Matching, align, chains
+from caseload.llm.chaining import Matching, align, chains, cut_at_gaps
 from caseload.llm.tables import identified_texts
 from caseload.llm.words import Words
 from caseload.operators.joins import lookup_join
@@ -121,6 +121,7 @@ def _anchors(seeds: DataFrame) -> DataFrame:
 
 def _chain_documents(matching: Matching, batches: Batches) -> Iterator:
     """A document has at most one anchor for each of its own words."""
+    max_gap = 2 * matching.flank
 
     def chained(rows: Batches) -> Iterator[tuple]:
         anchors = (
@@ -130,8 +131,8 @@ def _chain_documents(matching: Matching, batches: Batches) -> Iterator:
         )
         for source, shared in groupby(anchors, itemgetter(0)):
             distinct = {ours: theirs for _, ours, theirs in shared}
-            for chain in chains(list(distinct.items()), 2 * matching.flank):
-                yield source, *zip(*chain)
+            for chain in chains(list(distinct.items()), max_gap):
+                yield from ((source, *zip(*part)) for part in cut_at_gaps(chain, max_gap))
 
     return as_columns(
         (doc_id, number, *chain)

@@ -1,6 +1,7 @@
-"""The corpus tables, kept as one Parquet file or folder each."""
+"""The corpus tables, kept as one Parquet file or folder each, and ways to take rows from them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SCHEMAS = {
     "benchmark": "item_id bigint, text string",
@@ -19,5 +20,15 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 def identified_texts(documents: DataFrame) -> DataFrame:
     """Just `doc_id` and `text`, of the rows that have an id to report a result under."""
-    doc_id = documents["doc_id"].cast("bigint")
-    return documents.where(doc_id.isNotNull()).select(doc_id.alias("doc_id"), "text")
+    rows = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    return rows.where(F.col("doc_id").isNotNull())
+
+
+def hash_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """Up to `size` rows whose keys hash lowest: a sample that does not depend on how rows lie.
+
+    A filter comes first, or every task would send its own `size` best rows to a single one.
+    """
+    place = F.xxhash64(key) / 2.0**64 + 0.5
+    share = (2 * size + 100) / max(rows.count(), 1)
+    return rows.where(place < share).orderBy(F.xxhash64(key)).limit(size)
