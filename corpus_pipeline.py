@@ -24,10 +24,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the lines that a source repeats and count `n_chars` anew. Every document stays."""
-    rows = docs.select("source", "text", F.struct(*docs.drop("text")).alias("others"))
-    cleaned = remove_boilerplate(rows, "source").select("text", "others.*")
-    cleaned = cleaned.withColumn("n_chars", F.length("text").cast("bigint"))
-    return cleaned.select([f"`{name}`" for name in docs.columns])
+    cleaned = remove_boilerplate(docs, "source", with_counts=False)
+    return cleaned.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
