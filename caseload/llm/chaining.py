@@ -39,6 +39,11 @@ class Matching:
     def flank(self) -> int:
         return self.min_words + self.seed_words
 
+    @property
+    def seed_spacing(self) -> int:
+        """The most words from one seed to the next."""
+        return self.seeded_run - self.seed_words + 1
+
 
 class Passage(NamedTuple):
     start: int

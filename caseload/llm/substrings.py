@@ -4,12 +4,14 @@
    passage in a million documents gives a million matches and not their square.
 2. A document's matches with each earlier one are chained.
 3. Each chain fetches the blocks of words around it from both documents, and is aligned.
+4. A passage put together from older fragments has only seeds that lead elsewhere. Stretches that
+   may be such are therefore also compared with each other, whole.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from caseload.llm.batches import (
     Batches,
     as_columns,
+    as_lists,
     as_rows,
     groups,
     map_batches,
@@ -28,7 +31,7 @@ from caseload.llm.batches import (
 )
 from caseload.llm.chaining import Matching, align, chains, cut_at_gaps
 from caseload.llm.tables import identified_texts
-from caseload.llm.words import Words
+from caseload.llm.words import Words, gram_hashes
 from caseload.operators.joins import lookup_join
 from caseload.operators.skew import by_key_size
 from caseload.storage import WorkFolder, materialize
@@ -39,16 +42,20 @@ PASSAGES = (
 )
 
 _BLOCK_WORDS = 64
+# In place of a chain's number, this marks the row that lists where a document's mosaics may begin.
+_MOSAIC = -1
 _CHAINS = "doc_id bigint, chain int, source_doc_id bigint, ours array<int>, theirs array<int>"
 
+# For each source document, where in it the seed at each of our places first occurs.
+_Anchors = dict[int, dict[int, int]]
+
 
 def find_repeated_passages(documents: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The passages that a document shares with one of smaller doc_id, as in `PASSAGES`.
 
     Offsets count words, from `start` up to `end`. Words lie between ASCII white space, with A-Z
-    lower-cased. Passages may overlap, and repeats within a single document are not sought. A
-    passage is compared with the first document that has each of its seeds, so it is missed only if
-    every seed occurs still earlier in a document that lacks the passage.
+    lower-cased. Passages may overlap, and repeats within a single document are not sought.
+    Exact repeats are always seeded; an edited one needs a seed that its edits have spared.
 
     Null and short texts have no passages. Rows without a doc_id are left out, rows that share one
     are taken for copies of one row, and other columns are ignored.
@@ -58,9 +65,12 @@ def find_repeated_passages(documents: DataFrame, matching: Matching = Matching()
         seeds = map_batches(texts, partial(_seeds, matching), "seed bigint, doc_id bigint, at int")
         anchors = _anchors(materialize(seeds, folder))
         ordered = anchors.repartition("doc_id").sortWithinPartitions(*anchors.columns)
-        chained = materialize(map_batches(ordered, partial(_chain_documents, matching), _CHAINS))
+        leads = materialize(map_batches(ordered, partial(_chain_documents, matching), _CHAINS))
+    chained = leads.where(F.col("chain") != _MOSAIC)
     with_words = chained.join(_excerpts(texts, chained, matching), ["doc_id", "chain"])
-    return map_batches(with_words, partial(_align_chains, matching), PASSAGES)
+    aligned = map_batches(with_words, partial(_align_chains, matching), PASSAGES)
+    mosaics = leads.where(F.col("chain") == _MOSAIC).select("doc_id", "ours")
+    return _outermost(aligned.union(_equal_windows(texts.join(mosaics, "doc_id"), matching)))
 
 
 def remove_repeated_passages(documents: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -88,19 +98,15 @@ def remove_repeated_passages(documents: DataFrame, matching: Matching = Matching
 
 
 def _seeds(matching: Matching, batches: Batches) -> Iterator:
-    spacing = matching.seeded_run - matching.seed_words + 1
     for batch in pieces(batches):
         words = Words(batch["text"])
         firsts, hashes = words.winnowed(matching.seed_words, matching.seeded_run)
         owners = words.owners[firsts]
-        places = firsts - words.bounds[owners]
-        # Where one word stutters, every k-mer ties for least; the usual spacing is enough there.
-        kept = starts_run(hashes) | (places % spacing == 0) | starts_run(owners)
-        yield hashes[kept].view(np.int64), batch["doc_id"].take(owners[kept]), places[kept]
+        yield hashes.view(np.int64), batch["doc_id"].take(owners), firsts - words.bounds[owners]
 
 
 def _anchors(seeds: DataFrame) -> DataFrame:
-    """Every occurrence of a seed beside its first one, if that is in another document."""
+    """Every later occurrence of a seed beside its first one."""
     first = F.min(F.struct("doc_id", "at"))
 
     def by_window(rows: DataFrame) -> DataFrame:
@@ -112,7 +118,7 @@ def _anchors(seeds: DataFrame) -> DataFrame:
 
     return (
         by_key_size(seeds, ["seed"], by_window, by_broadcast)
-        .where(F.col("doc_id") != F.col("first.doc_id"))
+        .where(F.struct("doc_id", "at") != F.col("first"))
         .select(
             "doc_id", F.col("first.doc_id").alias("source"), "at", F.col("first.at").alias("from")
         )
@@ -121,23 +127,100 @@ def _anchors(seeds: DataFrame) -> DataFrame:
 
 def _chain_documents(matching: Matching, batches: Batches) -> Iterator:
     """A document has at most one anchor for each of its own words."""
+
+    def leads(doc_id: int, rows: Batches) -> Iterator[tuple]:
+        by_source = defaultdict(dict)
+        for batch in rows:
+            for source, ours, theirs in zip(*(c.to_numpy().tolist() for c in batch.columns[1:])):
+                by_source[source][ours] = theirs
+        own_repeats = by_source.pop(doc_id, {})
+        if starts := _mosaic_starts(by_source, own_repeats, matching):
+            yield doc_id, _MOSAIC, None, starts, None
+        for number, chain in enumerate(_chains_by_source(by_source, matching)):
+            yield doc_id, number, *chain
+
+    return as_columns(lead for group in groups(batches, "doc_id") for lead in leads(*group))
+
+
+def _chains_by_source(by_source: _Anchors, matching: Matching) -> Iterator[tuple]:
     max_gap = 2 * matching.flank
+    for source, places in by_source.items():
+        # Where words stutter, a whole run of seeds leads to one place, and can join no chain.
+        anchors = [
+            (ours, theirs)
+            for (last, led_to), (ours, theirs) in pairwise([(0, None), *places.items()])
+            if theirs != led_to or ours - last > matching.seed_spacing
+        ]
+        for chain in chains(anchors, max_gap):
+            yield from ((source, *zip(*part)) for part in cut_at_gaps(chain, max_gap))
+
+
+def _mosaic_starts(by_source: _Anchors, own_repeats: Iterable[int], matching: Matching) -> list:
+    """Where `min_words` words begin whose seeds are all old, but not from one stretch of text."""
+    spacing, starts = matching.seed_spacing, set()
+    old = sorted([*own_repeats, *(ours for places in by_source.values() for ours in places)])
+    for first, last in _runs(old, spacing):
+        end = last + matching.seeded_run - matching.min_words + 1
+        starts.update(range(max(first - spacing + 1, 0), end))
+    for places in by_source.values() if starts else ():
+        for _, in_line in groupby(places.items(), lambda anchor: anchor[1] - anchor[0]):
+            for first, last in _runs([ours for ours, _ in in_line], spacing):
+                end = last + matching.seed_words - matching.min_words + 1
+                starts.difference_update(range(first, end))
+    return sorted(starts)
+
+
+def _runs(places: list[int], max_gap: int) -> Iterator[tuple[int, int]]:
+    """The first and last of every run of ascending places that lie close together."""
+    breaks = (n for n in range(1, len(places)) if places[n] - places[n - 1] > max_gap)
+    return ((places[start], places[end - 1]) for start, end in pairwise([0, *breaks, len(places)]))
+
+
+def _equal_windows(mosaics: DataFrame, matching: Matching) -> DataFrame:
+    """Each listed window of words that hashes like one in an earlier document, as a passage."""
+    size = matching.min_words
+    windows = map_batches(
+        mosaics, partial(_hash_windows, size), "window bigint, doc_id bigint, starts array<int>"
+    )
+    # Both uses of the windows read this one shuffle, so they are hashed once.
+    windows = windows.where("window IS NOT NULL AND doc_id IS NOT NULL").repartition("doc_id")
+    holder = F.struct("doc_id", F.array_min("starts").alias("start"))
+    firsts = (
+        windows.groupBy("window")
+        .agg(F.min(holder).alias("first"), F.count("*").alias("holders"))
+        .where(F.col("holders") > 1)
+    )
+    start, source_start = F.col("start"), F.col("first.start")
+    in_source = "first.doc_id", source_start, source_start + size
+    return (
+        windows.join(firsts, "window")
+        .where(F.col("doc_id") != F.col("first.doc_id"))
+        .withColumn("start", F.explode_outer("starts"))
+        .select("doc_id", start, start + size, *in_source, F.lit(0))
+    )
 
-    def chained(rows: Batches) -> Iterator[tuple]:
-        anchors = (
-            anchor
-            for batch in rows
-            for anchor in zip(*(column.to_numpy().tolist() for column in batch.columns[1:]))
-        )
-        for source, shared in groupby(anchors, itemgetter(0)):
-            distinct = {ours: theirs for _, ours, theirs in shared}
-            for chain in chains(list(distinct.items()), max_gap):
-                yield from ((source, *zip(*part)) for part in cut_at_gaps(chain, max_gap))
-
-    return as_columns(
-        (doc_id, number, *chain)
-        for doc_id, rows in groups(batches, "doc_id")
-        for number, chain in enumerate(chained(rows))
+
+def _hash_windows(size: int, batches: Batches) -> Iterator:
+    for batch in pieces(batches):
+        words, starts = Words(batch["text"]), batch["ours"].flatten().to_numpy()
+        owners = np.repeat(np.arange(len(batch)), batch["ours"].value_lengths())
+        fitting = starts + size <= words.counts[owners]
+        owners, starts = owners[fitting], starts[fitting]
+        hashes = gram_hashes(words.hashes, size)[words.bounds[owners] + starts].view(np.int64)
+        order = np.lexsort((hashes, owners))
+        firsts = np.flatnonzero(starts_run(owners[order]) | starts_run(hashes[order]))
+        places = as_lists(np.append(firsts, len(order)), starts[order])
+        yield hashes[order[firsts]], batch["doc_id"].take(owners[order[firsts]]), places
+
+
+def _outermost(passages: DataFrame) -> DataFrame:
+    """Drop the passages that lie within another one of their document."""
+    order = ["start", F.desc("end"), "edits", "source_doc_id", "source_start"]
+    earlier = Window.partitionBy("doc_id").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        passages.withColumn("covered", F.max("end").over(earlier))
+        .where(F.col("end") > F.coalesce("covered", F.lit(0)))
+        .drop("covered")
     )
 
 

@@ -1,10 +1,15 @@
+import random
+import re
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from caseload.llm.chaining import chains, edit_distance
 from caseload.llm.substrings import find_repeated_passages, remove_repeated_passages
+from caseload.storage import materialize
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clutter, words
+from tests.support import plan_of
 
 sequences = st.lists(st.integers(0, 2), max_size=12)
 
@@ -52,9 +57,7 @@ def test_exact_passages_are_found_to_the_word_from_fifty_words_on(spark, request
             rows.append((first + copy, " ".join(before + passage + after)))
             if copy and length >= 50:
                 expected.append((first + copy, copy * 13, copy * 13 + length, first, 0, length, 0))
-    found = set(find_repeated_passages(documents(spark, rows)).collect())
-    # A seed at a passage's edge may lead to another copy of it as well.
-    assert found >= set(expected) and {row[:3] for row in found} == {row[:3] for row in expected}
+    assert sorted(find_repeated_passages(documents(spark, rows)).collect()) == expected
 
 
 def test_edited_passage_is_found_whole_but_a_rewrite_is_not(spark):
@@ -88,6 +91,40 @@ def test_passage_is_found_although_its_middle_occurs_earlier(spark):
     assert find_repeated_passages(documents(spark, rows)).collect() == [(2, 0, 80, 1, 0, 80, 0)]
 
 
+def test_passage_is_found_although_every_part_of_it_occurs_earlier(spark):
+    passage = fresh(70, 0)
+    texts = [passage[:45], passage[25:], fresh(30, 1) + passage, [*passage, "end"]]
+    found = remove_repeated_passages(documents(spark, enumerate(map(" ".join, texts))))
+    assert found.where("n_removed > 0").collect() == [(3, " end", 70, [2])]
+
+
+def test_no_repeat_survives_in_a_patchwork_and_every_passage_is_true(spark):
+    chooser = random.Random(0)
+    patches = [fresh(chooser.randrange(5, 45), seed) for seed in range(12)]
+    patches += [fresh(period, 99 + period) * (40 // period) for period in (1, 2, 3, 7, 13)]
+    texts = [sum(chooser.choices(patches, k=chooser.randrange(8)), []) for _ in range(300)]
+    found = find_repeated_passages(documents(spark, enumerate(map(" ".join, texts)))).collect()
+
+    left = [list(text) for text in texts]
+    for row in found:
+        ours = texts[row.doc_id][row.start : row.end]
+        theirs = texts[row.source_doc_id][row.source_start : row.source_end]
+        assert row.source_doc_id < row.doc_id and len(ours) >= max(50, 5 * row.edits)
+        assert edit_distance(ours, theirs, row.edits) is not None
+        left[row.doc_id][row.start : row.end] = [None] * len(ours)
+    windows = [{tuple(text[n : n + 50]) for n in range(len(text) - 49)} for text in left]
+    whole = [window for own in windows for window in own if None not in window]
+    assert len(found) > 100 and len(whole) == len(set(whole))
+
+
+def test_texts_are_shuffled_once(spark, as_if_huge):
+    rows = materialize(documents(spark, [(n, "the " * 99 + prose(99, 0)) for n in range(3)]))
+    cut = remove_repeated_passages(rows)
+    cut.collect()
+    final_plan = plan_of(cut).split("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet \[doc_id#\w+,text#", final_plan)) == 1
+
+
 def test_odd_long_stuttering_and_repeated_rows(spark):
     long, stutter = prose(120_000, 0), "the " * 500
     untouched = [*enumerate(ODD_TEXTS), (20, long), (20, long), (30, stutter)]
