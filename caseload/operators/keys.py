@@ -15,7 +15,7 @@ KEYED_NAMES = schemas.columns(
 )
 
 
-def with_stable_keys(names: DataFrame, previous: DataFrame, work_folder: str) -> DataFrame:
+def with_stable_keys(names: DataFrame, previous: DataFrame) -> DataFrame:
     """The next `KEYED_NAMES`, from rows of a distinct `name` and its `member`.
 
     A member takes over a key that one of its names had, so it keeps its key when it is renamed.
@@ -35,7 +35,7 @@ def with_stable_keys(names: DataFrame, previous: DataFrame, work_folder: str) ->
     key = F.coalesce("key", F.monotonically_increasing_id() + first_free)
     members = names.select("member").distinct().join(inherited, "member", "left")
     # New keys depend on where rows lie, so they are stored before several names share them.
-    members = materialize(members.withColumn("key", key), work_folder)
+    members = materialize(members.withColumn("key", key))
     current = lookup_join(names, members, "member", "inner").withColumn("in_use", F.lit(True))
     gone = previous.join(current, ["name", "key"], "anti").withColumn("in_use", F.lit(False))
     return current.unionByName(gone.select(KEYED_NAMES.names))

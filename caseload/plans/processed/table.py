@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from caseload.sinks.catalog import Database
 from caseload.sinks.serving import ServingDatabase
 from caseload.sources.extracts import EXTRACTS, as_files
+from caseload.storage import scratch_space
 
 
 @dataclass(frozen=True)
@@ -52,8 +53,9 @@ class ProcessedTable:
         The serving database is fed from the stored table, so the rows are transformed once and
         both copies hold the same.
         """
-        rows = self.transform(*(sources[name] for name in self.inputs))
-        stored = database.overwrite(self.name, rows, merge_schema=self.merge_schema)
+        with scratch_space(database.spark):
+            rows = self.transform(*(sources[name] for name in self.inputs))
+            stored = database.overwrite(self.name, rows, merge_schema=self.merge_schema)
         if serving is None:
             return stored
         serving.publish(stored, self.serving_name)

@@ -17,7 +17,7 @@ from caseload.session import run_together
 from caseload.sinks.catalog import Database
 from caseload.sinks.partitioned import PartitionedTable
 from caseload.sources.tables import read_table
-from caseload.storage import WorkFolder, materialize
+from caseload.storage import materialize, scratch_space
 
 # Each input table with its fact table and its figure.
 FACTS = {
@@ -47,7 +47,7 @@ def store_model(inputs: Mapping[str, DataFrame], database: Database) -> None:
             day_number = F.replace("date", F.lit("-")).cast("bigint")
             members = keys = inputs["dim_date"].withColumn(key, day_number)
         else:
-            keyed = _keyed_names(_names(inputs, column), f"{database.location}/_keys/{column}", run)
+            keyed = _keyed_names(inputs, column, database, run)
             members = keyed.select("key", "member").distinct().toDF(key, column)
             keys = keyed.select("key", "name").toDF(key, column)
         unknown = spark.range(UNKNOWN_KEY, UNKNOWN_KEY + 1, numPartitions=1).toDF(key)
@@ -78,11 +78,14 @@ def _names(inputs: Mapping[str, DataFrame], column: str) -> DataFrame:
     return used.join(groups, "country", "full").select(F.col("country").alias("name"), member)
 
 
-def _keyed_names(names: DataFrame, path: str, run: Run) -> DataFrame:
-    registry = PartitionedTable(names.sparkSession, path, _KEYS_BY_LOAD, ["load_no"])
-    with WorkFolder(names.sparkSession, "keys") as work:
-        keyed = with_stable_keys(materialize(names, work), registry.read([run.number - 1]), work)
-        registry.write_partition(run.number, keyed)
+def _keyed_names(
+    inputs: Mapping[str, DataFrame], column: str, database: Database, run: Run
+) -> DataFrame:
+    path = f"{database.location}/_keys/{column}"
+    registry = PartitionedTable(database.spark, path, _KEYS_BY_LOAD, ["load_no"])
+    with scratch_space(database.spark):
+        names, previous = materialize(_names(inputs, column)), registry.read([run.number - 1])
+        registry.write_partition(run.number, with_stable_keys(names, previous))
     return registry.read([run.number]).where("in_use")
 
 

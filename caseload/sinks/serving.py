@@ -234,7 +234,7 @@ class ServingDatabase:
                 raise
 
     def _connect(self):
-        """A connection made the way Spark makes its own, with the same driver and login."""
+        """A connection made the way Spark makes its own, from the same options."""
         return self._dialect().createConnectionFactory(self._options("none")).apply(-1)
 
     def _options(self, table: str):

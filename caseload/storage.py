@@ -5,6 +5,9 @@ Paths go through Hadoop's file system layer, so any URI that the cluster can rea
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from urllib.parse import quote
 
 from pyarrow import fs
@@ -14,6 +17,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Hadoop's names for the stores that Arrow knows under another one.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_SCRATCH_FOLDER: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -40,10 +44,10 @@ def materialize(rows: DataFrame, parent: str | None = None) -> DataFrame:
     """Write `rows` to a new folder and read them back.
 
     This cuts the lineage in a way that outlives any executor, and lets the optimizer see the
-    true size of the rows.
+    true size of the rows. Without a `parent` or a `scratch_space`, the folder stays.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "rows", parent)
+    path = new_folder(spark, "rows", parent or _SCRATCH_FOLDER.get())
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -120,3 +124,14 @@ class WorkFolder:
 
     def __exit__(self, *_error) -> None:
         self.discard()
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Remove afterwards whatever this thread materializes in a block that stores its own result."""
+    with WorkFolder(spark, "scratch") as folder:
+        outer = _SCRATCH_FOLDER.set(folder)
+        try:
+            yield
+        finally:
+            _SCRATCH_FOLDER.reset(outer)

@@ -117,3 +117,12 @@ def test_run_resumes_until_it_is_closed(spark, tmp_path):
         resumed.once(step, lambda step=step: done.append(step))
     resumed.close()
     assert (done, resumed.number, Run(spark, str(tmp_path)).number) == (["a", "b"], 1, 2)
+
+
+def test_scratch_space_removes_only_what_was_materialized_in_it(spark):
+    before = storage.materialize(spark.range(1))
+    with storage.scratch_space(spark):
+        inside = storage.materialize(spark.range(1))
+    after = storage.materialize(spark.range(1))
+    left = [storage.exists(spark, rows.inputFiles()[0]) for rows in (before, inside, after)]
+    assert left == [True, False, True]
