@@ -105,10 +105,13 @@ def _changes(updates: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
 def _changes_in_blocks(updates: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     block_keys = [*keys, "_block"]
+    tasks = int(updates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     in_blocks = (
         updates.distinct()
-        .repartitionByRange(*keys, *VERSION_ORDER)
+        .repartitionByRange(tasks, *keys, *VERSION_ORDER)
         .withColumn("_block", F.spark_partition_id())
+        # Left to itself, the window would place the blocks by hash, and several could meet.
+        .repartitionById(tasks, "_block")
     )
     # Range borders come from a sample, so the blocks are stored before they are used twice.
     changes = materialize(_changes(in_blocks, block_keys, value))

@@ -95,11 +95,9 @@ def _rows_by_country(reports: Mapping[str, DataFrame]) -> DataFrame:
 
 def unmatched_countries(reports: Mapping[str, DataFrame], lookup: DataFrame) -> DataFrame:
     """Per dataset, the names that the lookup lacks, with their rows and share of the dataset."""
-    rows = _rows_by_country(reports)
-    totals = rows.groupBy("dataset").agg(F.count("*").alias("all_rows"))
-    unmatched = _counted(rows, "dataset", "country").join(
-        lookup.select("country").distinct(), "country", "anti"
-    )
+    counts = materialize(_counted(_rows_by_country(reports), "dataset", "country"))
+    totals = counts.groupBy("dataset").agg(F.sum("row_count").alias("all_rows"))
+    unmatched = counts.join(lookup.select("country").distinct(), "country", "anti")
     row_share = F.col("row_count") / F.col("all_rows")
     # The totals have one row per dataset.
     return unmatched.join(F.broadcast(totals), "dataset").select(

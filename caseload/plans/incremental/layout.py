@@ -16,7 +16,7 @@ def store_by_month(cases: DataFrame, target: str) -> DataFrame:
     """Store every report under its month, or 'unknown' without a valid date; returns the table."""
     rows = cases.withColumn("report_month", written_month_partition("date"))
     table = PartitionedTable(cases.sparkSession, target, rows.schema, ["report_month"])
-    table.overwrite(rows)
+    table.overwrite(table.clustered(rows))
     return table.read()
 
 

@@ -33,7 +33,7 @@ class HospitalReports:
         self.table = PartitionedTable(spark, path, MONTHLY_REPORTS, ["report_month"])
 
     def load(self, hospital: DataFrame) -> None:
-        self.table.overwrite(_with_month(hospital))
+        self.table.overwrite(self.table.clustered(_with_month(hospital)))
 
     def restate(self, updates: DataFrame) -> DataFrame:
         """Replace the rows of every updated figure by the newest of its dated `updates`.

@@ -83,7 +83,7 @@ class CaseReports:
 
     def load(self, cases: DataFrame, loaded_at: datetime | str) -> None:
         """Replace the table by a full extract."""
-        self.table.overwrite(initial_rows(cases, loaded_at))
+        self.table.overwrite(self.table.clustered(initial_rows(cases, loaded_at)))
 
     def merge(self, updates: DataFrame) -> None:
         """Insert or replace figures. Batches may come in any order and any number of times."""
