@@ -14,7 +14,7 @@ from caseload.llm.packing import pack_documents
 from caseload.llm.queries import PACKED_END_ID, learn_quality
 from caseload.llm.simhash import drop_near_duplicates
 from caseload.llm.tables import read_corpus_table
-from caseload.storage import WorkFolder, materialize
+from caseload.storage import materialize, scratch_space, shared_root
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take a data folder's documents through all stages, storing each result as Parquet."""
     docs = read_corpus_table(spark, data_dir, "documents")
     *cleaning, (_, pack) = STAGES
-    with WorkFolder(spark, "corpus") as folder:
+    with scratch_space(spark):
         for _, stage in cleaning:
-            docs = materialize(stage(spark, docs, data_dir), folder)
-        return materialize(pack(spark, docs, data_dir))
+            docs = materialize(stage(spark, docs, data_dir))
+        return materialize(pack(spark, docs, data_dir), shared_root(spark))
