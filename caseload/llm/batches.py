@@ -34,11 +34,14 @@ def map_batches(
     return rows.mapInArrow(as_batches, spark_schema)
 
 
-def as_rows(batches: Batches, rows_at_once: int = 100) -> Iterator[dict]:
+def sliced(batches: Batches, max_rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most `max_rows`."""
+    return (batch.slice(at, max_rows) for batch in batches for at in range(0, len(batch), max_rows))
+
+
+def as_rows(batches: Batches) -> Iterator[dict]:
     """Each row as a dict, with only a few of them converted at any time."""
-    for batch in batches:
-        for start in range(0, len(batch), rows_at_once):
-            yield from batch.slice(start, rows_at_once).to_pylist()
+    return (row for batch in sliced(batches, 100) for row in batch.to_pylist())
 
 
 def as_columns(rows: Iterable[tuple], rows_per_batch: int = 2000) -> Iterator[list[tuple]]:

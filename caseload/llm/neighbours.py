@@ -25,6 +25,7 @@ from caseload.llm.batches import (
     map_batches,
     offsets_of,
     ranges,
+    sliced,
     starts_run,
 )
 from caseload.llm.centroids import CentroidGraph, balanced_centroids, squared_distances
@@ -33,6 +34,7 @@ from caseload.storage import materialize
 
 _SAMPLE_PER_LIST = 32
 _POSTING_WIDTH = 16
+_VECTORS_AT_ONCE = 1000
 _SCORES_AT_ONCE = 1 << 20
 _MERGE_BYTES = 1 << 24
 _FOUND = "query_id bigint, found array<struct<negated double, vec_id bigint>>"
@@ -48,7 +50,7 @@ class Indexing:
     There is a list for every `list_size` vectors, up to `max_lists`. Centroids are fitted on 32
     vectors per list, which bounds the sample; every vector is then posted. It goes to at most
     `replicas` lists, whose squared distance is within `closure_ratio` of its nearest. One step of
-    a search compares at most about `block_rows` postings with as many queries; longer lists are
+    a search compares at most about `block_bytes` of postings with as many queries; longer lists are
     split, never cut. The index answers for up to `max_neighbours` neighbours.
     """
 
@@ -56,7 +58,7 @@ class Indexing:
     max_lists: int = 8192
     replicas: int = 4
     closure_ratio: float = 1.2
-    block_rows: int = 4096
+    block_bytes: int = 1 << 24
     max_neighbours: int = 100
 
 
@@ -150,10 +152,8 @@ class PostingIndex:
 
     def _in_blocks(self, probes: DataFrame) -> DataFrame:
         """Cut each list's postings and its queries into parts, with a block per pair of parts."""
-        parts, lanes = (
-            -(-counts // self.indexing.block_rows)
-            for counts in (self.list_sizes, self._count_by_list(probes))
-        )
+        rows = max(self.indexing.block_bytes // (8 * self._router.value.dimensions), 1)
+        parts, lanes = (-(-n // rows) for n in (self.list_sizes, self._count_by_list(probes)))
         grid = pa.table(
             [np.arange(len(parts)), offsets_of(parts * lanes)[:-1], parts, lanes],
             ["list", "first", "parts", "lanes"],
@@ -222,7 +222,7 @@ def _with_lists(rows: DataFrame, choose: Callable[[pa.ListArray], tuple]) -> Dat
     """Add `lists`, where `choose(vectors)` gives candidate lists and which of them are taken."""
 
     def add(batches: Batches) -> Iterator:
-        for batch in batches:
+        for batch in sliced(batches, _VECTORS_AT_ONCE):
             lists, taken = choose(batch["embedding"])
             yield *batch.columns, as_lists(offsets_of(taken.sum(axis=1)), lists[taken])
 
@@ -251,10 +251,12 @@ def _select_lists(
     """The lists within the ratio, and further ones until one alone could fill the result."""
     points = router.value.place_queries(vectors)
     lists, distances = router.value.graph.search(points, probing.width)
-    if not ample[lists].any(axis=1).all():
-        lists, distances = router.value.graph.search(points, len(ample))
-    ample_before = np.cumsum(ample[lists], axis=1) - ample[lists]
-    return lists, (_relative(distances) <= probing.ratio) | (ample_before == 0)
+    within = _relative(distances) <= probing.ratio
+    last_resort = np.flatnonzero(ample)[:1] if ample.any() else np.arange(len(ample))
+    lists = np.hstack([lists, np.tile(last_resort, (len(lists), 1))])
+    taken = np.cumsum(ample[lists], axis=1) == ample[lists]
+    taken[:, : within.shape[1]] |= within
+    return lists, taken
 
 
 def _scan_blocks(dimensions: int, count: int, batches: Batches) -> Iterator:

@@ -168,14 +168,14 @@ def _page_record(
     http_head = b"HTTP/1.1 200 OK\r\n" + _field_lines(http_fields) + b"\r\n"
     if not response:
         return _record(fields, http_head + payload)
-    reference = {
+    refers_to = {
         "WARC-Profile": _REVISIT_PROFILE,
         "WARC-Refers-To": _record_id(response["page_id"], digest),
         "WARC-Refers-To-Target-URI": _target_uri(response["url"]),
         "WARC-Refers-To-Date": date,
         "WARC-Refers-To-Page-ID": response["page_id"],
     }
-    return _record(fields | reference, http_head)
+    return _record(fields | refers_to, http_head)
 
 
 def _info_record(name: str, date: str) -> bytes:

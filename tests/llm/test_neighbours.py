@@ -50,7 +50,7 @@ def test_recall_against_brute_force(spark, shape):
 def test_split_lists_copies_and_ties_give_exact_results(spark):
     points = np.random.default_rng(1).integers(1, 4, size=(600, 3)).tolist()
     vectors = {n: [3, 3, 3] if n % 3 == 0 else point for n, point in enumerate(points)}
-    indexing = Indexing(list_size=40, block_rows=8, max_neighbours=5)
+    indexing = Indexing(list_size=40, block_bytes=200, max_neighbours=5)
     rows = frame(spark, SCHEMA, [*vectors.items()] * 2)
     assert search(rows, indexing, 5, Probing(99, math.inf))[2] == brute_force(vectors, 5)
 
