@@ -1,9 +1,9 @@
 """Finding the keys that hold too many rows for one task, and treating them apart."""
 
+import json
 import math
 from collections.abc import Callable, Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,8 +47,9 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], total: int | None = None) ->
 
 def with_ways(rows: DataFrame, keys: Sequence[str], hot: Mapping[int, int]) -> DataFrame:
     """Add `_ways` from the result of `hot_keys`; it is 1 for an ordinary key."""
-    listed = rows.sparkSession.createDataFrame(
-        pa.table({"_hash": pa.array(hot, pa.int64()), "_ways": pa.array(hot.values(), pa.int32())})
+    entries = json.dumps([{"_hash": key, "_ways": ways} for key, ways in hot.items()])
+    listed = rows.sparkSession.range(0, 1, numPartitions=1).select(
+        F.inline(F.from_json(F.lit(entries), "array<struct<_hash bigint, _ways int>>"))
     )
     return (
         rows.join(F.broadcast(listed), F.xxhash64(*keys) == F.col("_hash"), "left")
