@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from caseload.llm.batches import TEXT_BYTES_PER_PIECE, Batches, as_columns, as_rows, map_batches
 from caseload.llm.tokenizer import shared_encoder
+from caseload.operators.skew import by_key_size
 
 TURN, SAYS, END = "<|turn|>", "<|says|>", "<|end|>\n"
 
@@ -98,8 +99,7 @@ def format_conversations(
     by content, and repeated rows are all kept. Other columns are ignored; no rows give no rows.
     """
     encoder = shared_encoder(turns.sparkSession, tokenizer_path)
-    ordered = _in_order(turns, chat_format, "conv_id", "block")
-    return map_batches(ordered, partial(_format, chat_format, encoder), FORMATTED)
+    return _formatted(turns, chat_format, encoder, "conv_id", "block")
 
 
 def read_back(formatted: DataFrame) -> DataFrame:
@@ -118,11 +118,16 @@ def read_back(formatted: DataFrame) -> DataFrame:
 def format_and_read_back(
     turns: DataFrame, chat_format: ChatFormat = ChatFormat(), tokenizer_path: str | None = None
 ) -> DataFrame:
-    """`read_back` of `format_conversations`, with one shuffle for both."""
+    """`read_back` of `format_conversations`, in one shuffle for all but oversized conversations."""
     encoder = shared_encoder(turns.sparkSession, tokenizer_path)
-    ordered = _in_order(turns, chat_format, "conv_id")
-    formatted = map_batches(ordered, partial(_format, chat_format, encoder), FORMATTED)
-    return map_batches(formatted, _summarize, SUMMARY)
+    return by_key_size(
+        turns,
+        ["conv_id"],
+        ordinary=lambda rows: map_batches(
+            _formatted(rows, chat_format, encoder, "conv_id"), _summarize, SUMMARY
+        ),
+        oversized=lambda rows: read_back(format_conversations(rows, chat_format, tokenizer_path)),
+    )
 
 
 class _Flattener:
@@ -192,13 +197,16 @@ def _size(part: Mapping, field: str) -> float:
     return value if 0 < value < 2**31 else 0
 
 
-def _in_order(turns: DataFrame, chat_format: ChatFormat, *dealt_by: str) -> DataFrame:
+def _formatted(
+    turns: DataFrame, chat_format: ChatFormat, encoder: Broadcast, *dealt_by: str
+) -> DataFrame:
     block = F.floor(F.col("turn") / chat_format.block_turns).alias("block")
-    return (
+    ordered = (
         turns.select(F.col("conv_id").cast("bigint"), block, "turn", "role", "parts")
         .repartition(*dealt_by)
         .sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", "parts")
     )
+    return map_batches(ordered, partial(_format, chat_format, encoder), FORMATTED)
 
 
 def _segments(chat_format: ChatFormat, batches: Batches) -> Iterator[tuple[tuple, _Flattener]]:

@@ -70,7 +70,7 @@ def test_odd_conversations_are_read_back_exactly(spark):
     assert bag(format_and_read_back(rows)) == bag(found)
 
 
-def test_a_huge_conversation_is_formatted_in_bounded_rows(spark):
+def test_a_huge_conversation_is_formatted_in_bounded_rows(spark, as_if_huge):
     spoken = [("assistant" if n % 2 else "user", prose(10, n)) for n in range(600)]
     turns = [(1, n, role, said(text)) for n, (role, text) in enumerate(spoken)]
     chat_format = ChatFormat(block_turns=50, segment_chars=1000)
@@ -79,6 +79,7 @@ def test_a_huge_conversation_is_formatted_in_bounded_rows(spark):
     assert len({row.block for row in rows}) == 12 and max(len(row.text) for row in rows) < 1100
     (summary,) = read_back(formatted).collect()
     assert summary[:6] == (*digests(1, spoken), sum(len(row.text) for row in rows))
+    assert format_and_read_back(frame(spark, SCHEMA, turns), chat_format).collect() == [summary]
 
 
 def test_no_turns_give_no_rows(spark):
