@@ -4,14 +4,13 @@
    passage in a million documents gives a million matches and not their square.
 2. A document's matches with each earlier one are chained.
 3. Each chain fetches the blocks of words around it from both documents, and is aligned.
-4. A passage put together from older fragments has only seeds that lead elsewhere. Stretches that
-   may be such are therefore also compared with each other, whole.
+4. Stretches whose seeds all lead elsewhere are also compared with each other; see `mosaics`.
 """
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,19 +18,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caseload.llm.batches import (
-    Batches,
-    as_columns,
-    as_lists,
-    as_rows,
-    groups,
-    map_batches,
-    pieces,
-    starts_run,
-)
+from caseload.llm.batches import Batches, as_columns, as_rows, groups, map_batches, pieces
 from caseload.llm.chaining import Matching, align, chains, cut_at_gaps
+from caseload.llm.mosaics import Anchors, equal_windows, mosaic_starts
 from caseload.llm.tables import identified_texts
-from caseload.llm.words import Words, gram_hashes
+from caseload.llm.words import Words
 from caseload.operators.joins import lookup_join
 from caseload.operators.skew import by_key_size
 from caseload.storage import WorkFolder, materialize
@@ -46,9 +37,6 @@ _BLOCK_WORDS = 64
 _MOSAIC = -1
 _CHAINS = "doc_id bigint, chain int, source_doc_id bigint, ours array<int>, theirs array<int>"
 
-# For each source document, where in it the seed at each of our places first occurs.
-_Anchors = dict[int, dict[int, int]]
-
 
 def find_repeated_passages(documents: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The passages that a document shares with one of smaller doc_id, as in `PASSAGES`.
@@ -69,8 +57,8 @@ def find_repeated_passages(documents: DataFrame, matching: Matching = Matching()
     chained = leads.where(F.col("chain") != _MOSAIC)
     with_words = chained.join(_excerpts(texts, chained, matching), ["doc_id", "chain"])
     aligned = map_batches(with_words, partial(_align_chains, matching), PASSAGES)
-    mosaics = leads.where(F.col("chain") == _MOSAIC).select("doc_id", "ours")
-    return _outermost(aligned.union(_equal_windows(texts.join(mosaics, "doc_id"), matching)))
+    mosaics = leads.where(F.col("chain") == _MOSAIC).select("doc_id", F.col("ours").alias("starts"))
+    return _outermost(aligned.union(equal_windows(texts.join(mosaics, "doc_id"), matching)))
 
 
 def remove_repeated_passages(documents: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -134,7 +122,7 @@ def _chain_documents(matching: Matching, batches: Batches) -> Iterator:
             for source, ours, theirs in zip(*(c.to_numpy().tolist() for c in batch.columns[1:])):
                 by_source[source][ours] = theirs
         own_repeats = by_source.pop(doc_id, {})
-        if starts := _mosaic_starts(by_source, own_repeats, matching):
+        if starts := mosaic_starts(by_source, own_repeats, matching):
             yield doc_id, _MOSAIC, None, starts, None
         for number, chain in enumerate(_chains_by_source(by_source, matching)):
             yield doc_id, number, *chain
@@ -142,7 +130,7 @@ def _chain_documents(matching: Matching, batches: Batches) -> Iterator:
     return as_columns(lead for group in groups(batches, "doc_id") for lead in leads(*group))
 
 
-def _chains_by_source(by_source: _Anchors, matching: Matching) -> Iterator[tuple]:
+def _chains_by_source(by_source: Anchors, matching: Matching) -> Iterator[tuple]:
     max_gap = 2 * matching.flank
     for source, places in by_source.items():
         # Where words stutter, a whole run of seeds leads to one place, and can join no chain.
@@ -155,64 +143,6 @@ def _chains_by_source(by_source: _Anchors, matching: Matching) -> Iterator[tuple
             yield from ((source, *zip(*part)) for part in cut_at_gaps(chain, max_gap))
 
 
-def _mosaic_starts(by_source: _Anchors, own_repeats: Iterable[int], matching: Matching) -> list:
-    """Where `min_words` words begin whose seeds are all old, but not from one stretch of text."""
-    spacing, starts = matching.seed_spacing, set()
-    old = sorted([*own_repeats, *(ours for places in by_source.values() for ours in places)])
-    for first, last in _runs(old, spacing):
-        end = last + matching.seeded_run - matching.min_words + 1
-        starts.update(range(max(first - spacing + 1, 0), end))
-    for places in by_source.values() if starts else ():
-        for _, in_line in groupby(places.items(), lambda anchor: anchor[1] - anchor[0]):
-            for first, last in _runs([ours for ours, _ in in_line], spacing):
-                end = last + matching.seed_words - matching.min_words + 1
-                starts.difference_update(range(first, end))
-    return sorted(starts)
-
-
-def _runs(places: list[int], max_gap: int) -> Iterator[tuple[int, int]]:
-    """The first and last of every run of ascending places that lie close together."""
-    breaks = (n for n in range(1, len(places)) if places[n] - places[n - 1] > max_gap)
-    return ((places[start], places[end - 1]) for start, end in pairwise([0, *breaks, len(places)]))
-
-
-def _equal_windows(mosaics: DataFrame, matching: Matching) -> DataFrame:
-    """Each listed window of words that hashes like one in an earlier document, as a passage."""
-    size = matching.min_words
-    windows = map_batches(
-        mosaics, partial(_hash_windows, size), "window bigint, doc_id bigint, starts array<int>"
-    )
-    # Both uses of the windows read this one shuffle, so they are hashed once.
-    windows = windows.where("window IS NOT NULL AND doc_id IS NOT NULL").repartition("doc_id")
-    holder = F.struct("doc_id", F.array_min("starts").alias("start"))
-    firsts = (
-        windows.groupBy("window")
-        .agg(F.min(holder).alias("first"), F.count("*").alias("holders"))
-        .where(F.col("holders") > 1)
-    )
-    start, source_start = F.col("start"), F.col("first.start")
-    in_source = "first.doc_id", source_start, source_start + size
-    return (
-        windows.join(firsts, "window")
-        .where(F.col("doc_id") != F.col("first.doc_id"))
-        .withColumn("start", F.explode_outer("starts"))
-        .select("doc_id", start, start + size, *in_source, F.lit(0))
-    )
-
-
-def _hash_windows(size: int, batches: Batches) -> Iterator:
-    for batch in pieces(batches):
-        words, starts = Words(batch["text"]), batch["ours"].flatten().to_numpy()
-        owners = np.repeat(np.arange(len(batch)), batch["ours"].value_lengths())
-        fitting = starts + size <= words.counts[owners]
-        owners, starts = owners[fitting], starts[fitting]
-        hashes = gram_hashes(words.hashes, size)[words.bounds[owners] + starts].view(np.int64)
-        order = np.lexsort((hashes, owners))
-        firsts = np.flatnonzero(starts_run(owners[order]) | starts_run(hashes[order]))
-        places = as_lists(np.append(firsts, len(order)), starts[order])
-        yield hashes[order[firsts]], batch["doc_id"].take(owners[order[firsts]]), places
-
-
 def _outermost(passages: DataFrame) -> DataFrame:
     """Drop the passages that lie within another one of their document."""
     order = ["start", F.desc("end"), "edits", "source_doc_id", "source_start"]
