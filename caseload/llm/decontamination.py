@@ -1,18 +1,18 @@
 """Finding benchmark text in training documents by winnowing.
 
 Both sides keep the least k-gram of every window of words, so any shared window leaves the same
-fingerprint on both. Fingerprints are joined, and each hit is extended word by word through the
-context that it carries. Hashes only propose: the words themselves decide, so results are exact.
+fingerprint on both. Fingerprints are joined, and each hit is extended to the few whole windows
+around it. Hashes only propose: the words themselves decide, so results are exact. A hit meets
+the items only once it is extended, so a stock phrase does not pair each document with each item.
 """
 
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseload.llm.batches import Batches, as_lists, map_batches, offsets_of, pieces
@@ -22,9 +22,8 @@ from caseload.operators.joins import lookup_join
 from caseload.storage import materialize
 
 _LETTERS_AND_DIGITS = alphabet(byte for byte in range(128) if not chr(byte).isalnum())
-_PRINT_FIELDS = ("fingerprint", "window", "position", "before", "gram", "after")
-_PRINT = "fingerprint bigint, window int, position bigint, before string, gram string, after string"
-_JOIN_KEYS = ("fingerprint", "window", "gram")
+_PRINT_FIELDS = ("fingerprint", "window", "position", "context")
+_PRINT = "fingerprint bigint, window int, position bigint, context string"
 # The filter that holds back hopeless fingerprints never grows beyond 32 MB.
 _MAX_FILTER_WORDS = 1 << 22
 _FILTER_SHIFTS = (0, 6, 12)
@@ -76,22 +75,20 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options: int
     return lookup_join(rows.dropna(subset="doc_id"), leaks, "doc_id", "anti").select("row.*")
 
 
-def _gram_words(window: int | Column) -> int | Column:
+def _gram_words(window: int) -> int:
     """Long enough to be rare, yet leaving a window several grams to choose from."""
-    half = window // 2 if isinstance(window, int) else F.shiftright(window, 1)
-    return half + 1
+    return window // 2 + 1
 
 
 def _with_context(words: Words, window: int, firsts: np.ndarray, hashes: np.ndarray) -> list:
     """The `_PRINT_FIELDS` of chosen grams, with all words that a window around each can reach."""
-    owners, ends = words.owners[firsts], firsts + _gram_words(window)
-    text_starts, text_ends = words.bounds[owners], words.bounds[owners + 1]
-    lows, highs = np.maximum(ends - window, text_starts), np.minimum(firsts + window, text_ends)
+    text_starts, text_ends = (words.bounds[words.owners[firsts] + end] for end in (0, 1))
+    lows = np.maximum(firsts + _gram_words(window) - window, text_starts)
     return [
         pa.array(hashes.view(np.int64)),
         pa.array(np.full(len(firsts), window, np.int32)),
-        pa.array(firsts - text_starts),
-        *(pa.array(words.joined(*cut), "string") for cut in pairwise([lows, firsts, ends, highs])),
+        pa.array(lows - text_starts),
+        pa.array(words.joined(lows, np.minimum(firsts + window, text_ends)), pa.string()),
     ]
 
 
@@ -138,29 +135,28 @@ def _may_be_known(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return np.all([words >> (hashes >> shift & 63) & 1 for shift in _FILTER_SHIFTS], axis=0)
 
 
-def _extended_hits(prints: DataFrame, items: DataFrame) -> DataFrame:
-    """The stretches of at least a window on which a document and an item agree."""
-
-    def agreeing(side: str) -> Column:
-        ours, theirs = (F.split(name, " ") for name in (side, f"lookup_{side}"))
-        if side == "before":
-            ours, theirs = F.reverse(ours), F.reverse(theirs)
-        same = F.zip_with(ours, theirs, lambda one, other: one.eqNullSafe(other) & (one != ""))
-        return F.array_position(F.array_append(same, False), False) - 1
+def _windows_around(prints: DataFrame) -> DataFrame:
+    """Each whole window that holds a fingerprint's gram, as its `words` and their `shift`."""
+    context, size = F.split("context", " "), F.col("window")
+    return prints.withColumn(
+        "shift", F.explode(F.sequence(F.lit(0), F.size(context) - size))
+    ).withColumn("words", F.array_join(F.slice(context, F.col("shift") + 1, size), " "))
 
-    start = F.col("position") - agreeing("before")
-    end = F.col("position") + _gram_words(F.col("window")) + agreeing("after")
-    return (
-        lookup_join(prints, items, _JOIN_KEYS, "inner")
-        .select("doc_id", "item_id", "window", start.alias("start"), end.alias("end"))
-        .where(F.col("end") - F.col("start") >= F.col("window"))
-    )
 
-
-def _hits_by_document(stretches: DataFrame) -> DataFrame:
-    """Merge stretches. A document has a few distinct ones per word at most, whatever the items."""
-    distinct = F.collect_set(F.struct("start", "end"))
-    covered = F.flatten(F.transform(distinct, lambda one: F.sequence(one.start, one.end - 1)))
+def _extended_hits(prints: DataFrame, items: DataFrame) -> DataFrame:
+    """The occurrences of the items' windows, each with all `item_ids` that have it."""
+    hits = lookup_join(prints, items.select("fingerprint").distinct(), "fingerprint", "semi")
+    wanted = _windows_around(items).groupBy("words").agg(F.collect_set("item_id").alias("item_ids"))
+    start = F.col("position") + F.col("shift")
+    extended = _windows_around(hits).select("doc_id", "words", "window", start.alias("start"))
+    return lookup_join(extended, materialize(wanted), "words", "inner", costly_facts=True)
+
+
+def _hits_by_document(occurrences: DataFrame) -> DataFrame:
+    """Merge occurrences. At most one of each length begins at a word, whatever the items."""
+    distinct = F.collect_set(F.struct("start", "window"))
+    covered = F.transform(distinct, lambda one: F.sequence(one.start, one.start + one.window - 1))
+    united = {"hit": covered, "item_ids": F.collect_set("item_ids")}
     hit = F.col("hit")
     starts = F.filter(hit, lambda word, n: ~F.get(hit, n - 1).eqNullSafe(word - 1))
     lasts = F.filter(hit, lambda word, n: ~F.get(hit, n + 1).eqNullSafe(word + 1))
@@ -168,11 +164,8 @@ def _hits_by_document(stretches: DataFrame) -> DataFrame:
         starts, lasts, lambda start, last: F.struct(start.alias("start"), (last + 1).alias("end"))
     )
     return (
-        stretches.groupBy("doc_id")
-        .agg(
-            F.sort_array(F.array_distinct(covered)).alias("hit"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-        )
+        occurrences.groupBy("doc_id")
+        .agg(*(F.sort_array(F.array_distinct(F.flatten(united[n]))).alias(n) for n in united))
         .select(
             "doc_id", F.size(hit).cast("bigint").alias("n_hit"), "item_ids", spans.alias("spans")
         )
