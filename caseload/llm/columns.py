@@ -1,9 +1,17 @@
 """Column expressions that several corpus operators share."""
 
+import json
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def number_table(numbers: Iterable[int]) -> Column:
+    """A constant array of whole numbers that is a single node of the plan, however long it is."""
+    return F.from_json(F.lit(json.dumps(list(numbers))), "array<bigint>")
+
+
 def count_up_to(ascending: Column, value: Column) -> Column:
     """How many elements of a sorted array are at most `value`, by binary search."""
     powers = F.sequence(F.length(F.bin(F.array_size(ascending))) - 1, F.lit(0), F.lit(-1))

@@ -16,14 +16,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseload.llm.batches import Batches, as_lists, map_batches, offsets_of, pieces, ranges
+from caseload.llm.columns import number_table
 from caseload.llm.tables import identified_texts
 from caseload.llm.tokenizer import checksums, shared_encoder
 from caseload.storage import materialize
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
-# The pieces of one length are numbered in this many lots, so that no length fills a task.
-_LOTS = 1024
+# The pieces of one length are numbered in lots, so that no length, however common, fills a task.
+_FEWEST_LOTS = 64
+_TOKENS_PER_LOT = 1 << 24
 
 
 def pack_documents(
@@ -141,9 +143,12 @@ def _slot_runs(counts: Mapping[int, int], capacity: int) -> np.ndarray:
     return np.array(sorted(runs), np.int64).reshape(-1, 5)
 
 
-def _ranked_within_length(rows: DataFrame) -> DataFrame:
+def _ranked_within_length(rows: DataFrame, counts: Mapping[int, int]) -> DataFrame:
     """Add `rank`, which numbers the pieces of each length from 0."""
-    rows = rows.withColumn("lot", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(_LOTS)))
+    tokens = (length * counts.get(length, 0) for length in range(max(counts, default=0) + 1))
+    lots_by_length = number_table(max(total // _TOKENS_PER_LOT, _FEWEST_LOTS) for total in tokens)
+    lot = F.pmod(F.xxhash64("doc_id", "piece"), lots_by_length[F.col("length")])
+    rows = rows.withColumn("lot", lot)
     so_far = F.sum("count").over(Window.partitionBy("length").orderBy("lot"))
     lots = rows.groupBy("length", "lot").count()
     lots = lots.select("length", "lot", (so_far - F.col("count")).alias("before"))
@@ -173,7 +178,7 @@ def _place(rows: DataFrame, capacity: int) -> DataFrame:
 
     described = rows.drop("token_ids").columns
     return (
-        _ranked_within_length(rows)
+        _ranked_within_length(rows, counts)
         .withColumn("slot", slot("length", "rank"))
         .select(*described, "slot.*", *rows.columns[len(described) :])
     )

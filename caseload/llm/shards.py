@@ -5,7 +5,6 @@ sees. The files of the attempts that Spark accepts are then renamed into `<folde
 `<folder>/manifest`, which lists them, comes last. Readers go by the manifest alone.
 """
 
-import json
 import math
 import uuid
 from collections.abc import Callable, Iterable
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 
 from caseload import storage
 from caseload.llm.batches import Batches
-from caseload.llm.columns import count_up_to
+from caseload.llm.columns import count_up_to, number_table
 from caseload.session import make_importable
 
 # A small input is cut finely enough to keep some cores busy, and a large one by the largest size.
@@ -51,9 +50,8 @@ def shard_borders(sizes: DataFrame) -> list[int]:
 
 def range_sorted(rows: DataFrame, key: str, borders: list[int], *ties: Column | str) -> DataFrame:
     """Add `shard`, and give each range of keys a task of its own, in the order of `key`."""
-    literal = F.from_json(F.lit(json.dumps(borders)), "array<bigint>")
     return (
-        rows.withColumn("shard", count_up_to(literal, F.col(key)))
+        rows.withColumn("shard", count_up_to(number_table(borders), F.col(key)))
         .repartitionById(len(borders) + 1, "shard")
         .sortWithinPartitions(key, *ties)
     )
