@@ -105,7 +105,7 @@ def _anchors(seeds: DataFrame) -> DataFrame:
         return rows.join(F.broadcast(rows.groupBy("seed").agg(first.alias("first"))), "seed")
 
     return (
-        by_key_size(seeds, ["seed"], by_window, by_broadcast)
+        by_key_size(seeds, ["seed"], by_window, by_broadcast, total=seeds.count())
         .where(F.struct("doc_id", "at") != F.col("first"))
         .select(
             "doc_id", F.col("first.doc_id").alias("source"), "at", F.col("first.at").alias("from")
