@@ -2,8 +2,10 @@
 
 import os
 import zlib
+from array import array
+from collections.abc import Collection, Iterator
 from functools import cached_property
-from itertools import chain, pairwise
+from itertools import chain, filterfalse, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -90,26 +92,31 @@ class TextEncoder:
         """The packed ids of distinct words, from memory where possible."""
         remembered = self._remembered
         encoded = list(map(remembered.get, words))
-        unknown = [place for place, ids in enumerate(encoded) if ids is None]
-        for start in range(0, len(unknown), _WORDS_PER_SEQUENCE):
-            places = unknown[start : start + _WORDS_PER_SEQUENCE]
-            for place, ids in zip(places, self._encode_each([words[at] for at in places])):
-                encoded[place] = ids
-                if len(words[place]) <= _MAX_REMEMBERED_BYTES:
-                    remembered[words[place]] = ids
+        unknown = {words[place]: place for place, ids in enumerate(encoded) if ids is None}
+        for word, ids in self._encode_each(unknown):
+            encoded[unknown[word]] = ids
+            if len(word) <= _MAX_REMEMBERED_BYTES:
+                remembered[word] = ids
         if len(remembered) > MAX_REMEMBERED_WORDS:
             # Frequent words turn up early, so the ones that came last are worth the least.
             for _ in range(len(remembered) - MAX_REMEMBERED_WORDS * 7 // 8):
                 remembered.popitem()
         return encoded
 
-    def _encode_each(self, words: list[bytes]) -> list[bytes]:
-        encoding = self._tokenizer.encode(
-            [word.decode() for word in words], is_pretokenized=True, add_special_tokens=False
-        )
-        packed = np.array(encoding.ids, np.int32).tobytes()
-        bounds = 4 * np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return [packed[start:end] for start, end in pairwise(bounds.tolist())]
+    def _encode_each(self, words: Collection[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        # A word of just a-z needs no normalizing or splitting, which cost more than the model.
+        tokenize = self._tokenizer.model.tokenize
+        for word in filter(bytes.isalpha, words):
+            yield word, array("i", [token.id for token in tokenize(word.decode())]).tobytes()
+        others = list(filterfalse(bytes.isalpha, words))
+        for start in range(0, len(others), _WORDS_PER_SEQUENCE):
+            some = others[start : start + _WORDS_PER_SEQUENCE]
+            encoding = self._tokenizer.encode(
+                list(map(bytes.decode, some)), is_pretokenized=True, add_special_tokens=False
+            )
+            packed = array("i", encoding.ids).tobytes()
+            bounds = 4 * np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
+            yield from zip(some, (packed[low:high] for low, high in pairwise(bounds.tolist())))
 
 
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
