@@ -77,6 +77,10 @@ def _hash_windows(size: int, batches: Batches) -> Iterator:
         owners, starts = owners[fitting], starts[fitting]
         hashes = gram_hashes(words.hashes, size)[words.bounds[owners] + starts].view(np.int64)
         order = np.lexsort((hashes, owners))
-        firsts = np.flatnonzero(starts_run(owners[order]) | starts_run(hashes[order]))
-        places = as_lists(np.append(firsts, len(order)), starts[order])
-        yield hashes[order[firsts]], batch["doc_id"].take(owners[order[firsts]]), places
+        owners, hashes, starts = owners[order], hashes[order], starts[order]
+        is_first = starts_run(owners) | starts_run(hashes)
+        # Of equal windows that overlap, as in a stutter, the outer two cover those between them.
+        opens = is_first | starts_run(starts // size)
+        kept = opens | np.roll(opens, -1)
+        places = as_lists(np.append(np.flatnonzero(is_first[kept]), kept.sum()), starts[kept])
+        yield hashes[is_first], batch["doc_id"].take(owners[is_first]), places
