@@ -52,7 +52,9 @@ def find_repeated_passages(documents: DataFrame, matching: Matching = Matching()
     with WorkFolder(documents.sparkSession, "seeds") as folder:
         seeds = map_batches(texts, partial(_seeds, matching), "seed bigint, doc_id bigint, at int")
         anchors = _anchors(materialize(seeds, folder))
-        ordered = anchors.repartition("doc_id").sortWithinPartitions(*anchors.columns)
+        # Anchors are few bytes for their work, so their partitions must not be merged by size.
+        tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        ordered = anchors.repartition(tasks, "doc_id").sortWithinPartitions(*anchors.columns)
         leads = materialize(map_batches(ordered, partial(_chain_documents, matching), _CHAINS))
     chained = leads.where(F.col("chain") != _MOSAIC)
     with_words = chained.join(_excerpts(texts, chained, matching), ["doc_id", "chain"])
