@@ -14,6 +14,18 @@ from caseload.llm.substrings import remove_repeated_passages
 from caseload.llm.tables import read_corpus_table
 from caseload.storage import new_folder
 
+__all__ = [
+    "archive_pages",
+    "cut_repeated_passages",
+    "group_near_duplicates",
+    "nearest_embeddings",
+    "plan_packing",
+    "report_contamination",
+    "score_quality",
+    "store_token_ids",
+    "strip_site_boilerplate",
+]
+
 STORED_END_ID = 2
 PACKED_END_ID = 1
 

@@ -10,6 +10,7 @@ import pytest
 
 from caseload.expected import expected_sql
 from caseload.llm import queries
+from caseload.llm.__main__ import main
 from tests.llm import test_neighbours, test_simhash, test_token_files, test_warc
 from tests.llm.corpus import token_ids
 from tests.support import assert_same_rows, bag, sample_dir
@@ -30,9 +31,12 @@ def test_query_agrees_with_its_sql(spark, job):
     assert_same_rows(job(spark, folder), expected)
 
 
-def test_archived_pages(spark):
+def test_pages_archived_from_the_command_line(spark, tmp_path):
     expected = test_warc.expected_rows(rows_of("pages", "page_id", "url", "html"))
-    found = queries.archive_pages(spark, sample_dir("sf0.001")).collect()
+    places = ["--save", f"{tmp_path}/records", "--target", f"{tmp_path}/archive"]
+    main(["archive_pages", "--data", sample_dir("sf0.001"), *places])
+    found = spark.read.parquet(f"{tmp_path}/records").collect()
+    assert (tmp_path / "archive/data" / found[0].file).exists()
     assert bag(row[:5] for row in found) == bag(row[:5] for row in expected)
 
 
