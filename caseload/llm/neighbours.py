@@ -17,30 +17,16 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caseload.llm.batches import (
-    Batches,
-    as_lists,
-    gathered,
-    groups,
-    map_batches,
-    offsets_of,
-    ranges,
-    sliced,
-    starts_run,
-)
+from caseload.llm import list_scans
+from caseload.llm.batches import Batches, as_lists, map_batches, offsets_of, sliced
 from caseload.llm.centroids import CentroidGraph, balanced_centroids, squared_distances
+from caseload.llm.list_scans import as_matrix
 from caseload.llm.tables import hash_sample
-from caseload.storage import materialize
+from caseload.storage import WorkFolder, materialize
 
 _SAMPLE_PER_LIST = 32
 _POSTING_WIDTH = 16
 _VECTORS_AT_ONCE = 1000
-_SCORES_AT_ONCE = 1 << 20
-_MERGE_BYTES = 1 << 24
-_FOUND = "query_id bigint, found array<struct<negated double, vec_id bigint>>"
-
-# Query ids, vector ids and their scores.
-_Scored = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -50,8 +36,8 @@ class Indexing:
     There is a list for every `list_size` vectors, up to `max_lists`. Centroids are fitted on 32
     vectors per list, which bounds the sample; every vector is then posted. It goes to at most
     `replicas` lists, whose squared distance is within `closure_ratio` of its nearest. One step of
-    a search compares at most about `block_bytes` of postings with as many queries; longer lists are
-    split, never cut. The index answers for up to `max_neighbours` neighbours.
+    a search holds at most about `block_bytes` of postings and as many of queries: short lists are
+    bundled, and longer ones split, never cut. The index answers for up to `max_neighbours`.
     """
 
     list_size: int = 256
@@ -81,18 +67,18 @@ class PostingIndex:
     """An index over the `usable_vectors` of a table, stored in the shared folder.
 
     Shorter vectors count as padded with zeros, repeated rows count once, and other columns are
-    ignored. An empty table gives an index that finds nothing.
+    ignored. Different vectors under one id are each a candidate, and as queries they share one
+    result. An empty table gives an index that finds nothing.
     """
 
     def __init__(self, vectors: DataFrame, indexing: Indexing = Indexing()):
         self.indexing = indexing
-        # Ties go to the smaller id, so the later copies of a vector can be in no result.
-        copy = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
-        rows = usable_vectors(vectors).withColumn("copy", copy)
-        rows = materialize(rows.where(F.col("copy") <= indexing.max_neighbours + 1).drop("copy"))
-        self._router = rows.sparkSession.sparkContext.broadcast(_Router(rows, indexing))
-        self.postings = materialize(_with_lists(rows, partial(_post, self._router, indexing)))
-        self.list_sizes = self._count_by_list(self.postings)
+        with WorkFolder(vectors.sparkSession, "vectors") as folder:
+            rows = materialize(_findable(usable_vectors(vectors), indexing.max_neighbours), folder)
+            self._router = rows.sparkSession.sparkContext.broadcast(_Router(rows, indexing))
+            self.postings = materialize(_with_lists(rows, partial(_post, self._router, indexing)))
+        lists = len(self._router.value.graph.centroids)
+        self.list_sizes = list_scans.tally(self.postings.select(F.explode("lists")), lists)
 
     def search(self, queries: DataFrame, count: int, probing: Probing) -> DataFrame:
         """`query_id`, `rank`, `vec_id` and `score` of the `count` best that are found per query.
@@ -104,9 +90,10 @@ class PostingIndex:
             raise ValueError(f"this index answers for {self.indexing.max_neighbours} neighbours")
         select = partial(_select_lists, self._router, probing, self.list_sizes > count)
         probes = materialize(_with_lists(usable_vectors(queries).distinct(), select))
-        blocks = self._in_blocks(probes).repartition("block").sortWithinPartitions("block", "asks")
-        scan = partial(_scan_blocks, self._router.value.dimensions, count)
-        return _ranked(map_batches(blocks, scan, _FOUND), count)
+        dimensions = self._router.value.dimensions
+        block_rows = max(self.indexing.block_bytes // (8 * dimensions), 1)
+        blocks = list_scans.in_blocks(self.postings, probes, self.list_sizes, block_rows)
+        return list_scans.best_in_blocks(blocks, dimensions, count)
 
     def tune(
         self, queries: DataFrame, count: int, recall: float = 0.96, sample_size: int = 256
@@ -134,45 +121,7 @@ class PostingIndex:
     def exact_search(self, few_queries: pa.Table, count: int) -> DataFrame:
         """What `search` should find for a handful of queries, by comparing them with every row."""
         dimensions = self._router.value.dimensions
-        ids = few_queries["vec_id"].to_numpy()
-        points = _matrix(few_queries["embedding"].combine_chunks(), dimensions)
-
-        def scan(batches: Batches) -> Iterator:
-            rows = (_distinct_rows(batch, dimensions) for batch in batches)
-            parts = (part for some in rows for part in _shortlists(ids, points, *some, count))
-            return _merged(parts, count)
-
-        return _ranked(map_batches(self.postings.drop("lists"), scan, _FOUND), count)
-
-    def _count_by_list(self, rows: DataFrame) -> np.ndarray:
-        counts = np.zeros(len(self._router.value.graph.centroids), np.int64)
-        for number, count in rows.select(F.explode("lists")).groupBy("col").count().collect():
-            counts[number] = count
-        return counts
-
-    def _in_blocks(self, probes: DataFrame) -> DataFrame:
-        """Cut each list's postings and its queries into parts, with a block per pair of parts."""
-        rows = max(self.indexing.block_bytes // (8 * self._router.value.dimensions), 1)
-        parts, lanes = (-(-n // rows) for n in (self.list_sizes, self._count_by_list(probes)))
-        grid = pa.table(
-            [np.arange(len(parts)), offsets_of(parts * lanes)[:-1], parts, lanes],
-            ["list", "first", "parts", "lanes"],
-        )
-        # One row for each of at most `max_lists` lists.
-        grid = F.broadcast(probes.sparkSession.createDataFrame(grid).where("parts * lanes > 0"))
-
-        def spread(rows: DataFrame, asks: bool) -> DataFrame:
-            own, other = ("lane", "part") if asks else ("part", "lane")
-            block = F.col("first") + F.col("part") * F.col("lanes") + F.col("lane")
-            return (
-                rows.withColumn("list", F.explode("lists"))
-                .join(grid, "list")
-                .withColumn(own, F.pmod(F.xxhash64("vec_id"), F.col(f"{own}s")))
-                .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
-                .select(block.alias("block"), F.lit(asks).alias("asks"), "vec_id", "embedding")
-            )
-
-        return spread(self.postings, False).unionByName(spread(probes, True))
+        return list_scans.best_of_all(self.postings.drop("lists"), few_queries, dimensions, count)
 
 
 class _Router:
@@ -190,28 +139,33 @@ class _Router:
         self.graph = CentroidGraph(centroids)
 
     def place_vectors(self, vectors: pa.ListArray) -> np.ndarray:
-        scaled = _matrix(vectors, self.dimensions) / self._longest
+        scaled = as_matrix(vectors, self.dimensions) / self._longest
         rest = np.sqrt(np.maximum(1 - (scaled * scaled).sum(axis=1), 0))
         return np.column_stack([scaled, rest])
 
     def place_queries(self, vectors: pa.ListArray) -> np.ndarray:
-        points = _matrix(vectors, self.dimensions)
+        points = as_matrix(vectors, self.dimensions)
         lengths = np.linalg.norm(points, axis=1, keepdims=True)
         return np.column_stack([points / np.where(lengths, lengths, 1), np.zeros(len(points))])
 
 
+def _findable(rows: DataFrame, neighbours: int) -> DataFrame:
+    """Each row once, without the late copies of a vector, which lose every tie to earlier ones."""
+    copies = Window.partitionBy("embedding").orderBy("vec_id")
+    repeated = F.row_number().over(copies) > F.rank().over(copies)
+    # Spark applies the limit on `copy` before the shuffle too, so a crowd of copies fills no task.
+    return (
+        rows.withColumns({"copy": F.dense_rank().over(copies), "repeated": repeated})
+        .where((F.col("copy") <= neighbours + 1) & ~F.col("repeated"))
+        .select(*rows.columns)
+    )
+
+
 def _length(column: str) -> Column:
     squares = F.aggregate(column, F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     return F.sqrt(squares)
 
 
-def _matrix(vectors: pa.ListArray, dimensions: int) -> np.ndarray:
-    sizes = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), sizes.max(initial=dimensions)))
-    matrix[np.arange(matrix.shape[1]) < sizes[:, None]] = vectors.flatten().to_numpy()
-    return matrix[:, :dimensions]
-
-
 def _relative(distances: np.ndarray) -> np.ndarray:
     """Each row's distances as multiples of its smallest."""
     distances = distances + 1e-12
@@ -257,73 +211,3 @@ def _select_lists(
     taken = np.cumsum(ample[lists], axis=1) == ample[lists]
     taken[:, : within.shape[1]] |= within
     return lists, taken
-
-
-def _scan_blocks(dimensions: int, count: int, batches: Batches) -> Iterator:
-    def shortlists() -> Iterator[_Scored]:
-        for _, rows in groups(batches, "block"):
-            block = pa.concat_batches(list(rows))
-            cut = block["asks"].false_count
-            postings = _distinct_rows(block.slice(0, cut), dimensions)
-            yield from _shortlists(*_distinct_rows(block.slice(cut), dimensions), *postings, count)
-
-    return _merged(shortlists(), count)
-
-
-def _distinct_rows(batch: pa.RecordBatch, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
-    ids, rows = np.unique(batch["vec_id"].to_numpy(), return_index=True)
-    return ids, _matrix(batch["embedding"], dimensions)[rows]
-
-
-def _shortlists(
-    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, count: int
-) -> Iterator[_Scored]:
-    """Pairs that include each query's `count` best vectors.
-
-    The last bits of a matrix product depend on a row's place in it. It only picks the pairs, which
-    are then summed in order, so that a pair has the same score in every block.
-    """
-    if not len(ids):
-        return
-    step, last = max(_SCORES_AT_ONCE // len(ids), 1), min(count + 1, len(ids))
-    rounding = 1e-9 * np.linalg.norm(vectors, axis=1).max()
-    for start in range(0, len(query_ids), step):
-        asking, points = query_ids[start : start + step], queries[start : start + step]
-        rough = points @ vectors.T
-        bar = np.partition(rough, -last)[:, -last] - rounding * np.linalg.norm(points, axis=1)
-        rows, columns = np.nonzero((rough >= bar[:, None]) & (asking[:, None] != ids))
-        scores = np.zeros(len(rows))
-        for ours, theirs in zip(points.T.copy(), vectors.T.copy()):
-            scores += ours[rows] * theirs[columns]
-        yield asking[rows], ids[columns], scores
-
-
-def _merged(shortlists: Iterator[_Scored], count: int) -> Iterator:
-    """Rows of `_FOUND`, with all but each query's best dropped before they leave the task."""
-    batches = (pa.record_batch(list(part), ["query", "id", "score"]) for part in shortlists)
-    for batch in gathered(batches, _MERGE_BYTES):
-        queries, ids, scores = (column.to_numpy() for column in batch.columns)
-        order = np.lexsort((ids, -scores, queries))
-        order = order[starts_run(queries[order]) | starts_run(ids[order])]
-        firsts = np.flatnonzero(starts_run(queries[order]))
-        sizes = np.minimum(np.diff(firsts, append=len(order)), count)
-        best = order[ranges(firsts, sizes)]
-        found = pa.StructArray.from_arrays([-scores[best], ids[best]], ["negated", "vec_id"])
-        yield queries[order[firsts]], as_lists(offsets_of(sizes), found)
-
-
-def _ranked(found: DataFrame, count: int) -> DataFrame:
-    """Merge what the tasks found for each query."""
-    ordered = F.col("ordered")
-    distinct = F.filter(ordered, lambda one, place: ~F.get(ordered, place - 1).eqNullSafe(one))
-    return (
-        found.groupBy("query_id")
-        .agg(F.sort_array(F.flatten(F.collect_list("found"))).alias("ordered"))
-        .select("query_id", F.posexplode(F.slice(distinct, 1, count)))
-        .select(
-            "query_id",
-            (F.col("pos") + 1).alias("rank"),
-            "col.vec_id",
-            (-F.col("col.negated")).alias("score"),
-        )
-    )

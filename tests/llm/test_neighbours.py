@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from caseload.llm.centroids import CentroidGraph, balanced_centroids, squared_distances
+from caseload.llm.list_scans import best_in_blocks, in_blocks
 from caseload.llm.neighbours import Indexing, PostingIndex, Probing
 from tests.llm.corpus import with_clutter
 from tests.support import frame
@@ -55,6 +56,33 @@ def test_split_lists_copies_and_ties_give_exact_results(spark):
     assert search(rows, indexing, 5, Probing(99, math.inf))[2] == brute_force(vectors, 5)
 
 
+@pytest.mark.parametrize("block_rows", [8, 10_000])
+def test_a_query_travels_once_per_bundle_and_reads_only_its_own_lists(spark, block_rows):
+    random, lists = np.random.default_rng(4), 30 * spark.sparkContext.defaultParallelism
+    points = random.integers(-9, 10, size=(300, 4)).astype(float)
+    posted = [[first, first + 1] for first in random.integers(lists - 1, size=300).tolist()]
+    chosen = [random.integers(lists, size=lists // 2).tolist() for _ in range(20)]
+    postings, probes = (
+        frame(spark, f"{SCHEMA}, lists array<int>", zip(range(300), points.tolist(), numbers))
+        for numbers in (posted, chosen)
+    )
+    blocks = in_blocks(postings, probes, np.bincount(np.ravel(posted), minlength=lists), block_rows)
+
+    expected = []
+    for query, numbers in enumerate(chosen):
+        met = [n for n in range(300) if n != query and set(posted[n]) & set(numbers)]
+        best = sorted((-points[n] @ points[query], n) for n in met)[:3]
+        expected += [(query, rank, n, -negated) for rank, (negated, n) in enumerate(best, 1)]
+    assert sorted(best_in_blocks(blocks, 4, 3).collect()) == expected
+    assert blocks.where("asks").count() < sum(map(len, chosen))
+
+
+def test_different_vectors_under_one_id_are_each_a_candidate(spark):
+    rows = [(0, [1.0, 0.0]), (0, [9.0, 0.0]), (1, [2.0, 0.0]), (1, [3.0, 0.0]), (2, [1.0, 5.0])]
+    found = search(frame(spark, SCHEMA, rows), Indexing(), 3)[2]
+    assert found == [(0, 1, 1, 27.0), (0, 2, 1, 18.0), (0, 3, 2, 9.0)]
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     rows = [(0, [1.0, 2.0]), (1, [-3e38, 3e38]), (2, [-1e-40]), (None, [1.0, 1.0])]
