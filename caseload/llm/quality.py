@@ -12,7 +12,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from caseload.llm.batches import Batches, as_lists, map_batches, offsets_of, pieces, starts_run
+from caseload.llm.batches import (
+    Batches,
+    as_lists,
+    map_batches,
+    offsets_of,
+    pieces,
+    ranges,
+    starts_run,
+)
 from caseload.llm.tables import hash_sample, identified_texts
 from caseload.llm.words import WHITE_SPACE, Words, alphabet, gram_hashes, scrambled
 from caseload.session import make_importable
@@ -56,19 +64,30 @@ class Training:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The log-count ratio and the weight of every hashed n-gram; its size is fixed."""
+    """The log-count ratio and the weight of every hashed n-gram; its size is fixed.
+
+    Indicators ignore repetition, so a paragraph of prose would outweigh pages of one repeated
+    phrase. A text's margin is therefore the mean over its equal sections, of which it has as many
+    as can hold `section_words` words each.
+    """
 
     ratios: np.ndarray
     weights: np.ndarray
     bias: float
+    section_words: int = 256
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """From 0 to 1, and 0.5 on the decision boundary."""
-        owners, features = indicators(texts)
+        words = Words(texts, _AS_WRITTEN)
+        counts = np.maximum(words.counts // self.section_words, 1)
+        firsts, owners = offsets_of(counts), words.owners
+        within = ranges(0, words.counts) * counts[owners] // words.counts[owners]
+        sections, features = indicators(words, firsts[owners] + within)
         values = self.ratios[features].astype(np.float64)
-        norms = np.sqrt(np.bincount(owners, values * values, len(texts)))
-        sums = np.bincount(owners, values * self.weights[features], len(texts))
-        return (1 + np.tanh(sums / np.where(norms > 0, norms, 1) + self.bias)) / 2
+        norms = np.sqrt(np.bincount(sections, values * values, firsts[-1]))
+        sums = np.bincount(sections, values * self.weights[features], firsts[-1])
+        margins = np.add.reduceat(sums / np.where(norms > 0, norms, 1), firsts[:-1]) / counts
+        return (1 + np.tanh(margins + self.bias)) / 2
 
     def score_column(self, spark: SparkSession, text: Column | str = "text") -> Column:
         """The score of each whole text. A null or empty one has no n-grams and scores the bias."""
@@ -125,19 +144,18 @@ def score_documents(documents: DataFrame, model: QualityModel) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-def indicators(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text's position and the hash of an n-gram in it, in order.
+def indicators(words: Words, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of the unit in which an n-gram's first word lies and its hash, in order.
 
     Besides n-grams of words there are n-grams of word shapes, which carry what was learned about
     shouting, symbol runs, menus and stutter over to words that were never seen.
     """
-    words = Words(texts, _AS_WRITTEN)
     keys = []
     for tokens, sizes in ((words.hashes, _WORD_GRAMS), (_shapes(words), _SHAPE_GRAMS)):
         for size in sizes:
             starts = words.gram_starts(size)
             hashed = gram_hashes(tokens, size)[starts].view(np.int64) & (FEATURES - 1)
-            keys.append(words.owners[starts] << FEATURE_BITS | hashed)
+            keys.append(units[starts] << FEATURE_BITS | hashed)
     keys = np.sort(np.concatenate(keys))
     keys = keys[starts_run(keys)]
     return keys >> FEATURE_BITS, keys & (FEATURES - 1)
@@ -155,7 +173,8 @@ def _shapes(words: Words) -> np.ndarray:
 
 def _as_examples(batches: Batches) -> Iterator:
     for batch in pieces(batches):
-        owners, features = indicators(batch["text"])
+        words = Words(batch["text"], _AS_WRITTEN)
+        owners, features = indicators(words, words.owners)
         sizes = np.bincount(owners, minlength=len(batch))
         lists = as_lists(offsets_of(sizes), features.astype(np.int32))
         yield batch["doc_id"], batch["label"], sizes, lists

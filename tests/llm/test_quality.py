@@ -56,6 +56,14 @@ def test_the_end_of_a_long_text_counts(model):
     assert spoiled < clean
 
 
+@pytest.mark.parametrize("spoil", SPOILERS)
+def test_a_long_text_is_judged_by_what_most_of_it_is(model, spoil):
+    junk = spoil(words(20, 1)) + " "
+    texts = [f"{prose(400, 2)} {junk * 300}", f"{prose(6000, 2)} {junk * 3}"]
+    mostly_junk, mostly_prose = model.scores(pa.array(texts))
+    assert mostly_junk < 0.5 < mostly_prose
+
+
 def test_order_repeats_and_unusable_labels_do_not_change_the_model(spark, model):
     rows = labelled(range(123))
     labels = [(n, label) for n, _, label in rows[:120]] * 2
