@@ -1,11 +1,11 @@
 """Joining facts to a lookup that may be of any size, on keys that may be badly skewed."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseload.operators.sizes import fits_broadcast
+from caseload.operators.sizes import fits_broadcast, swells_in_memory
 from caseload.operators.skew import hot_keys, with_ways
 from caseload.storage import materialize
 
@@ -47,19 +47,23 @@ def lookup_join(
     typed = common_keys(facts, lookup, keys)
     facts, lookup = facts.withColumns(typed), lookup.withColumns(typed)
 
-    if fits_broadcast(lookup):
+    looks_small = fits_broadcast(lookup)
+    if looks_small and not swells_in_memory(lookup):
         return _equi_join(facts, F.broadcast(lookup), keys, how, nulls_match)
     if costly_facts:
         facts = materialize(facts)
-    return _salted_join(facts, lookup, keys, how, nulls_match)
+    salt = []
+    if hot := hot_keys(facts, keys):
+        facts, lookup, salt = *_salted(facts, lookup, keys, hot), ["_salt"]
+    if looks_small:
+        # Spark trusts the same estimate, and would broadcast the lookup of its own accord.
+        lookup = lookup.hint("merge")
+    return _equi_join(facts, lookup, keys + salt, how, nulls_match).drop(*salt)
 
 
-def _salted_join(
-    facts: DataFrame, lookup: DataFrame, keys: list[str], how: str, nulls_match: bool
-) -> DataFrame:
-    hot = hot_keys(facts, keys)
-    if not hot:
-        return _equi_join(facts, lookup, keys, how, nulls_match)
+def _salted(
+    facts: DataFrame, lookup: DataFrame, keys: list[str], hot: Mapping[int, int]
+) -> tuple[DataFrame, DataFrame]:
     # Content and input split are the same when a task is retried, so each row goes to the same
     # place again. The split also parts exact copies, which their content alone would keep together.
     hashable = [name for name, data_type in facts.dtypes if "map<" not in data_type]
@@ -67,7 +71,7 @@ def _salted_join(
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_ways") - 1))
     spread = with_ways(facts, keys, hot).withColumn("_salt", salt).drop("_ways")
     copied = with_ways(lookup, keys, hot).withColumn("_salt", every_salt).drop("_ways")
-    return _equi_join(spread, copied, [*keys, "_salt"], how, nulls_match).drop("_salt")
+    return spread, copied
 
 
 def _equi_join(

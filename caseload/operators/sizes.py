@@ -1,6 +1,14 @@
-"""The size checks that stand before every broadcast. None of them runs a job."""
+"""The size checks that stand before every broadcast."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+
+# The broadcast limit is meant for compressed bytes; decoded, rows may take this many times as much.
+DECODED_ALLOWANCE = 8
+# Rows estimated below this share of the limit are not worth a job to measure them.
+_UNMEASURED_SHARE = 1 / 64
+_SLOT_BYTES = 8
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -15,3 +23,32 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
+
+
+def swells_in_memory(rows: DataFrame) -> bool:
+    """Whether rows that pass `fits_broadcast` do so only because they compress very well."""
+    limit = broadcast_limit(rows.sparkSession)
+    if estimated_bytes(rows) <= limit * _UNMEASURED_SHARE:
+        return False
+    return decoded_bytes(rows) > limit * DECODED_ALLOWANCE
+
+
+def decoded_bytes(rows: DataFrame) -> int:
+    """About what the rows take in memory. This runs a job that reads all of them."""
+    rows = rows.toDF(*(f"field{place}" for place in range(len(rows.columns))))
+    return rows.agg(F.sum(_value_bytes(F.struct(*rows.columns), rows.schema))).first()[0] or 0
+
+
+def _value_bytes(value: Column, data_type: DataType) -> Column:
+    content = zero = F.lit(0).cast("bigint")
+    if isinstance(data_type, StringType | BinaryType):
+        content = F.octet_length(value)
+    elif isinstance(data_type, StructType):
+        content = sum((_value_bytes(value[one.name], one.dataType) for one in data_type), zero)
+    elif isinstance(data_type, ArrayType):
+        element_type = data_type.elementType
+        content = F.aggregate(value, zero, lambda size, one: size + _value_bytes(one, element_type))
+    elif isinstance(data_type, MapType):
+        content = _value_bytes(F.map_keys(value), ArrayType(data_type.keyType))
+        content += _value_bytes(F.map_values(value), ArrayType(data_type.valueType))
+    return F.coalesce(content, zero) + _SLOT_BYTES

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from caseload.operators import skew
 from caseload.operators.joins import lookup_join
-from caseload.operators.sizes import fits_broadcast
+from caseload.operators.sizes import decoded_bytes, fits_broadcast
 from caseload.storage import materialize
 from tests.support import bag, frame, plan_of
 
@@ -79,6 +79,28 @@ def test_broadcast_depends_on_size(spark, settings):
     assert not fits_broadcast(materialize(spark.range(100_000)))
 
 
+@pytest.mark.parametrize("rows_per_task", ["3", "100000"])
+@pytest.mark.parametrize(("label_bytes", "is_broadcast"), [(10, True), (10_000, False)])
+def test_a_lookup_that_is_small_only_on_disk_is_not_broadcast(
+    spark, settings, rows_per_task, label_bytes, is_broadcast
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "200k"})
+    settings({skew.ROWS_PER_TASK_SETTING: rows_per_task})
+    lookup = materialize(spark.range(0, 2000, 1, 1).withColumn("label", F.lit("x" * label_bytes)))
+    facts = spark.range(50_000).select((F.col("id") % 4000 * 100).alias("id"))
+    joined = lookup_join(facts, lookup, "id")
+    assert fits_broadcast(lookup) and ("SortMergeJoin" not in plan_of(joined)) == is_broadcast
+    assert joined.agg(F.count("*"), F.count("label")).first() == (50_000, 13 * 20)
+
+
+def test_decoded_bytes_count_nested_values_and_nulls(spark):
+    schema = "`a.b` string, lists array<array<int>>, notes map<string, binary>, pair struct<x int>"
+    filled = "größe", [[1, 2], None], [("key", b"12345")], {"x": 1}
+    assert decoded_bytes(frame(spark, schema, [])) == 0
+    assert decoded_bytes(frame(spark, schema, [(None,) * 4])) == 8 * 8
+    assert decoded_bytes(frame(spark, schema, [filled])) == 14 * 8 + 7 + 3 + 5
+
+
 def test_clashing_lookup_columns_are_prefixed(spark):
     facts = frame(spark, "country string, population string", [("A", "ours")])
     lookup = frame(spark, "country string, population int", [("A", 5)])
