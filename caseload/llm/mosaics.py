@@ -53,16 +53,20 @@ def equal_windows(mosaics: DataFrame, matching: Matching) -> DataFrame:
     )
     # Both uses of the windows read this one shuffle, so they are hashed once.
     windows = windows.where("window IS NOT NULL AND doc_id IS NOT NULL").repartition("doc_id")
-    holder = F.struct("doc_id", F.array_min("starts").alias("start"))
+    # A window's holders meet its first one in several lots, so that a common window fills no task.
+    lots = int(mosaics.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    windows = windows.withColumn("lot", F.coalesce(F.pmod(F.hash("doc_id"), F.lit(lots)), F.lit(0)))
+    first = F.min(F.struct("doc_id", F.array_min("starts").alias("start"))).alias("first")
     firsts = (
         windows.groupBy("window")
-        .agg(F.min(holder).alias("first"), F.count("*").alias("holders"))
+        .agg(first, F.count("*").alias("holders"), F.collect_set("lot").alias("lots"))
         .where(F.col("holders") > 1)
+        .select("window", F.explode("lots").alias("lot"), "first")
     )
     start, source_start = F.col("start"), F.col("first.start")
     in_source = "first.doc_id", source_start, source_start + size
     return (
-        windows.join(firsts, "window")
+        windows.join(firsts, ["window", "lot"])
         .where(F.col("doc_id") != F.col("first.doc_id"))
         .withColumn("start", F.explode_outer("starts"))
         .select("doc_id", start, start + size, *in_source, F.lit(0))

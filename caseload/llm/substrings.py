@@ -67,8 +67,9 @@ def remove_repeated_passages(documents: DataFrame, matching: Matching = Matching
     """Each document without the passages of `find_repeated_passages`; the first holder keeps them.
 
     Returns `doc_id`, the remaining `text`, `n_removed` words, and the sorted `source_doc_ids` that
-    they came from. Text outside the passages is untouched, and a null text stays null. Repeated
-    rows each get the same answer, and no documents give no rows.
+    they came from. Text outside the passages is untouched, and a null text stays null. Words that a
+    cut brings together are not compared again. Repeated rows each get the same answer, and no
+    documents give no rows.
     """
     found = (
         find_repeated_passages(documents, matching)

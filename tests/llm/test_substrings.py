@@ -4,8 +4,10 @@ import re
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from caseload.llm.chaining import chains, edit_distance
+from caseload.llm.chaining import Matching, chains, edit_distance
+from caseload.llm.mosaics import equal_windows
 from caseload.llm.substrings import find_repeated_passages, remove_repeated_passages
 from caseload.storage import materialize
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clutter, words
@@ -117,6 +119,21 @@ def test_no_repeat_survives_in_a_patchwork_and_every_passage_is_true(spark):
     assert len(found) > 100 and len(whole) == len(set(whole))
 
 
+def test_a_window_that_every_mosaic_has_is_spread_over_tasks(spark, as_if_huge):
+    columns = "id", F.lit(" ".join(fresh(50, 0))), F.array(F.lit(0))
+    mosaics = spark.range(3000).select(*columns).toDF("doc_id", "text", "starts")
+    found = equal_windows(mosaics, Matching()).groupBy(F.spark_partition_id()).count()
+    sizes = [size for _, size in found.collect()]
+    assert sum(sizes) == 2999 and max(sizes) < 2000
+
+
+def test_words_that_a_cut_brings_together_are_not_compared_again(spark):
+    passage, before, after = fresh(60, 0), fresh(30, 1), fresh(30, 2)
+    texts = [passage, before + passage + after, before + after]
+    found = remove_repeated_passages(documents(spark, enumerate(map(" ".join, texts))))
+    assert dict(found.select("doc_id", "n_removed").collect()) == {0: 0, 1: 60, 2: 0}
+
+
 def test_texts_are_shuffled_once(spark, as_if_huge):
     rows = materialize(documents(spark, [(n, "the " * 99 + prose(99, 0)) for n in range(3)]))
     cut = remove_repeated_passages(rows)
