@@ -8,13 +8,13 @@ scores are always taken on the original vectors.
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caseload.llm import list_scans
@@ -64,21 +64,46 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
 
 
 class PostingIndex:
-    """An index over the `usable_vectors` of a table, stored in the shared folder.
+    """Stored `postings` of `vec_id`, `embedding` and `lists`, and the centroids of those lists."""
 
-    Shorter vectors count as padded with zeros, repeated rows count once, and other columns are
-    ignored. Different vectors under one id are each a candidate, and as queries they share one
-    result. An empty table gives an index that finds nothing.
-    """
+    def __init__(self, postings: DataFrame, router: Broadcast, indexing: Indexing):
+        self.postings, self._router, self.indexing = postings, router, indexing
+        lists = len(router.value.graph.centroids)
+        self.list_sizes = list_scans.tally(postings.select(F.explode("lists")), lists)
+
+    @classmethod
+    def build(cls, vectors: DataFrame, indexing: Indexing = Indexing()) -> "PostingIndex":
+        """Index the `usable_vectors` of a table, in the shared folder.
 
-    def __init__(self, vectors: DataFrame, indexing: Indexing = Indexing()):
-        self.indexing = indexing
+        Shorter vectors count as padded with zeros, repeated rows count once, and other columns are
+        ignored. Different vectors under one id are each a candidate, and as queries they share one
+        result. An empty table gives an index that finds nothing.
+        """
         with WorkFolder(vectors.sparkSession, "vectors") as folder:
             rows = materialize(_findable(usable_vectors(vectors), indexing.max_neighbours), folder)
-            self._router = rows.sparkSession.sparkContext.broadcast(_Router(rows, indexing))
-            self.postings = materialize(_with_lists(rows, partial(_post, self._router, indexing)))
-        lists = len(self._router.value.graph.centroids)
-        self.list_sizes = list_scans.tally(self.postings.select(F.explode("lists")), lists)
+            router = rows.sparkSession.sparkContext.broadcast(_Router.fit(rows, indexing))
+            postings = materialize(_with_lists(rows, partial(_post, router, indexing)))
+        return cls(postings, router, indexing)
+
+    def save(self, folder: str) -> None:
+        """Store the index in a new folder. Its header comes last, so half an index never loads."""
+        header = {
+            "centroids": list(self._router.value.graph.centroids),
+            "longest": self._router.value.longest,
+            "indexing": asdict(self.indexing),
+        }
+        self.postings.write.parquet(f"{folder}/postings")
+        spark = self.postings.sparkSession
+        spark.createDataFrame(pa.Table.from_pylist([header])).write.parquet(f"{folder}/header")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "PostingIndex":
+        """The index that `save` stored."""
+        (header,) = spark.read.parquet(f"{folder}/header").toArrow().to_struct_array()
+        centroids = np.vstack(header["centroids"].values.to_numpy(zero_copy_only=False))
+        router = spark.sparkContext.broadcast(_Router(centroids, header["longest"].as_py()))
+        indexing = Indexing(**header["indexing"].as_py())
+        return cls(spark.read.parquet(f"{folder}/postings"), router, indexing)
 
     def search(self, queries: DataFrame, count: int, probing: Probing) -> DataFrame:
         """`query_id`, `rank`, `vec_id` and `score` of the `count` best that are found per query.
@@ -127,19 +152,25 @@ class PostingIndex:
 class _Router:
     """The centroid graph, and the unit sphere on which a larger inner product is nearer."""
 
-    def __init__(self, rows: DataFrame, indexing: Indexing):
+    def __init__(self, centroids: np.ndarray, longest: float):
+        self.graph, self.longest = CentroidGraph(centroids), longest
+        self.dimensions = centroids.shape[1] - 1
+
+    @classmethod
+    def fit(cls, rows: DataFrame, indexing: Indexing) -> "_Router":
         count, dimensions, longest = rows.agg(
             F.count("*"), F.max(F.size("embedding")), F.max(_length("embedding"))
         ).first()
-        self.dimensions, self._longest = dimensions or 1, longest or 1.0
-        centroids = np.zeros((1, self.dimensions + 1))
-        if lists := min(math.ceil(count / indexing.list_size), indexing.max_lists):
-            sample = hash_sample(rows, "vec_id", lists * _SAMPLE_PER_LIST).toArrow()["embedding"]
-            centroids = balanced_centroids(self.place_vectors(sample.combine_chunks()), lists)
-        self.graph = CentroidGraph(centroids)
+        single = cls(np.zeros((1, (dimensions or 1) + 1)), longest or 1.0)
+        if not count:
+            return single
+        lists = min(math.ceil(count / indexing.list_size), indexing.max_lists)
+        sample = hash_sample(rows, "vec_id", lists * _SAMPLE_PER_LIST).toArrow()["embedding"]
+        points = single.place_vectors(sample.combine_chunks())
+        return cls(balanced_centroids(points, lists), single.longest)
 
     def place_vectors(self, vectors: pa.ListArray) -> np.ndarray:
-        scaled = as_matrix(vectors, self.dimensions) / self._longest
+        scaled = as_matrix(vectors, self.dimensions) / self.longest
         rest = np.sqrt(np.maximum(1 - (scaled * scaled).sum(axis=1), 0))
         return np.column_stack([scaled, rest])
 

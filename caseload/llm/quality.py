@@ -76,6 +76,22 @@ class QualityModel:
     bias: float
     section_words: int = 256
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model in a new folder, as one Parquet row with the n-grams that count."""
+        features = np.flatnonzero(self.ratios)
+        known = {"ratios": self.ratios[features], "weights": self.weights[features]}
+        row = vars(self) | known | {"features": features}
+        spark.createDataFrame(pa.Table.from_pylist([row])).write.parquet(folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "QualityModel":
+        """The model that `save` stored; it gives the same scores, bit for bit."""
+        (row,) = spark.read.parquet(folder).toArrow().to_struct_array()
+        ratios, weights = np.zeros((2, FEATURES), np.float32)
+        features = row["features"].values.to_numpy()
+        ratios[features], weights[features] = row["ratios"].values, row["weights"].values
+        return cls(ratios, weights, row["bias"].as_py(), row["section_words"].as_py())
+
     def scores(self, texts: pa.Array) -> np.ndarray:
         """From 0 to 1, and 0.5 on the decision boundary."""
         words = Words(texts, _AS_WRITTEN)

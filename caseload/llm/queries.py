@@ -41,7 +41,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str, *, neighbours: int =
     """The largest inner products among all vectors, for each whose id is divisible by 20."""
     vectors = read_corpus_table(spark, data_dir, "embeddings")
     queries = vectors.where(F.col("vec_id") % 20 == 0)
-    index = PostingIndex(vectors)
+    index = PostingIndex.build(vectors)
     return index.search(queries, neighbours, index.tune(queries, neighbours))
 
 

@@ -23,7 +23,7 @@ def brute_force(vectors: dict[int, list[float]], count: int) -> list[tuple]:
 
 
 def search(rows, indexing: Indexing, count: int, probing: Probing | None = None) -> tuple:
-    index, queries = PostingIndex(rows, indexing), rows.where("vec_id % 20 = 0")
+    index, queries = PostingIndex.build(rows, indexing), rows.where("vec_id % 20 = 0")
     probing = probing or index.tune(queries, count, sample_size=50)
     return index, probing, sorted(index.search(queries, count, probing).collect())
 
@@ -92,6 +92,17 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark
     assert search(cluttered, Indexing(), 20)[2] == expected
 
 
+@pytest.mark.parametrize("count", [0, 400])
+def test_a_stored_index_finds_the_same(spark, tmp_path, count):
+    points = np.random.default_rng(5).normal(size=(count, 6))
+    rows, indexing = frame(spark, SCHEMA, enumerate(points.tolist())), Indexing(list_size=20)
+    index, probing, found = search(rows, indexing, 5, Probing(2, 1.1))
+    index.save(str(tmp_path / "index"))
+    loaded = PostingIndex.load(spark, str(tmp_path / "index"))
+    assert loaded.indexing == indexing and len(found) == count // 20 * 5
+    assert sorted(loaded.search(rows.where("vec_id % 20 = 0"), 5, probing).collect()) == found
+
+
 def test_no_vectors_give_no_rows(spark):
     assert search(frame(spark, SCHEMA, []), Indexing(), 20)[2] == []
 

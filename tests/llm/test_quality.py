@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from caseload.llm import quality
-from caseload.llm.quality import Training, score_documents, train_quality_model
+from caseload.llm.quality import QualityModel, Training, score_documents, train_quality_model
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clutter, words
 from tests.support import frame
 
@@ -64,6 +64,14 @@ def test_a_long_text_is_judged_by_what_most_of_it_is(model, spoil):
     assert mostly_junk < 0.5 < mostly_prose
 
 
+def test_a_stored_model_scores_as_before(spark, model, tmp_path):
+    texts = pa.array([*ODD_TEXTS, prose(2000, 0), *(text for _, text, _ in labelled(range(8)))])
+    for name, original in (("fitted", model), ("unfitted", trained(spark, [], []))):
+        original.save(spark, str(tmp_path / name))
+        loaded = QualityModel.load(spark, str(tmp_path / name))
+        assert np.array_equal(loaded.scores(texts), original.scores(texts))
+
+
 def test_order_repeats_and_unusable_labels_do_not_change_the_model(spark, model):
     rows = labelled(range(123))
     labels = [(n, label) for n, _, label in rows[:120]] * 2
