@@ -9,7 +9,7 @@ scores are always taken on the original vectors.
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +18,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caseload.llm import list_scans
-from caseload.llm.batches import Batches, as_lists, map_batches, offsets_of, sliced
+from caseload.llm.batches import Batches, as_lists, groups, map_batches, offsets_of, sliced
 from caseload.llm.centroids import CentroidGraph, balanced_centroids, squared_distances
 from caseload.llm.list_scans import as_matrix
-from caseload.llm.tables import hash_sample
+from caseload.llm.tables import hash_sample, hash_share
+from caseload.operators.joins import lookup_join
 from caseload.storage import WorkFolder, materialize
 
 _SAMPLE_PER_LIST = 32
@@ -34,10 +35,12 @@ class Indexing:
     """How an index is built.
 
     There is a list for every `list_size` vectors, up to `max_lists`. Centroids are fitted on 32
-    vectors per list, which bounds the sample; every vector is then posted. It goes to at most
+    vectors per list, which bounds the sample; one beyond `sample_bytes` is cut into cells of about
+    that size, which tasks fit on their own. Every vector is then posted. It goes to at most
     `replicas` lists, whose squared distance is within `closure_ratio` of its nearest. One step of
     a search holds at most about `block_bytes` of postings and as many of queries: short lists are
-    bundled, and longer ones split, never cut. The index answers for up to `max_neighbours`.
+    bundled, and longer ones split, never cut. The first `numbered_copies` of equal vectors are
+    numbered, so that a search for fewer neighbours skips the copies that would lose every tie.
     """
 
     list_size: int = 256
@@ -45,7 +48,8 @@ class Indexing:
     replicas: int = 4
     closure_ratio: float = 1.2
     block_bytes: int = 1 << 24
-    max_neighbours: int = 100
+    sample_bytes: int = 1 << 25
+    numbered_copies: int = 101
 
 
 @dataclass(frozen=True)
@@ -64,12 +68,15 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
 
 
 class PostingIndex:
-    """Stored `postings` of `vec_id`, `embedding` and `lists`, and the centroids of those lists."""
+    """Stored `postings` of `vec_id`, `embedding`, `copy` and `lists`, and the lists' centroids."""
 
     def __init__(self, postings: DataFrame, router: Broadcast, indexing: Indexing):
         self.postings, self._router, self.indexing = postings, router, indexing
-        lists = len(router.value.graph.centroids)
-        self.list_sizes = list_scans.tally(postings.select(F.explode("lists")), lists)
+
+    @cached_property
+    def list_sizes(self) -> np.ndarray:
+        """How many vectors are posted in each list."""
+        return self._sizes_of(self.postings)
 
     @classmethod
     def build(cls, vectors: DataFrame, indexing: Indexing = Indexing()) -> "PostingIndex":
@@ -79,11 +86,14 @@ class PostingIndex:
         ignored. Different vectors under one id are each a candidate, and as queries they share one
         result. An empty table gives an index that finds nothing.
         """
+        rows = usable_vectors(vectors)
         with WorkFolder(vectors.sparkSession, "vectors") as folder:
-            rows = materialize(_findable(usable_vectors(vectors), indexing.max_neighbours), folder)
-            router = rows.sparkSession.sparkContext.broadcast(_Router.fit(rows, indexing))
-            postings = materialize(_with_lists(rows, partial(_post, router, indexing)))
-        return cls(postings, router, indexing)
+            early = materialize(_early_copies(rows, indexing.numbered_copies), folder)
+            router = rows.sparkSession.sparkContext.broadcast(_Router.fit(early, indexing))
+            posted = materialize(_with_lists(early, partial(_post, router, indexing)))
+            crowds = materialize(posted.where(F.col("copy") == indexing.numbered_copies), folder)
+            late = materialize(_late_copies(vectors, crowds))
+        return cls(posted.unionByName(late), router, indexing)
 
     def save(self, folder: str) -> None:
         """Store the index in a new folder. Its header comes last, so half an index never loads."""
@@ -111,13 +121,13 @@ class PostingIndex:
         Queries have `vec_id` and `embedding`, and never find the row with their own id. Scores are
         inner products in double precision, and equal ones are ranked by the smaller vec_id.
         """
-        if count > self.indexing.max_neighbours:
-            raise ValueError(f"this index answers for {self.indexing.max_neighbours} neighbours")
-        select = partial(_select_lists, self._router, probing, self.list_sizes > count)
+        postings = self._contenders(count)
+        sizes = self._sizes_of(postings)
+        select = partial(_select_lists, self._router, probing, sizes > count)
         probes = materialize(_with_lists(usable_vectors(queries).distinct(), select))
         dimensions = self._router.value.dimensions
         block_rows = max(self.indexing.block_bytes // (8 * dimensions), 1)
-        blocks = list_scans.in_blocks(self.postings, probes, self.list_sizes, block_rows)
+        blocks = list_scans.in_blocks(postings, probes, sizes, block_rows)
         return list_scans.best_in_blocks(blocks, dimensions, count)
 
     def tune(
@@ -145,8 +155,16 @@ class PostingIndex:
 
     def exact_search(self, few_queries: pa.Table, count: int) -> DataFrame:
         """What `search` should find for a handful of queries, by comparing them with every row."""
-        dimensions = self._router.value.dimensions
-        return list_scans.best_of_all(self.postings.drop("lists"), few_queries, dimensions, count)
+        rows = self._contenders(count).drop("lists")
+        return list_scans.best_of_all(rows, few_queries, self._router.value.dimensions, count)
+
+    def _contenders(self, count: int) -> DataFrame:
+        """The postings that can be among `count` best. One copy may be the query's own row."""
+        return self.postings.where(F.col("copy") <= count + 1).drop("copy")
+
+    def _sizes_of(self, postings: DataFrame) -> np.ndarray:
+        lists = len(self._router.value.graph.centroids)
+        return list_scans.tally(postings.select(F.explode("lists")), lists)
 
 
 class _Router:
@@ -165,9 +183,15 @@ class _Router:
         if not count:
             return single
         lists = min(math.ceil(count / indexing.list_size), indexing.max_lists)
-        sample = hash_sample(rows, "vec_id", lists * _SAMPLE_PER_LIST).toArrow()["embedding"]
+        size = min(lists * _SAMPLE_PER_LIST, count)
+        cells = min(math.ceil(8 * size * (dimensions + 1) / indexing.sample_bytes), lists)
+        sample = hash_sample(rows, "vec_id", size // cells).toArrow()["embedding"]
         points = single.place_vectors(sample.combine_chunks())
-        return cls(balanced_centroids(points, lists), single.longest)
+        if cells == 1:
+            return cls(balanced_centroids(points, lists), single.longest)
+        coarse = cls(balanced_centroids(points, cells), single.longest)
+        spread = hash_share(rows, "vec_id", size / count).select("vec_id", "embedding")
+        return cls(_centroids_by_cell(spread, coarse, lists / size), single.longest)
 
     def place_vectors(self, vectors: pa.ListArray) -> np.ndarray:
         scaled = as_matrix(vectors, self.dimensions) / self.longest
@@ -180,15 +204,50 @@ class _Router:
         return np.column_stack([points / np.where(lengths, lengths, 1), np.zeros(len(points))])
 
 
-def _findable(rows: DataFrame, neighbours: int) -> DataFrame:
-    """Each row once, without the late copies of a vector, which lose every tie to earlier ones."""
+def _centroids_by_cell(sample: DataFrame, coarse: _Router, lists_per_vector: float) -> np.ndarray:
+    """Fit each cell's share of the centroids in a task of its own, and list them cell by cell."""
+
+    def nearest_cell(vectors: pa.ListArray) -> tuple:
+        distances = squared_distances(coarse.place_vectors(vectors), coarse.graph.centroids)
+        return distances.argmin(axis=1, keepdims=True), np.ones((len(vectors), 1), bool)
+
+    def fit(batches: Batches) -> Iterator:
+        for cell, rows in groups(batches, "cell"):
+            points = np.vstack([coarse.place_vectors(batch["embedding"]) for batch in rows])
+            centroids = balanced_centroids(points, round(len(points) * lists_per_vector))
+            yield [cell], [centroids.ravel()]
+
+    by_cell = (
+        _with_lists(sample, nearest_cell)
+        .select(F.col("lists")[0].alias("cell"), "vec_id", "embedding")
+        .repartitionById(len(coarse.graph.centroids), "cell")
+        .sortWithinPartitions("cell", "vec_id", "embedding")
+    )
+    fitted = map_batches(by_cell, fit, "cell int, centroids array<double>").toArrow()
+    values = fitted.sort_by("cell")["centroids"].combine_chunks().flatten()
+    return values.to_numpy().reshape(-1, coarse.dimensions + 1)
+
+
+def _early_copies(rows: DataFrame, numbered: int) -> DataFrame:
+    """The first `numbered` ids of each vector, once each, with their place among them as `copy`."""
     copies = Window.partitionBy("embedding").orderBy("vec_id")
     repeated = F.row_number().over(copies) > F.rank().over(copies)
     # Spark applies the limit on `copy` before the shuffle too, so a crowd of copies fills no task.
     return (
         rows.withColumns({"copy": F.dense_rank().over(copies), "repeated": repeated})
-        .where((F.col("copy") <= neighbours + 1) & ~F.col("repeated"))
-        .select(*rows.columns)
+        .where((F.col("copy") <= numbered) & ~F.col("repeated"))
+        .drop("repeated")
+    )
+
+
+def _late_copies(vectors: DataFrame, last_numbered: DataFrame) -> DataFrame:
+    """The postings of all further copies: they share the next number, and their vector's lists."""
+    rows = vectors.select(F.col("vec_id").cast("bigint"), "embedding")
+    return (
+        lookup_join(rows, last_numbered.withColumnRenamed("vec_id", "last"), "embedding", "inner")
+        .where(F.col("vec_id") > F.col("last"))
+        .select("vec_id", "embedding", (F.col("copy") + 1).alias("copy"), "lists")
+        .distinct()
     )
 
 
@@ -211,8 +270,8 @@ def _with_lists(rows: DataFrame, choose: Callable[[pa.ListArray], tuple]) -> Dat
             lists, taken = choose(batch["embedding"])
             yield *batch.columns, as_lists(offsets_of(taken.sum(axis=1)), lists[taken])
 
-    vector_type = rows.schema["embedding"].dataType.simpleString()
-    return map_batches(rows, add, f"vec_id bigint, embedding {vector_type}, lists array<int>")
+    fields = ", ".join(f"{name} {data_type}" for name, data_type in rows.dtypes)
+    return map_batches(rows, add, f"{fields}, lists array<int>")
 
 
 def _post(router: Broadcast, indexing: Indexing, vectors: pa.ListArray) -> tuple:

@@ -24,11 +24,15 @@ def identified_texts(documents: DataFrame) -> DataFrame:
     return rows.where(F.col("doc_id").isNotNull())
 
 
+def hash_share(rows: DataFrame, key: str, share: float) -> DataFrame:
+    """About that share of the rows: those whose keys hash lowest. No shuffle."""
+    return rows.where(F.xxhash64(key) / 2.0**64 + 0.5 < share)
+
+
 def hash_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     """Up to `size` rows whose keys hash lowest: a sample that does not depend on how rows lie.
 
     A filter comes first, or every task would send its own `size` best rows to a single one.
     """
-    place = F.xxhash64(key) / 2.0**64 + 0.5
     share = (2 * size + 100) / max(rows.count(), 1)
-    return rows.where(place < share).orderBy(F.xxhash64(key)).limit(size)
+    return hash_share(rows, key, share).orderBy(F.xxhash64(key)).limit(size)

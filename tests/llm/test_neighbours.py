@@ -51,11 +51,33 @@ def test_recall_against_brute_force(spark, shape):
 def test_split_lists_copies_and_ties_give_exact_results(spark):
     points = np.random.default_rng(1).integers(1, 4, size=(600, 3)).tolist()
     vectors = {n: [3, 3, 3] if n % 3 == 0 else point for n, point in enumerate(points)}
-    indexing = Indexing(list_size=40, block_bytes=200, max_neighbours=5)
+    indexing = Indexing(list_size=40, block_bytes=200, numbered_copies=6)
     rows = frame(spark, SCHEMA, [*vectors.items()] * 2)
     assert search(rows, indexing, 5, Probing(99, math.inf))[2] == brute_force(vectors, 5)
 
 
+def test_every_copy_is_indexed_and_any_number_of_them_can_be_found(spark):
+    vectors = {n: [5.0, 0.0] if n % 4 else [1.0, n / 100] for n in range(200)}
+    rows = frame(spark, SCHEMA, [*vectors.items(), (199, [5.0, -0.0]), (None, [5.0, 0.0])])
+    index, probing, found = search(rows, Indexing(numbered_copies=6), 160, Probing(99, math.inf))
+    assert sorted(row.vec_id for row in index.postings.collect()) == list(vectors)
+    assert found == brute_force(vectors, 160)
+    at_the_edge = index.search(rows.where("vec_id = 1"), 6, probing).orderBy("rank")
+    assert [row.vec_id for row in at_the_edge.collect()] == [2, 3, 5, 6, 7, 9]
+
+
+def test_a_sample_fitted_in_cells_gives_even_lists_and_good_recall(spark):
+    points = np.random.default_rng(6).normal(size=(3000, 12))
+    vectors = dict(enumerate((points / np.linalg.norm(points, axis=1, keepdims=True)).tolist()))
+    rows = frame(spark, SCHEMA, vectors.items())
+    index, _, found = search(rows, Indexing(list_size=50, sample_bytes=40_000), 10)
+
+    sizes = index.list_sizes
+    assert 54 <= len(sizes) <= 66 and sizes.max() < 2 * sizes.mean()
+    truth = {(query, vec_id) for query, _, vec_id, _ in brute_force(vectors, 10)}
+    assert sum((row.query_id, row.vec_id) in truth for row in found) >= 0.9 * len(truth)
+
+
 @pytest.mark.parametrize("block_rows", [8, 10_000])
 def test_a_query_travels_once_per_bundle_and_reads_only_its_own_lists(spark, block_rows):
     random, lists = np.random.default_rng(4), 30 * spark.sparkContext.defaultParallelism
