@@ -13,7 +13,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -67,16 +67,29 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(documents: DataFrame, **options: int) -> DataFrame:
-    """Keep the document with the smallest id of each group, once, with all of its columns."""
-    found = near_duplicate_groups(documents, **options)
-    keepers = found.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return (
-        documents.select("doc_id", F.struct("*").alias("row"))
-        .join(keepers, "doc_id", "semi")
-        .withColumn("copy", F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text")))
-        .where(F.col("copy") == 1)
-        .select("row.*")
+    """Keep the document with the smallest id of each group, once, with all of its columns.
+
+    Of several rows with that id, the first by text and then by its other columns stays. Rows
+    without a doc_id go. Texts are shuffled only if the ids that go are too many to broadcast.
+    """
+    leads = F.bool_or(F.col("doc_id") == F.col("component_id"))
+    exceptions = materialize(
+        near_duplicate_groups(documents, **options)
+        .groupBy("doc_id")
+        .agg(leads.alias("leads"), F.count("*").alias("rows"))
+        .where(~F.col("leads") | (F.col("rows") > 1))
+        .drop("rows")
+    )
+    repeated_leaders = materialize(exceptions.where("leads").select("doc_id"))
+    rows = documents.select(F.col("doc_id").cast("bigint"), F.struct("*").alias("row"))
+    rows = rows.dropna(subset="doc_id")
+    single = lookup_join(rows, exceptions.select("doc_id"), "doc_id", "anti")
+    chosen = (
+        lookup_join(rows, repeated_leaders, "doc_id", "semi")
+        .groupBy("doc_id")
+        .agg(F.min_by("row", F.struct("row.text", F.to_json("row"))).alias("row"))
     )
+    return single.unionByName(chosen).select("row.*")
 
 
 def fingerprint_documents(documents: DataFrame, shingle_words: int = 4) -> DataFrame:

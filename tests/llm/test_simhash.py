@@ -7,7 +7,7 @@ from xxhash import xxh64_intdigest
 from caseload.llm.simhash import drop_near_duplicates, group_fingerprints, near_duplicate_groups
 from caseload.llm.vantage import VantageTree, bit_slices
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clutter
-from tests.support import bag, frame
+from tests.support import AS_IF_HUGE, bag, frame
 
 
 def simhash(text: str | None) -> int:
@@ -94,5 +94,17 @@ def test_one_row_of_each_group_stays(spark):
     assert bag(kept.select("doc_id", "text")) == bag([rows[1], rows[3]])
 
 
+@pytest.mark.parametrize("plan", [{}, AS_IF_HUGE], ids=["broadcast", "shuffled"])
+def test_rows_that_share_an_id_and_a_text_are_decided_by_their_other_columns(spark, settings, plan):
+    settings(plan)
+    crowd = [(1, "one text", f"site{n % 7}", [("seen", n % 7)]) for n in range(60, 0, -1)]
+    others = [(2, "One TEXT", "site0", None), (3, prose(40, 3), None, None)]
+    schema = "doc_id int, text string, source string, notes map<string, int>"
+    rows = frame(spark, schema, crowd + others).repartition(3)
+    kept = drop_near_duplicates(rows)
+    assert kept.dtypes == rows.dtypes
+    assert bag(kept.select("doc_id", "source")) == bag([(1, "site0"), (3, None)])
+
+
 def test_no_documents_give_no_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
