@@ -10,7 +10,6 @@ from collections.abc import Iterator, Mapping
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +21,7 @@ from caseload.llm.tokenizer import checksums, shared_encoder
 from caseload.storage import materialize
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
+PLACED = f"{PIECES}, sequence_id bigint, offset bigint"
 
 # The pieces of one length are numbered in lots, so that no length, however common, fills a task.
 _FEWEST_LOTS = 64
@@ -46,9 +46,19 @@ def pack_documents(
     each packed, other columns are ignored, and no documents give no rows.
     """
     encoder = shared_encoder(documents.sparkSession, tokenizer_path)
-    schema = f"{PIECES}, token_ids array<int>" if keep_tokens else PIECES
-    cut = partial(_cut_into_pieces, encoder, end_id, capacity, keep_tokens)
-    return _place(materialize(map_batches(identified_texts(documents), cut, schema)), capacity)
+    # Until they are placed, ids travel as bytes, which are smaller and cheaper to move than arrays.
+    id_type = encoder.value.narrowest_type(end_id) if keep_tokens else None
+    schema = f"{PIECES}, ids binary" if keep_tokens else PIECES
+    cut = partial(_cut_into_pieces, encoder, end_id, capacity, id_type)
+    rows = materialize(map_batches(identified_texts(documents), cut, schema))
+    # There are no more lengths than a sequence has tokens.
+    counts = dict(rows.groupBy("length").count().collect())
+    plan = rows.sparkSession.sparkContext.broadcast(_slot_runs(counts, capacity))
+    return map_batches(
+        _ranked_within_length(rows, counts).select(*rows.columns, "rank"),
+        partial(_fill_slots, plan, id_type),
+        f"{PLACED}, token_ids array<int>" if keep_tokens else PLACED,
+    )
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
@@ -118,7 +128,7 @@ def _bundles(available: Mapping[int, int], room: int) -> Iterator[tuple[int, int
 
 
 def _cut_into_pieces(
-    encoder: Broadcast, end_id: int, capacity: int, keep_tokens: bool, batches: Batches
+    encoder: Broadcast, end_id: int, capacity: int, id_type: np.dtype | None, batches: Batches
 ) -> Iterator:
     for batch in pieces(batches):
         encoded = encoder.value.encode(batch["text"], end_id)
@@ -128,7 +138,10 @@ def _cut_into_pieces(
         lengths = np.minimum(sizes[owners] - numbers * capacity, capacity)
         ids = as_lists(offsets_of(lengths), encoded.values)
         columns = batch["doc_id"].take(owners), numbers, numbers * capacity, lengths, checksums(ids)
-        yield (*columns, ids) if keep_tokens else columns
+        if id_type is not None:
+            narrow = np.split(ids.values.to_numpy().astype(id_type), np.cumsum(lengths[:-1]))
+            columns = *columns, [piece.tobytes() for piece in narrow]
+        yield columns
 
 
 def _slot_runs(counts: Mapping[int, int], capacity: int) -> np.ndarray:
@@ -160,25 +173,18 @@ def _ranked_within_length(rows: DataFrame, counts: Mapping[int, int]) -> DataFra
     )
 
 
-def _place(rows: DataFrame, capacity: int) -> DataFrame:
+def _fill_slots(plan: Broadcast, id_type: np.dtype | None, batches: Batches) -> Iterator:
     """Give the n-th piece of each length the n-th slot that the plan has for that length."""
-    # There are no more lengths than a sequence has tokens.
-    counts = dict(rows.groupBy("length").count().collect())
-    plan = rows.sparkSession.sparkContext.broadcast(_slot_runs(counts, capacity))
-
-    @F.arrow_udf("sequence_id bigint, offset bigint")
-    def slot(length: pa.Array, rank: pa.Array) -> pa.Array:
-        lengths, sequences, offsets, widths, sizes = plan.value.T
-        firsts = offsets_of(sizes)
-        number = firsts[np.searchsorted(lengths, length.to_numpy())] + rank.to_numpy()
+    lengths, sequences, offsets, widths, sizes = plan.value.T
+    firsts = offsets_of(sizes)
+    for batch in batches if id_type is None else pieces(batches, "ids"):
+        length = batch["length"].to_numpy()
+        number = firsts[np.searchsorted(lengths, length)] + batch["rank"].to_numpy()
         run = np.searchsorted(firsts, number, "right") - 1
         repeat, place = np.divmod(number - firsts[run], widths[run])
-        columns = [sequences[run] + repeat, offsets[run] + place * lengths[run]]
-        return pa.StructArray.from_arrays(columns, ["sequence_id", "offset"])
-
-    described = rows.drop("token_ids").columns
-    return (
-        _ranked_within_length(rows, counts)
-        .withColumn("slot", slot("length", "rank"))
-        .select(*described, "slot.*", *rows.columns[len(described) :])
-    )
+        described = (batch[name] for name in batch.column_names if name not in ("ids", "rank"))
+        columns = *described, sequences[run] + repeat, offsets[run] + place * length
+        if id_type is not None:
+            ids = np.frombuffer(b"".join(batch["ids"].to_pylist()), id_type)
+            columns = *columns, as_lists(offsets_of(length), ids.astype(np.int32))
+        yield columns

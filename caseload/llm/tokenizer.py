@@ -47,6 +47,11 @@ class TextEncoder:
             return as_lists(offsets, ids)
         return as_lists(offsets + np.arange(len(offsets)), np.insert(ids, offsets[1:], end_id))
 
+    def narrowest_type(self, end_id: int) -> np.dtype:
+        """The smallest whole-number type that holds every id of the vocabulary, and `end_id`."""
+        largest = max(self._tokenizer.get_vocab().values())
+        return np.promote_types(np.min_scalar_type(largest), np.min_scalar_type(end_id))
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         # Spark already runs one task on each core.

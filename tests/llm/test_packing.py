@@ -5,6 +5,7 @@ import zlib
 from collections import Counter
 from itertools import accumulate
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -67,6 +68,14 @@ def test_every_token_is_placed_once_without_gaps(spark):
         assert sequence.token_ids == [n for row in members for n in row.token_ids]
 
 
+@pytest.mark.parametrize("end_id", [65_535, 65_536, -100])
+def test_an_end_id_outside_the_vocabulary_comes_back_unchanged(spark, end_id):
+    rows = list(enumerate([None, "zebra crossing", prose(30, 1)]))
+    placed = pack_documents(documents(spark, rows), end_id=end_id)
+    found = dict(placed.select("doc_id", "token_ids").collect())
+    assert found == {doc_id: [*token_ids(text), end_id] for doc_id, text in rows}
+
+
 def test_placement_does_not_depend_on_the_order_of_the_input(spark):
     rows = [(seed, prose(seed % 5, seed)) for seed in range(100)]
     one, other = (
