@@ -8,7 +8,7 @@ up on once the score has dropped too far (Zhang et al., 2000).
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import islice, pairwise
+from itertools import islice, pairwise, product
 from typing import NamedTuple
 
 # Where a seed begins in our sequence and in theirs.
@@ -24,15 +24,16 @@ class Matching:
 
     It has at least `min_words` words and at most one edit (a word changed, added or removed) per
     `words_per_edit`; the default is a similarity of 0.8. It is noticed through seeds of
-    `seed_words` words, one of which is certain in any unedited run of `seeded_run` words. It is
+    `seed_words` words, one of which is certain in any unedited run of `seeded_run` words. Ten
+    edits in fifty words may spare no run of five, so by default every four words are a seed. It is
     followed for `flank` words beyond its outermost seeds, and ends where edits outweigh the
     matches by `patience`.
     """
 
     min_words: int = 50
     words_per_edit: int = 5
-    seed_words: int = 10
-    seeded_run: int = 21
+    seed_words: int = 4
+    seeded_run: int = 4
     patience: int = 8
 
     @property
@@ -44,6 +45,13 @@ class Matching:
         """The most words from one seed to the next."""
         return self.seeded_run - self.seed_words + 1
 
+    @property
+    def min_seeds(self) -> int:
+        """How many seeds any passage shares with its source within twice `min_words` words."""
+        edits = -(-self.min_words // self.words_per_edit)
+        unedited_runs = self.min_words + 1 - (edits + 1) * self.seeded_run
+        return max(unedited_runs // self.seed_spacing, 1)
+
 
 class Passage(NamedTuple):
     start: int
@@ -53,6 +61,14 @@ class Passage(NamedTuple):
     edits: int
 
 
+class _Extension(NamedTuple):
+    """The words taken from each side, and the edits between them."""
+
+    ours: int
+    theirs: int
+    edits: int
+
+
 class _PrefixMaxima:
     """A Fenwick tree that gives the greatest entry before a rank."""
 
@@ -126,8 +142,7 @@ def align(
             grown = longer
             continue
         if grown and grown.end > covered:
-            passage = _extended(ours, theirs, grown, matching)
-            if passage.end - passage.start >= matching.min_words:
+            if passage := _extended(ours, theirs, grown, matching):
                 covered = passage.end
                 yield passage
         grown = seed
@@ -147,42 +162,75 @@ def _joined(
     )
 
 
-def _extended(ours: list[int], theirs: list[int], passage: Passage, matching: Matching) -> Passage:
+def _extended(
+    ours: list[int], theirs: list[int], passage: Passage, matching: Matching
+) -> Passage | None:
+    """The best-scoring passage around this one that is long enough and like enough its source."""
     start, end, source_start, source_end, edits = passage
     reach = 2 * matching.flank
-    left = _best_extension(
+    lefts = _extensions(
         ours[max(start - reach, 0) : start][::-1],
         theirs[max(source_start - reach, 0) : source_start][::-1],
         matching,
     )
-    right = _best_extension(
-        ours[end : end + reach], theirs[source_end : source_end + reach], matching
-    )
+    rights = _extensions(ours[end : end + reach], theirs[source_end : source_end + reach], matching)
+
+    def merit(*parts: _Extension) -> tuple[int, int]:
+        length = end - start + sum(part.ours for part in parts)
+        cost = matching.words_per_edit * (edits + sum(part.edits for part in parts))
+        return length - cost, length
+
+    def suffices(parts: tuple[_Extension, _Extension]) -> bool:
+        score, length = merit(*parts)
+        return score >= 0 and length >= matching.min_words
+
+    best = max(lefts, key=merit), max(rights, key=merit)
+    if not suffices(best):
+        sufficient = filter(suffices, product(lefts, rights))
+        if not (best := max(sufficient, key=lambda parts: merit(*parts), default=None)):
+            return None
+    left, right = best
     return Passage(
-        start - left[0],
-        end + right[0],
-        source_start - left[1],
-        source_end + right[1],
-        edits + left[2] + right[2],
+        start - left.ours,
+        end + right.ours,
+        source_start - left.theirs,
+        source_end + right.theirs,
+        edits + left.edits + right.edits,
     )
 
 
-def _best_extension(ours: list[int], theirs: list[int], matching: Matching) -> tuple[int, int, int]:
-    """The words taken from each side and the edits, for the prefixes that score best.
+def _extensions(ours: list[int], theirs: list[int], matching: Matching) -> list[_Extension]:
+    """The prefixes with which a passage may end. A word scores 1, an edit costs `words_per_edit`.
 
-    An edit costs `words_per_edit` words, so no extension makes a passage too unlike its source.
+    It ends at its best score, after a seed's worth of equal words or where the agreement breaks
+    off, and so not in the middle of a rewrite that goes on matching a word here and there.
     """
-    best_score, best, drop = 0, (0, 0, 0), matching.patience * matching.words_per_edit
+    ends, best, drop = [], 0, matching.patience * matching.words_per_edit
     for edits, front in enumerate(_wavefronts(ours, theirs)):
-        penalty = edits * matching.words_per_edit
-        if len(ours) - penalty <= best_score:
-            break
+        penalty, furthest = edits * matching.words_per_edit, None
+        known = ends[-1].ours if ends else -1
         for diagonal, reached in list(front.items()):
-            if reached - penalty > best_score:
-                best_score, best = reached - penalty, (reached, reached + diagonal, edits)
-            elif reached - penalty < best_score - drop:
+            taken = reached + diagonal
+            if reached - penalty < best - drop:
                 del front[diagonal]
-    return best
+            elif reached > known and ours[reached - 1 : reached] == theirs[taken - 1 : taken]:
+                known, furthest = reached, _Extension(reached, taken, edits)
+        if furthest:
+            ends.append(furthest)
+            best = max(best, furthest.ours - penalty)
+
+    def closes_seed(end: _Extension) -> bool:
+        size = min(matching.seed_words, end.ours, end.theirs)
+        return ours[end.ours - size : end.ours] == theirs[end.theirs - size : end.theirs]
+
+    return [
+        end
+        for end, following in pairwise([*ends, None])
+        if not following
+        or following.edits > end.edits + 1
+        or end.ours - end.edits * matching.words_per_edit == best
+        or closes_seed(end)
+    ]
 
 
 def edit_distance(ours: list[int], theirs: list[int], limit: int) -> int | None:

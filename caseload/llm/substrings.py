@@ -1,7 +1,7 @@
 """Finding and cutting passages that a document repeats, exactly or nearly, from an earlier one.
 
-1. Seeds are the winnowed k-mers of all documents. Each is joined to its first occurrence, so a
-   passage in a million documents gives a million matches and not their square.
+1. Seeds are the k-mers of all documents. Each is joined to its first occurrence, so a passage
+   in a million documents gives a million matches and not their square.
 2. A document's matches with each earlier one are chained.
 3. Each chain fetches the blocks of words around it from both documents, and is aligned.
 4. Stretches whose seeds all lead elsewhere are also compared with each other; see `mosaics`.
@@ -43,7 +43,7 @@ def find_repeated_passages(documents: DataFrame, matching: Matching = Matching()
 
     Offsets count words, from `start` up to `end`. Words lie between ASCII white space, with A-Z
     lower-cased. Passages may overlap, and repeats within a single document are not sought.
-    Exact repeats are always seeded; an edited one needs a seed that its edits have spared.
+    With the default seeds, the edits that a passage may have always spare some of them.
 
     Null and short texts have no passages. Rows without a doc_id are left out, rows that share one
     are taken for copies of one row, and other columns are ignored.
@@ -127,20 +127,37 @@ def _chain_documents(matching: Matching, batches: Batches) -> Iterator:
         own_repeats = by_source.pop(doc_id, {})
         if starts := mosaic_starts(by_source, own_repeats, matching):
             yield doc_id, _MOSAIC, None, starts, None
-        for number, chain in enumerate(_chains_by_source(by_source, matching)):
+        old = sorted([*own_repeats, *(ours for places in by_source.values() for ours in places)])
+        crowded = _crowded(np.array(old), matching)
+        for number, chain in enumerate(_chains_by_source(by_source, crowded, matching)):
             yield doc_id, number, *chain
 
     return as_columns(lead for group in groups(batches, "doc_id") for lead in leads(*group))
 
 
-def _chains_by_source(by_source: Anchors, matching: Matching) -> Iterator[tuple]:
+def _crowded(places: np.ndarray, matching: Matching) -> set[int]:
+    """Those of the ascending places of old seeds that have enough others near for a passage."""
+    count = matching.min_seeds
+    if len(places) < count:
+        return set()
+    close = places[count - 1 :] - places[: len(places) - count + 1] < 2 * matching.min_words
+    return set(places[np.convolve(close, np.ones(count)) > 0].tolist())
+
+
+def _chains_by_source(by_source: Anchors, crowded: set[int], matching: Matching) -> Iterator[tuple]:
     max_gap = 2 * matching.flank
     for source, places in by_source.items():
         # Where words stutter, a whole run of seeds leads to one place, and can join no chain.
+        # Within an unedited run, a few anchors say as much as all of them.
         anchors = [
             (ours, theirs)
             for (last, led_to), (ours, theirs) in pairwise([(0, None), *places.items()])
-            if theirs != led_to or ours - last > matching.seed_spacing
+            if ours in crowded
+            and (theirs != led_to or ours - last > matching.seed_spacing)
+            and not (
+                ours % matching.min_words
+                and (last, led_to, places.get(ours + 1)) == (ours - 1, theirs - 1, theirs + 1)
+            )
         ]
         for chain in chains(anchors, max_gap):
             yield from ((source, *zip(*part)) for part in cut_at_gaps(chain, max_gap))

@@ -1,5 +1,7 @@
 import random
 import re
+from collections import Counter
+from itertools import product
 
 import pytest
 from hypothesis import given
@@ -72,6 +74,43 @@ def test_edited_passage_is_found_whole_but_a_rewrite_is_not(spark):
     assert found == [(1, 33, 33 + len(edited), 0, 20, 250, levenshtein(edited, source[20:250]))]
 
 
+def changed_at(passage: list[str], places) -> list[str]:
+    return [f"not-{word}" if n in places else word for n, word in enumerate(passage)]
+
+
+def removed_counts(spark, texts: list[list[str]], matching: Matching = Matching()) -> list[int]:
+    found = remove_repeated_passages(documents(spark, enumerate(map(" ".join, texts))), matching)
+    return [count for _, count in sorted(found.select("doc_id", "n_removed").collect())]
+
+
+def test_evenly_spread_edits_do_not_hide_a_passage(spark):
+    texts = []
+    for step in (5, 7, 10):
+        passage = fresh(20 * step - 1, step)
+        texts += [passage, changed_at(passage, range(step - 1, len(passage), step))]
+    assert removed_counts(spark, texts) == [0, 99, 0, 139, 0, 199]
+
+
+def test_every_copy_that_the_full_table_finds_similar_is_cut(spark):
+    # Made-up copies, with words changed, added or removed at random between the first and last.
+    chooser, texts, similarities = random.Random(0), [], []
+    for percent, length, trial in product((80, 85, 90, 95), (50, 60, 100), range(50)):
+        copy = fresh(length, len(texts))
+        source = list(copy)
+        places = chooser.sample(range(1, length - 1), length * (100 - percent) // 100)
+        for place in sorted(places, reverse=True):
+            other = f"not-{copy[place]}"
+            kinds = [[other], [], [other, copy[place]]] if trial % 2 else [[other]]
+            source[place : place + 1] = chooser.choice(kinds)
+        assert 5 * levenshtein(copy, source) <= length
+        for passage in (source, copy):
+            texts.append(fresh(20, 10**6 + len(texts)) + passage + fresh(20, 10**7 + len(texts)))
+        similarities.append(percent)
+    removed = removed_counts(spark, texts)
+    missed = Counter(percent for percent, count in zip(similarities, removed[1::2]) if count < 50)
+    assert not missed and not any(removed[::2])
+
+
 def test_own_words_between_and_around_passages_are_kept(spark):
     one, two = " ".join(fresh(60, 1)), "\n".join(fresh(70, 2))
     between = " ".join(fresh(25, 3))
