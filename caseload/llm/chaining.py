@@ -9,11 +9,15 @@ from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice, pairwise, product
+from math import inf
 from typing import NamedTuple
 
 # Where a seed begins in our sequence and in theirs.
 Anchor = tuple[int, int]
 
+# In place of a word, this marks an edge of an excerpt beyond which its document may go on.
+UNREAD = -1
+
 # How removing, changing and adding a word move the diagonal and the place in our sequence.
 _EDITS = ((-1, 1), (0, 1), (1, 0))
 
@@ -26,8 +30,7 @@ class Matching:
     `words_per_edit`; the default is a similarity of 0.8. It is noticed through seeds of
     `seed_words` words, one of which is certain in any unedited run of `seeded_run` words. Ten
     edits in fifty words may spare no run of five, so by default every four words are a seed. It is
-    followed for `flank` words beyond its outermost seeds, and ends where edits outweigh the
-    matches by `patience`.
+    followed until edits outweigh the matches by `patience`, or a document ends.
     """
 
     min_words: int = 50
@@ -38,6 +41,7 @@ class Matching:
 
     @property
     def flank(self) -> int:
+        """How many words beyond a chain's outer seeds are fetched at first."""
         return self.min_words + self.seed_words
 
     @property
@@ -61,6 +65,10 @@ class Passage(NamedTuple):
     edits: int
 
 
+class ExcerptTooShort(Exception):
+    """An alignment has reached `UNREAD` without dropping off, so it needs more words."""
+
+
 class _Extension(NamedTuple):
     """The words taken from each side, and the edits between them."""
 
@@ -122,7 +130,7 @@ def chains(anchors: Sequence[Anchor], max_gap: int) -> Iterator[list[Anchor]]:
 
 
 def cut_at_gaps(chain: list[Anchor], max_gap: int) -> Iterator[list[Anchor]]:
-    """A long chain can afford a wide gap, but the words in one need not be fetched or aligned."""
+    """The words in a wide gap need only be fetched if an alignment goes on into them."""
     wide = (n for n in range(1, len(chain)) if sum(chain[n]) - sum(chain[n - 1]) > 2 * max_gap)
     return (chain[start:end] for start, end in pairwise([0, *wide, len(chain)]))
 
@@ -130,7 +138,10 @@ def cut_at_gaps(chain: list[Anchor], max_gap: int) -> Iterator[list[Anchor]]:
 def align(
     ours: list[int], theirs: list[int], chain: Sequence[Anchor], matching: Matching
 ) -> Iterator[Passage]:
-    """The passages along a chain. One ends wherever going on would take too many edits."""
+    """The passages along a chain. One ends wherever going on would take too many edits.
+
+    Raises `ExcerptTooShort` where that cannot be told from the words given.
+    """
     size, grown, covered = matching.seed_words, None, 0
     confirmed = (
         Passage(x, x + size, y, y + size, 0)
@@ -167,13 +178,8 @@ def _extended(
 ) -> Passage | None:
     """The best-scoring passage around this one that is long enough and like enough its source."""
     start, end, source_start, source_end, edits = passage
-    reach = 2 * matching.flank
-    lefts = _extensions(
-        ours[max(start - reach, 0) : start][::-1],
-        theirs[max(source_start - reach, 0) : source_start][::-1],
-        matching,
-    )
-    rights = _extensions(ours[end : end + reach], theirs[source_end : source_end + reach], matching)
+    lefts = _extensions(ours[:start][::-1], theirs[:source_start][::-1], matching)
+    rights = _extensions(ours[end:], theirs[source_end:], matching)
 
     def merit(*parts: _Extension) -> tuple[int, int]:
         length = end - start + sum(part.ours for part in parts)
@@ -206,6 +212,7 @@ def _extensions(ours: list[int], theirs: list[int], matching: Matching) -> list[
     off, and so not in the middle of a rewrite that goes on matching a word here and there.
     """
     ends, best, drop = [], 0, matching.patience * matching.words_per_edit
+    our_edge, their_edge = (len(one) - 1 if one[-1:] == [UNREAD] else inf for one in (ours, theirs))
     for edits, front in enumerate(_wavefronts(ours, theirs)):
         penalty, furthest = edits * matching.words_per_edit, None
         known = ends[-1].ours if ends else -1
@@ -213,6 +220,8 @@ def _extensions(ours: list[int], theirs: list[int], matching: Matching) -> list[
             taken = reached + diagonal
             if reached - penalty < best - drop:
                 del front[diagonal]
+            elif reached >= our_edge or taken >= their_edge:
+                raise ExcerptTooShort
             elif reached > known and ours[reached - 1 : reached] == theirs[taken - 1 : taken]:
                 known, furthest = reached, _Extension(reached, taken, edits)
         if furthest:

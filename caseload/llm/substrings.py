@@ -3,7 +3,8 @@
 1. Seeds are the k-mers of all documents. Each is joined to its first occurrence, so a passage
    in a million documents gives a million matches and not their square.
 2. A document's matches with each earlier one are chained.
-3. Each chain fetches the blocks of words around it from both documents, and is aligned.
+3. Each chain fetches the blocks of words around it from both documents, and is aligned. Where an
+   alignment reaches the edge of its blocks, more are fetched until it ends by itself.
 4. Stretches whose seeds all lead elsewhere are also compared with each other; see `mosaics`.
 """
 
@@ -19,11 +20,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseload.llm.batches import Batches, as_columns, as_rows, groups, map_batches, pieces
-from caseload.llm.chaining import Matching, align, chains, cut_at_gaps
+from caseload.llm.chaining import UNREAD, ExcerptTooShort, Matching, align, chains, cut_at_gaps
 from caseload.llm.mosaics import Anchors, equal_windows, mosaic_starts
 from caseload.llm.tables import identified_texts
 from caseload.llm.words import Words
 from caseload.operators.joins import lookup_join
+from caseload.operators.reshape import union_all
 from caseload.operators.skew import by_key_size
 from caseload.storage import WorkFolder, materialize
 
@@ -33,6 +35,7 @@ PASSAGES = (
 )
 
 _BLOCK_WORDS = 64
+_FLANK_GROWTH = 16
 # In place of a chain's number, this marks the row that lists where a document's mosaics may begin.
 _MOSAIC = -1
 _CHAINS = "doc_id bigint, chain int, source_doc_id bigint, ours array<int>, theirs array<int>"
@@ -57,8 +60,7 @@ def find_repeated_passages(documents: DataFrame, matching: Matching = Matching()
         ordered = anchors.repartition(tasks, "doc_id").sortWithinPartitions(*anchors.columns)
         leads = materialize(map_batches(ordered, partial(_chain_documents, matching), _CHAINS))
     chained = leads.where(F.col("chain") != _MOSAIC)
-    with_words = chained.join(_excerpts(texts, chained, matching), ["doc_id", "chain"])
-    aligned = map_batches(with_words, partial(_align_chains, matching), PASSAGES)
+    aligned = _aligned(texts, chained, matching)
     mosaics = leads.where(F.col("chain") == _MOSAIC).select("doc_id", F.col("ours").alias("starts"))
     return _outermost(aligned.union(equal_windows(texts.join(mosaics, "doc_id"), matching)))
 
@@ -174,15 +176,30 @@ def _outermost(passages: DataFrame) -> DataFrame:
     )
 
 
-def _excerpts(texts: DataFrame, chained: DataFrame, matching: Matching) -> DataFrame:
-    """For each chain, the blocks of word hashes around it in both of its documents.
+def _aligned(texts: DataFrame, chained: DataFrame, matching: Matching) -> DataFrame:
+    """The passages along all chains, each followed through ever wider excerpts to its ends."""
+    found, flank, chain = [], matching.flank, ["doc_id", "chain"]
+    while True:
+        with_words = chained.join(_excerpts(texts, chained, matching, flank), chain)
+        attempt = partial(_align_chains, matching, flank)
+        results = materialize(map_batches(with_words, attempt, f"{PASSAGES}, chain int"))
+        found.append(results.where(F.col("start").isNotNull()).drop("chain"))
+        unfinished = results.where(F.col("start").isNull())
+        if unfinished.isEmpty():
+            return union_all(found)
+        chained = materialize(chained.join(unfinished, chain, "semi"))
+        flank *= _FLANK_GROWTH
+
+
+def _excerpts(texts: DataFrame, chained: DataFrame, matching: Matching, flank: int) -> DataFrame:
+    """For each chain, the blocks of word hashes within `flank` of it in both of its documents.
 
     A block is cut once, however many chains ask for it, and reaches them through a join.
     """
 
     def blocks_around(holder: str, places: str) -> Column:
-        low = F.greatest(F.array_min(places) - matching.flank, F.lit(0))
-        high = F.array_max(places) + matching.seed_words + matching.flank - 1
+        low = F.greatest(F.array_min(places) - flank, F.lit(0))
+        high = F.array_max(places) + matching.seed_words + flank - 1
         numbers = F.sequence(F.floor(low / _BLOCK_WORDS), F.floor(high / _BLOCK_WORDS))
         return F.transform(
             numbers, lambda block: F.struct(F.col(holder).alias("holder"), block.alias("block"))
@@ -216,18 +233,31 @@ def _cut_blocks(batches: Batches) -> Iterator:
     return as_columns(block for batch in pieces(batches) for block in blocks(batch))
 
 
-def _align_chains(matching: Matching, batches: Batches) -> Iterator:
-    def excerpt(blocks: list[dict], own: bool) -> tuple[int, list[int]]:
+def _align_chains(matching: Matching, flank: int, batches: Batches) -> Iterator:
+    """Each chain's passages and its number, or one row without a passage if it needs more words."""
+
+    def excerpt(blocks: list[dict], own: bool, last_seed: int) -> tuple[int, list[int]]:
         by_number = {block["block"]: block["words"] for block in blocks if block["own"] == own}
         packed = b"".join(by_number[number] for number in sorted(by_number))
-        return min(by_number, default=0) * _BLOCK_WORDS, np.frombuffer(packed, np.uint32).tolist()
+        first = min(by_number, default=0) * _BLOCK_WORDS
+        words = np.frombuffer(packed, np.uint32).tolist()
+        wanted_blocks = -(-(last_seed + matching.seed_words + flank) // _BLOCK_WORDS)
+        if first + len(words) == wanted_blocks * _BLOCK_WORDS:
+            words.append(UNREAD)
+        return (first - 1, [UNREAD, *words]) if first else (0, words)
 
     def passages(row: dict) -> Iterator[tuple]:
-        (x, ours), (y, theirs) = excerpt(row["blocks"], True), excerpt(row["blocks"], False)
+        x, ours = excerpt(row["blocks"], True, row["ours"][-1])
+        y, theirs = excerpt(row["blocks"], False, row["theirs"][-1])
         chain = [(at - x, source_at - y) for at, source_at in zip(row["ours"], row["theirs"])]
-        for found in align(ours, theirs, chain, matching):
-            in_source = row["source_doc_id"], y + found.source_start, y + found.source_end
-            yield row["doc_id"], x + found.start, x + found.end, *in_source, found.edits
+        try:
+            aligned = list(align(ours, theirs, chain, matching))
+        except ExcerptTooShort:
+            yield row["doc_id"], None, None, None, None, None, None, row["chain"]
+            return
+        for start, end, source_start, source_end, edits in aligned:
+            in_source = row["source_doc_id"], y + source_start, y + source_end
+            yield row["doc_id"], x + start, x + end, *in_source, edits, row["chain"]
 
     return as_columns(passage for row in as_rows(batches) for passage in passages(row))
 

@@ -111,6 +111,17 @@ def test_every_copy_that_the_full_table_finds_similar_is_cut(spark):
     assert not missed and not any(removed[::2])
 
 
+def test_passage_is_followed_however_far_it_goes_beyond_its_seeds(spark):
+    # With every ninth word changed, seeds of ten words lie only in the intact parts.
+    texts = []
+    for length, intact in ((600, [0]), (601, [570]), (1500, [0, 1470]), (5001, [2500])):
+        passage = fresh(length, length)
+        spared = {place for start in intact for place in range(start, start + 30)}
+        texts += [passage, changed_at(passage, set(range(8, length - 4, 9)) - spared)]
+    removed = removed_counts(spark, texts, Matching(seed_words=10, seeded_run=21))
+    assert removed == [0, 600, 0, 601, 0, 1500, 0, 5001]
+
+
 def test_own_words_between_and_around_passages_are_kept(spark):
     one, two = " ".join(fresh(60, 1)), "\n".join(fresh(70, 2))
     between = " ".join(fresh(25, 3))
