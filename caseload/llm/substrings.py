@@ -6,6 +6,7 @@
 3. Each chain fetches the blocks of words around it from both documents, and is aligned. Where an
    alignment reaches the edge of its blocks, more are fetched until it ends by itself.
 4. Stretches whose seeds all lead elsewhere are also compared with each other; see `mosaics`.
+5. Seeds that no passage covers by then are compared with all their earlier holders; see `holders`.
 """
 
 from collections import defaultdict
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from caseload.llm.batches import Batches, as_columns, as_rows, groups, map_batches, pieces
 from caseload.llm.chaining import UNREAD, ExcerptTooShort, Matching, align, chains, cut_at_gaps
+from caseload.llm.holders import match_holders
 from caseload.llm.mosaics import Anchors, equal_windows, mosaic_starts
 from caseload.llm.tables import identified_texts
 from caseload.llm.words import Words
@@ -38,7 +40,12 @@ _BLOCK_WORDS = 64
 _FLANK_GROWTH = 16
 # In place of a chain's number, this marks the row that lists where a document's mosaics may begin.
 _MOSAIC = -1
-_CHAINS = "doc_id bigint, chain int, source_doc_id bigint, ours array<int>, theirs array<int>"
+# These mark the rows that list its old seeds: first seen in an earlier document, or in itself.
+_BORROWED, _REPEATED = -2, -3
+_CHAINS = (
+    "doc_id bigint, chain int, source_doc_id bigint, ours array<int>, theirs array<int>,"
+    " seeds array<bigint>"
+)
 
 
 def find_repeated_passages(documents: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -59,10 +66,11 @@ def find_repeated_passages(documents: DataFrame, matching: Matching = Matching()
         tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         ordered = anchors.repartition(tasks, "doc_id").sortWithinPartitions(*anchors.columns)
         leads = materialize(map_batches(ordered, partial(_chain_documents, matching), _CHAINS))
-    chained = leads.where(F.col("chain") != _MOSAIC)
+    chained = leads.where(F.col("chain") >= 0).drop("seeds")
     aligned = _aligned(texts, chained, matching)
     mosaics = leads.where(F.col("chain") == _MOSAIC).select("doc_id", F.col("ours").alias("starts"))
-    return _outermost(aligned.union(equal_windows(texts.join(mosaics, "doc_id"), matching)))
+    found = _outermost(aligned.union(equal_windows(texts.join(mosaics, "doc_id"), matching)))
+    return _outermost(_completed(texts, leads, materialize(found), matching))
 
 
 def remove_repeated_passages(documents: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -112,9 +120,8 @@ def _anchors(seeds: DataFrame) -> DataFrame:
     return (
         by_key_size(seeds, ["seed"], by_window, by_broadcast, total=seeds.count())
         .where(F.struct("doc_id", "at") != F.col("first"))
-        .select(
-            "doc_id", F.col("first.doc_id").alias("source"), "at", F.col("first.at").alias("from")
-        )
+        .withColumns({"source": F.col("first.doc_id"), "from": F.col("first.at")})
+        .select("doc_id", "source", "at", "from", "seed")
     )
 
 
@@ -122,17 +129,21 @@ def _chain_documents(matching: Matching, batches: Batches) -> Iterator:
     """A document has at most one anchor for each of its own words."""
 
     def leads(doc_id: int, rows: Batches) -> Iterator[tuple]:
-        by_source = defaultdict(dict)
+        by_source, seeds = defaultdict(dict), {}
         for batch in rows:
-            for source, ours, theirs in zip(*(c.to_numpy().tolist() for c in batch.columns[1:])):
-                by_source[source][ours] = theirs
+            columns = (column.to_numpy().tolist() for column in batch.columns[1:])
+            for source, ours, theirs, seed in zip(*columns):
+                by_source[source][ours], seeds[ours] = theirs, seed
         own_repeats = by_source.pop(doc_id, {})
         if starts := mosaic_starts(by_source, own_repeats, matching):
-            yield doc_id, _MOSAIC, None, starts, None
-        old = sorted([*own_repeats, *(ours for places in by_source.values() for ours in places)])
-        crowded = _crowded(np.array(old), matching)
+            yield doc_id, _MOSAIC, None, starts, None, None
+        crowded = _crowded(np.array(sorted(seeds)), matching)
+        repeated = crowded.intersection(own_repeats)
+        for kind, places in (_BORROWED, sorted(crowded - repeated)), (_REPEATED, sorted(repeated)):
+            if places:
+                yield doc_id, kind, None, places, None, [seeds[at] for at in places]
         for number, chain in enumerate(_chains_by_source(by_source, crowded, matching)):
-            yield doc_id, number, *chain
+            yield doc_id, number, *chain, None
 
     return as_columns(lead for group in groups(batches, "doc_id") for lead in leads(*group))
 
@@ -165,6 +176,44 @@ def _chains_by_source(by_source: Anchors, crowded: set[int], matching: Matching)
             yield from ((source, *zip(*part)) for part in cut_at_gaps(chain, max_gap))
 
 
+def _completed(
+    texts: DataFrame, leads: DataFrame, found: DataFrame, matching: Matching
+) -> DataFrame:
+    """`found`, and the passages that only the later holders of its uncovered seeds lead to.
+
+    A search ends at a seed's first passage, which need not cover the seeds that it spoke for. So
+    in the documents that gain passages, each seed that is still uncovered then asks for itself.
+    """
+    places = F.inline(F.arrays_zip(F.col("seeds").alias("seed"), F.col("ours").alias("at")))
+    seeds = leads.where(F.col("chain").isin(_BORROWED, _REPEATED)).select("doc_id", places)
+    borrowed, at = leads.where(F.col("chain") == _BORROWED), F.col("at")
+    covered = F.exists("spans", lambda s: (s.start <= at) & (at + matching.seed_words <= s.end))
+    number = F.row_number().over(
+        Window.partitionBy("doc_id").orderBy("at", "source_doc_id", "source_at")
+    )
+    as_chain = {"chain": number, "ours": F.array("at"), "theirs": F.array("source_at")}
+    for by_runs in (True, False):
+        spans = found.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+        asking = materialize(
+            borrowed.join(spans, "doc_id", "left")
+            .select("doc_id", "spans", places)
+            .where(~F.coalesce(covered, F.lit(False)))
+            .drop("spans")
+        )
+        if asking.isEmpty():
+            break
+        matches = match_holders(texts, seeds, asking, matching, by_runs)
+        new = matches.where(F.col("start").isNotNull()).select(*found.columns)
+        if not (unfinished := matches.where("unfinished")).isEmpty():
+            chained = unfinished.withColumns(as_chain).select("doc_id", "source_doc_id", *as_chain)
+            new = new.union(_aligned(texts, materialize(chained), matching))
+        if new.isEmpty():
+            break
+        found = materialize(_outermost(found.union(new)))
+        borrowed = borrowed.join(new, "doc_id", "semi")
+    return found
+
+
 def _outermost(passages: DataFrame) -> DataFrame:
     """Drop the passages that lie within another one of their document."""
     order = ["start", F.desc("end"), "edits", "source_doc_id", "source_start"]

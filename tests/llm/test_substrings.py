@@ -1,14 +1,16 @@
 import random
 import re
 from collections import Counter
-from itertools import product
+from itertools import pairwise, product
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from caseload.llm.chaining import Matching, chains, edit_distance
+from caseload.llm import holders
+from caseload.llm.chaining import Matching, align, chains, edit_distance
 from caseload.llm.mosaics import equal_windows
 from caseload.llm.substrings import find_repeated_passages, remove_repeated_passages
 from caseload.storage import materialize
@@ -150,6 +152,43 @@ def test_passage_is_found_although_every_part_of_it_occurs_earlier(spark):
     assert found.where("n_removed > 0").collect() == [(3, " end", 70, [2])]
 
 
+def test_edited_passage_is_found_although_every_part_of_it_occurs_earlier(spark):
+    passage = fresh(70, 0)
+    texts = [passage[:45], passage[25:], fresh(30, 1) + passage, changed_at(passage, [35])]
+    assert removed_counts(spark, texts) == [0, 0, 0, 70]
+
+
+@pytest.mark.parametrize("holders_per_lot", [3, holders.HOLDERS_PER_LOT])
+def test_edited_mosaic_is_found_behind_many_fragments(spark, monkeypatch, holders_per_lot):
+    monkeypatch.setattr(holders, "HOLDERS_PER_LOT", holders_per_lot)
+    passage = fresh(400, 0)
+    fragments = [passage[start : start + 45] for start in range(0, 400, 25)] * 8
+    texts = [fresh(9, 10 + n) + one + fresh(9, 1000 + n) for n, one in enumerate(fragments)]
+    texts += [passage, changed_at(passage, range(5, 395, 6))]
+    assert removed_counts(spark, texts) == [0] * (len(texts) - 1) + [400]
+
+
+def test_holders_that_align_are_never_ruled_out():
+    chooser, matching, outcomes = random.Random(0), Matching(), Counter()
+    radius = sum(holders._reach(matching))
+    ours = list(range(1, 2 * radius + matching.seed_words + 1))
+
+    def edited(side: list[int]) -> list[int]:
+        rate, kept = chooser.uniform(0, 0.4), []
+        for word in side[: chooser.randrange(radius)]:
+            kept += chooser.choice([[], [999], [999, word]]) if chooser.random() < rate else [word]
+        return (kept + [999] * radius)[:radius]
+
+    for _ in range(1000):
+        before, after = edited(ours[radius - 1 :: -1])[::-1], edited(ours[-radius:])
+        theirs = before + ours[radius:-radius] + after
+        aligns = any(align(ours, theirs, [(radius, radius)], matching))
+        passes = holders._may_align(np.array(ours), np.array([theirs]), matching)[0]
+        shared = len(set(pairwise(ours)) & set(pairwise(theirs)))
+        outcomes[aligns, passes and shared >= holders._min_pairs(matching)] += 1
+    assert not outcomes[True, False] and min(outcomes[True, True], outcomes[False, False]) > 100
+
+
 def test_no_repeat_survives_in_a_patchwork_and_every_passage_is_true(spark):
     chooser = random.Random(0)
     patches = [fresh(chooser.randrange(5, 45), seed) for seed in range(12)]
