@@ -16,6 +16,8 @@ from caseload.functions.parsing import matches, to_type
 from caseload.ledger import Run
 from caseload.operators.joins import lookup_join
 from caseload.operators.reshape import union_all
+from caseload.operators.sizes import tasks_for
+from caseload.operators.skew import hot_keys
 from caseload.operators.versions import newest_rows
 from caseload.plans.processed.cases import CASES_DEATHS_TABLE
 from caseload.plans.processed.hospital import DAILY_HOSPITAL_TABLE, WEEKLY_HOSPITAL_TABLE
@@ -63,6 +65,7 @@ def _labelled_year() -> Column:
     return F.when(is_labelled, F.substring("year_week", 1, 4)).otherwise("unknown")
 
 
+_REPORTER = ("country", "source")
 _FIGURE = ("country", "indicator", "date", "source")
 _FEEDS = {
     "cases_deaths": _Feed(_FIGURE, partial(written_month_partition, "date")),
@@ -147,22 +150,21 @@ class MergedReports:
 
     def _load(self, name: str, extract: DataFrame) -> None:
         stamps = {"origin": F.lit(None).cast(ORIGIN), "period": _FEEDS[name].period()}
-        self.tables[name].overwrite(self.tables[name].clustered(extract.withColumns(stamps)))
+        self.tables[name].overwrite(extract.withColumns(stamps))
 
     def _merge(self, name: str, rows: DataFrame) -> None:
         """Let the last line for each key replace all of its stored rows, unless one is later."""
         table, keys = self.tables[name], _FEEDS[name].keys
-        with WorkFolder(self._spark, "delivered") as work:
-            delivered = newest_rows(rows, keys, ["origin"])
-            delivered = materialize(delivered.withColumn("period", _FEEDS[name].period()), work)
 
-            def merged(stored: DataFrame) -> DataFrame:
-                extracted, replaced = stored.where("origin IS NULL"), delivered.select(*keys)
-                standing = lookup_join(extracted, replaced, keys, "anti", nulls_match=True)
-                rivals = stored.where("origin IS NOT NULL").unionByName(delivered)
-                return table.clustered(standing.unionByName(newest_rows(rivals, keys, ["origin"])))
+        def merged(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+            extracted, replaced = stored.where("origin IS NULL"), delivered.select(*keys)
+            standing = lookup_join(extracted, replaced, keys, "anti", nulls_match=True)
+            rivals = stored.where("origin IS NOT NULL").unionByName(delivered)
+            return standing.unionByName(newest_rows(rivals, keys, ["origin"]))
 
-            table.rewrite(distinct_partitions(delivered, "period"), merged)
+        with WorkFolder(self._spark, "delivered") as work:
+            newest = newest_rows(rows, keys, ["origin"]).withColumn("period", _FEEDS[name].period())
+            table.revise(materialize(newest, work), keys, merged)
 
 
 def _typed(lines: DataFrame, definition: DatasetDefinition) -> DataFrame:
@@ -181,6 +183,16 @@ def _typed(lines: DataFrame, definition: DatasetDefinition) -> DataFrame:
     )
 
 
+def _by_reporter(reports: DataFrame) -> DataFrame:
+    """Reports in tasks of bounded size, where their daily sums need no further shuffle.
+
+    If a reporter is too large for a task, they stay where they are and are summed there first.
+    """
+    if hot_keys(reports, _REPORTER):
+        return reports
+    return reports.repartition(tasks_for(reports), *_REPORTER)
+
+
 def process_delivered_files(
     spark: SparkSession,
     data_dir: str,
@@ -209,6 +221,8 @@ def process_delivered_files(
     tables, measures = zip(*_JOBS.values())
     sources = {name: read_table(spark, data_dir, name) for name in ("country_lookup", "dim_date")}
     sources |= reports.read()
+    for name in ("cases_deaths", "hospital_admissions"):
+        sources[name] = _by_reporter(sources[name])
     database.create()
     stored = run_together(
         spark,

@@ -1,6 +1,6 @@
 """A partitioned Parquet table whose partitions are replaced one set at a time."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass, field
 from urllib.parse import unquote
 
@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from caseload import storage
+from caseload.operators.joins import common_keys
 from caseload.operators.sizes import broadcast_limit
+from caseload.session import OPEN_WRITERS, with_defaults
 
 MAX_PARTITIONS = 200_000
 
@@ -20,6 +22,7 @@ _REPLACED = "_replaced"
 _HASH_BYTES = 8
 
 Combine = Callable[[DataFrame, Sequence[str]], DataFrame]
+Settle = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 def partition_sizes(rows: DataFrame, partition: Column | str) -> dict:
@@ -35,6 +38,51 @@ def distinct_partitions(rows: DataFrame, partition: Column | str) -> list:
     return list(partition_sizes(rows, partition))
 
 
+@dataclass(frozen=True)
+class Lot:
+    """The `changes` to some partitions. It is light if their keys' hashes can be broadcast."""
+
+    partitions: list
+    holds: Column
+    changes: DataFrame
+    keys: Sequence[str]
+    is_light: bool
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Of the rows in these partitions, those that may have a changed key, and the others."""
+        rows = rows.where(self.holds)
+        if not self.is_light:
+            return rows, rows.limit(0)
+        key_hash = F.xxhash64(*common_keys(rows, self.changes, self.keys).values())
+        changed = F.broadcast(self.changes.select(key_hash.alias("_changed")))
+        same_hash = key_hash == F.col("_changed")
+        return rows.join(changed, same_hash, "semi"), rows.join(changed, same_hash, "anti")
+
+
+def in_lots(changes: DataFrame, partition: str, keys: Sequence[str]) -> list[Lot]:
+    """Deal the changed partitions into light lots, and one lot for those too heavy on their own."""
+    sizes = partition_sizes(changes, partition)
+    capacity = broadcast_limit(changes.sparkSession) // _HASH_BYTES
+    light, heavy, room = [], [], 0
+    for value in sorted(sizes, key=sizes.get):
+        if sizes[value] > capacity:
+            heavy.append(value)
+            continue
+        if sizes[value] > room:
+            light.append([])
+            room = capacity
+        light[-1].append(value)
+        room -= sizes[value]
+
+    def lot(values: list) -> Lot:
+        holds, column = F.lit(True), F.col(partition)
+        if len(values) < len(sizes):
+            holds = column.isin(values) | (column.isNull() & F.lit(None in values))
+        return Lot(values, holds, changes.where(holds), keys, is_light=values is not heavy)
+
+    return [lot(values) for values in (*light, heavy) if values]
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """Parquet files under `path`, in one folder level per `partition_by` column.
@@ -89,11 +137,16 @@ class PartitionedTable:
         those that this very object published.
         """
         self.recover()
-        if not partitions:
-            return
-        rows = change(self.read(partitions)).select(self.schema.names)
+        if partitions:
+            self._replace(partitions, [change(self.read(partitions))])
+
+    def _replace(self, partitions: Collection, parts: Iterable[DataFrame]) -> None:
+        """Stage the parts one after another, and then publish them together."""
         redo = storage.WorkFolder(self.spark, "rows", f"{self.path}/{_REDO}")
-        rows.write.partitionBy(*self.partition_by).parquet(redo.path, mode="append")
+        for rows in parts:
+            with with_defaults(rows.sparkSession, OPEN_WRITERS):
+                writer = rows.select(self.schema.names).write.partitionBy(*self.partition_by)
+                writer.parquet(redo.path, mode="append")
         # A partition that has lost all its rows is replaced by an empty folder.
         for folder in self._folders(partitions):
             storage.make_folder(self.spark, redo.path + folder.removeprefix(self.path))
@@ -107,32 +160,53 @@ class PartitionedTable:
 
         `combine(rows, keys)` reduces the rows of each key to one. If it ignores their order and
         repetition, as choosing the newest version does, a replayed merge changes nothing. A key
-        must always fall in the same partition. If the hashes of the changed keys are few enough
-        to broadcast, the rows that they do not concern are copied without a shuffle.
+        must always fall in the same partition. See `revise` for what is shuffled.
         """
         keys = [*self.partition_by, *(key for key in keys if key not in self.partition_by)]
         reduced = combine(changes.select(self.schema.names), keys).persist()
 
-        def merged(stored: DataFrame) -> DataFrame:
-            if sum(touched.values()) * _HASH_BYTES > broadcast_limit(self.spark):
-                # One range shuffle brings each key's two rows together, splits a large partition
-                # evenly, and leaves every task with few partitions to write.
-                return combine(stored.unionByName(reduced).repartitionByRange(*keys), keys)
-            changed = F.broadcast(reduced.select(F.xxhash64(*keys).alias("_changed")))
-            same_hash = F.xxhash64(*keys) == F.col("_changed")
-            winners = combine(stored.join(changed, same_hash, "semi").unionByName(reduced), keys)
-            return stored.join(changed, same_hash, "anti").unionByName(self.clustered(winners))
+        def combined(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return combine(stored.unionByName(new), keys)
+
+        def combined_in_ranges(stored: DataFrame, new: DataFrame) -> DataFrame:
+            # One range shuffle brings each key's two rows together, splits a large partition
+            # evenly, and leaves every task with few partitions to write.
+            return combine(stored.unionByName(new).repartitionByRange(*keys), keys)
 
         try:
-            touched = partition_sizes(reduced, self.partition_by[0])
-            self.recover()
-            if self._folders(touched):
-                self.rewrite(touched, merged)
-            elif touched:
-                self.overwrite_partitions(self.clustered(reduced))
+            return self.revise(reduced, keys, combined, combined_in_ranges)
         finally:
             reduced.unpersist()
-        return list(touched)
+
+    def revise(
+        self,
+        changes: DataFrame,
+        keys: Sequence[str],
+        settle: Settle,
+        settle_heavy: Settle | None = None,
+    ) -> list:
+        """Apply rows by key to the partitions that they fall in, and return those partitions.
+
+        `settle(stored, changes)` gives the rows that stand, and must keep those whose key is on
+        one side only. In a light `Lot`, the rows that no change concerns are copied without a
+        shuffle. The heavy lot is settled whole, by `settle_heavy` if there is one. Each lot is a
+        job of its own, so no job's broadcast grows with `changes`, which is read more than once.
+        """
+        lots = in_lots(changes, self.partition_by[0], keys)
+        touched = [value for lot in lots for value in lot.partitions]
+
+        def revised(lot: Lot) -> DataFrame:
+            concerned, others = lot.split(self.read(lot.partitions))
+            if not lot.is_light:
+                return (settle_heavy or settle)(concerned, lot.changes)
+            return others.unionByName(self.clustered(settle(concerned, lot.changes)))
+
+        self.recover()
+        if self._folders(touched):
+            self._replace(touched, map(revised, lots))
+        elif touched:
+            self.overwrite_partitions(self.clustered(changes))
+        return touched
 
     def recover(self) -> None:
         """Finish a rewrite that was stopped after its rows had been stored."""
@@ -164,7 +238,9 @@ class PartitionedTable:
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         writer = rows.select(self.schema.names).write.partitionBy(*self.partition_by)
-        writer.option("partitionOverwriteMode", overwrite_mode).parquet(self.path, mode="overwrite")
+        writer = writer.option("partitionOverwriteMode", overwrite_mode)
+        with with_defaults(rows.sparkSession, OPEN_WRITERS):
+            writer.parquet(self.path, mode="overwrite")
 
     def _folders(self, partitions: Collection) -> list[str]:
         wanted = {
