@@ -8,9 +8,8 @@ from caseload import schemas
 from caseload.functions.calendar import month_partition
 from caseload.operators.joins import lookup_join
 from caseload.operators.reshape import union_all
-from caseload.operators.sizes import fits_broadcast
 from caseload.operators.versions import newest_rows
-from caseload.sinks.partitioned import PartitionedTable, distinct_partitions
+from caseload.sinks.partitioned import PartitionedTable
 from caseload.sources.tables import read_table
 from caseload.storage import WorkFolder, materialize, new_folder
 
@@ -33,7 +32,7 @@ class HospitalReports:
         self.table = PartitionedTable(spark, path, MONTHLY_REPORTS, ["report_month"])
 
     def load(self, hospital: DataFrame) -> None:
-        self.table.overwrite(self.table.clustered(_with_month(hospital)))
+        self.table.overwrite(_with_month(hospital))
 
     def restate(self, updates: DataFrame) -> DataFrame:
         """Replace the rows of every updated figure by the newest of its dated `updates`.
@@ -47,16 +46,13 @@ class HospitalReports:
             winners = materialize(_with_month(newest).select(MONTHLY_REPORTS.names), folder)
             counts = [_count(self.table.read(), "earlier_rows"), _count(winners, "written_rows")]
             before = materialize(union_all(counts))
+            self.table.revise(winners, _FIGURE, _restated)
+        return _account(before, self.table.read())
 
-            def restated(stored: DataFrame) -> DataFrame:
-                figures = winners.select(*_FIGURE)
-                others = lookup_join(stored, figures, _FIGURE, "anti", nulls_match=True)
-                if fits_broadcast(figures):
-                    return others.unionByName(self.table.clustered(winners))
-                return self.table.clustered(others.unionByName(winners))
 
-            self.table.rewrite(distinct_partitions(winners, "report_month"), restated)
-        return _account(before, self.table.read())
+def _restated(stored: DataFrame, winners: DataFrame) -> DataFrame:
+    others = lookup_join(stored, winners.select(*_FIGURE), _FIGURE, "anti", nulls_match=True)
+    return others.unionByName(winners)
 
 
 def _count(rows: DataFrame, name: str) -> DataFrame:

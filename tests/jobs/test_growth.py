@@ -121,3 +121,8 @@ def test_deliveries_shuffle_only_the_reports_that_they_concern(run, shuffled):
     run("process_delivered_files")
     # Cases and beds are each summed and looked up, and beds ordered; merging adds no such shuffle.
     assert 0 < sum(count > len(FIGURES) / 10 for count in shuffled) <= 5
+
+
+def test_restatements_shuffle_only_the_reports_that_they_concern(run, shuffled):
+    run("restate_hospital_partitions")
+    assert 0 < sum(shuffled) < len(FIGURES) / 10
