@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from caseload import schemas, storage
 from caseload.functions.calendar import moment, written_month_partition
+from caseload.operators.sizes import tasks_for
 from caseload.operators.versions import VERSION_ORDER, newest_rows
 from caseload.plans.incremental.loads import DEFAULT_BORDERS, load_then_merge
 from caseload.sinks.partitioned import PartitionedTable
@@ -61,9 +62,13 @@ def _with_month(figures: DataFrame) -> DataFrame:
 
 def initial_rows(cases: DataFrame, loaded_at: datetime | str) -> DataFrame:
     """A full extract, summed per figure and stamped with `loaded_at`."""
-    sums = as_figures(cases).groupBy(*FIGURE).agg(F.sum("daily_count").alias("daily_count"))
+    return _summed(_with_month(as_figures(cases)), loaded_at)
+
+
+def _summed(figures: DataFrame, loaded_at: datetime | str) -> DataFrame:
+    sums = figures.groupBy(*FIGURE, "report_month").agg(F.sum("daily_count").alias("daily_count"))
     stamp = {"update_id": F.lit(None).cast("bigint"), "created_date": moment(loaded_at)}
-    return _with_month(sums).withColumns(stamp)
+    return sums.select(*FIGURE, "daily_count", "report_month").withColumns(stamp)
 
 
 def standing_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -83,7 +88,10 @@ class CaseReports:
 
     def load(self, cases: DataFrame, loaded_at: datetime | str) -> None:
         """Replace the table by a full extract."""
-        self.table.overwrite(self.table.clustered(initial_rows(cases, loaded_at)))
+        figures = _with_month(as_figures(cases))
+        # One shuffle serves both the sums and the write, as it leaves every task with few months.
+        in_ranges = figures.repartitionByRange(tasks_for(cases), "report_month", *FIGURE)
+        self.table.overwrite(_summed(in_ranges, loaded_at))
 
     def merge(self, updates: DataFrame) -> None:
         """Insert or replace figures. Batches may come in any order and any number of times."""

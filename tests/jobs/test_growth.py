@@ -126,3 +126,8 @@ def test_deliveries_shuffle_only_the_reports_that_they_concern(run, shuffled):
 def test_restatements_shuffle_only_the_reports_that_they_concern(run, shuffled):
     run("restate_hospital_partitions")
     assert 0 < sum(shuffled) < len(FIGURES) / 10
+
+
+def test_loading_and_merging_shuffle_the_extract_once(run, shuffled):
+    run("upsert_case_reports")
+    assert len(FIGURES) <= sum(shuffled) < 1.1 * len(FIGURES)
