@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from caseload.ledger import Run
 from caseload.operators.joins import lookup_join
-from caseload.operators.reshape import first_match
+from caseload.operators.reshape import first_match, union_all
 from caseload.plans.incremental.loads import DEFAULT_BORDERS
 from caseload.plans.incremental.upsert import (
     CASE_REPORTS,
@@ -21,7 +21,7 @@ from caseload.plans.incremental.upsert import (
     upsert_case_reports,
 )
 from caseload.sinks.files import write_parquet
-from caseload.sinks.partitioned import distinct_partitions
+from caseload.sinks.partitioned import distinct_partitions, in_lots
 from caseload.sources.tables import read_table
 from caseload.storage import WorkFolder, materialize, new_folder
 
@@ -46,8 +46,7 @@ def withdraw(
         months = table.read(distinct_partitions(withdrawn, "report_month"))
         pending = materialize(months.where(is_withdrawn).select(*FIGURE, "report_month"), work)
         versions = initial.unionByName(reports.in_force(updates))
-        fallbacks = lookup_join(versions, pending.select(*FIGURE), FIGURE, "semi", nulls_match=True)
-        restored = table.clustered(standing_rows(fallbacks, FIGURE))
+        restored = table.clustered(standing_rows(_rows_of(pending, versions, work), FIGURE))
         table.rewrite(
             distinct_partitions(pending, "report_month"),
             lambda stored: stored.where(~is_withdrawn).unionByName(restored),
@@ -55,10 +54,19 @@ def withdraw(
     return withdrawn
 
 
+def _rows_of(figures: DataFrame, rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Those of `rows` that belong to one of the `figures`; most others go before any shuffle."""
+    lots = in_lots(figures, "report_month", FIGURE)
+    if not lots:
+        return rows.limit(0)
+    concerned = union_all(materialize(lot.split(rows)[0], folder) for lot in lots)
+    return lookup_join(concerned, figures.select(*FIGURE), FIGURE, "semi", nulls_match=True)
+
+
 def withdrawal_effects(reports: CaseReports, withdrawn: DataFrame) -> DataFrame:
     """Each withdrawn row beside what the table holds for its figure now."""
     stored = reports.table.read(distinct_partitions(withdrawn, "report_month"))
-    now = lookup_join(stored, withdrawn.select(*FIGURE), FIGURE, "semi", nulls_match=True)
+    now = _rows_of(withdrawn, stored)
     before = withdrawn.select(
         *FIGURE,
         F.col("update_id").alias("withdrawn_update_id"),

@@ -131,3 +131,8 @@ def test_restatements_shuffle_only_the_reports_that_they_concern(run, shuffled):
 def test_loading_and_merging_shuffle_the_extract_once(run, shuffled):
     run("upsert_case_reports")
     assert len(FIGURES) <= sum(shuffled) < 1.1 * len(FIGURES)
+
+
+def test_a_withdrawal_does_not_shuffle_the_extract_or_the_table_again(run, shuffled, tmp_path):
+    run("roll_back_case_loads").write.parquet(str(tmp_path / "effects"))
+    assert [count for count in shuffled if count > len(FIGURES) / 50] == [len(FIGURES)]
