@@ -18,10 +18,14 @@ from caseload.functions.parsing import (
 )
 from caseload.indicators import CASE_MEASURES
 from caseload.operators.joins import lookup_join
+from caseload.operators.sizes import tasks_for
+from caseload.operators.skew import by_key_size
 from caseload.plans.processed.cases import CONTINENTS
 from caseload.sinks.catalog import Database
 from caseload.sources.tables import read_table
 
+_REPORTER = ("country", "source")
+
 
 def _respelled(column: str, spellings: tuple[str, ...]) -> Column:
     """The proper spelling of a value that differs from it only in case and padding, else null."""
@@ -71,11 +75,19 @@ def cleaned_reports(cases: DataFrame, lookup: DataFrame) -> DataFrame:
         }
     )
     repairs = F.concat_ws(",", *(F.when(F.bool_or(f"{name}_repaired"), name) for name in repaired))
-    return (
-        reports.groupBy(*cases.columns, "unreadable")
-        .agg(F.count("*").alias("copies"), null_if_empty(repairs).alias("repairs"))
-        .withColumnRenamed("date", "reported_date")
-    )
+
+    def counted(some: DataFrame) -> DataFrame:
+        return (
+            some.groupBy(*cases.columns, "unreadable")
+            .agg(F.count("*").alias("copies"), null_if_empty(repairs).alias("repairs"))
+            .withColumnRenamed("date", "reported_date")
+        )
+
+    def counted_by_reporter(some: DataFrame) -> DataFrame:
+        # Counting before the shuffle would hold nearly every row of an input split in memory.
+        return counted(some.repartition(tasks_for(cases), *_REPORTER))
+
+    return by_key_size(reports, _REPORTER, counted_by_reporter, counted)
 
 
 def clean_case_reports(

@@ -136,3 +136,19 @@ def test_loading_and_merging_shuffle_the_extract_once(run, shuffled):
 def test_a_withdrawal_does_not_shuffle_the_extract_or_the_table_again(run, shuffled, tmp_path):
     run("roll_back_case_loads").write.parquet(str(tmp_path / "effects"))
     assert [count for count in shuffled if count > len(FIGURES) / 50] == [len(FIGURES)]
+
+
+@pytest.fixture
+def small_tasks(settings) -> None:
+    settings({"spark.caseload.taskRows": "500"})
+
+
+def assert_bounded_tasks(rows: DataFrame) -> None:
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == len(FIGURES) and max(sizes) <= 1500
+    assert not re.search(r"Exchange .*\n.*partial_(sum|count)", plan_of(rows))
+
+
+def test_copies_are_counted_in_tasks_of_bounded_size(spark, grown_dir, small_tasks):
+    tables = (read_table(spark, grown_dir, name) for name in ("cases_deaths", "country_lookup"))
+    assert_bounded_tasks(cleaned_reports(*tables))
