@@ -1,5 +1,7 @@
 """Reports that are well formed but hard to believe: gaps, spikes, and feeds that disagree."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from caseload.indicators import AGE_BANDS, CASES, ICU_OCCUPANCY, OCCUPANCY_MEASU
 from caseload.operators.joins import lookup_join
 from caseload.operators.reshape import first_match, pivot_sum, union_all, with_valid_day
 from caseload.operators.series import by_day, day_range, number_days
+from caseload.operators.sizes import tasks_for
 from caseload.operators.skew import by_key_size
 from caseload.plans.dimensions import band_cells
 from caseload.plans.figures import daily_counts, measured_reports, weekly_counts
@@ -97,8 +100,8 @@ def _with_fortnight(reports: DataFrame) -> DataFrame:
     return number_days(reports).withColumn("count_14_day", F.coalesce(fortnight, F.lit(0)))
 
 
-def _fortnights_by_window(reports: DataFrame) -> DataFrame:
-    return _with_fortnight(_each_once(reports.repartition(*_REPORTER))).drop("_day_no")
+def _fortnights_by_window(reports: DataFrame, tasks: int) -> DataFrame:
+    return _with_fortnight(_each_once(reports.repartition(tasks, *_REPORTER))).drop("_day_no")
 
 
 def _fortnights_by_join(reports: DataFrame) -> DataFrame:
@@ -116,9 +119,8 @@ def rate_mismatches(cases: DataFrame, tolerance: float = 0.01) -> DataFrame:
     Exact repeats count once. Reports without a plain population and rate cannot be checked, but
     still add to the counts.
     """
-    reports = by_key_size(
-        _reporter_cases(cases), _REPORTER, _fortnights_by_window, _fortnights_by_join
-    )
+    by_window = partial(_fortnights_by_window, tasks=tasks_for(cases))
+    reports = by_key_size(_reporter_cases(cases), _REPORTER, by_window, _fortnights_by_join)
     return reports.select(
         *_REPORTER,
         "reported_date",

@@ -152,3 +152,7 @@ def assert_bounded_tasks(rows: DataFrame) -> None:
 def test_copies_are_counted_in_tasks_of_bounded_size(spark, grown_dir, small_tasks):
     tables = (read_table(spark, grown_dir, name) for name in ("cases_deaths", "country_lookup"))
     assert_bounded_tasks(cleaned_reports(*tables))
+
+
+def test_fortnights_are_summed_in_tasks_of_bounded_size(run, small_tasks):
+    assert_bounded_tasks(run("verify_rate_14_day"))
