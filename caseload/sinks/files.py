@@ -8,9 +8,24 @@ from caseload import storage
 from caseload.functions.delimited import CSV, Dialect
 
 
-def write_delimited(rows: DataFrame, folder: str, dialect: Dialect = CSV) -> None:
-    """Overwrite a folder with headed delimited files, one per task, keeping text unchanged."""
-    rows.write.options(**dialect.options()).csv(folder, mode="overwrite")
+def write_delimited(
+    rows: DataFrame,
+    folder: str,
+    dialect: Dialect = CSV,
+    *,
+    gzip: bool = False,
+    rows_per_file: int | None = None,
+) -> None:
+    """Overwrite a folder with headed delimited files, keeping text unchanged.
+
+    Each task writes one file, or starts another after `rows_per_file`.
+    """
+    options = dialect.options()
+    if gzip:
+        options |= {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+    if rows_per_file:
+        options["maxRecordsPerFile"] = str(rows_per_file)
+    rows.write.options(**options).csv(folder, mode="overwrite")
 
 
 def write_parquet(rows: DataFrame, folder: str) -> DataFrame:

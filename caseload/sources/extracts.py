@@ -19,6 +19,9 @@ from caseload.storage import WorkFolder
 # The published header of the population file. The year names do end in a space.
 POPULATION_KEY_HEADER = "indic_de,geo\\time"
 
+# A compressed file cannot be split among tasks, so a copy is cut into files of this many rows.
+ROWS_PER_FILE = 100_000
+
 
 def population_year_header(year: int) -> str:
     return f"{year} "
@@ -40,8 +43,9 @@ class Extract:
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         return read_delimited(spark, path, self.schema, self.dialect)
 
-    def write(self, rows: DataFrame, path: str) -> None:
-        write_delimited(rename(rows, self.header), path, self.dialect)
+    def write(self, rows: DataFrame, path: str, **options: object) -> None:
+        """Write rows in this format, with any options of `write_delimited`."""
+        write_delimited(rename(rows, self.header), path, self.dialect, **options)
 
 
 EXTRACTS = {
@@ -68,13 +72,14 @@ EXTRACTS = {
 def copy_to_files(
     spark: SparkSession, data_dir: str, names: Iterable[str], folder: str
 ) -> dict[str, str]:
-    """Copy extract tables, row for row, to `folder/<name>` as files; returns those paths."""
+    """Copy extract tables, row for row, to `folder/<name>` as gzip files; returns those paths."""
     paths = {name: f"{folder}/{name}" for name in names}
-    run_together(
-        spark,
-        lambda name: EXTRACTS[name].write(read_table(spark, data_dir, name), paths[name]),
-        paths,
-    )
+
+    def copy(name: str) -> None:
+        rows = read_table(spark, data_dir, name)
+        EXTRACTS[name].write(rows, paths[name], gzip=True, rows_per_file=ROWS_PER_FILE)
+
+    run_together(spark, copy, paths)
     return paths
 
 

@@ -156,3 +156,22 @@ def test_copies_are_counted_in_tasks_of_bounded_size(spark, grown_dir, small_tas
 
 def test_fortnights_are_summed_in_tasks_of_bounded_size(run, small_tasks):
     assert_bounded_tasks(run("verify_rate_14_day"))
+
+
+@pytest.fixture
+def files_read(monkeypatch) -> dict[str, list[int]]:
+    """The sizes of the files from which each extract is read."""
+    read, sizes = extracts.Extract.read, {}
+
+    def watched(extract, spark, path):
+        sizes[extract.name] = [file.stat().st_size for file in Path(path).glob("part-*")]
+        return read(extract, spark, path)
+
+    monkeypatch.setattr(extracts.Extract, "read", watched)
+    return sizes
+
+
+def test_extracts_are_lent_as_compressed_files(run, files_read):
+    run("refresh_processed_database")
+    for name in ("cases_deaths", "hospital_admissions"):
+        assert 0 < sum(files_read[name]) < 10 * len(FIGURES)
