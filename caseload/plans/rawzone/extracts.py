@@ -22,19 +22,25 @@ LANDING_REPORT = (
 
 
 def land(
-    tables: Mapping[str, DataFrame], definitions: Sequence[DatasetDefinition], root: str
+    tables: Mapping[str, DataFrame],
+    definitions: Sequence[DatasetDefinition],
+    root: str,
+    *,
+    gzip: bool = True,
 ) -> DataFrame:
     """Copy each table to its dataset's folder under `root`, in the dataset's delimited form.
 
     Returns per dataset its files, bytes and rows as read back. `intact` tells whether the files
     have the table's row count and checksum, which a line break inside a field would upset.
+    The files are compressed unless `gzip` is false; `size_bytes` is what they take in storage.
     """
     spark = next(iter(tables.values())).sparkSession
     wanted = [definition for definition in definitions if definition.dataset in tables]
 
     def copy(definition: DatasetDefinition) -> DataFrame:
         rows, folder = tables[definition.dataset], definition.location(root)
-        replace(EXTRACTS[definition.dataset], dialect=definition.dialect).write(rows, folder)
+        extract = replace(EXTRACTS[definition.dataset], dialect=definition.dialect)
+        extract.write(rows, folder, gzip=gzip)
         evidence = [
             list_files(spark, folder).select("size_bytes"),
             _hashes(rows, "sent"),
@@ -61,12 +67,15 @@ def _hashes(rows: DataFrame, name: str) -> DataFrame:
     return rows.select(row_hash.cast("decimal(28, 0)").alias(name))
 
 
-def land_extracts(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
+def land_extracts(
+    spark: SparkSession, data_dir: str, *, root: str | None = None, gzip: bool = True
+) -> DataFrame:
     """Copy the six extracts to the folders that their definitions name, and verify the copies."""
     return land(
         {name: read_table(spark, data_dir, name) for name in EXTRACTS},
         load_definitions(read_table(spark, data_dir, "dataset_definitions")),
         root or new_folder(spark, "landed_extracts"),
+        gzip=gzip,
     )
 
 

@@ -175,3 +175,10 @@ def test_extracts_are_lent_as_compressed_files(run, files_read):
     run("refresh_processed_database")
     for name in ("cases_deaths", "hospital_admissions"):
         assert 0 < sum(files_read[name]) < 10 * len(FIGURES)
+
+
+def test_landed_files_are_compressed_unless_the_caller_declines(spark, grown_dir):
+    packed = JOBS["land_extracts"](spark, grown_dir).first()
+    plain = JOBS["land_extracts"](spark, grown_dir, gzip=False).first()
+    assert packed.intact and plain.intact and packed.row_count == plain.row_count == len(FIGURES)
+    assert packed.file_count == plain.file_count and packed.size_bytes < plain.size_bytes / 5
