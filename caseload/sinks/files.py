@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from caseload import storage
 from caseload.functions.delimited import CSV, Dialect
+from caseload.session import OPEN_WRITERS, with_defaults
 
 
 def write_delimited(
@@ -52,9 +53,10 @@ def write_branches(
     rows still gets a readable, empty table. Returns the branches as read back.
     """
     spark = rows.sparkSession
-    rows.write.option("partitionOverwriteMode", "static").parquet(
-        folder, mode="overwrite", partitionBy=column
-    )
+    with with_defaults(spark, OPEN_WRITERS):
+        rows.write.option("partitionOverwriteMode", "static").parquet(
+            folder, mode="overwrite", partitionBy=column
+        )
     content = rows.drop(column)
     paths = {branch: f"{folder}/{column}={branch}" for branch in branches}
     for path in paths.values():

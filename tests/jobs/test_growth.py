@@ -182,3 +182,21 @@ def test_landed_files_are_compressed_unless_the_caller_declines(spark, grown_dir
     plain = JOBS["land_extracts"](spark, grown_dir, gzip=False).first()
     assert packed.intact and plain.intact and packed.row_count == plain.row_count == len(FIGURES)
     assert packed.file_count == plain.file_count and packed.size_bytes < plain.size_bytes / 5
+
+
+def test_branches_are_written_without_a_sort(spark, run, monkeypatch):
+    plans = []
+
+    def explain(rows: DataFrame) -> None:
+        if "branch" not in rows.columns:
+            return
+        columns = rows.schema.toDDL().replace(" NOT NULL", "")
+        spark.sql(f"CREATE TABLE branches ({columns}) USING parquet PARTITIONED BY (branch)")
+        insert = "EXPLAIN INSERT INTO branches BY NAME SELECT * FROM {rows}"
+        plans.append(spark.sql(insert, rows=rows).first()[0])
+        spark.sql("DROP TABLE branches")
+
+    before_each_write(monkeypatch, explain)
+    run("route_hospital_indicators")
+    (plan,) = plans
+    assert "WriteFiles" in plan and not re.search("Sort|Exchange", plan)
