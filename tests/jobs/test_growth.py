@@ -200,3 +200,10 @@ def test_branches_are_written_without_a_sort(spark, run, monkeypatch):
     run("route_hospital_indicators")
     (plan,) = plans
     assert "WriteFiles" in plan and not re.search("Sort|Exchange", plan)
+
+
+def test_a_compressed_extract_is_cut_into_files_for_many_tasks(run, files_read, monkeypatch):
+    monkeypatch.setattr(extracts, "ROWS_PER_FILE", len(FIGURES) // 10)
+    run("process_cases_deaths")
+    assert len(files_read["cases_deaths"]) == 10
+    assert sum(files_read["cases_deaths"]) < 10 * len(FIGURES)
