@@ -13,6 +13,8 @@ from caseload.functions.calendar import week_start
 from caseload.functions.rates import is_finite
 from caseload.indicators import CASE_MEASURES, OCCUPANCY_MEASURES
 from caseload.operators.reshape import pivot_sum, spread, union_all, with_valid_day
+from caseload.operators.sizes import tasks_for
+from caseload.operators.skew import in_tasks
 
 COUNTRY_DAY = ("country", "reported_date")
 
@@ -39,9 +41,16 @@ def measured_reports(hospital: DataFrame, indicators: Iterable[str]) -> DataFram
 
 
 def daily_counts(cases: DataFrame, *measures: str) -> DataFrame:
-    """cases_count, deaths_count or both per country and day, over all sources."""
+    """cases_count, deaths_count or both per country and day, over all sources.
+
+    The rows lie by country in tasks of bounded size, so a window over them needs no shuffle.
+    """
     wanted = {name: CASE_MEASURES[name] for name in measures}
-    return pivot_sum(counted_reports(cases, wanted.values()), COUNTRY_DAY, "daily_count", wanted)
+
+    def summed(some: DataFrame) -> DataFrame:
+        return pivot_sum(counted_reports(some, wanted.values()), COUNTRY_DAY, "daily_count", wanted)
+
+    return in_tasks(cases, ["country"], tasks_for(cases), summed)
 
 
 def weekly_counts(cases: DataFrame, *measures: str) -> DataFrame:

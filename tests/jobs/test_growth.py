@@ -207,3 +207,9 @@ def test_a_compressed_extract_is_cut_into_files_for_many_tasks(run, files_read,
     run("process_cases_deaths")
     assert len(files_read["cases_deaths"]) == 10
     assert sum(files_read["cases_deaths"]) < 10 * len(FIGURES)
+
+
+@pytest.mark.parametrize("hot_key_rows", ["100000", "101"])
+def test_daily_series_lie_in_tasks_of_bounded_size(run, small_tasks, settings, hot_key_rows):
+    settings({"spark.caseload.hotKeyRows": hot_key_rows})
+    assert_bounded_tasks(run("absorb_negative_corrections"))
