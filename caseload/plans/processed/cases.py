@@ -8,17 +8,21 @@ from pyspark.sql import functions as F
 from caseload.indicators import CASE_MEASURES
 from caseload.operators.joins import lookup_join
 from caseload.operators.reshape import pivot_sum, rename
+from caseload.operators.sizes import tasks_for
+from caseload.operators.skew import by_key_size
 from caseload.plans.processed.table import ProcessedTable
 from caseload.sinks.catalog import Database
 from caseload.sinks.partitioned import PartitionedTable
 from caseload.sinks.serving import ServingDatabase
 from caseload.sources.tables import read_table
-from caseload.storage import new_folder
+from caseload.storage import materialize, new_folder
 
 HOME_CONTINENT = "Europe"
 CONTINENTS = ("Africa", "America", "Asia", "Europe", "Oceania")
 COUNTRY_CODES = ("country_code_2_digit", "country_code_3_digit")
 
+_SERIES = ("continent", "country", "country_code", "population", "source")
+
 
 def national_reports(cases: DataFrame, continents: Sequence[str] = (HOME_CONTINENT,)) -> DataFrame:
     """The reports from some continents, without regional totals, which have no country_code."""
@@ -29,21 +33,32 @@ def wide_counts(
     cases: DataFrame, continents: Sequence[str], measures: Mapping[str, str] = CASE_MEASURES
 ) -> DataFrame:
     """The sum of each measure per continent, country, code, population, source and date."""
-    keys = ["continent", "country", "country_code", "population", "source", "reported_date"]
     reports = rename(national_reports(cases, continents), {"date": "reported_date"})
-    return pivot_sum(reports, keys, "daily_count", measures)
+    return pivot_sum(reports, [*_SERIES, "reported_date"], "daily_count", measures)
 
 
 def cases_with_codes(
     cases: DataFrame, lookup: DataFrame, continent: str = HOME_CONTINENT
 ) -> DataFrame:
-    """One continent's wide counts with both country codes; unknown countries keep null codes."""
-    coded = lookup_join(
-        wide_counts(cases, [continent]),
-        lookup.select("country", *COUNTRY_CODES),
-        "country",
-        costly_facts=True,
-    )
+    """One continent's wide counts with both country codes; unknown countries keep null codes.
+
+    One shuffle by country serves both the sums and the lookup. It also keeps a country's reports
+    together, where they compress equally well however many tasks there are.
+    """
+    needed = cases.select(*_SERIES, "date", "indicator", "daily_count")
+    # Sizing the tasks reads the reports again, which is slow from delimited files.
+    reports = materialize(national_reports(needed, [continent]))
+    codes, tasks = lookup.select("country", *COUNTRY_CODES), tasks_for(reports)
+
+    def by_country(some: DataFrame) -> DataFrame:
+        counts = wide_counts(some.repartition(tasks, "country"), [continent])
+        return counts.join(codes.hint("merge"), "country", "left")
+
+    def spread_out(some: DataFrame) -> DataFrame:
+        counts = wide_counts(some, [continent])
+        return lookup_join(counts, codes, "country", costly_facts=True)
+
+    coded = by_key_size(reports, ["country"], by_country, spread_out)
     return coded.select(
         "country", *COUNTRY_CODES, "population", *CASE_MEASURES, "reported_date", "source"
     )

@@ -221,8 +221,7 @@ def process_delivered_files(
     tables, measures = zip(*_JOBS.values())
     sources = {name: read_table(spark, data_dir, name) for name in ("country_lookup", "dim_date")}
     sources |= reports.read()
-    for name in ("cases_deaths", "hospital_admissions"):
-        sources[name] = _by_reporter(sources[name])
+    sources["hospital_admissions"] = _by_reporter(sources["hospital_admissions"])
     database.create()
     stored = run_together(
         spark,

@@ -15,8 +15,10 @@ from caseload.indicators import CASES, HOSPITAL_OCCUPANCY
 from caseload.jobs import JOBS
 from caseload.plans.processed.cleaning import cleaned_reports
 from caseload.session import with_defaults
+from caseload.sinks.catalog import Database
 from caseload.sources import extracts
 from caseload.sources.tables import read_table
+from caseload.storage import materialize
 from tests.support import Stop, assert_same_rows, plan_of, query, write_tables
 
 FIGURES = [
@@ -213,3 +215,16 @@ def test_a_compressed_extract_is_cut_into_files_for_many_tasks(run, files_read,
 def test_daily_series_lie_in_tasks_of_bounded_size(run, small_tasks, settings, hot_key_rows):
     settings({"spark.caseload.hotKeyRows": hot_key_rows})
     assert_bounded_tasks(run("absorb_negative_corrections"))
+
+
+def test_cases_are_summed_and_coded_in_one_shuffle(run, shuffled, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.caseload.taskRows": "500"})
+    overwrite = Database.overwrite
+
+    def watched(database, table, rows, **options):
+        assert_bounded_tasks(rows)
+        return overwrite(database, table, materialize(rows), **options)
+
+    monkeypatch.setattr(Database, "overwrite", watched)
+    run("process_cases_deaths")
+    assert [count for count in shuffled if count > len(FIGURES) / 10] == [len(FIGURES)]
