@@ -21,7 +21,7 @@ from caseload.plans.incremental.upsert import (
     upsert_case_reports,
 )
 from caseload.sinks.files import write_parquet
-from caseload.sinks.partitioned import distinct_partitions, in_lots
+from caseload.sinks.partitioned import CONCERNED, distinct_partitions, in_lots
 from caseload.sources.tables import read_table
 from caseload.storage import WorkFolder, materialize, new_folder
 
@@ -59,7 +59,8 @@ def _rows_of(figures: DataFrame, rows: DataFrame, folder: str | None = None) ->
     lots = in_lots(figures, "report_month", FIGURE)
     if not lots:
         return rows.limit(0)
-    concerned = union_all(materialize(lot.split(rows)[0], folder) for lot in lots)
+    parts = (lot.split(rows).where(CONCERNED).drop(CONCERNED) for lot in lots)
+    concerned = union_all(materialize(part, folder) for part in parts)
     return lookup_join(concerned, figures.select(*FIGURE), FIGURE, "semi", nulls_match=True)
 
 

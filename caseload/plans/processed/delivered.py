process_delivered_files: scan the stored months once per merge

Symptom: Merging a delivery read every touched month of the stored reports four times.
Evidence: On ten times sf0.1 the job read 224.6 M rows; each group of months was scanned to find hot keys, to copy unchanged rows, and twice more to settle changed ones.
Fix: PartitionedTable.revise copies the unchanged rows and sets the others aside in one scan, then settles those once for all groups. Delivered rows are told apart by a field that Parquet can filter on.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 3203 -> 3426 s, shuffle 3.79 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 8.18 -> 4.83 GB, longest task 38 -> 41 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 19367 -> 17813 s, shuffle 53.39 -> 53.49 GB, spill 8.37 -> 8.21 GB, read 72.25 -> 45.23 GB, longest task 81 -> 76 s, peak JVM execution memory of a task 1745 -> 1980 MB; with hot keys, at 1 GB of input CPU 3696 -> 3313 s, shuffle 5.41 -> 5.44 GB, spill 0.08 -> 0.00 GB, read 9.33 -> 5.48 GB, longest task 37 -> 37 s, peak JVM execution memory of a task 638 -> 805 MB.

@@ -157,9 +157,11 @@ class MergedReports:
         table, keys = self.tables[name], _FEEDS[name].keys
 
         def merged(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-            extracted, replaced = stored.where("origin IS NULL"), delivered.select(*keys)
+            # Parquet can skip row groups by a field of a struct, but not by the struct itself.
+            from_extract = F.isnull("origin.file_id")
+            extracted, replaced = stored.where(from_extract), delivered.select(*keys)
             standing = lookup_join(extracted, replaced, keys, "anti", nulls_match=True)
-            rivals = stored.where("origin IS NOT NULL").unionByName(delivered)
+            rivals = stored.where(~from_extract).unionByName(delivered)
             return standing.unionByName(newest_rows(rivals, keys, ["origin"]))
 
         with WorkFolder(self._spark, "delivered") as work:

@@ -1,7 +1,9 @@
 """A partitioned Parquet table whose partitions are replaced one set at a time."""
 
-from collections.abc import Callable, Collection, Iterable, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass, field, replace
+from functools import partial, reduce
+from operator import or_
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,8 +16,11 @@ from caseload.operators.sizes import broadcast_limit
 from caseload.session import OPEN_WRITERS, with_defaults
 
 MAX_PARTITIONS = 200_000
+CONCERNED = "_concerned"
 
 _REDO = "_redo"
+_SET_ASIDE = f"{CONCERNED}=true"
+_SETTLED = f"{CONCERNED}=false"
 _READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
 _REPLACED = "_replaced"
@@ -48,15 +53,14 @@ class Lot:
     keys: Sequence[str]
     is_light: bool
 
-    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Of the rows in these partitions, those that may have a changed key, and the others."""
+    def split(self, rows: DataFrame) -> DataFrame:
+        """The rows in these partitions; `CONCERNED` tells those that may have a changed key."""
         rows = rows.where(self.holds)
         if not self.is_light:
-            return rows, rows.limit(0)
+            return rows.withColumn(CONCERNED, F.lit(True))
         key_hash = F.xxhash64(*common_keys(rows, self.changes, self.keys).values())
         changed = F.broadcast(self.changes.select(key_hash.alias("_changed")))
-        same_hash = key_hash == F.col("_changed")
-        return rows.join(changed, same_hash, "semi"), rows.join(changed, same_hash, "anti")
+        return rows.withColumn(CONCERNED, key_hash.isin(changed))
 
 
 def in_lots(changes: DataFrame, partition: str, keys: Sequence[str]) -> list[Lot]:
@@ -138,20 +142,17 @@ class PartitionedTable:
         """
         self.recover()
         if partitions:
-            self._replace(partitions, [change(self.read(partitions))])
+            self._replace(partitions, partial(self._append, change(self.read(partitions))))
 
-    def _replace(self, partitions: Collection, parts: Iterable[DataFrame]) -> None:
-        """Stage the parts one after another, and then publish them together."""
+    def _replace(self, partitions: Collection, stage: Callable[[str], str]) -> None:
+        """Publish the partitions that `stage` writes; it gets a work folder and returns theirs."""
         redo = storage.WorkFolder(self.spark, "rows", f"{self.path}/{_REDO}")
-        for rows in parts:
-            with with_defaults(rows.sparkSession, OPEN_WRITERS):
-                writer = rows.select(self.schema.names).write.partitionBy(*self.partition_by)
-                writer.parquet(redo.path, mode="append")
+        staged = stage(redo.path)
         # A partition that has lost all its rows is replaced by an empty folder.
         for folder in self._folders(partitions):
-            storage.make_folder(self.spark, redo.path + folder.removeprefix(self.path))
-        storage.touch(self.spark, f"{redo.path}/{_READY}")
-        published = self._publish(redo.path)
+            storage.make_folder(self.spark, staged + folder.removeprefix(self.path))
+        storage.touch(self.spark, f"{staged}/{_READY}")
+        published = self._publish(staged)
         self._own_files.update({name: self._file_names(name) for name in published})
         redo.discard()
 
@@ -189,21 +190,30 @@ class PartitionedTable:
 
         `settle(stored, changes)` gives the rows that stand, and must keep those whose key is on
         one side only. In a light `Lot`, the rows that no change concerns are copied without a
-        shuffle. The heavy lot is settled whole, by `settle_heavy` if there is one. Each lot is a
-        job of its own, so no job's broadcast grows with `changes`, which is read more than once.
+        shuffle, and the same scan sets the others aside, to be settled for all light lots at once.
+        The heavy lot is settled whole, by `settle_heavy` if there is one. Each lot is a job of its
+        own, so no job's broadcast grows with `changes`, which is read more than once.
         """
         lots = in_lots(changes, self.partition_by[0], keys)
         touched = [value for lot in lots for value in lot.partitions]
 
-        def revised(lot: Lot) -> DataFrame:
-            concerned, others = lot.split(self.read(lot.partitions))
-            if not lot.is_light:
-                return (settle_heavy or settle)(concerned, lot.changes)
-            return others.unionByName(self.clustered(settle(concerned, lot.changes)))
+        def stage(work: str) -> str:
+            settled = f"{work}/{_SETTLED}"
+            for lot in lots:
+                stored = self.read(lot.partitions)
+                if lot.is_light:
+                    self._append(lot.split(stored), work, outer_levels=[CONCERNED])
+                else:
+                    self._append((settle_heavy or settle)(stored, lot.changes), settled)
+            if light := [lot.holds for lot in lots if lot.is_light]:
+                concerned = replace(self, path=f"{work}/{_SET_ASIDE}").read()
+                standing = settle(concerned, changes.where(reduce(or_, light)))
+                self._append(self.clustered(standing), settled)
+            return settled
 
         self.recover()
         if self._folders(touched):
-            self._replace(touched, map(revised, lots))
+            self._replace(touched, stage)
         elif touched:
             self.overwrite_partitions(self.clustered(changes))
         return touched
@@ -211,9 +221,10 @@ class PartitionedTable:
     def recover(self) -> None:
         """Finish a rewrite that was stopped after its rows had been stored."""
         for name in storage.child_names(self.spark, f"{self.path}/{_REDO}"):
-            folder = f"{self.path}/{_REDO}/{name}"
-            if storage.exists(self.spark, f"{folder}/{_READY}"):
-                self._publish(folder)
+            work = f"{self.path}/{_REDO}/{name}"
+            for folder in (work, f"{work}/{_SETTLED}"):
+                if storage.exists(self.spark, f"{folder}/{_READY}"):
+                    self._publish(folder)
 
     def _publish(self, staged: str) -> list[str]:
         """Move the partitions that are still staged into the table, and return their names."""
@@ -242,6 +253,12 @@ class PartitionedTable:
         with with_defaults(rows.sparkSession, OPEN_WRITERS):
             writer.parquet(self.path, mode="overwrite")
 
+    def _append(self, rows: DataFrame, folder: str, outer_levels: Sequence[str] = ()) -> str:
+        writer = rows.select(*outer_levels, *self.schema.names).write
+        with with_defaults(rows.sparkSession, OPEN_WRITERS):
+            writer.partitionBy(*outer_levels, *self.partition_by).parquet(folder, mode="append")
+        return folder
+
     def _folders(self, partitions: Collection) -> list[str]:
         wanted = {
             f"{self.partition_by[0]}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"

@@ -6,6 +6,7 @@ from itertools import product
 from pathlib import Path
 
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -14,9 +15,12 @@ from caseload.expected import expected_sql
 from caseload.indicators import CASES, HOSPITAL_OCCUPANCY
 from caseload.jobs import JOBS
 from caseload.plans.processed.cleaning import cleaned_reports
+from caseload.plans.processed.delivered import MergedReports
 from caseload.session import with_defaults
 from caseload.sinks.catalog import Database
+from caseload.sinks.partitioned import PartitionedTable
 from caseload.sources import extracts
+from caseload.sources.deliveries import Deliveries
 from caseload.sources.tables import read_table
 from caseload.storage import materialize
 from tests.support import Stop, assert_same_rows, plan_of, query, write_tables
@@ -100,6 +104,29 @@ def shuffled(spark, settings, monkeypatch) -> list[float]:
     return counts
 
 
+def tallied(rows: DataFrame, tally: Accumulator) -> DataFrame:
+    """The same rows, each of which adds one to `tally` whenever a job reads it."""
+
+    def seen() -> bool:
+        tally.add(1)
+        return True
+
+    return rows.where(F.udf(seen, "boolean").asNondeterministic()())
+
+
+@pytest.fixture
+def stored_reads(spark, monkeypatch) -> Accumulator:
+    """The number of rows read from the published partitions of any table."""
+    read, tally = PartitionedTable.read, spark.sparkContext.accumulator(0)
+
+    def watched(table, partitions=None):
+        rows = read(table, partitions)
+        return rows if "/_redo/" in table.path else tallied(rows, tally)
+
+    monkeypatch.setattr(PartitionedTable, "read", watched)
+    return tally
+
+
 def test_a_supplied_setting_stays_until_its_last_block_ends(spark):
     first, second = (with_defaults(spark, {"spark.caseload.example": "1"}) for _ in range(2))
     first.__enter__()
@@ -125,6 +152,17 @@ def test_deliveries_shuffle_only_the_reports_that_they_concern(run, shuffled):
     assert 0 < sum(count > len(FIGURES) / 10 for count in shuffled) <= 5
 
 
+@pytest.mark.parametrize("broadcast_limit", ["500", "10m"])
+def test_a_delivery_reads_the_stored_reports_once(
+    spark, grown_dir, tmp_path, settings, stored_reads, broadcast_limit
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    tables = {name: read_table(spark, grown_dir, name) for name in schemas.TABLES}
+    reports = MergedReports(spark, str(tmp_path), tables["dataset_definitions"])
+    reports.take(Deliveries.read(spark, grown_dir), tables)
+    assert len(FIGURES) <= stored_reads.value < 1.1 * len(FIGURES)
+
+
 def test_restatements_shuffle_only_the_reports_that_they_concern(run, shuffled):
     run("restate_hospital_partitions")
     assert 0 < sum(shuffled) < len(FIGURES) / 10

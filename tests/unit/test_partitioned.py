@@ -1,8 +1,10 @@
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from caseload import schemas
+from caseload.operators.joins import lookup_join
 from caseload.operators.versions import newest_rows
 from caseload.sinks import partitioned
 from caseload.sinks.buffered import BufferedTable
@@ -56,6 +58,31 @@ def test_merges_with_and_without_a_shuffle_agree(stored, settings, broadcast_lim
     )
 
 
+@pytest.mark.parametrize(
+    ("broadcast_limit", "hashes_collide"), [("-1", False), ("16", False), ("10m", True)]
+)
+def test_revising_keeps_repeats_and_null_keys_that_no_change_concerns(
+    spark, stored, settings, monkeypatch, broadcast_limit, hashes_collide
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    if hashes_collide:
+        monkeypatch.setattr(F, "xxhash64", lambda *keys: F.pmod(F.hash(*keys), 2).cast("bigint"))
+    keys = ["part", "key"]
+    kept = [("01", "b", 1), ("02", None, 1), ("x/y: z", "", 1), (None, "c", None)] * 2
+    outdated = [("01", None, 1), ("02", "a", 1), (None, None, 1)] * 2
+    inserted = [("01", "c", 2), ("01", "d", 2), ("x/y: z", None, 2), ("new", "a", 2)]
+    changes = [("01", None, 2), ("02", "a", None), (None, None, 2), *inserted, ("02", "a", None)]
+
+    def replaced(rows, new):
+        return lookup_join(rows, new.select(keys), keys, "anti", nulls_match=True).unionByName(new)
+
+    stored.overwrite(frame(spark, SCHEMA, kept + outdated))
+    assert stored.revise(frame(spark, SCHEMA, []), keys, replaced) == []
+    stored.revise(frame(spark, SCHEMA, changes), keys, replaced)
+    assert bag(stored.read()) == bag(kept + changes)
+    assert spark.read.parquet(stored.path, mergeSchema=True).columns == ["key", "version", "part"]
+
+
 def test_merge_into_the_null_partition(stored):
     merge(stored, [(None, "d", 1)])
     assert bag(stored.read()) == bag([*STORED, (None, "d", 1)])
@@ -128,6 +155,14 @@ def test_half_stored_rows_are_never_published(stored, monkeypatch):
     assert bag(stored.read()) == bag(STORED)
 
 
+def test_stop_after_rows_were_set_aside_loses_none_of_them(stored, monkeypatch):
+    stop_at(monkeypatch, PartitionedTable, "clustered")
+    with pytest.raises(Stop):
+        merge(stored, [("01", "a", 2)])
+    stored.recover()
+    assert bag(stored.read()) == bag(STORED)
+
+
 def test_too_many_partitions_fail_loudly(stored, monkeypatch):
     monkeypatch.setattr(partitioned, "MAX_PARTITIONS", 2)
     with pytest.raises(ValueError, match="partitions"):
