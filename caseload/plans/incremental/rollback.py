@@ -1,6 +1,7 @@
 """Taking faulty loads back out of the stored case table."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,30 +29,34 @@ from caseload.storage import WorkFolder, materialize, new_folder
 
 def withdraw(
     reports: CaseReports, period: LoadPeriod, initial: DataFrame, updates: DataFrame
-) -> DataFrame:
+) -> tuple[DataFrame, DataFrame]:
     """Leave the table as if the updates created in `period` had never arrived.
 
     `initial` are the rows of the table's first load, and `updates` all that it was given. The
     period is recorded first, so that no later merge lets its updates in again, and then the rows
-    that they hold. After a stop, the same call finishes the work. Returns those recorded rows.
+    that they hold. After a stop, the same call finishes the work. Returns those recorded rows,
+    and the rows that the table now holds for their figures.
     """
     table, folder = reports.table, reports.record_withdrawal(period)
     table.recover()
     is_withdrawn = F.col("update_id").isNotNull() & period.holds_update()
     record = Run(table.spark, f"{folder}/steps")
+    is_repeat = record.has_finished("rows")
     record.once("rows", lambda: write_parquet(table.read().where(is_withdrawn), f"{folder}/rows"))
     withdrawn = table.spark.read.schema(CASE_REPORTS).parquet(f"{folder}/rows")
+    months = distinct_partitions(withdrawn, "report_month")
 
     with WorkFolder(table.spark, "withdrawal") as work:
-        months = table.read(distinct_partitions(withdrawn, "report_month"))
-        pending = materialize(months.where(is_withdrawn).select(*FIGURE, "report_month"), work)
-        versions = initial.unionByName(reports.in_force(updates))
-        restored = table.clustered(standing_rows(_rows_of(pending, versions, work), FIGURE))
-        table.rewrite(
-            distinct_partitions(pending, "report_month"),
-            lambda stored: stored.where(~is_withdrawn).unionByName(restored),
-        )
-    return withdrawn
+        pending, due = withdrawn, months
+        if is_repeat:
+            left = table.read(months).where(is_withdrawn)
+            pending = materialize(left.select(*FIGURE, "report_month"), work)
+            due = distinct_partitions(pending, "report_month")
+        versions = _rows_of(pending, initial.unionByName(reports.in_force(updates)), work)
+        restored = materialize(table.clustered(standing_rows(versions, FIGURE)))
+        table.rewrite(due, lambda stored: stored.where(~is_withdrawn).unionByName(restored))
+    # What an earlier call restored, or a load has brought since, only the table can tell.
+    return withdrawn, _rows_of(withdrawn, table.read(months)) if is_repeat else restored
 
 
 def _rows_of(figures: DataFrame, rows: DataFrame, folder: str | None = None) -> DataFrame:
@@ -59,15 +64,18 @@ def _rows_of(figures: DataFrame, rows: DataFrame, folder: str | None = None) ->
     lots = in_lots(figures, "report_month", FIGURE)
     if not lots:
         return rows.limit(0)
-    parts = (lot.split(rows).where(CONCERNED).drop(CONCERNED) for lot in lots)
-    concerned = union_all(materialize(part, folder) for part in parts)
+    parts = [lot.split(rows).where(CONCERNED) for lot in lots]
+    if len(lots) > 1 and not lots[-1].is_light:
+        # The heavy lot broadcasts nothing, so it can share the scan of a light one.
+        light, heavy = lots[-2:]
+        marked = replace(light, holds=F.lit(True)).split(rows)
+        parts[-2:] = [marked.where((F.col(CONCERNED) & light.holds) | heavy.holds)]
+    concerned = union_all(materialize(part.drop(CONCERNED), folder) for part in parts)
     return lookup_join(concerned, figures.select(*FIGURE), FIGURE, "semi", nulls_match=True)
 
 
-def withdrawal_effects(reports: CaseReports, withdrawn: DataFrame) -> DataFrame:
-    """Each withdrawn row beside what the table holds for its figure now."""
-    stored = reports.table.read(distinct_partitions(withdrawn, "report_month"))
-    now = _rows_of(withdrawn, stored)
+def withdrawal_effects(withdrawn: DataFrame, now: DataFrame) -> DataFrame:
+    """Each withdrawn row beside what the table holds for its figure `now`."""
     before = withdrawn.select(
         *FIGURE,
         F.col("update_id").alias("withdrawn_update_id"),
@@ -102,10 +110,10 @@ def roll_back_case_loads(
     if Run(spark, f"{target}/runs").number == 1:
         upsert_case_reports(spark, data_dir, loaded_at=loaded_at, borders=borders, target=target)
     reports = CaseReports(spark, f"{target}/table")
-    withdrawn = withdraw(
+    withdrawn, now = withdraw(
         reports,
         LoadPeriod.of(start, end),
         initial_rows(read_table(spark, data_dir, "cases_deaths"), loaded_at),
         read_table(spark, data_dir, "case_updates"),
     )
-    return withdrawal_effects(reports, withdrawn)
+    return withdrawal_effects(withdrawn, now)

@@ -178,6 +178,27 @@ def test_a_withdrawal_does_not_shuffle_the_extract_or_the_table_again(run, shuff
     assert [count for count in shuffled if count > len(FIGURES) / 50] == [len(FIGURES)]
 
 
+def test_a_withdrawal_scans_the_extract_once_and_does_not_read_its_result_back(
+    spark, grown_dir, tmp_path, settings, stored_reads, monkeypatch
+):
+    # Room for 25 hashes: with these updates, March is too heavy for a broadcast and April is not.
+    settings({"spark.sql.autoBroadcastJoinThreshold": "200"})
+    cases = query(grown_dir, "FROM cases_deaths WHERE date < '2020-05'").to_pylist()
+    stamp = {"created_date": datetime(2021, 3, 23), "daily_count": 77}
+    restated = cases[:30] + cases[50:60]
+    updates = [{**row, **stamp, "update_id": number} for number, row in enumerate(restated)]
+    data_dir = write_tables(tmp_path, cases_deaths=cases, case_updates=updates)
+    JOBS["upsert_case_reports"](spark, data_dir, target=f"{tmp_path}/t")
+
+    scanned, stored_reads.value = [], 0
+    before_each_write(monkeypatch, lambda rows: scanned.extend(rows.inputFiles()))
+    effects = JOBS["roll_back_case_loads"](spark, data_dir, target=f"{tmp_path}/t")
+    assert_same_rows(effects, query(data_dir, expected_sql("roll_back_case_loads")))
+    assert sum(file.endswith("cases_deaths.parquet") for file in scanned) == 1
+    # One scan finds the withdrawn rows, and one rewrites their months.
+    assert stored_reads.value == 2 * len(cases)
+
+
 @pytest.fixture
 def small_tasks(settings) -> None:
     settings({"spark.caseload.taskRows": "500"})

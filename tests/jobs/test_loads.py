@@ -221,6 +221,29 @@ def test_roll_back_spares_other_months_and_may_empty_one(spark, tmp_path):
     assert data_files(tmp_path / "t/table") == {**before, "report_month=2020-07": []}
 
 
+def test_roll_back_of_odd_rows_and_its_repeat_after_a_later_load(spark, tmp_path, settings):
+    # Room for one hash, so the two figures without a valid day are too heavy for a broadcast.
+    settings({"spark.sql.autoBroadcastJoinThreshold": "8"})
+    extract = [case("2020-05-01", 1, country=None), case("2020-05-02", 4), case(None, 3)] * 2
+    updates = [
+        case("2020-05-01", 5, country=None, update_id=1, created_date=march(22)),
+        case(None, None, update_id=2, created_date=march(2)),
+        case(None, 6, update_id=3, created_date=march(23)),
+        case("", 7, update_id=4, created_date=march(24)),
+    ]
+    data_dir = write_tables(tmp_path, cases_deaths=extract, case_updates=updates * 2)
+
+    def effects():
+        rows = incremental.roll_back_case_loads(spark, data_dir, target=f"{tmp_path}/t")
+        return bag(rows.select("withdrawn_update_id", "action", "update_id", "daily_count"))
+
+    undated = [(3, "earlier_update", 2, None), (4, "deleted", None, None)]
+    assert effects() == bag([(1, "initial_row", None, 2), *undated])
+    later = [case("2020-05-01", 9, country=None, update_id=5, created_date=march(30))]
+    CaseReports(spark, f"{tmp_path}/t/table").merge(table(spark, "case_updates", later))
+    assert effects() == bag([(1, "earlier_update", 5, 9), *undated])
+
+
 def test_stopped_landing_finishes_with_its_own_files(spark, awkward_dir, tmp_path, monkeypatch):
     deliveries = Deliveries.read(spark, awkward_dir)
     zone = RawZone(spark, str(tmp_path))
