@@ -16,14 +16,16 @@ TASK_ROWS_SETTING = "spark.caseload.taskRows"
 DEFAULT_TASK_ROWS = 600_000
 
 
-def tasks_for(rows: DataFrame) -> int:
-    """Enough tasks for each to hold its share of the rows in memory. This runs a job to count them.
+def tasks_for(rows: DataFrame, total: int | None = None) -> int:
+    """Enough tasks for each to hold its share of the rows in memory.
 
-    Spark sizes tasks by compressed bytes, and reports compress to a few bytes each.
+    Spark sizes tasks by compressed bytes, and reports compress to a few bytes each. Unless the
+    `total` number of rows is known, this runs a job to count them.
     """
     spark = rows.sparkSession
     share = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
-    return max(math.ceil(rows.count() / share), spark.sparkContext.defaultParallelism, 2)
+    total = rows.count() if total is None else total
+    return max(math.ceil(total / share), spark.sparkContext.defaultParallelism, 2)
 
 
 def broadcast_limit(spark: SparkSession) -> int:

@@ -4,12 +4,14 @@ from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseload import schemas, storage
 from caseload.functions.calendar import moment, written_month_partition
 from caseload.operators.sizes import tasks_for
+from caseload.operators.skew import DEFAULT_ROWS_PER_TASK, ROWS_PER_TASK_SETTING
 from caseload.operators.versions import VERSION_ORDER, newest_rows
 from caseload.plans.incremental.loads import DEFAULT_BORDERS, load_then_merge
 from caseload.sinks.partitioned import PartitionedTable
@@ -32,6 +34,8 @@ CASE_REPORTS = schemas.columns(
 )
 
 _IN_FOLDER_NAME = "%Y%m%dT%H%M%S.%f"
+# A month's series are counted in this many groups; an oversized series makes its group stand out.
+_SERIES_GROUPS = 16
 
 
 class LoadPeriod(NamedTuple):
@@ -65,12 +69,40 @@ def initial_rows(cases: DataFrame, loaded_at: datetime | str) -> DataFrame:
     return _summed(_with_month(as_figures(cases)), loaded_at)
 
 
-def _summed(figures: DataFrame, loaded_at: datetime | str) -> DataFrame:
-    sums = figures.groupBy(*FIGURE, "report_month").agg(F.sum("daily_count").alias("daily_count"))
+def _summed(figures: DataFrame, loaded_at: datetime | str, *dealt_by: str) -> DataFrame:
+    by_figure = figures.groupBy(*FIGURE, "report_month", *dealt_by)
+    sums = by_figure.agg(F.sum("daily_count").alias("daily_count"))
     stamp = {"update_id": F.lit(None).cast("bigint"), "created_date": moment(loaded_at)}
     return sums.select(*FIGURE, "daily_count", "report_month").withColumns(stamp)
 
 
+def _in_month_order(figures: DataFrame) -> DataFrame:
+    """The figures in even tasks of bounded size with few months each, numbered in `_task`.
+
+    One scan sizes both the tasks and the months, where a range shuffle would take another for its
+    sample. A month is dealt by series, which compress well, or by figure if a series is oversized.
+    """
+    spark, series = figures.sparkSession, F.xxhash64("country", "indicator", "source")
+    groups = figures.groupBy("report_month", F.pmod(series, _SERIES_GROUPS)).count()
+    sizes = groups.groupBy("report_month").agg(
+        F.sum("count").alias("_size"),
+        (F.max("count") - F.sum("count") / _SERIES_GROUPS).alias("_excess"),
+    )
+    months = sizes.toArrow().sort_by("report_month")
+    spans = spark.createDataFrame(months.append_column("_end", pc.cumulative_sum(months["_size"])))
+    total = sum(months["_size"].to_pylist())
+    tasks = tasks_for(figures, total)
+
+    series_limit = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+    unit = F.when(F.col("_excess") > series_limit, F.xxhash64(*FIGURE)).otherwise(series)
+    place = F.col("_end") - F.col("_size") + F.pmod(unit, "_size")
+    return (
+        figures.join(F.broadcast(spans), "report_month", "left")
+        .select(*figures.columns, (place * tasks / max(total, 1)).cast("int").alias("_task"))
+        .repartitionById(tasks, "_task")
+    )
+
+
 def standing_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each figure's winning row. The initial one has no update_id, and loses to any update."""
     return newest_rows(rows, keys, [F.col("update_id").isNotNull(), *VERSION_ORDER])
@@ -90,8 +122,7 @@ class CaseReports:
         """Replace the table by a full extract."""
         figures = _with_month(as_figures(cases))
         # One shuffle serves both the sums and the write, as it leaves every task with few months.
-        in_ranges = figures.repartitionByRange(tasks_for(cases), "report_month", *FIGURE)
-        self.table.overwrite(_summed(in_ranges, loaded_at))
+        self.table.overwrite(_summed(_in_month_order(figures), loaded_at, "_task"))
 
     def merge(self, updates: DataFrame) -> None:
         """Insert or replace figures. Batches may come in any order and any number of times."""

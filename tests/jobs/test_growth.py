@@ -14,6 +14,8 @@ from caseload import schemas
 from caseload.expected import expected_sql
 from caseload.indicators import CASES, HOSPITAL_OCCUPANCY
 from caseload.jobs import JOBS
+from caseload.operators.sizes import tasks_for
+from caseload.plans.incremental.upsert import DEFAULT_LOAD_TIME, CaseReports, initial_rows
 from caseload.plans.processed.cleaning import cleaned_reports
 from caseload.plans.processed.delivered import MergedReports
 from caseload.session import with_defaults
@@ -23,7 +25,7 @@ from caseload.sources import extracts
 from caseload.sources.deliveries import Deliveries
 from caseload.sources.tables import read_table
 from caseload.storage import materialize
-from tests.support import Stop, assert_same_rows, plan_of, query, write_tables
+from tests.support import Stop, assert_same_rows, plan_of, query, table, write_tables
 
 FIGURES = [
     (f"Land {number}", date(2020, month, day))
@@ -119,9 +121,9 @@ def stored_reads(spark, monkeypatch) -> Accumulator:
     """The number of rows read from the published partitions of any table."""
     read, tally = PartitionedTable.read, spark.sparkContext.accumulator(0)
 
-    def watched(table, partitions=None):
-        rows = read(table, partitions)
-        return rows if "/_redo/" in table.path else tallied(rows, tally)
+    def watched(stored, partitions=None):
+        rows = read(stored, partitions)
+        return rows if "/_redo/" in stored.path else tallied(rows, tally)
 
     monkeypatch.setattr(PartitionedTable, "read", watched)
     return tally
@@ -210,6 +212,33 @@ def assert_bounded_tasks(rows: DataFrame) -> None:
     assert not re.search(r"Exchange .*\n.*partial_(sum|count)", plan_of(rows))
 
 
+def test_a_load_reads_the_extract_twice_and_gives_each_task_few_months(
+    spark, grown_dir, tmp_path, small_tasks, monkeypatch
+):
+    reports, tally = CaseReports(spark, str(tmp_path)), spark.sparkContext.accumulator(0)
+    cases = read_table(spark, grown_dir, "cases_deaths")
+    reports.load(tallied(cases, tally), DEFAULT_LOAD_TIME)
+    assert tally.value == 2 * len(FIGURES)
+    # A file for each task, and one more for each of the three borders between months.
+    assert len(reports.read().inputFiles()) <= tasks_for(cases) + 3
+
+    before_each_write(monkeypatch, assert_bounded_tasks)
+    reports.load(cases, DEFAULT_LOAD_TIME)
+
+
+def test_a_load_splits_an_oversized_series_and_sums_its_odd_rows(
+    spark, tmp_path, small_tasks, settings
+):
+    settings({"spark.caseload.hotKeyRows": "100"})
+    # Made-up invalid dates, which all fall in one partition, of a series whose keys are null.
+    reported = [{"date": f"day {number}", "daily_count": number or None} for number in range(3000)]
+    cases = table(spark, "cases_deaths", [*reported, {}, {"date": "2020-05-01"}] * 2)
+    reports = CaseReports(spark, str(tmp_path))
+    reports.load(cases, DEFAULT_LOAD_TIME)
+    assert_same_rows(reports.read(), initial_rows(cases, DEFAULT_LOAD_TIME).drop("report_month"))
+    assert reports.read().groupBy(F.input_file_name()).count().where("count > 500").isEmpty()
+
+
 def test_copies_are_counted_in_tasks_of_bounded_size(spark, grown_dir, small_tasks):
     tables = (read_table(spark, grown_dir, name) for name in ("cases_deaths", "country_lookup"))
     assert_bounded_tasks(cleaned_reports(*tables))
