process_delivered_files: count reports in scans that already run

Symptom: Before the processed tables were built, the European case reports and the hospital reports were each scanned once more, only to choose a number of tasks.
Evidence: At sf0.1 the two counting jobs read 1.16 M of the job's 12.09 M rows.
Fix: The counts are now observed while the case reports are stored and while the hospital reports are searched for oversized reporters. Task numbers stay the same; process_cases_deaths and refresh_processed_database share the first change.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 3203 -> 3426 s, shuffle 3.79 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 8.18 -> 4.83 GB, longest task 38 -> 41 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 19367 -> 17813 s, shuffle 53.39 -> 53.49 GB, spill 8.37 -> 8.21 GB, read 72.25 -> 45.23 GB, longest task 81 -> 76 s, peak JVM execution memory of a task 1745 -> 1980 MB; with hot keys, at 1 GB of input CPU 3696 -> 3313 s, shuffle 5.41 -> 5.44 GB, spill 0.08 -> 0.00 GB, read 9.33 -> 5.48 GB, longest task 37 -> 37 s, peak JVM execution memory of a task 638 -> 805 MB.

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
@@ -28,6 +28,19 @@ def tasks_for(rows: DataFrame, total: int | None = None) -> int:
     return max(math.ceil(total / share), spark.sparkContext.defaultParallelism, 2)
 
 
+class RowCount:
+    """Counts `rows` during the first job that reads them, which must read them all."""
+
+    def __init__(self, rows: DataFrame):
+        self._seen = Observation()
+        self.rows = rows.observe(self._seen, F.count("*").alias("rows"))
+
+    def total(self) -> int | None:
+        """The count after that job; None if Spark dropped it with a stage that came out empty."""
+        # In that case `Observation.get` fails, where it might have returned nothing.
+        return self._seen.get["rows"] if self._seen._jo.getRow().length() else None
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """spark.sql.autoBroadcastJoinThreshold in bytes; negative if broadcasts are switched off."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

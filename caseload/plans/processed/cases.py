@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from caseload.indicators import CASE_MEASURES
 from caseload.operators.joins import lookup_join
 from caseload.operators.reshape import pivot_sum, rename
-from caseload.operators.sizes import tasks_for
+from caseload.operators.sizes import RowCount, tasks_for
 from caseload.operators.skew import by_key_size
 from caseload.plans.processed.table import ProcessedTable
 from caseload.sinks.catalog import Database
@@ -46,9 +46,10 @@ def cases_with_codes(
     together, where they compress equally well however many tasks there are.
     """
     needed = cases.select(*_SERIES, "date", "indicator", "daily_count")
-    # Sizing the tasks reads the reports again, which is slow from delimited files.
-    reports = materialize(national_reports(needed, [continent]))
-    codes, tasks = lookup.select("country", *COUNTRY_CODES), tasks_for(reports)
+    counted = RowCount(national_reports(needed, [continent]))
+    # Finding oversized countries reads the reports again, which is slow from delimited files.
+    reports = materialize(counted.rows)
+    codes, tasks = lookup.select("country", *COUNTRY_CODES), tasks_for(reports, counted.total())
 
     def by_country(some: DataFrame) -> DataFrame:
         counts = wide_counts(some.repartition(tasks, "country"), [continent])

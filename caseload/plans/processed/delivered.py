@@ -16,7 +16,7 @@ from caseload.functions.parsing import matches, to_type
 from caseload.ledger import Run
 from caseload.operators.joins import lookup_join
 from caseload.operators.reshape import union_all
-from caseload.operators.sizes import tasks_for
+from caseload.operators.sizes import RowCount, tasks_for
 from caseload.operators.skew import hot_keys
 from caseload.operators.versions import newest_rows
 from caseload.plans.processed.cases import CASES_DEATHS_TABLE
@@ -190,9 +190,10 @@ def _by_reporter(reports: DataFrame) -> DataFrame:
 
     If a reporter is too large for a task, they stay where they are and are summed there first.
     """
-    if hot_keys(reports, _REPORTER):
+    counted = RowCount(reports.select(*_REPORTER))
+    if hot_keys(counted.rows, _REPORTER):
         return reports
-    return reports.repartition(tasks_for(reports), *_REPORTER)
+    return reports.repartition(tasks_for(reports, counted.total()), *_REPORTER)
 
 
 def process_delivered_files(

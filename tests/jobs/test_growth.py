@@ -16,8 +16,9 @@ from caseload.indicators import CASES, HOSPITAL_OCCUPANCY
 from caseload.jobs import JOBS
 from caseload.operators.sizes import tasks_for
 from caseload.plans.incremental.upsert import DEFAULT_LOAD_TIME, CaseReports, initial_rows
+from caseload.plans.processed.cases import cases_with_codes
 from caseload.plans.processed.cleaning import cleaned_reports
-from caseload.plans.processed.delivered import MergedReports
+from caseload.plans.processed.delivered import MergedReports, _by_reporter
 from caseload.session import with_defaults
 from caseload.sinks.catalog import Database
 from caseload.sinks.partitioned import PartitionedTable
@@ -25,7 +26,7 @@ from caseload.sources import extracts
 from caseload.sources.deliveries import Deliveries
 from caseload.sources.tables import read_table
 from caseload.storage import materialize
-from tests.support import Stop, assert_same_rows, plan_of, query, table, write_tables
+from tests.support import Stop, assert_same_rows, plan_of, query, stop_at, table, write_tables
 
 FIGURES = [
     (f"Land {number}", date(2020, month, day))
@@ -239,6 +240,28 @@ def test_a_load_splits_an_oversized_series_and_sums_its_odd_rows(
     assert reports.read().groupBy(F.input_file_name()).count().where("count > 500").isEmpty()
 
 
+def test_processing_sizes_its_tasks_without_a_job_that_only_counts(
+    spark, grown_dir, small_tasks, monkeypatch
+):
+    names = ("cases_deaths", "country_lookup", "hospital_admissions")
+    cases, lookup, beds = (read_table(spark, grown_dir, name) for name in names)
+    tasks = tasks_for(cases)
+    stop_at(monkeypatch, type(cases), "count")
+    for rows in (cases_with_codes(cases, lookup), _by_reporter(beds)):
+        assert f", {tasks}), REPARTITION_BY_NUM" in plan_of(rows)
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_sizing_the_tasks_copes_with_no_rows_null_keys_and_repeats(spark, copies):
+    beds = table(spark, "hospital_admissions", [{}, {"country": "", "value": 1.0}] * copies)
+    assert_same_rows(_by_reporter(materialize(beds)), beds)
+
+    nameless = {"continent": "Europe", "country_code": "LND", "indicator": CASES, "daily_count": 3}
+    cases = table(spark, "cases_deaths", [{}, nameless] * copies)
+    coded = cases_with_codes(cases, table(spark, "country_lookup", [{}] * copies))
+    assert coded.select("country", "cases_count").collect() == ([(None, 6)] if copies else [])
+
+
 def test_copies_are_counted_in_tasks_of_bounded_size(spark, grown_dir, small_tasks):
     tables = (read_table(spark, grown_dir, name) for name in ("cases_deaths", "country_lookup"))
     assert_bounded_tasks(cleaned_reports(*tables))
