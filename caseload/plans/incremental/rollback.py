roll_back_case_loads: rewrite only the files that hold withdrawn rows

Symptom: A withdrawal read and rewrote every month with a withdrawn row in full, although merges keep updated rows in a few files.
Evidence: On ten times sf0.1 the rewrite read 10.85 M rows and took 23 CPU seconds to withdraw 60,868 rows.
Fix: The scan that finds the withdrawn rows also notes their files, and PartitionedTable.rewrite can replace just those files. The others stay in place, and a stopped swap is finished by the next call.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1959 -> 1660 s, shuffle 2.49 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 4.51 -> 3.24 GB, longest task 35 -> 22 s, peak JVM execution memory of a task 336 -> 302 MB; at 6 GB of input CPU 12949 -> 7205 s, shuffle 18.93 -> 17.85 GB, spill 8.34 -> 8.55 GB, read 47.95 -> 26.76 GB, longest task 89 -> 44 s, peak JVM execution memory of a task 1174 -> 1242 MB; with hot keys, at 1 GB of input CPU 1750 -> 1380 s, shuffle 2.49 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 4.58 -> 3.31 GB, longest task 29 -> 18 s, peak JVM execution memory of a task 336 -> 302 MB.

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from caseload.ledger import Run
@@ -35,26 +35,36 @@ def withdraw(
     `initial` are the rows of the table's first load, and `updates` all that it was given. The
     period is recorded first, so that no later merge lets its updates in again, and then the rows
     that they hold. After a stop, the same call finishes the work. Returns those recorded rows,
-    and the rows that the table now holds for their figures.
+    and the rows that the table now holds for their figures. Only the files in which withdrawn
+    rows lie are written again.
     """
     table, folder = reports.table, reports.record_withdrawal(period)
     table.recover()
     is_withdrawn = F.col("update_id").isNotNull() & period.holds_update()
+    found = Observation()
+
+    def search(stored: DataFrame) -> DataFrame:
+        return table.noting_files(stored.where(is_withdrawn), found)
+
     record = Run(table.spark, f"{folder}/steps")
     is_repeat = record.has_finished("rows")
-    record.once("rows", lambda: write_parquet(table.read().where(is_withdrawn), f"{folder}/rows"))
+    record.once("rows", lambda: write_parquet(search(table.read()), f"{folder}/rows"))
     withdrawn = table.spark.read.schema(CASE_REPORTS).parquet(f"{folder}/rows")
     months = distinct_partitions(withdrawn, "report_month")
 
     with WorkFolder(table.spark, "withdrawal") as work:
         pending, due = withdrawn, months
         if is_repeat:
-            left = table.read(months).where(is_withdrawn)
+            left = search(table.read(months))
             pending = materialize(left.select(*FIGURE, "report_month"), work)
             due = distinct_partitions(pending, "report_month")
         versions = _rows_of(pending, initial.unionByName(reports.in_force(updates)), work)
         restored = materialize(table.clustered(standing_rows(versions, FIGURE)))
-        table.rewrite(due, lambda stored: stored.where(~is_withdrawn).unionByName(restored))
+        table.rewrite(
+            due,
+            lambda stored: stored.where(~is_withdrawn).unionByName(restored),
+            only_files=found.get["files"] if due else [],
+        )
     # What an earlier call restored, or a load has brought since, only the table can tell.
     return withdrawn, _rows_of(withdrawn, table.read(months)) if is_repeat else restored
 

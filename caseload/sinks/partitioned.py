@@ -2,11 +2,11 @@
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field, replace
-from functools import partial, reduce
+from functools import reduce
 from operator import or_
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,6 +24,7 @@ _SETTLED = f"{CONCERNED}=false"
 _READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
 _REPLACED = "_replaced"
+_OUTDATED = "_outdated"
 _HASH_BYTES = 8
 
 Combine = Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -105,9 +106,17 @@ class PartitionedTable:
         """The whole table, or some partitions without listing the others; at first it is empty."""
         if not storage.exists(self.spark, self.path):
             storage.make_folder(self.spark, self.path)
-        folders = [self.path] if partitions is None else self._folders(partitions)
+        return self._scan([self.path] if partitions is None else self._folders(partitions))
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(self.schema.names)
+        return reader.parquet(*paths).select(self.schema.names)
+
+    def noting_files(self, rows: DataFrame, seen: Observation) -> DataFrame:
+        """Some `rows` of this table; the first job to read them all tells `seen` their `files`."""
+        file = F.substring_index("_metadata.file_path", "/", -len(self.partition_by) - 1)
+        files = F.collect_set("_file").alias("files")
+        return rows.withColumn("_file", file).observe(seen, files).drop("_file")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
@@ -132,17 +141,33 @@ class PartitionedTable:
         content = rows.select([name for name in self.schema.names if name != column])
         content.write.parquet(f"{self.path}/{column}={value:d}", mode="overwrite")
 
-    def rewrite(self, partitions: Collection, change: Callable[[DataFrame], DataFrame]) -> None:
+    def rewrite(
+        self,
+        partitions: Collection,
+        change: Callable[[DataFrame], DataFrame],
+        only_files: Collection[str] | None = None,
+    ) -> None:
         """Replace some partitions by a function of their own rows.
 
         The new partitions are written once, beside the table, and then renamed into place. If a
         stop leaves some of them unpublished, the next rewrite publishes them before it reads
         anything. Replaced partitions are kept under `_replaced` for their owner to expire, except
         those that this very object published.
+
+        With `only_files` from `noting_files`, the partitions' other files are not read or moved.
         """
+
+        def stage(work: str) -> str:
+            if only_files is None:
+                return self._append(change(self.read(partitions)), work)
+            files = sorted(map(unquote, only_files))
+            for file in files:
+                storage.touch(self.spark, f"{work}/{_OUTDATED}/{file}")
+            return self._append(change(self._scan([f"{self.path}/{file}" for file in files])), work)
+
         self.recover()
         if partitions:
-            self._replace(partitions, partial(self._append, change(self.read(partitions))))
+            self._replace(partitions, stage)
 
     def _replace(self, partitions: Collection, stage: Callable[[str], str]) -> None:
         """Publish the partitions that `stage` writes; it gets a work folder and returns theirs."""
@@ -227,10 +252,14 @@ class PartitionedTable:
                     self._publish(folder)
 
     def _publish(self, staged: str) -> list[str]:
-        """Move the partitions that are still staged into the table, and return their names."""
+        """Move what is still staged into the table, and name the partitions replaced whole."""
         archive = storage.new_folder(self.spark, "rows", f"{self.path}/{_REPLACED}")
         names = [name for name in storage.child_names(self.spark, staged) if "=" in name]
+        by_file = storage.exists(self.spark, f"{staged}/{_OUTDATED}")
         for name in names:
+            if by_file:
+                self._swap_files(name, staged, archive)
+                continue
             if storage.exists(self.spark, f"{self.path}/{name}"):
                 is_own = self._own_files.pop(name, None) == self._file_names(name)
                 aside = f"{staged}/{_REPLACED}" if is_own else archive
@@ -238,7 +267,18 @@ class PartitionedTable:
                 storage.rename(self.spark, f"{self.path}/{name}", f"{aside}/{name}")
             storage.rename(self.spark, f"{staged}/{name}", f"{self.path}/{name}")
         storage.rename(self.spark, f"{staged}/{_READY}", f"{staged}/{_PUBLISHED}")
-        return names
+        return [] if by_file else names
+
+    def _swap_files(self, partition: str, staged: str, archive: str) -> None:
+        """Move a partition's outdated files out and its staged ones in; safe to repeat."""
+        live, new, aside = (f"{folder}/{partition}" for folder in (self.path, staged, archive))
+        outdated = storage.child_names(self.spark, f"{staged}/{_OUTDATED}/{partition}")
+        for folder in (live, aside):
+            storage.make_folder(self.spark, folder)
+        for file in set(outdated).intersection(self._file_names(partition)):
+            storage.rename(self.spark, f"{live}/{file}", f"{aside}/{file}")
+        for file in storage.child_names(self.spark, new):
+            storage.rename(self.spark, f"{new}/{file}", f"{live}/{file}")
 
     def _file_names(self, partition: str) -> list[str]:
         return storage.child_names(self.spark, f"{self.path}/{partition}")

@@ -120,13 +120,13 @@ def tallied(rows: DataFrame, tally: Accumulator) -> DataFrame:
 @pytest.fixture
 def stored_reads(spark, monkeypatch) -> Accumulator:
     """The number of rows read from the published partitions of any table."""
-    read, tally = PartitionedTable.read, spark.sparkContext.accumulator(0)
+    scan, tally = PartitionedTable._scan, spark.sparkContext.accumulator(0)
 
-    def watched(stored, partitions=None):
-        rows = read(stored, partitions)
+    def watched(stored, paths):
+        rows = scan(stored, paths)
         return rows if "/_redo/" in stored.path else tallied(rows, tally)
 
-    monkeypatch.setattr(PartitionedTable, "read", watched)
+    monkeypatch.setattr(PartitionedTable, "_scan", watched)
     return tally
 
 
@@ -198,8 +198,8 @@ def test_a_withdrawal_scans_the_extract_once_and_does_not_read_its_result_back(
     effects = JOBS["roll_back_case_loads"](spark, data_dir, target=f"{tmp_path}/t")
     assert_same_rows(effects, query(data_dir, expected_sql("roll_back_case_loads")))
     assert sum(file.endswith("cases_deaths.parquet") for file in scanned) == 1
-    # One scan finds the withdrawn rows, and one rewrites their months.
-    assert stored_reads.value == 2 * len(cases)
+    # One scan finds the withdrawn rows, and one rewrites their files: March and five rows of April.
+    assert stored_reads.value == len(cases) + len(cases) // 2 + 5
 
 
 @pytest.fixture

@@ -221,6 +221,18 @@ def test_roll_back_spares_other_months_and_may_empty_one(spark, tmp_path):
     assert data_files(tmp_path / "t/table") == {**before, "report_month=2020-07": []}
 
 
+def test_roll_back_spares_the_files_of_a_month_that_hold_no_withdrawn_row(spark, tmp_path):
+    extract = [case("2020-05-01", 1, country=None), case("2020-05-02", 4)] * 2
+    updates = [case("2020-05-01", 5, country=None, update_id=1, created_date=march(22))] * 2
+    data_dir = write_tables(tmp_path, cases_deaths=extract, case_updates=updates)
+    incremental.upsert_case_reports(spark, data_dir, target=f"{tmp_path}/t")
+    reports = CaseReports(spark, f"{tmp_path}/t/table")
+    (spared,) = reports.read().where("update_id IS NULL").select("_metadata.file_name").first()
+    incremental.roll_back_case_loads(spark, data_dir, target=f"{tmp_path}/t")
+    assert spared in data_files(reports.table.path)["report_month=2020-05"]
+    assert bag(reports.read().select("country", "daily_count")) == bag([(None, 2), ("A", 8)])
+
+
 def test_roll_back_of_odd_rows_and_its_repeat_after_a_later_load(spark, tmp_path, settings):
     # Room for one hash, so the two figures without a valid day are too heavy for a broadcast.
     settings({"spark.sql.autoBroadcastJoinThreshold": "8"})

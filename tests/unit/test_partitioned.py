@@ -1,6 +1,7 @@
 from functools import partial
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from caseload import schemas
@@ -136,6 +137,35 @@ def test_a_rewrite_may_empty_a_partition(stored):
     assert bag(stored.read()) == bag(STORED[2:]) and stored.read(["01"]).isEmpty()
 
 
+def restate_in_files(table: PartitionedTable, version: int) -> None:
+    seen, is_due = Observation(), F.col("version") == version
+    parts = {row.part for row in table.noting_files(table.read().where(is_due), seen).collect()}
+    later = F.col("version") + is_due.cast("int")
+    table.rewrite(parts, lambda rows: rows.withColumn("version", later), seen.get["files"])
+
+
+@pytest.mark.parametrize("rename_no", [1, 2, 3, 4, 5])
+def test_stop_while_files_are_swapped_is_finished_by_the_next_process(
+    stored, monkeypatch, rename_no
+):
+    merge(stored, [("x/y: z", None, 2), (None, "d", 2)])
+    stop_at(monkeypatch, partitioned.storage, "rename", rename_no)
+    with pytest.raises(Stop):
+        restate_in_files(stored, version=2)
+    restarted = PartitionedTable(stored.spark, stored.path, SCHEMA, ["part"])
+    restarted.recover()
+    assert bag(restarted.read()) == bag([*STORED, ("x/y: z", None, 3), (None, "d", 3)])
+
+
+def test_files_that_a_rewrite_spared_are_not_taken_for_the_writers_own(spark, stored, tmp_path):
+    merge(stored, [("01", "a", 2)])
+    found_there = data_files(stored.path)["part=01"]
+    other = PartitionedTable(spark, stored.path, SCHEMA, ["part"])
+    restate_in_files(other, version=2)
+    merge(other, [("01", "a", 4)])
+    assert set(found_there) <= {file.name for file in (tmp_path / "table/_replaced").rglob("*")}
+
+
 def test_buffered_batches_reach_the_table_when_the_ring_is_full(spark, tmp_path):
     table = PartitionedTable(spark, str(tmp_path / "table"), SCHEMA, ["part"])
     buffered = BufferedTable(table, ["key"], partial(newest_rows, order=["version"]), slots=2)
